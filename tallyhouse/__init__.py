@@ -1,3 +1 @@
 """Quality-checked retail analytics on Spark: check, load, build marts, publish and report."""
-
-__version__ = "0.1.0"

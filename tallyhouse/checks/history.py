@@ -66,7 +66,7 @@ def listing_summary(check_pages: DataFrame) -> DataFrame:
 
 
 def listed_checks(check_pages: DataFrame, job: str = "ingestion") -> DataFrame:
-    """Every named check as last seen, with its identifier and whether that clashes in its account."""
+    """Every named check as last seen, with its identifier and whether its account has it twice."""
     records = select_records(
         check_pages,
         ["id", "name", "datasets", "attributes"],
@@ -161,18 +161,20 @@ def quality_score_by_dimension(check_pages: DataFrame) -> DataFrame:
     results = final_results(check_pages, "attributes", labels=labels)
     pieces = F.transform(F.split("labels.data_quality_dimension", ","), lambda it: F.trim(it))
     declared = F.col("labels.weight")
+    weight = F.when(matches(declared, "[0-9]{1,9}"), declared.try_cast("bigint")).otherwise(1)
     weighted = results.where(F.col("status").isin("pass", "warn", "fail")).select(
         "exported_at",
         "labels.data_domain",
         F.explode_outer(F.array_distinct(F.array_remove(pieces, ""))).alias("dimension"),
         (F.col("status") == "pass").alias("ok"),
-        F.when(matches(declared, "[0-9]{1,9}"), declared.try_cast("bigint")).otherwise(1).alias("weight"),
+        weight.alias("weight"),
     )
+    earned = F.sum(F.col("weight") * F.col("ok").cast("int"))
     return weighted.groupBy("exported_at", "data_domain", "dimension").agg(
         F.count("*").alias("checks"),
         F.count_if("ok").alias("passed"),
         F.sum("weight").alias("total_weight"),
-        F.try_divide(F.sum(F.col("weight") * F.col("ok").cast("int")), F.sum("weight")).alias("score"),
+        F.try_divide(earned, F.sum("weight")).alias("score"),
     )
 
 
@@ -182,7 +184,9 @@ def dataset_check_coverage(dataset_pages: DataFrame, check_pages: DataFrame) ->
     datasets = select_records(
         dataset_pages, ["id", "name"], dataset_id=field("id"), dataset_name=field("name")
     )
-    listed = final_records(datasets, "dataset_id").select(*key, "dataset_name", F.lit(True).alias("listed"))
+    listed = final_records(datasets, "dataset_id").select(
+        *key, "dataset_name", F.lit(True).alias("listed")
+    )
     ids = F.transform(elements(F.col("datasets")), lambda dataset: text_of(dataset, "id"))
     covered = (
         final_results(check_pages, "datasets", ids=F.array_distinct(F.array_compact(ids)))

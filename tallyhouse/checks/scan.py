@@ -124,6 +124,7 @@ def _measure(
         rows = datasets[check.dataset]
         try:
             if isinstance(check.metric, AggregateMetric):
+                # Analysing it alone first keeps one faulty check out of the shared scan.
                 rows.agg(check.metric.aggregate().cast("double"))
                 fused[check.dataset].append(check)
             else:

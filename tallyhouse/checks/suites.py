@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import datetime
 
 from tallyhouse.checks.check import Check
 from tallyhouse.checks.metrics import (
     DuplicateCount,
     FailedRows,
     FailedRowsQuery,
+    Freshness,
     InvalidCount,
     Metric,
     MinValue,
@@ -21,11 +23,19 @@ from tallyhouse.checks.metrics import (
 ZERO = Threshold("=", 0)
 POSITIVE = Threshold(">", 0)
 NOT_NEGATIVE = Threshold(">=", 0)
+UNDER_A_DAY = Threshold("<", 24 * 60 * 60)
 
 # The established rule of "Shipment Late". Despite the name it selects early shipments; it is kept
 # so that results stay comparable, and operators.sales.shipping_timeliness measures real lateness.
 SHIPMENT_RULE = "shipped_date < required_date"
 
+# What can be wrong with an order item.
+ITEM_RULES = {
+    "quantity_not_positive": "quantity <= 0",
+    "negative_price": "list_price < 0",
+    "discount_out_of_range": "discount < 0 OR discount > 1",
+}
+
 
 def _raw(
     dataset: str,
@@ -102,3 +112,20 @@ def mart_checks(mart: str, key: str) -> tuple[Check, ...]:
         Check(mart, metric, threshold, name, job="staging", stage="Staging")
         for name, (metric, threshold) in rules.items()
     )
+
+
+def loaded_table_checks(as_of: datetime) -> tuple[Check, ...]:
+    """Checks of what the raw ones leave out: fresh orders, sound items, categories and staff."""
+    rules = [
+        ("store_orders", "fresh_orders", Freshness("order_date", as_of), UNDER_A_DAY),
+        ("store_orders", "shipped_before_placed", FailedRows("shipped_date < order_date"), ZERO),
+        *[("order_items", name, FailedRows(rule), ZERO) for name, rule in ITEM_RULES.items()],
+        ("order_items", "known_order", OrphanCount("order_id", "store_orders", "order_id"), ZERO),
+        ("categories", "unique_name", DuplicateCount("category_name"), ZERO),
+        ("staffs", "valid_email", InvalidCount("email", "email"), ZERO),
+        ("staffs", "known_manager", OrphanCount("manager_id", "staffs", "staff_id"), ZERO),
+    ]
+    return tuple(
+        Check(dataset, metric, threshold, name, job="warehouse", stage="Post-ingestion")
+        for dataset, name, metric, threshold in rules
+    )

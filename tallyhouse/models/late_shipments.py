@@ -1,4 +1,4 @@
-"""Predicting which orders will ship after their due date, from what is known when they are placed."""
+"""Predicting, when an order is placed, whether it will ship after its due date."""
 
 from __future__ import annotations
 
@@ -92,19 +92,18 @@ def fit_late_shipments(orders: DataFrame) -> LateShipmentModel:
 
 def _with_factors(orders: DataFrame) -> DataFrame:
     lead = F.datediff("required_date", "order_date")
+    bounded = F.when(lead < 0, -1).when(lead > LONGEST_LEAD, LONGEST_LEAD).otherwise(lead)
     return orders.withColumns(
-        {
-            "lead_days": F.when(lead < 0, -1).when(lead > LONGEST_LEAD, LONGEST_LEAD).otherwise(lead),
-            "weekday": F.weekday("order_date"),
-            "month": F.month("order_date"),
-        }
+        {"lead_days": bounded, "weekday": F.weekday("order_date"), "month": F.month("order_date")}
     )
 
 
-def _with_effects(rows: DataFrame, stores: DataFrame, calendar: dict[str, dict[int, float]]) -> DataFrame:
-    effects = [F.col("effect")] + [
-        F.try_element_at(F.map_from_arrays(F.lit(list(it)), F.lit(list(it.values()))), F.col(factor))
-        for factor, it in calendar.items()
-    ]
+def _with_effects(
+    rows: DataFrame, stores: DataFrame, calendar: dict[str, dict[int, float]]
+) -> DataFrame:
+    effects = [F.col("effect")]
+    for factor, levels in calendar.items():
+        by_level = F.map_from_arrays(F.lit(list(levels)), F.lit(list(levels.values())))
+        effects.append(F.try_element_at(by_level, F.col(factor)))
     known = lookup(rows, stores, "store_id", null_safe=True)
     return known.withColumn("effects", F.array(*[F.coalesce(it, F.lit(0.0)) for it in effects]))

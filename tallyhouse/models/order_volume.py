@@ -21,7 +21,7 @@ _OFFSET = 3 / 8
 def order_volume_bands(
     orders: DataFrame, first_day: date, learn_until: date, last_day: date, deviations: float = 2.5
 ) -> DataFrame:
-    """The actual and expected order rows, and their normal range, for each day after ``learn_until``.
+    """Actual and expected order rows, and their normal range, per day after ``learn_until``.
 
     A trend and weekly and yearly cycles are fitted to the root of the daily counts up to
     ``learn_until``. The range spans ``deviations`` standard errors of that fit on either side.

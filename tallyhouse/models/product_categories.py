@@ -1,4 +1,4 @@
-"""Predicting a product's category from its name, brand and price, by naive Bayes."""
+"""Predicting a product's category from its name, brand and price."""
 
 from __future__ import annotations
 
@@ -6,60 +6,56 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.keyed import lookup
-from tallyhouse.session import cut_lineage_observing
 
-# Each category's clues are blended with this many drawn from all products (Dirichlet smoothing).
-SMOOTHING = 100.0
+# A clue counts as if it had also been seen this often to no purpose, so rare ones carry little.
+DOUBT = 5
 
 
 def predict_categories(known: DataFrame, products: DataFrame) -> DataFrame:
     """Add ``predicted_category_id`` to ``products``, learning from the categorised ``known`` ones.
 
-    The model is a table of the clue and category pairs that were seen together, so neither the
-    vocabulary nor the number of categories has to fit anywhere. A product none of whose clues was
-    seen gets the most common category.
+    Each clue votes for a category with the square of the share of its products that are filed
+    there, so one telling word outweighs many vague ones. The votes are a table of the pairs seen
+    together, so neither the vocabulary nor the categories have to fit anywhere. A product none of
+    whose clues was seen gets the most common category.
     """
-    examples = known.dropna(subset="category_id").select("category_id", _clues().alias("clues"))
-    categories, overall = cut_lineage_observing(
-        examples.groupBy("category_id").agg(
-            F.count("*").alias("products"), F.sum(F.size("clues")).alias("category_clues")
-        ),
-        clues=F.sum("category_clues"),
-        most_common=F.min_by("category_id", F.struct(-F.col("products"), "category_id")),
-    )
-    pairs = examples.select("category_id", F.explode("clues").alias("clue"))
-    together = pairs.groupBy("clue", "category_id").agg(F.count("*").alias("together"))
-    frequency = together.groupBy("clue").agg(F.sum("together").alias("anywhere"))
-    expected = SMOOTHING * F.col("anywhere") / (overall.get("clues") or 1)
-    evidence = together.join(frequency, "clue").select(
-        "clue", "category_id", F.log1p(F.col("together") / expected).alias("evidence")
+    examples = known.dropna(subset="category_id")
+    sizes = examples.groupBy("category_id").count()
+    most_common = sizes.agg(_best_by("count")).first()[0]
+
+    pairs = examples.select("category_id", F.explode(_clues()).alias("clue"))
+    together = pairs.groupBy("clue", "category_id").count()
+    anywhere = together.groupBy("clue").agg(F.sum("count").alias("anywhere"))
+    share = F.col("count") / (F.col("anywhere") + DOUBT)
+    # Decimals add up alike in any order, which keeps ties, and so reruns, stable.
+    votes = together.join(anywhere, "clue").select(
+        "clue", "category_id", (share * share).cast("decimal(8,7)").alias("vote")
     )
 
     described = products.withColumn("clues", _clues())
     cases = described.select("clues").distinct().withColumn("clue", F.explode("clues"))
-    candidates = (
-        lookup(cases, evidence, "clue", "inner")
+    winners = (
+        lookup(cases, votes, "clue", "inner")
         .groupBy("clues", "category_id")
-        .agg(F.sum(F.col("evidence").cast("decimal(8,5)")).alias("evidence"))
-    )
-    unseen = F.size("clues") * F.log(SMOOTHING / (SMOOTHING + F.col("category_clues")))
-    score = F.log("products") + F.col("evidence") + unseen
-    best = (
-        lookup(candidates, categories, "category_id")
+        .agg(F.sum("vote").alias("votes"))
         .groupBy("clues")
-        .agg(F.min_by("category_id", F.struct(-score, "category_id")).alias("best"))
-    )
-    fallback = F.lit(overall.get("most_common")).cast("bigint")
-    return lookup(described, best, "clues").select(
-        *products.columns, F.coalesce("best", fallback).alias("predicted_category_id")
+        .agg(_best_by("votes").alias("winner"))
     )
+    predicted = F.coalesce("winner", F.lit(most_common)).alias("predicted_category_id")
+    return lookup(described, winners, "clues").select(*products.columns, predicted)
+
+
+def _best_by(score: str) -> Column:
+    return F.min_by("category_id", F.struct(-F.col(score), "category_id"))
 
 
 def _clues() -> Column:
-    """A product's distinct lower-cased words, its brand, and its price to within a factor of two."""
+    """A product's lower-cased words, its brand, and its price to within a factor of two."""
     folded = F.lower(F.upper(F.coalesce("product_name", F.lit(""))))
     words = F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     tags = F.array(
-        F.concat(F.lit("brand:"), "brand_id"), F.concat(F.lit("price:"), F.floor(F.log2("list_price")))
+        F.concat(F.lit("brand:"), "brand_id"), F.concat(
+            F.lit("price:"), F.floor(F.log2("list_price"))
+        )
     )
     return F.sort_array(F.array_union(words, F.array_compact(tags)))

@@ -86,7 +86,8 @@ def reference_audit(tables: Mapping[str, DataFrame], links: Sequence[ForeignKey]
             F.count_if(orphan).alias("orphan_keys"),
         )
     )
-    return declared.join(per_link, "link").drop("link").withColumn("passed", F.col("orphan_rows") == 0)
+    passed = F.col("orphan_rows") == 0
+    return declared.join(per_link, "link").drop("link").withColumn("passed", passed)
 
 
 def invalid_contacts(table: DataFrame, dataset: str, key: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.keyed import lookup
-from tallyhouse.session import cut_lineage, cut_lineage_observing
+from tallyhouse.session import cut_lineage, observing, write_out
 
 ASCII_WHITE_SPACE = " \t\n\v\f\r"
 MIN_PHONE_DIGITS = 7
@@ -68,8 +68,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .distinct()
         )
-        edges, seen = cut_lineage_observing(distinct, edges=F.count("*"))
-        if not seen["edges"]:
+        counted, seen = observing(distinct, edges=F.count("*"))
+        edges = write_out(counted)
+        if not seen.get["edges"]:
             break
         renaming = cut_lineage(_least_neighbours(edges, seed))
         renamings.append(renaming)

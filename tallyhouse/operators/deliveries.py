@@ -1,4 +1,4 @@
-"""Inspecting delivered CSV files before they are loaded: headers, types and volumes."""
+"""Inspecting delivered CSV files before they are loaded: headers, types, volumes and gaps."""
 
 from __future__ import annotations
 
@@ -17,8 +17,15 @@ from tallyhouse.functions.csv_fields import (
     without_byte_order_mark,
 )
 from tallyhouse.functions.text import null_if_missing
-from tallyhouse.operators.keyed import lookup
-from tallyhouse.sources.landing import FILE, is_record, per_dataset
+from tallyhouse.operators.keyed import lookup, union_all
+from tallyhouse.sources.landing import (
+    FILE,
+    good_records,
+    is_good,
+    is_record,
+    parse_lines,
+    per_dataset,
+)
 
 
 def header_drift(lines: DataFrame, schemas: Mapping[str, T.StructType]) -> DataFrame:
@@ -61,7 +68,7 @@ def infer_csv_types(lines: DataFrame) -> DataFrame:
         F.bit_or(type_evidence(F.col("value"))).alias("ruled_out"),
     )
 
-    first_lines = lines.where((F.col("line_no") == 1) & (without_byte_order_mark(F.col("line")) != ""))
+    first_lines = lines.where("line_no = 1").where(without_byte_order_mark(F.col("line")) != "")
     headers = first_lines.select(*FILE, header_names(F.col("line")).alias("names"))
     widths = headers.select(*FILE, F.array_size("names").alias("header_width"))
     per_column = (
@@ -128,3 +135,78 @@ def delivery_volume_drift(
         change.alias("change"),
         status.alias("status"),
     )
+
+
+def missing_value_drift(
+    lines: DataFrame, schemas: Mapping[str, T.StructType], deviations: float = 4
+) -> DataFrame:
+    """The share of nulls in each column of each delivery, flagged when it jumps.
+
+    A load pads short records and maps by position, so a dropped column raises no error; it shows
+    only as nulls. A share has ``shifted`` when it lies more than ``deviations`` standard errors
+    from that of the previous delivery with good records, so small files raise no false alarm.
+    """
+    gaps = F.coalesce(
+        *[
+            F.when(F.col("dataset") == dataset, F.array(*map(F.isnull, schema.names)))
+            for dataset, schema in schemas.items()
+        ]
+    )
+    records = parse_lines(lines, schemas).where(is_good())
+    patterns = records.groupBy("delivered_on", "dataset", gaps.alias("gaps")).count()
+    names = per_dataset({dataset: schema.names for dataset, schema in schemas.items()})
+    cells = F.explode(F.map_from_arrays(names, "gaps")).alias("column_name", "gap")
+    columns = (
+        patterns.select("*", cells)
+        .groupBy("delivered_on", "dataset", "column_name")
+        .agg(
+            F.sum("count").alias("records"),
+            F.sum(F.col("count") * F.col("gap").cast("int")).alias("missing"),
+        )
+    )
+    timeline = Window.partitionBy("dataset", "column_name").orderBy("delivered_on")
+    now, missing = F.col("records"), F.col("missing")
+    before, missing_before = F.lag(now).over(timeline), F.lag(missing).over(timeline)
+    pooled = (missing + missing_before) / (now + before)
+    error = F.sqrt(pooled * (1 - pooled) * (1 / now + 1 / before))
+    jump = F.abs(missing / now - missing_before / before)
+    return columns.withColumns(
+        {
+            "missing_share": missing / now,
+            "previous_share": missing_before / before,
+            "shifted": (jump > deviations * error).eqNullSafe(True),
+        }
+    )
+
+
+def items_awaiting_orders(lines: DataFrame, known_orders: DataFrame) -> DataFrame:
+    """Per delivery, the items whose order was there, came later or never came.
+
+    A cross check on one delivery calls all of the last two orphans; only the last need chasing.
+    """
+    items = good_records(lines, "order_items").groupBy("delivered_on", "order_id").count()
+    sightings = union_all(
+        [
+            known_orders.select("order_id", F.lit(True).alias("known")),
+            good_records(lines, "store_orders").select("order_id", "delivered_on"),
+        ]
+    )
+    orders = sightings.groupBy("order_id").agg(
+        F.bool_or("known").alias("known"), F.min("delivered_on").alias("first_delivered")
+    )
+    wait = F.when(F.col("known"), 0).otherwise(F.datediff("first_delivered", "delivered_on"))
+    state = (
+        F.when(F.isnull("order_id"), "no_order_id")
+        .when(wait.isNull(), "never_came")
+        .when(wait > 0, "came_later")
+        .otherwise("present")
+    )
+    return (
+        items.join(orders, "order_id", "left")
+        .groupBy("delivered_on", state.alias("order_state"))
+        .agg(
+            F.sum("count").alias("item_rows"),
+            F.count("order_id").alias("orders"),
+            F.max(F.when(wait > 0, wait)).alias("longest_wait_days"),
+        )
+    )

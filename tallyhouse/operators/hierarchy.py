@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.keyed import key_counts, lookup
-from tallyhouse.session import cut_lineage, cut_lineage_observing
+from tallyhouse.session import cut_lineage, observing, write_out
 
 _TEAM = ["team_size", "team_order_rows"]
 
@@ -21,11 +21,13 @@ def staff_reporting_chains(staffs: DataFrame, orders: DataFrame) -> DataFrame:
     people = _start(staffs, orders)
     previous = None
     while True:
-        people, progress = cut_lineage_observing(
+        doubled, seen = observing(
             _double_reach(people),
             reached=F.count_if("reached"),
             relabelled=F.count_if(F.col("relabelled") & F.col("ahead").isNotNull()),
         )
+        people = write_out(doubled)
+        progress = seen.get
         # Only people on loops are reached from ever further below, so the count settles on them.
         settled = progress["reached"] == previous and not progress["relabelled"]
         if settled or not progress["reached"]:
@@ -39,7 +41,8 @@ def _start(staffs: DataFrame, orders: DataFrame) -> DataFrame:
     ``ahead`` is the first person not yet looked at, null once the chain has ended. ``top`` is the
     last one looked at, ``depth`` steps away, and ``least`` the least id on the way.
     """
-    people = staffs.dropna(subset="staff_id").groupBy("staff_id").agg(F.min("manager_id").alias("boss"))
+    identified = staffs.dropna(subset="staff_id")
+    people = identified.groupBy("staff_id").agg(F.min("manager_id").alias("boss"))
     known = people.select(F.col("staff_id").alias("boss"), F.col("staff_id").alias("ahead"))
     loaded = people.join(key_counts(orders, "staff_id", "orders"), "staff_id", "left")
     own_orders = F.coalesce("orders", F.lit(0))

@@ -46,7 +46,8 @@ def page_completeness(pages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         )
     )
     totals = numbers.groupBy(*listing).agg(F.max("announced").alias("expected"))
-    arrived = (F.col("usable") > 0) & (F.col("page_no") >= 0) & (F.col("page_no") < F.col("expected"))
+    in_range = (F.col("page_no") >= 0) & (F.col("page_no") < F.col("expected"))
+    arrived = (F.col("usable") > 0) & in_range
     expected = F.max("expected")
     missing = F.when(expected < 0, 0).otherwise(expected - F.count_if(arrived))
     return (
@@ -98,4 +99,5 @@ def attach_urls(results: DataFrame, urls: DataFrame, by: Sequence[str] = ()) ->
     last = urls.groupBy(*by, F.lower("table_name").alias("_name")).agg(
         F.max_by("cloud_url", F.struct(*FETCH_ORDER)).alias("dataset_link")
     )
-    return lookup(results.withColumn("_name", F.lower("dataset")), last, [*by, "_name"]).drop("_name")
+    keyed = results.withColumn("_name", F.lower("dataset"))
+    return lookup(keyed, last, [*by, "_name"]).drop("_name")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import decimal
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.session import cut_lineage
+from tallyhouse.session import cut_lineage, literal_frame
 
 
 def with_running_total(frame: DataFrame, order: Sequence[Column], amount: str) -> DataFrame:
@@ -17,18 +18,9 @@ def with_running_total(frame: DataFrame, order: Sequence[Column], amount: str) -
     up by what the ranges before it hold. ``order`` must be total, and ``amount`` never null.
     """
     # Range bounds come from a sample, so both readers below must see one fixed split.
-    ranged = cut_lineage(frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-
-    # One row per shuffle partition, whatever the size of the table.
-    sizes = ranged.groupBy("_range").agg(F.count("*").alias("rows"), F.sum(amount).alias("total"))
-    ranges = Window.orderBy("_range")
-    everything = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = sizes.select(
-        "_range",
-        (F.sum("rows").over(ranges) - F.col("rows")).alias("_rows_before"),
-        (F.sum("total").over(ranges) - F.col("total")).alias("_total_before"),
-        F.sum("total").over(everything).alias("grand_total"),
-    )
+    ranges = frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranged = cut_lineage(ranges)
+    offsets = _offsets(ranged.groupBy("_range").agg(F.count("*"), F.sum(amount).alias("total")))
 
     within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return ranged.join(F.broadcast(offsets), "_range").select(
@@ -37,3 +29,15 @@ def with_running_total(frame: DataFrame, order: Sequence[Column], amount: str) -
         (F.col("_total_before") + F.sum(amount).over(within)).alias("running_total"),
         "grand_total",
     )
+
+
+def _offsets(sizes: DataFrame) -> DataFrame:
+    """What lies before each range. Their number is that of the shuffle partitions."""
+    before, rows_so_far, total_so_far = [], 0, 0
+    with decimal.localcontext(prec=decimal.MAX_PREC):
+        for number, rows, total in sorted(sizes.collect()):
+            before.append((number, rows_so_far, total_so_far))
+            rows_so_far, total_so_far = rows_so_far + rows, total_so_far + total
+    kind = sizes.schema["total"].dataType.simpleString()
+    columns = f"_range int, _rows_before bigint, _total_before {kind}, grand_total {kind}"
+    return literal_frame(sizes.sparkSession, [(*it, total_so_far) for it in before], columns)

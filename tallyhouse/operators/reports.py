@@ -112,7 +112,9 @@ def discover_keys(flat: DataFrame, per: Column | None = None) -> dict[OpenKey, s
     return {OpenKey(row.dictionary, row.key): set(row.per) for row in found}
 
 
-def name_columns(keys: Iterable[OpenKey], fixed: Collection[str], fields: Collection[str] = ()) -> dict[OpenKey, str]:
+def name_columns(
+    keys: Iterable[OpenKey], fixed: Collection[str], fields: Collection[str] = ()
+) -> dict[OpenKey, str]:
     """A column name for each key: the key itself, prefixed if a column of higher rank has it.
 
     ``fixed`` columns rank first, then open fields (with the earlier ``fields``), then attributes.
@@ -144,9 +146,10 @@ def widen(flat: DataFrame, names: Mapping[OpenKey, str] | None = None) -> DataFr
 
 
 def widen_attributes(check_pages: DataFrame) -> tuple[DataFrame, dict[str, str]]:
-    """One row per check record with a column per upper-cased attribute key, and each column's key."""
+    """The check records with a column per upper-cased attribute key, and each column's key."""
     attributes = dictionary(F.col("attributes"), fold=F.upper).alias(ATTRIBUTES)
-    flat = cut_lineage(read_pages(check_pages, "attributes").select("page_id", "position", attributes))
+    records = read_pages(check_pages, "attributes")
+    flat = cut_lineage(records.select("page_id", "position", attributes))
     names = name_columns(discover_keys(flat), fixed_columns(flat))
     return widen(flat, names), {name: key.key for key, name in names.items()}
 

@@ -50,7 +50,9 @@ def matched_rows(child: DataFrame, column: str, parent: DataFrame, key: str) ->
     return lookup(child, _keys(parent, key, column), column, "left_semi")
 
 
-def flag_orphans(child: DataFrame, column: str, parent: DataFrame, key: str, flag: str) -> DataFrame:
+def flag_orphans(
+    child: DataFrame, column: str, parent: DataFrame, key: str, flag: str
+) -> DataFrame:
     """All rows, with a boolean column ``flag`` that marks the ``orphan_rows``."""
     found = lookup(child, _keys(parent, key, column).withColumn(flag, F.lit(False)), column)
     return found.withColumn(flag, F.coalesce(flag, F.col(column).isNotNull()))

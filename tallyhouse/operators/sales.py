@@ -228,5 +228,5 @@ def product_mart_diff(production: DataFrame, staging: DataFrame) -> DataFrame:
         .when(F.col("staging").isNull(), "removed")
         .when(~F.equal_null("production_sales", "staging_sales"), "changed")
     )
-    differences = paired.select(*PRODUCT, change.alias("change"), "production_sales", "staging_sales")
-    return differences.where(F.col("change").isNotNull())
+    compared = paired.select(*PRODUCT, change.alias("change"), "production_sales", "staging_sales")
+    return compared.where(F.col("change").isNotNull())

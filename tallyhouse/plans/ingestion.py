@@ -128,7 +128,8 @@ def store_results(changes: Transaction, results: DataFrame, at: datetime) -> Non
     stamped = results.withColumn("checked_at", instant(at))
     if "dataset_link" not in results.columns:
         stamped = stamped.withColumn("dataset_link", F.lit(None).cast("string"))
-    changes.append(CHECK_RESULTS, stamped)
+    # There is one row per declared check, so one file will do.
+    changes.append(CHECK_RESULTS, stamped.coalesce(1))
 
 
 def scan_deliveries(lines: DataFrame, checks: Sequence[Check] = DELIVERY_CHECKS) -> DataFrame:

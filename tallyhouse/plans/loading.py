@@ -57,7 +57,8 @@ def load_deliveries(
     parsed = parse_lines(new_deliveries(lines, warehouse, "load"), schemas)
     target = F.when(is_good(), F.col("dataset")).when(is_record(), "_bad").otherwise("_other")
     routed = parsed.withColumns({"_target": target, "line": F.when(~is_good(), F.col("line"))})
-    parts = warehouse.write_parts(f"{RAW}.deliveries", routed, F.concat_ws(".", "delivered_on", "_target"))
+    label = F.concat_ws(".", "delivered_on", "_target")
+    parts = warehouse.write_parts(f"{RAW}.deliveries", routed, label)
 
     written = warehouse.spark.read.schema(routed.schema).parquet(*parts.values())
     entries = _log_entries(written, _row_counts(warehouse, schemas))
@@ -88,7 +89,7 @@ def csv_load(
     overwrite: bool = False,
     dialect: CsvDialect = LENIENT,
 ) -> int:
-    """Load a dataset's good records, each with its origin; return how many bad ones were skipped."""
+    """Load a dataset's good records, each with its origin; return the number of bad ones."""
     parsed, seen = observing(parse_dataset(lines, dataset, dialect), bad=F.count("reason"))
     records = parsed.where(is_good()).select(*ARRIVAL_ORDER, *RETAIL_SCHEMAS[dataset].names)
     with warehouse.transaction() as changes:
@@ -174,7 +175,8 @@ def _log_entries(written: DataFrame, table_rows: Counter) -> list[Row]:
         cause = bad and f"{bad.reason} in {bad.dataset}, file {bad.file_id}, line {bad.line_no}"
         for summary in delivery:
             table_rows[summary.dataset] += 0 if bad else summary.records
-            figures = {name: value for name, value in summary.asDict().items() if name != "first_bad"}
+            figures = summary.asDict()
+            del figures["first_bad"]
             total = table_rows[summary.dataset]
             entries.append(Row(**figures, committed=not bad, table_rows=total, cause=cause))
     return entries

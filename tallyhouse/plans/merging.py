@@ -1,6 +1,6 @@
 """Merging deliveries into stored tables by key.
 
-Each job remembers the deliveries it has applied, so it must see a delivery only once it is complete.
+Each job remembers the deliveries it has applied, so a delivery must be complete when it is seen.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from tallyhouse.operators.keyed import latest, lookup, union_all
 from tallyhouse.operators.marts import add_product_sales, items_with_products, product_sales
 from tallyhouse.plans.loading import new_deliveries
 from tallyhouse.schemas import PRIMARY_KEYS, RETAIL_SCHEMAS
-from tallyhouse.session import cut_lineage, cut_lineage_observing, together
+from tallyhouse.session import cut_lineage_observing, together, write_out
 from tallyhouse.sources.files import data_files, path_of
 from tallyhouse.sources.landing import ARRIVAL_ORDER, bad_records, is_good, parse_dataset
 from tallyhouse.sources.warehouse import Transaction, Warehouse
@@ -36,7 +36,7 @@ def merge(
     files = set(data_files(stored))
     touched = set()
     if files:
-        updates = cut_lineage(updates)
+        updates = write_out(updates)
         located = stored.select(*keys, "_metadata.file_path")
         hits = lookup(located, updates.select(*keys).distinct(), keys, "left_semi", null_safe=True)
         touched = {path_of(row.file_path) for row in hits.select("file_path").distinct().collect()}
@@ -71,8 +71,9 @@ def upsert_records(lines: DataFrame, dataset: str, warehouse: Warehouse, table:
     def combine(stored: DataFrame, updates: DataFrame) -> DataFrame:
         # A delivery that comes late must not undo a newer one.
         delivered = stored.where(F.isnotnull("delivered_on")).unionByName(updates)
-        original = lookup(stored.where(F.isnull("delivered_on")), updates.select(*keys), keys, "left_anti")
-        return original.unionByName(latest(delivered, keys, ["delivered_on"]))
+        original = stored.where(F.isnull("delivered_on"))
+        kept = lookup(original, updates.select(*keys), keys, "left_anti")
+        return kept.unionByName(latest(delivered, keys, ["delivered_on"]))
 
     def apply(changes: Transaction, records: DataFrame) -> None:
         merge(changes, table, last_records(records, keys), keys, combine)
@@ -81,7 +82,7 @@ def upsert_records(lines: DataFrame, dataset: str, warehouse: Warehouse, table:
 
 
 def opening_stocks(stocks: DataFrame) -> DataFrame:
-    """One row per store and product, with its greatest quantity, to start ``upsert_stocks`` from."""
+    """The greatest quantity of each store and product, to start ``upsert_stocks`` from."""
     return (
         stocks.dropna(subset=STOCK_KEY)
         .groupBy(*STOCK_KEY)
@@ -181,7 +182,7 @@ def _apply_deliveries(
     apply: Callable[[Transaction, DataFrame], None],
     in_order: bool = False,
 ) -> None:
-    """In one commit: apply the new deliveries' records, set the rest aside and note them as done."""
+    """In one commit, apply the new deliveries' usable records and set the rest aside."""
     job = f"merge/{table}"
     keyless = is_good() & F.array_contains(F.array(F.lit(False), *map(F.isnull, keys)), True)
     parsed, seen = cut_lineage_observing(

@@ -62,6 +62,10 @@ class _WrittenExport:
     fixed: list[str]
     names: dict[OpenKey, str]
 
+    @property
+    def attributes(self) -> list[str]:
+        return [name for key, name in self.names.items() if key.dictionary == ATTRIBUTES]
+
 
 def create_report_table(changes: Transaction, table: str) -> None:
     """Create a report table if it is absent. ``evolve_schema`` gives it its columns."""
@@ -108,9 +112,8 @@ def export_reports(warehouse: Warehouse, dataset_pages: DataFrame, check_pages:
         with warehouse.transaction(*[f"{part.report.job}/{export}" for part in parts]) as changes:
             for part in parts:
                 table = part.report.table
-                attributes = [name for key, name in part.names.items() if key.dictionary == ATTRIBUTES]
                 create_report_table(changes, table)
-                evolve_schema(changes, table, [*part.fixed, *part.names.values()], attributes)
+                evolve_schema(changes, table, [*part.fixed, *part.names.values()], part.attributes)
                 changes.attach(table, [part.folder])
 
 
@@ -142,7 +145,8 @@ def _write_backlog(warehouse: Warehouse, report: Report, pages: DataFrame) -> li
     stored = warehouse.snapshot().schema(report.table) if warehouse.exists(report.table) else []
     earlier_fields = [column.name for column in stored if not column.metadata.get("attribute")]
     names = name_columns(exports_of, fixed_columns(flat), earlier_fields)
-    folders = warehouse.write_parts(report.table, truncate_strings(widen(flat, names)), _export_label())
+    rows = truncate_strings(widen(flat, names))
+    folders = warehouse.write_parts(report.table, rows, _export_label())
 
     fixed = [name for name in fixed_columns(flat) if name != "exported_at"]
     return [

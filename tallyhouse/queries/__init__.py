@@ -4,3 +4,24 @@ Each is a function of ``(spark, folder)`` that returns a DataFrame. One that sto
 in a fresh scratch warehouse and returns what it reads back. The ``*_sql`` module beside each
 module states the same results in DuckDB SQL, which the tests compare them with.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.queries import estimates, listings, loads, marts, quality, reports, streams
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every ready-made query, by name."""
+    return {
+        name: function
+        for module in (marts, loads, quality, listings, reports, streams, estimates)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -51,7 +51,9 @@ def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_column_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate the distinct values of every column of the ``LARGE_TABLES``."""
     tables = scan_tables(spark, folder, LARGE_TABLES)
-    return _by_dataset({name: estimates.approx_column_cardinality(it) for name, it in tables.items()})
+    return _by_dataset(
+        {name: estimates.approx_column_cardinality(it) for name, it in tables.items()}
+    )
 
 
 def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:

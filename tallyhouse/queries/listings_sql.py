@@ -144,11 +144,13 @@ WITH {DATASET_RECORDS}, {CHECK_RECORDS},
 covered AS (
     SELECT account_id, exported_at, id, count(*) AS n, count(*) FILTER (status = 'fail') AS failed
     FROM (
-        SELECT account_id, exported_at, status, unnest(list_distinct(r ->> '$.datasets[*].id')) AS id
+        SELECT account_id, exported_at, status,
+            unnest(list_distinct(r ->> '$.datasets[*].id')) AS id
         FROM final_checks WHERE json_type(r, '$.datasets') = 'ARRAY'
     ) WHERE id IS NOT NULL GROUP BY ALL
 )
 SELECT account_id, exported_at, id AS dataset_id, r ->> 'name' AS dataset_name,
     coalesce(n, 0) AS checks, coalesce(failed, 0) AS failed_checks,
-    CASE WHEN r IS NULL THEN 'unlisted' WHEN n IS NULL THEN 'unchecked' ELSE 'checked' END AS coverage
+    CASE WHEN r IS NULL THEN 'unlisted' WHEN n IS NULL THEN 'unchecked' ELSE 'checked' END
+        AS coverage
 FROM final_datasets FULL JOIN covered USING (account_id, exported_at, id)"""

@@ -80,6 +80,17 @@ def delivery_volume_drift(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.delivery_volume_drift(_lines(spark, folder), list(RETAIL_SCHEMAS))
 
 
+def missing_value_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Flag the columns whose share of nulls jumps from one delivery to the next."""
+    return deliveries.missing_value_drift(_lines(spark, folder), RETAIL_SCHEMAS)
+
+
+def items_awaiting_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell delivered items that merely came before their order from true orphans."""
+    orders = table_scan(spark, folder, "store_orders")
+    return deliveries.items_awaiting_orders(_lines(spark, folder), orders)
+
+
 def compact_repeated_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the nine tables without exact repeats, and count their rows before and after."""
     warehouse = warehouse_over(spark, folder, *RETAIL_SCHEMAS)
@@ -106,7 +117,8 @@ def upsert_orders(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_stocks(spark: SparkSession, folder: str) -> DataFrame:
     """Store the opening stock, then merge the delivered counts into it."""
     warehouse, table = scratch_warehouse(spark), "current.stocks"
-    merging.open_table(warehouse, table, merging.opening_stocks(table_scan(spark, folder, "stocks")))
+    opening = merging.opening_stocks(table_scan(spark, folder, "stocks"))
+    merging.open_table(warehouse, table, opening)
     merging.upsert_stocks(_lines(spark, folder), warehouse, table)
     return warehouse.read(table).drop("delivered_on")
 

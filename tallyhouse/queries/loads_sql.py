@@ -15,7 +15,9 @@ counted AS (
         count(*) FILTER (is_record) AS records, count(reason) AS bad_records
     FROM judged_lines GROUP BY ALL
 ),
-decided AS (SELECT *, sum(bad_records) OVER (PARTITION BY delivered_on) = 0 AS committed FROM counted)
+decided AS (
+    SELECT *, sum(bad_records) OVER (PARTITION BY delivered_on) = 0 AS committed FROM counted
+)
 SELECT *, sum(if(committed, records, 0)) OVER (PARTITION BY dataset ORDER BY delivered_on)::BIGINT
     AS table_rows
 FROM decided"""
@@ -43,7 +45,8 @@ ANTI JOIN (FROM parsed_country_codes WHERE reason IS NOT NULL) USING (file_id, d
 
 QUARANTINE_BAD_RECORDS = f"""
 WITH {JUDGED_LINES}
-SELECT file_id, line_no, dataset, reason, if(reason = 'bad_value', misfit, NULL) AS column_name, line
+SELECT file_id, line_no, dataset, reason,
+    if(reason = 'bad_value', misfit, NULL) AS column_name, line
 FROM judged_lines WHERE reason IS NOT NULL"""
 
 INFER_CSV_TYPES = rf"""
@@ -104,6 +107,42 @@ SELECT delivered_on, dataset, records,
         WHEN abs(change) > 0.5 THEN 'drift' ELSE 'ok' END AS status
 FROM counted"""
 
+_MISSING_VALUES = union(
+    f"""
+SELECT delivered_on, '{name}' AS dataset, unnest({schema.names}) AS column_name,
+    count(*) AS records,
+    count(*) - unnest([{", ".join(f"count({column})" for column in schema.names)}]) AS missing
+FROM good_{name} GROUP BY delivered_on"""
+    for name, schema in RETAIL_SCHEMAS.items()
+)
+MISSING_VALUE_DRIFT = f"""
+WITH {JUDGED_LINES},
+paired AS (
+    SELECT *, lag(records) OVER timeline AS n, lag(missing) OVER timeline AS m,
+        (missing + m) / (records + n) AS p
+    FROM ({_MISSING_VALUES})
+    WINDOW timeline AS (PARTITION BY dataset, column_name ORDER BY delivered_on)
+)
+SELECT * EXCLUDE (n, m, p), missing / records AS missing_share, m / n AS previous_share,
+    (abs(missing_share - previous_share) > 4 * sqrt(p * (1 - p) * (1 / records + 1 / n))) IS TRUE
+        AS shifted
+FROM paired"""
+
+ITEMS_AWAITING_ORDERS = f"""
+WITH {SPLIT_LINES}, {parsed("order_items")}, {parsed("store_orders")},
+arrivals AS (SELECT order_id, min(delivered_on) AS came FROM good_store_orders GROUP BY ALL),
+items AS (
+    SELECT *,
+        CASE WHEN order_id IS NULL THEN 'no_order_id'
+            WHEN order_id IN (SELECT order_id FROM store_orders) THEN 'present'
+            WHEN came <= delivered_on THEN 'present'
+            WHEN came IS NULL THEN 'never_came' ELSE 'came_later' END AS order_state
+    FROM good_order_items LEFT JOIN arrivals USING (order_id)
+)
+SELECT delivered_on, order_state, count(*) AS item_rows, count(DISTINCT order_id) AS orders,
+    max(came - delivered_on) FILTER (order_state = 'came_later')::INTEGER AS longest_wait_days
+FROM items GROUP BY ALL"""
+
 COMPACT_REPEATED_ROWS = union(
     f"""
 SELECT '{name}' AS table_name, coalesce(sum(copies), 0)::BIGINT AS rows_before,
@@ -128,7 +167,8 @@ opening AS (
     FROM stocks GROUP BY store_id, product_id
 ),
 winners AS (
-    FROM good_stocks QUALIFY row_number() OVER (PARTITION BY store_id, product_id {LAST_ARRIVED}) = 1
+    FROM good_stocks
+    QUALIFY row_number() OVER (PARTITION BY store_id, product_id {LAST_ARRIVED}) = 1
 )
 SELECT store_id, product_id, if(line_no IS NULL, opening_quantity, w.quantity) AS quantity,
     opening_quantity,

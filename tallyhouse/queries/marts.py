@@ -66,7 +66,8 @@ def staging_production_diff(spark: SparkSession, folder: str) -> DataFrame:
     changed = merging.last_records(good_records(lines, "products"), ["product_id"])
     catalogue = merging.replace_by_key(products, changed, ["product_id"])
     sold = marts.product_sales(items)
-    all_sold = marts.add_product_sales(sold, marts.product_sales(good_records(lines, "order_items")))
+    newly_sold = marts.product_sales(good_records(lines, "order_items"))
+    all_sold = marts.add_product_sales(sold, newly_sold)
     return sales.product_mart_diff(
         marts.items_with_products(sold, products), marts.items_with_products(all_sold, catalogue)
     )

@@ -46,7 +46,8 @@ FROM matched GROUP BY ALL"""
 STAGING_PRODUCTION_DIFF = f"""
 WITH {MARTS}, {SPLIT_LINES}, {parsed("order_items")}, {parsed("products")},
 delivered AS (
-    SELECT * EXCLUDE (delivered_on, file_id, line_no) FROM good_products WHERE product_id IS NOT NULL
+    SELECT * EXCLUDE (delivered_on, file_id, line_no)
+    FROM good_products WHERE product_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY product_id {LAST_ARRIVED}) = 1
 ),
 staged AS (

@@ -12,7 +12,7 @@ from tallyhouse.checks import failed_rows
 from tallyhouse.checks.check import Check
 from tallyhouse.checks.failed_rows import failed_rows_table, tag_failed_rows, write_failed_rows
 from tallyhouse.checks.scan import run_checks
-from tallyhouse.checks.suites import SHIPMENT_RULE, raw_check
+from tallyhouse.checks.suites import ITEM_RULES, SHIPMENT_RULE, loaded_table_checks, raw_check
 from tallyhouse.operators import audits, clusters, hierarchy, profiling, rows
 from tallyhouse.operators.keyed import union_all
 from tallyhouse.plans.ingestion import scan_deliveries, store_results
@@ -23,12 +23,6 @@ from tallyhouse.sources.tables import scan_tables, table_scan
 
 FRESHNESS_CLOCK = datetime(2024, 12, 31, 9)
 
-ITEM_CONDITIONS = {
-    "quantity_not_positive": "quantity <= 0",
-    "negative_price": "list_price < 0",
-    "discount_out_of_range": "discount < 0 OR discount > 1",
-}
-
 ROUTED_CHECKS = (
     raw_check("brands", "Unique brand"),
     raw_check("stores", "Store must have ID"),
@@ -49,8 +43,8 @@ def failed_rows_by_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def failed_rows_by_condition(spark: SparkSession, folder: str) -> DataFrame:
-    """The order items that meet any of ``ITEM_CONDITIONS``, once for each."""
-    return rows.failed_rows_condition(table_scan(spark, folder, "order_items"), ITEM_CONDITIONS)
+    """The order items that meet any of ``ITEM_RULES``, once for each."""
+    return rows.failed_rows_condition(table_scan(spark, folder, "order_items"), ITEM_RULES)
 
 
 def invalid_contact_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +87,7 @@ def unique_order_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def route_failed_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Hand all rows that fail ``ROUTED_CHECKS`` to a sink that stores them, and count them there."""
+    """Hand all rows that fail ``ROUTED_CHECKS`` to a sink that stores them, and count those."""
     tables = scan_tables(spark, folder, {name for check in ROUTED_CHECKS for name in check.needs})
     warehouse = scratch_warehouse(spark)
     with warehouse.transaction() as changes:
@@ -133,7 +127,7 @@ def reference_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_freshness(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether the newest order, overall and per store, is under a day old at ``FRESHNESS_CLOCK``."""
+    """Whether the newest order, overall and per store, is under a day old."""
     return audits.order_freshness(table_scan(spark, folder, "store_orders"), FRESHNESS_CLOCK)
 
 
@@ -149,6 +143,12 @@ def delivery_quality_scan(spark: SparkSession, folder: str) -> DataFrame:
     return results.select("delivered_on", "dataset", "check_name", "value", "outcome")
 
 
+def loaded_table_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Check the typed tables for what the raw checks leave out, freshness included."""
+    results = run_checks(spark, scan_tables(spark, folder), loaded_table_checks(FRESHNESS_CLOCK))
+    return results.select("dataset", "check_name", "value", "outcome")
+
+
 def staff_reporting_chains(spark: SparkSession, folder: str) -> DataFrame:
     """Find loops and dead ends among managers, and roll handled orders up the hierarchy."""
     tables = scan_tables(spark, folder, ["staffs", "store_orders"])

@@ -152,10 +152,34 @@ FROM deliveries d"""
 
 DELIVERY_QUALITY_SCAN = f"""
 WITH {JUDGED_LINES},
-deliveries AS (SELECT delivered_on, list(DISTINCT dataset) AS datasets FROM landing_lines GROUP BY ALL)
+deliveries AS (
+    SELECT delivered_on, list(DISTINCT dataset) AS datasets FROM landing_lines GROUP BY ALL
+)
 SELECT delivered_on, dataset, check_name, value, {OUTCOME} AS outcome
 FROM ({union(_per_delivery(*metric) for metric in RAW_METRICS)})"""
 
+LOADED_TABLE_SCAN = f"""
+SELECT *, CASE WHEN value IS NULL THEN 'error'
+    WHEN if(check_name = 'fresh_orders', value < 86400, value = 0) THEN 'pass'
+    ELSE 'fail' END AS outcome
+FROM (
+    SELECT 'store_orders' AS dataset, 'fresh_orders' AS check_name, age_seconds::DOUBLE AS value
+        FROM ({ORDER_FRESHNESS}) WHERE scope = 'all'
+    UNION ALL SELECT 'store_orders', 'shipped_before_placed', count(*)
+        FROM store_orders WHERE shipped_date < order_date
+    UNION ALL SELECT 'order_items', name, count(failed_check)
+        FROM unnest(['quantity_not_positive', 'negative_price', 'discount_out_of_range']) t(name)
+        LEFT JOIN ({FAILED_ROWS_BY_CONDITION}) ON failed_check = name GROUP BY name
+    UNION ALL SELECT 'order_items', 'known_order', count(order_id)
+        FROM order_items ANTI JOIN store_orders USING (order_id)
+    UNION ALL SELECT 'categories', 'unique_name', count(category_name)
+        FROM (SELECT category_name FROM categories GROUP BY ALL HAVING count(*) > 1)
+    UNION ALL SELECT 'staffs', 'valid_email', count(*)
+        FROM staffs WHERE NOT regexp_full_match(email, {EMAIL})
+    UNION ALL SELECT 'staffs', 'known_manager', count(s.manager_id)
+        FROM staffs s ANTI JOIN staffs boss ON boss.staff_id = s.manager_id
+)"""
+
 STAFF_REPORTING_CHAINS = """
 WITH RECURSIVE people AS (
     SELECT staff_id, min(manager_id) AS boss FROM staffs WHERE staff_id IS NOT NULL GROUP BY ALL
@@ -179,8 +203,10 @@ teams AS (
     GROUP BY above
 )
 SELECT staff_id,
-    CASE WHEN top_staff_id IS NULL THEN 'cyclic' WHEN rooted THEN 'rooted' ELSE 'broken' END AS status,
-    top_staff_id, if(top_staff_id IS NULL, NULL, steps)::INTEGER AS depth, team_size, team_order_rows
+    CASE WHEN top_staff_id IS NULL THEN 'cyclic' WHEN rooted THEN 'rooted' ELSE 'broken' END
+        AS status,
+    top_staff_id, if(top_staff_id IS NULL, NULL, steps)::INTEGER AS depth,
+    team_size, team_order_rows
 FROM chains JOIN teams USING (staff_id)"""
 
 DUPLICATE_CUSTOMER_CLUSTERS = r"""

@@ -22,7 +22,7 @@ from tallyhouse.plans.reporting import (
     store_dataset_records,
 )
 from tallyhouse.queries.support import sales_of, scratch_warehouse, warehouse_over
-from tallyhouse.session import literal_frame
+from tallyhouse.session import concurrently, literal_frame
 from tallyhouse.sources.tables import scan_tables, table_scan
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -45,26 +45,27 @@ def checks_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_history_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Append export after export to both reports; say since when and how often each column is filled."""
+    """Append export after export to both reports, and say how each column filled up."""
     warehouse = scratch_warehouse(spark)
     export_reports(warehouse, *_pages(spark, folder))
 
     def filled_columns(report: Report) -> DataFrame:
         stored = _read_report(warehouse, report)
-        filled = F.array_compact(F.array(*[F.when(named(it).isNotNull(), it) for it in stored.columns]))
+        filled = F.array(*[named(name).isNotNull() for name in stored.columns])
         # Few rows differ in which columns they fill, so they are counted per such pattern first.
-        patterns = stored.groupBy(filled.alias("filled")).agg(
-            F.count("*").alias("rows"), F.min("record_created").alias("first")
-        )
-        return patterns.withColumn("column_name", F.explode("filled")).groupBy(
-            F.lit(report.name).alias("report"), "column_name"
-        ).agg(
-            F.sum("rows").alias("filled_rows"),
-            F.min("first").alias("first_filled"),
-            F.lit(stored.count()).cast("bigint").alias("table_rows"),
+        patterns = stored.groupBy(filled.alias("filled"), "record_created").count()
+        return (
+            patterns.select("*", F.explode(F.map_from_arrays(F.lit(stored.columns), "filled")))
+            .where("value")
+            .groupBy(F.lit(report.name).alias("report"), F.col("key").alias("column_name"))
+            .agg(
+                F.sum("count").alias("filled_rows"),
+                F.min("record_created").alias("first_filled"),
+                F.lit(stored.count()).cast("bigint").alias("table_rows"),
+            )
         )
 
-    return union_all(map(filled_columns, (DATASETS_REPORT, CHECKS_REPORT)))
+    return union_all(concurrently(spark, filled_columns, (DATASETS_REPORT, CHECKS_REPORT)))
 
 
 def production_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +82,9 @@ def production_run(spark: SparkSession, folder: str) -> DataFrame:
             F.max("record_created").alias("record_created"),
         )
 
-    tables = [(it.name_in(PRODUCTION), warehouse.read(it.table(PRODUCTION)), it.key) for it in MARTS]
+    tables = [
+        (it.name_in(PRODUCTION), warehouse.read(it.table(PRODUCTION)), it.key) for it in MARTS
+    ]
     for report, key in ((DATASETS_REPORT, "id"), (CHECKS_REPORT, "check_id")):
         tables.append((report.name, _read_report(warehouse, report), key))
     return union_all(describe(*table) for table in tables)

@@ -50,8 +50,9 @@ records AS (
     SELECT 'datasets_report' AS report, {_STAMP} AS stamp, *, ['owners', 'datasource'] AS consumed
     FROM dataset_records
     UNION ALL
-    SELECT 'checks_report', {_STAMP}, *, ['id', 'name', 'evaluationStatus', 'definition', 'cloudUrl',
-        'column', 'group', 'lastCheckResultValue', 'attributes', 'datasets', 'owner']
+    SELECT 'checks_report', {_STAMP}, *,
+        ['id', 'name', 'evaluationStatus', 'definition', 'cloudUrl', 'column', 'group',
+            'lastCheckResultValue', 'attributes', 'datasets', 'owner']
     FROM check_records
 ),
 field_cells AS (
@@ -71,7 +72,8 @@ cells AS (
     FROM field_cells
     UNION ALL
     SELECT 'checks_report', page_id, position,
-        if(lower(column_name) IN (SELECT column_name FROM field_cells WHERE report = 'checks_report'),
+        if(lower(column_name) IN (
+            SELECT column_name FROM field_cells WHERE report = 'checks_report'),
             'attr_', '') || lower(column_name), value
     FROM attribute_cells
 )
@@ -82,7 +84,9 @@ WHERE value IS NOT NULL GROUP BY ALL"""
 
 PRODUCTION_RUN = f"""
 WITH {MARTS}, {DATASET_RECORDS}, {CHECK_RECORDS},
-latest AS (SELECT max(exported_at) AS exported_at FROM (FROM dataset_pages UNION ALL FROM check_pages))
+latest AS (
+    SELECT max(exported_at) AS exported_at FROM (FROM dataset_pages UNION ALL FROM check_pages)
+)
 SELECT 'prod_sales_summary' AS table_name, count(*) AS row_count,
     count(DISTINCT store_id) AS distinct_keys, sum(total_sales) AS total_sales,
     NULL::VARCHAR AS record_created

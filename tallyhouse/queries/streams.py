@@ -21,7 +21,8 @@ def incremental_check_and_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_failed_items(spark: SparkSession, folder: str) -> DataFrame:
     """Screen order items as they arrive, and read the ones that were quarantined."""
-    items, products = table_stream(spark, folder, "order_items"), table_scan(spark, folder, "products")
+    items = table_stream(spark, folder, "order_items")
+    products = table_scan(spark, folder, "products")
     warehouse, failed = scratch_warehouse(spark), "quarantine.order_items"
     loads.screen_items(items, products, warehouse, "accepted.order_items", failed)
     return warehouse.read(failed)
@@ -36,7 +37,8 @@ def stream_distinct_order_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_product_popularity(spark: SparkSession, folder: str) -> DataFrame:
     """The product mart, kept from a stream of items."""
-    items, products = table_stream(spark, folder, "order_items"), table_scan(spark, folder, "products")
+    items = table_stream(spark, folder, "order_items")
+    products = table_scan(spark, folder, "products")
     warehouse, table = scratch_warehouse(spark), "current.product_popularity"
     marts.update_product_popularity(items, products, warehouse, table)
     return warehouse.read(table)

@@ -44,13 +44,14 @@ _CASTS = {
 
 
 def parsed(dataset: str, schema: T.StructType | None = None, strict: bool = False) -> str:
-    """``parsed_<dataset>``, its typed and judged lines, and ``good_<dataset>``, after SPLIT_LINES."""
+    """After SPLIT_LINES: the typed, judged lines ``parsed_<dataset>``, and ``good_<dataset>``."""
     schema = schema or RETAIL_SCHEMAS[dataset]
     values, misfits = [], []
     for place, column in enumerate(schema, 1):
         token = "" if strict else f" AND texts[{place}] <> 'NULL'"
         text = f"(CASE WHEN fields[{place}] <> ''{token} THEN texts[{place}] END)"
-        values.append(f"{_CASTS[column.dataType.simpleString()].replace('@', text)} AS {column.name}")
+        cast = _CASTS[column.dataType.simpleString()].replace("@", text)
+        values.append(f"{cast} AS {column.name}")
         misfits.append(f"WHEN {text} IS NOT NULL AND {column.name} IS NULL THEN '{column.name}'")
     return f"""
 typed_{dataset} AS (SELECT *, {", ".join(values)} FROM split_lines WHERE dataset = '{dataset}'),
@@ -191,15 +192,15 @@ RAW_METRICS = [
         "stocks",
         "Cross check Store ID",
         "=",
-        """count(*) FROM @stocks WHERE store_id IS NOT NULL
-            AND store_id NOT IN (SELECT store_id FROM @stores WHERE store_id IS NOT NULL)""",
+        """count(*) FROM @stocks WHERE store_id IS NOT NULL AND store_id NOT IN
+            (SELECT store_id FROM @stores WHERE store_id IS NOT NULL)""",
     ),
     (
         "stocks",
         "Cross check Product ID",
         "=",
-        """count(*) FROM @stocks WHERE product_id IS NOT NULL
-            AND product_id NOT IN (SELECT product_id FROM @products WHERE product_id IS NOT NULL)""",
+        """count(*) FROM @stocks WHERE product_id IS NOT NULL AND product_id NOT IN
+            (SELECT product_id FROM @products WHERE product_id IS NOT NULL)""",
     ),
     ("stocks", "No negative quantities", ">=", "min(quantity) FROM @stocks"),
     ("products", "Row count", ">", "count(*) FROM @products"),

@@ -22,9 +22,8 @@ MAX_CONCURRENT_JOBS = 12
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Capturing a Python call site for every Column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -78,6 +77,17 @@ def cut_lineage_observing(frame: DataFrame, **aggregates: Column) -> tuple[DataF
     return cut_lineage(observed), observation.get
 
 
+def write_out(frame: DataFrame) -> DataFrame:
+    """Like ``cut_lineage``, but through a written table, so that Spark knows its true size.
+
+    A checkpoint keeps the size estimate of its plan. That can hide a chance to broadcast, and in a
+    loop every join multiplies the estimates until Spark spends minutes on the arithmetic alone.
+    """
+    folder = scratch_folder(frame.sparkSession)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def literal_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

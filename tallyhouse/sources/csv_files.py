@@ -1,6 +1,7 @@
 """Reading and writing headed CSV files.
 
-Values may hold line breaks, so each file is read by one task; large datasets come as many files.
+A file whose values may hold line breaks can't be split, so such a dataset should come as many
+files. One without text columns, or whose dialect rules line breaks out, is split at any size.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import types as T
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.csv_fields import narrowest_type, parse_value, split_fields, type_evidence
 from tallyhouse.functions.text import null_if_missing
+from tallyhouse.schemas import TEXT, table_schema
 from tallyhouse.sources.landing import LENIENT, CsvDialect
 
 PROBLEM = "_problem"
@@ -68,11 +70,13 @@ def read_typed_csv(
     wrong with a record that must not be loaded, and is null for the rest.
     """
     raw = F.col("_raw")
-    as_text = T.StructType([T.StructField(name, T.StringType()) for name in [*schema.names, "_raw"]])
+    has_text = any(isinstance(column.dataType, T.StringType) for column in schema)
+    as_text = table_schema(**dict.fromkeys(schema.names, TEXT), _raw=TEXT)
     rows = (
         spark.read.schema(as_text)
         .options(**_READING, columnNameOfCorruptRecord="_raw", unescapedQuoteHandling="RAISE_ERROR")
         .option("nullValue", dialect.null_token or _READING["nullValue"])
+        .option("multiLine", dialect.line_breaks_in_text and has_text)
         .csv(paths)
     )
     # The reader hands over a record's raw text only when it has too few or too many fields.
@@ -82,10 +86,9 @@ def read_typed_csv(
     if not dialect.fill_short_rows:
         problem = problem.when(raw.isNotNull(), "missing fields")
 
-    values = []
-    for column in schema:
-        text = named(column.name)
-        value = parse_value(text, column.dataType, dialect.date_formats)
-        values.append(value.alias(column.name))
-        problem = problem.when(text.isNotNull() & value.isNull(), f"bad value in {column.name}")
-    return rows.select(*values, problem.alias(PROBLEM))
+    values = {}
+    for place, column in enumerate(schema):
+        text, value = named(column.name), f"_value_{place}"
+        values[value] = parse_value(text, column.dataType, dialect.date_formats)
+        problem = problem.when(F.isnull(value) & text.isNotNull(), f"bad value in {column.name}")
+    return rows.withColumns(values).select(*values, problem).toDF(*schema.names, PROBLEM)

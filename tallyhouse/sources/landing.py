@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.functions.columns import named, unpack_once
+from tallyhouse.functions.columns import let, quoted, unpack_once
 from tallyhouse.functions.csv_fields import (
     DATE_FORMATS,
     NULL_TOKEN,
@@ -21,11 +21,11 @@ from tallyhouse.functions.csv_fields import (
     parse_value,
     split_fields,
 )
-from tallyhouse.schemas import LANDING_LINES, RETAIL_SCHEMAS
+from tallyhouse.schemas import LANDING_LINES, RETAIL_SCHEMAS, TEXT, table_schema
 
 FILE = ["file_id", "dataset", "delivered_on"]
 ARRIVAL_ORDER = ["delivered_on", "file_id", "line_no"]
-REJECTED_RECORDS = T.StructType([*LANDING_LINES]).add("reason", "string").add("column_name", "string")
+REJECTED_RECORDS = T.StructType([*LANDING_LINES, *table_schema(reason=TEXT, column_name=TEXT)])
 
 
 @dataclass(frozen=True)
@@ -35,6 +35,7 @@ class CsvDialect:
     null_token: str | None = NULL_TOKEN
     fill_short_rows: bool = True
     date_formats: tuple[str, ...] = DATE_FORMATS
+    line_breaks_in_text: bool = True
 
 
 LENIENT = CsvDialect()
@@ -68,36 +69,41 @@ def parse_lines(
     bad record has a ``reason``: ``broken_quoting``, ``extra_fields``, ``missing_fields`` or
     ``bad_value``, the last with the leftmost offending ``column_name``.
     """
-    kinds = _column_types(schemas)
     fields = F.when(is_record(), split_fields(F.col("line")))
-    split = lines.where(F.col("dataset").isin(list(schemas))).withColumn(
-        "_values", F.transform(fields, lambda field: field_value(field, dialect.null_token))
+    split = lines.where(F.col("dataset").isin(list(schemas))).withColumns(
+        {
+            "_table": (F.array_position(F.lit(list(schemas)), F.col("dataset")) - 1).cast("int"),
+            "_values": F.transform(fields, lambda field: field_value(field, dialect.null_token)),
+        }
     )
-    texts = {name: F.get("_values", _position(name, schemas)) for name in kinds}
+    values, misfits = {}, [F.lit(None).cast("int")]
+    for name, kind in _column_types(schemas).items():
+        place = _by_table(
+            [it.names.index(name) if name in it.names else "NULL" for it in schemas.values()]
+        )
+        text = F.get("_values", place)
+        values[name] = parse_value(text, kind, dialect.date_formats)
+        if not isinstance(kind, T.StringType):
+            misfits.append(F.when(values[name].isNull() & text.isNotNull(), place))
+
+    # The higher-order function in ``let`` keeps this projection out of whole-stage code generation,
+    # which would make one method of it, too large for the JVM to compile and several times slower.
+    width = _by_table([len(schema) for schema in schemas.values()])
+    surplus = let(F.array_size("_values"), lambda found: found - width)
     typed = split.withColumns(
-        {name: parse_value(texts[name], kinds[name], dialect.date_formats) for name in kinds}
+        {**values, "_surplus": surplus, "_misfit": F.array_min(F.array(*misfits))}
     )
 
-    misfits = [
-        F.when(texts[name].isNotNull() & named(name).isNull(), _position(name, schemas))
-        for name, kind in kinds.items()
-        if not isinstance(kind, T.StringType)
-    ]
-    names = per_dataset({dataset: schema.names for dataset, schema in schemas.items()})
-    misfit = F.get(names, F.array_min(F.array(*misfits).cast("array<int>")))
-    surplus = F.size("_values") - F.size(names)
-    misshapen = (
-        F.when(F.col("_values").isNull(), F.when(is_record(), "broken_quoting"))
-        .when(surplus > 0, "extra_fields")
-        .when((surplus < 0) & F.lit(not dialect.fill_short_rows), "missing_fields")
-    )
-    judged = typed.withColumns({"_misshapen": misshapen, "_misfit": misfit})
-    outcome = F.struct(
-        *[named(name) for name in kinds],
-        F.coalesce("_misshapen", F.when(F.col("_misfit").isNotNull(), "bad_value")).alias("reason"),
-        F.when(F.col("_misshapen").isNull(), F.col("_misfit")).alias("column_name"),
+    reason = (
+        F.when(F.isnull("_surplus"), F.when(is_record(), "broken_quoting"))
+        .when(F.col("_surplus") > 0, "extra_fields")
+        .when((F.col("_surplus") < 0) & F.lit(not dialect.fill_short_rows), "missing_fields")
+        .when(F.isnotnull("_misfit"), "bad_value")
     )
-    return judged.select(*LANDING_LINES.names, unpack_once(outcome))
+    names = per_dataset({dataset: schema.names for dataset, schema in schemas.items()})
+    blamed = F.when(reason == "bad_value", F.get(names, "_misfit"))
+    verdict = F.struct(reason.alias("reason"), blamed.alias("column_name"))
+    return typed.select(*LANDING_LINES.names, *map(quoted, values), unpack_once(verdict))
 
 
 def parse_dataset(lines: DataFrame, dataset: str, dialect: CsvDialect = LENIENT) -> DataFrame:
@@ -107,8 +113,8 @@ def parse_dataset(lines: DataFrame, dataset: str, dialect: CsvDialect = LENIENT)
 
 def good_records(lines: DataFrame, dataset: str) -> DataFrame:
     """The loadable records of a retail dataset: ``ARRIVAL_ORDER``, then the table's columns."""
-    parsed = parse_dataset(lines, dataset)
-    return parsed.where(is_good()).select(*ARRIVAL_ORDER, *RETAIL_SCHEMAS[dataset].names)
+    values = unpack_once(F.struct(*RETAIL_SCHEMAS[dataset].names))
+    return parse_dataset(lines, dataset).where(is_good()).select(*ARRIVAL_ORDER, values)
 
 
 def bad_records(parsed: DataFrame) -> DataFrame:
@@ -127,7 +133,7 @@ def _column_types(schemas: Mapping[str, T.StructType]) -> dict[str, T.DataType]:
     return kinds
 
 
-def _position(name: str, schemas: Mapping[str, T.StructType]) -> Column:
-    return per_dataset(
-        {dataset: it.names.index(name) for dataset, it in schemas.items() if name in it.names}
-    )
+def _by_table(numbers: list) -> Column:
+    """The number listed for a line's ``_table``."""
+    listed = ", ".join(map(str, numbers))
+    return F.expr(f"get(array({listed}), _table)" if len(numbers) > 1 else listed)

@@ -6,10 +6,12 @@ the whole body is such an object. A *listing* is one account's pages in one expo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import unpack_once
+from tallyhouse.functions.columns import instant, unpack_once
 from tallyhouse.functions.json_values import as_number, fields_of, is_object, parse_document
 
 HTTP_OK = 200
@@ -18,6 +20,21 @@ FETCH_ORDER = ["exported_at", "page_id", "position"]
 RECORD_PLACE = ["account_id", *FETCH_ORDER]
 
 
+def page_files(
+    spark: SparkSession, path: str, exported_at: datetime, account_id: int = 0
+) -> DataFrame:
+    """One listing that was saved as a JSON file per page, numbered in its name, as saved pages."""
+    number = F.regexp_extract("_metadata.file_name", r"([0-9]+)[^0-9]*\z", 1).cast("int")
+    return spark.read.text(path, wholetext=True).select(
+        number.cast("bigint").alias("page_id"),
+        F.lit(account_id).cast("bigint").alias("account_id"),
+        instant(exported_at).alias("exported_at"),
+        number.alias("page_no"),
+        F.lit(HTTP_OK).alias("http_status"),
+        F.col("value").alias("body"),
+    )
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``content``, a list of JSON values, and ``total_pages``; null on an unusable page."""
     body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))

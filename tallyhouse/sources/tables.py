@@ -5,13 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.schemas import RETAIL_SCHEMAS, SOURCE_SCHEMAS
 
 # A backlog is taken in batches of at most this size, so that a restart repeats little.
 MAX_BATCH_BYTES = 2**40
 # Tables whose rows are costly to parse, with a key that spreads them evenly.
-_SPREAD_KEYS = {"dataset_pages": ["page_id"], "check_pages": ["page_id"]}
+_SPREAD_KEYS = {
+    "dataset_pages": "page_id",
+    "check_pages": "page_id",
+    "landing_lines": "struct(file_id, line_no DIV 4096)",
+}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -20,16 +25,18 @@ def table_path(folder: str, name: str) -> str:
 
 
 def table_scan(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a declared source table.
+    """Read a declared source table."""
+    frame = spark.read.schema(SOURCE_SCHEMAS[name]).parquet(table_path(folder, name))
+    return spread(frame, _SPREAD_KEYS[name]) if name in _SPREAD_KEYS else frame
+
+
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Share out a scan that has fewer splits than there are cores; leave a larger one alone.
 
-    Raw text compresses so well that a few splits can hide much parsing work, so such a table is
-    spread over the cluster when it has fewer splits than there are cores.
+    Raw text compresses so well that a few splits can hide much parsing work.
     """
-    frame = spark.read.schema(SOURCE_SCHEMAS[name]).parquet(table_path(folder, name))
-    cores = spark.sparkContext.defaultParallelism
-    if name in _SPREAD_KEYS and frame.rdd.getNumPartitions() < cores:
-        return frame.repartition(cores, *_SPREAD_KEYS[name])
-    return frame
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, F.expr(key)) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def scan_tables(
@@ -60,6 +67,8 @@ def query_datasets(sql: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """Run a query in which each frame goes by its name, leaving the session's views alone."""
     spark = next(iter(frames.values())).sparkSession
     slots = {f"dataset_{number}": frame for number, frame in enumerate(frames.values())}
-    names = ", ".join(f"`{name}` AS (SELECT * FROM {{{slot}}})" for name, slot in zip(frames, slots))
+    names = ", ".join(
+        f"`{name}` AS (SELECT * FROM {{{slot}}})" for name, slot in zip(frames, slots)
+    )
     body = sql.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
     return spark.sql(f"WITH {names} SELECT * FROM (\n{body}\n)", **slots)

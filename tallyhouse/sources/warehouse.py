@@ -31,6 +31,10 @@ class ConcurrentChange(RuntimeError):
     """Another job committed first. Nothing was changed, and the job can be run again."""
 
 
+class NoSuchTable(LookupError):
+    """The warehouse has no table of that name."""
+
+
 class Snapshot:
     """The tables and finished steps of a warehouse as of one commit."""
 
@@ -59,7 +63,7 @@ class Snapshot:
 
     def _table(self, name: str) -> dict:
         if name not in self.tables:
-            raise LookupError(f"the warehouse has no table {name}")
+            raise NoSuchTable(f"the warehouse has no table {name}")
         return self.tables[name]
 
 
@@ -73,7 +77,8 @@ class Transaction(Snapshot):
     def create_table(self, name: str, columns: T.StructType | str) -> None:
         """Create an empty table from a schema or DDL column list, unless the name is taken."""
         if name not in self.tables:
-            self._define(name, T.StructType.fromDDL(columns) if isinstance(columns, str) else columns)
+            schema = T.StructType.fromDDL(columns) if isinstance(columns, str) else columns
+            self._define(name, schema)
 
     def create_tables(self, schemas: Mapping[str, T.StructType], area: str) -> None:
         """Create those of the tables that ``area`` lacks."""
@@ -149,9 +154,13 @@ class Warehouse:
 
     def snapshot(self) -> Snapshot:
         """The state as of the latest commit, by this or any other job."""
-        version = self._latest.version
-        while self.files.exists(self._commit_path(version + 1)):
-            version += 1
+        # Commits are numbered without gaps, so a few growing strides find the last of thousands.
+        version, stride = self._latest.version, 1
+        while stride:
+            if self.files.exists(self._commit_path(version + stride)):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
         if version > self._latest.version:
             state = json.loads(self.files.read_text(self._commit_path(version)))
             self._latest = Snapshot(self.spark, version, state["tables"], state["steps"])

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.checks.history import CHECK, first_dataset_name
+from tallyhouse.operators.keyed import union_all
 from tallyhouse.operators.listings import field
 from tallyhouse.plans.merging import merge, set_aside_table
 from tallyhouse.schemas import SAVED_PAGES
 from tallyhouse.sources.pages import FETCH_ORDER, parse_pages, with_fields
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.journal import consume
+from tallyhouse.streaming.journal import Arrivals, consume
 
 _DETAILS = ["check_name", "check_status", "dataset_name", *FETCH_ORDER]
 
@@ -39,18 +40,22 @@ def update_current_checks(check_pages: DataFrame, warehouse: Warehouse, table: s
         first_dataset_name().alias("dataset_name"),
     )
     route = F.when(F.col("unusable"), "unusable").otherwise("records")
-    with consume(records, warehouse, table, route) as arrivals:
+
+    def apply(arrivals: Arrivals) -> None:
         arrivals.append("unusable", set_aside_table(table), SAVED_PAGES)
         seen = F.col("exported_at")
         sightings = arrivals.rows().dropna(subset="check_id")
         updates = _current(sightings.withColumns({"first_seen": seen, "last_seen": seen}))
         arrivals.changes.create_table(table, updates.schema)
-        merge(arrivals.changes, table, updates, CHECK, lambda old, new: _current(old.unionByName(new)))
+        merge(arrivals.changes, table, updates, CHECK, _current)
+
+    consume(records, warehouse, table, apply, route)
 
 
-def _current(sightings: DataFrame) -> DataFrame:
+def _current(*sightings: DataFrame) -> DataFrame:
     return (
-        sightings.groupBy(*CHECK)
+        union_all(sightings)
+        .groupBy(*CHECK)
         .agg(
             F.max_by(F.struct(*_DETAILS), F.struct(*FETCH_ORDER)).alias("last"),
             F.min("first_seen").alias("first_seen"),

@@ -9,8 +9,7 @@ stop at any point is mended by running again.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +23,7 @@ from tallyhouse.sources.warehouse import Transaction, Warehouse
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 # State that never expires has to live on disk and not on the heap.
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_OPENED = "opened"
 _JOURNAL_FILE = re.compile(r".*/batch=(?P<batch>\d+)/route=(?P<route>\w+)/[^/]+")
 
 
@@ -47,16 +47,35 @@ class Arrivals:
         self.changes.attach(table, self.routes.get(route, []))
 
 
-@contextmanager
 def consume(
-    stream: DataFrame, warehouse: Warehouse, name: str, route: Column | None = None
-) -> Iterator[Arrivals]:
-    """Take in all that ``stream`` has available, and commit what the block makes of it.
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    apply: Callable[[Arrivals], None],
+    route: Column | None = None,
+) -> None:
+    """Take in all that ``stream`` has available, and commit what ``apply`` makes of the new rows.
 
     ``name`` identifies the saved progress. ``route`` labels each row, ``all`` by default, so that
-    ``Arrivals.append`` can send it to its own table.
+    ``Arrivals.append`` can send it to its own table. Without new rows nothing is committed, except
+    on the first call, which lets ``apply`` create its tables.
     """
-    folder = warehouse.folder(f"streams.{name}")
+    job = f"stream/{name}"
+    applied = set(warehouse.done_under(job))
+    batches, routes = {_OPENED} - applied, {}
+    for path in _fill_journal(stream, warehouse.folder(f"streams.{name}"), route):
+        place = _JOURNAL_FILE.fullmatch(path)
+        if place["batch"] not in applied:
+            batches.add(place["batch"])
+            routes.setdefault(place["route"], []).append(path)
+    if batches:
+        with warehouse.transaction(*[f"{job}/{batch}" for batch in batches]) as changes:
+            apply(Arrivals(changes, stream.schema, routes))
+
+
+def _fill_journal(stream: DataFrame, folder: str, route: Column | None) -> list[str]:
+    """Run the stream until it has caught up, and list the journal's committed files."""
+    spark = stream.sparkSession
     # Spark logs a batch's timestamp before running it, so a retried batch keeps its name.
     labelled = stream.withColumns(
         {
@@ -64,7 +83,7 @@ def consume(
             "route": F.lit("all") if route is None else route,
         }
     )
-    with default_setting(warehouse.spark, _STATE_STORE, _ROCKSDB):
+    with default_setting(spark, _STATE_STORE, _ROCKSDB):
         query = (
             labelled.writeStream.partitionBy("batch", "route")
             .option("checkpointLocation", f"{folder}/progress")
@@ -75,14 +94,4 @@ def consume(
         query.awaitTermination()
     finally:
         query.stop()
-
-    job = f"stream/{name}"
-    applied = set(warehouse.done_under(job))
-    batches, routes = set(), {}
-    for path in data_files(warehouse.spark.read.schema(labelled.schema).parquet(f"{folder}/journal")):
-        place = _JOURNAL_FILE.fullmatch(path)
-        if place["batch"] not in applied:
-            batches.add(place["batch"])
-            routes.setdefault(place["route"], []).append(path)
-    with warehouse.transaction(*[f"{job}/{batch}" for batch in batches]) as changes:
-        yield Arrivals(changes, stream.schema, routes)
+    return data_files(spark.read.schema(labelled.schema).parquet(f"{folder}/journal"))

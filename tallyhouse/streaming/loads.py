@@ -14,7 +14,7 @@ from tallyhouse.plans.loading import QUARANTINE, RAW
 from tallyhouse.schemas import RETAIL_SCHEMAS
 from tallyhouse.sources.landing import REJECTED_RECORDS, is_record, parse_lines
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.journal import consume
+from tallyhouse.streaming.journal import Arrivals, consume
 
 BATCH_RESULTS = "quality.batch_results"
 
@@ -31,7 +31,8 @@ def incremental_load(lines: DataFrame, warehouse: Warehouse) -> None:
         {"flagged": loadable & F.coalesce(*rules), "line": F.when(~loadable, F.col("line"))}
     )
     route = F.when(loadable, F.col("dataset")).otherwise("rejected")
-    with consume(checked, warehouse, "load", route) as arrivals:
+
+    def apply(arrivals: Arrivals) -> None:
         for name, schema in RETAIL_SCHEMAS.items():
             arrivals.append(name, f"{RAW}.{name}", schema)
         arrivals.append("rejected", QUARANTINE, REJECTED_RECORDS)
@@ -47,6 +48,8 @@ def incremental_load(lines: DataFrame, warehouse: Warehouse) -> None:
         )
         arrivals.changes.append(BATCH_RESULTS, results)
 
+    consume(checked, warehouse, "load", apply, route)
+
 
 def screen_items(
     items: DataFrame, products: DataFrame, warehouse: Warehouse, accepted: str, failed: str
@@ -62,10 +65,13 @@ def screen_items(
         *items.columns, failure.alias("failed_check")
     )
     route = F.when(F.isnull("failed_check"), "accepted").otherwise("failed")
-    with consume(checked, warehouse, accepted, route) as arrivals:
+
+    def apply(arrivals: Arrivals) -> None:
         arrivals.append("accepted", accepted, items.schema)
         arrivals.append("failed", failed, checked.schema)
 
+    consume(checked, warehouse, accepted, apply, route)
+
 
 def load_distinct(rows: DataFrame, warehouse: Warehouse, table: str) -> None:
     """Append each row the first time it is seen, however much later its copies come.
@@ -80,5 +86,4 @@ def load_distinct(rows: DataFrame, warehouse: Warehouse, table: str) -> None:
 
     # A stream's dropDuplicates shuffles every copy, so a flood of one row is thinned out first.
     unseen = rows.mapInArrow(drop_neighbouring_copies, rows.schema).dropDuplicates()
-    with consume(unseen, warehouse, table) as arrivals:
-        arrivals.append("all", table, rows.schema)
+    consume(unseen, warehouse, table, lambda arrivals: arrivals.append("all", table, rows.schema))

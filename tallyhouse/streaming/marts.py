@@ -14,7 +14,7 @@ from tallyhouse.operators.keyed import lookup, union_all
 from tallyhouse.plans.merging import merge
 from tallyhouse.session import cut_lineage, together
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.journal import consume
+from tallyhouse.streaming.journal import Arrivals, consume
 
 DAILY_METRICS = {
     "row_count": "true",
@@ -29,12 +29,14 @@ def update_product_popularity(
     items: DataFrame, products: DataFrame, warehouse: Warehouse, table: str
 ) -> None:
     """Add newly streamed items to the stored product mart."""
-    amounts = items.select("product_id", "quantity", "list_price").dropna(subset="product_id")
-    with consume(amounts, warehouse, table) as arrivals:
+
+    def apply(arrivals: Arrivals) -> None:
         added = marts.product_popularity(arrivals.rows(), products)
         arrivals.changes.create_table(table, added.schema)
         merge(arrivals.changes, table, added, ["product_id"], marts.add_product_sales)
 
+    consume(items.select("product_id", "quantity", "list_price"), warehouse, table, apply)
+
 
 def update_daily_order_metrics(orders: DataFrame, warehouse: Warehouse, table: str) -> None:
     """Add newly streamed orders to the ``DAILY_METRICS`` of their order dates."""
@@ -43,13 +45,15 @@ def update_daily_order_metrics(orders: DataFrame, warehouse: Warehouse, table: s
         days = stored.unionByName(added).groupBy("order_date")
         return days.agg(*[F.sum(name).alias(name) for name in DAILY_METRICS])
 
-    flags = [F.expr(condition).alias(name) for name, condition in DAILY_METRICS.items()]
-    with consume(orders.select("order_date", *flags), warehouse, table) as arrivals:
+    def apply(arrivals: Arrivals) -> None:
         counts = [F.count_if(name).alias(name) for name in DAILY_METRICS]
         added = arrivals.rows().groupBy("order_date").agg(*counts)
         arrivals.changes.create_table(table, added.schema)
         merge(arrivals.changes, table, added, ["order_date"], combine)
 
+    flags = [F.expr(condition).alias(name) for name, condition in DAILY_METRICS.items()]
+    consume(orders.select("order_date", *flags), warehouse, table, apply)
+
 
 def update_sales_summary(
     orders: DataFrame, items: DataFrame, warehouse: Warehouse, table: str
@@ -61,13 +65,10 @@ def update_sales_summary(
     gave before and gain what they give now.
     """
     ledger, totals = f"{table}_ledger", f"{table}_totals"
-    events = union_all(
-        [
-            orders.select(*marts.ORDER, F.lit(1).alias("copies")),
-            items.dropna(subset="order_id").select("order_id", marts.line_revenue().alias("revenue")),
-        ]
-    )
-    with consume(events, warehouse, table) as arrivals:
+    placed = orders.select(*marts.ORDER, F.lit(1).alias("copies"))
+    sold = items.select("order_id", marts.line_revenue().alias("revenue")).dropna()
+
+    def apply(arrivals: Arrivals) -> None:
         changes = arrivals.changes
         new = cut_lineage(_reduce_events(arrivals.rows()))
         changes.create_table(ledger, new.schema)
@@ -91,6 +92,8 @@ def update_sales_summary(
         )
         changes.replace(table, marts.summarise_stores(changes.read(totals)))
 
+    consume(union_all([placed, sold]), warehouse, table, apply)
+
 
 def _reduce_events(events: DataFrame) -> DataFrame:
     return events.groupBy(*marts.ORDER).agg(
@@ -100,10 +103,7 @@ def _reduce_events(events: DataFrame) -> DataFrame:
 
 def _store_totals(entries: DataFrame) -> DataFrame:
     """What the orders that have all their ledger ``entries`` here give to each store."""
-    copies = entries.dropna(subset="copies").groupBy(*marts.ORDER).agg(F.sum("copies").alias("copies"))
-    revenue = (
-        entries.dropna(subset="revenue")
-        .groupBy("order_id")
-        .agg(marts.money_sum("revenue").alias("revenue"))
-    )
+    placed, sold = entries.dropna(subset="copies"), entries.dropna(subset="revenue")
+    copies = placed.groupBy(*marts.ORDER).agg(F.sum("copies").alias("copies"))
+    revenue = sold.groupBy("order_id").agg(marts.money_sum("revenue").alias("revenue"))
     return marts.store_totals(marts.orders_with_items(marts.order_distinct_counts(copies), revenue))
