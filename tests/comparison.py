@@ -1,15 +1,24 @@
-"""Comparing a DataFrame with what DuckDB SQL returns over the same tables."""
+"""Comparing a DataFrame with expected rows, or with DuckDB SQL over the same tables."""
 
 from __future__ import annotations
 
 import math
+from collections import Counter
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.queries import Query
 from tallyhouse.schemas import SOURCE_SCHEMAS
+from tallyhouse.session import concurrently
+
+
+def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
+    """Rows without their order, but with their repeats."""
+    return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
 def run_sql(folder: str | Path, sql: str) -> pa.Table:
@@ -38,6 +47,21 @@ def assert_matches_sql(frame: DataFrame, folder: str | Path, sql: str) -> None:
                 assert _same(*pair), f"{name} differs: {[row.to_pylist() for row in rows]}"
 
 
+def assert_query_matches_sql(
+    spark: SparkSession, query: Query, sql: str, folders: Iterable[str]
+) -> None:
+    """``assert_matches_sql`` on several folders side by side, each in a session of its own."""
+
+    def compare(folder: str) -> None:
+        try:
+            assert_matches_sql(query(spark.newSession(), folder), folder, sql)
+        except Exception as failure:
+            failure.add_note(f"on the tables in {folder}")
+            raise
+
+    concurrently(spark, compare, folders)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(column.name, str(column.type)) for column in table.schema]
 
