@@ -17,11 +17,14 @@ from tallyhouse.functions.columns import let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The content of a string, and a number, as JSON writes them.
 _CHARS = r'(?>[^"\\]*)(?:\\.[^"\\]*)*+'
 _NUMBER = r"(?>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
 _AMBIGUOUS_START = r"[-0-9\[{|\\]"
 _COMMON_CASE = r'[,:{}\[\]]*"[a-zA-Z][^"]*"(?<!\\")'
+# A run of what needs no mark: plain strings, punctuation and literals, and keys.
 _UNCHANGED = rf'(?:{_COMMON_CASE}|"(?!{_AMBIGUOUS_START}){_CHARS}"|[^-0-9"]+|"{_CHARS}"\s*:)*+'
+# Each match starts where the last one ended, so it never begins inside a string.
 _TO_MARK = rf'\G({_UNCHANGED})(?:({_NUMBER})(?!\s*:)|"({_CHARS})")'
 _MARKED = rf'(?<=[:,\[])(?:"({_NUMBER})\|"|(")\|({_CHARS}"))(?!:)'
 
@@ -73,15 +76,15 @@ def elements(value: Column) -> Column:
 
 def as_number(value: Column) -> Column:
     """The digits of a JSON number as written; null for any other value, numeric strings too."""
-    return F.when(value.rlike(r"\A[-0-9]"), F.substring_index(value, "|", 1))
+    return F.when(value.endswith("|") & value.rlike(r"\A[-0-9]"), F.substring_index(value, "|", 1))
 
 
 def as_text(value: Column) -> Column:
     """A string's content, null for null, and the compact JSON of anything else."""
-    first = F.substring(value, 1, 1)
+    compact = _unescape_emoji(F.regexp_replace(value, _MARKED, "$1$2$3"))
     return (
-        F.when(first == "|", F.substr(value, F.lit(2)))
-        .when(first.isin("{", "["), _unescape_emoji(F.regexp_replace(value, _MARKED, "$1$2$3")))
+        F.when(value.startswith("|"), F.substr(value, F.lit(2)))
+        .when(is_object(value) | is_list(value), compact)
         .otherwise(F.coalesce(as_number(value), value))
     )
 

@@ -19,7 +19,7 @@ _OFFSET = 3 / 8
 
 
 def order_volume_bands(
-    orders: DataFrame, first_day: date, learn_until: date, last_day: date, deviations: float = 2.5
+    orders: DataFrame, first_day: date, learn_until: date, last_day: date, deviations: float = 2
 ) -> DataFrame:
     """Actual and expected order rows, and their normal range, per day after ``learn_until``.
 

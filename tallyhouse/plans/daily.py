@@ -57,10 +57,10 @@ def run_staging(
 
 def run_production(
     warehouse: Warehouse, dataset_pages: DataFrame, check_pages: DataFrame, staging_passed: bool
-) -> None:
+) -> datetime | None:
     """Rebuild both production marts, then append the latest export to both reports, once.
 
-    Raises ``MartCheckError`` before writing anything unless staging passed.
+    Returns that export's clock. Raises ``MartCheckError``, writing nothing, unless staging passed.
     """
     if not staging_passed:
         raise MartCheckError("the production run needs a passed staging run")
@@ -69,6 +69,6 @@ def run_production(
 
     clocks = dataset_pages.select("exported_at").union(check_pages.select("exported_at"))
     newest = clocks.agg(F.max("exported_at")).first()[0]
-    if newest is not None:
-        is_latest = F.col("exported_at") == instant(newest)
-        export_reports(warehouse, dataset_pages.where(is_latest), check_pages.where(is_latest))
+    is_latest = F.col("exported_at") == (newest and instant(newest))
+    export_reports(warehouse, dataset_pages.where(is_latest), check_pages.where(is_latest))
+    return newest

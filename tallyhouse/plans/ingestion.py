@@ -23,7 +23,7 @@ from tallyhouse.functions.columns import instant
 from tallyhouse.operators.listings import attach_urls, dataset_urls
 from tallyhouse.plans.loading import RAW
 from tallyhouse.schemas import RETAIL_SCHEMAS
-from tallyhouse.session import concurrently, cut_lineage, observing, scratch_folder
+from tallyhouse.session import concurrently, cut_lineage, observing, scratch_folder, together
 from tallyhouse.sources.csv_files import PROBLEM, read_typed_csv
 from tallyhouse.sources.landing import is_good, parse_lines
 from tallyhouse.sources.warehouse import Transaction, Warehouse
@@ -114,13 +114,16 @@ def scan_raw_datasets(
         names = sorted({check.dataset for check in checks})
         results = attach_urls(results, dataset_urls(dataset_pages, [LANDING_SOURCE], names))
     results = cut_lineage(results)
-    store_results(changes, results, at)
 
     for table in map(failed_rows_table, checks):
         if table in changes.tables:
             changes.keep_only(table, [])
     sink = partial(write_failed_rows, changes)
-    route_failed_rows(cleaned, checks, results, at, sink, enabled=save_failed_rows)
+    together(
+        changes.spark,
+        lambda: store_results(changes, results, at),
+        lambda: route_failed_rows(cleaned, checks, results, at, sink, enabled=save_failed_rows),
+    )
 
 
 def store_results(changes: Transaction, results: DataFrame, at: datetime) -> None:

@@ -25,6 +25,7 @@ from tallyhouse.operators.reports import (
     truncate_strings,
     widen,
 )
+from tallyhouse.schemas import TEXT, table_schema
 from tallyhouse.session import concurrently, cut_lineage, observing
 from tallyhouse.sources.pages import RECORD_PLACE, parse_pages, records_of
 from tallyhouse.sources.warehouse import Transaction, Warehouse
@@ -53,23 +54,30 @@ CHECKS_REPORT = Report("checks_report", flatten_checks)
 
 
 @dataclass(frozen=True)
-class _WrittenExport:
-    """One export's rows of one report, in a folder that isn't part of the table yet."""
+class _Backlog:
+    """A report's new exports, each written to a folder that isn't part of the table yet."""
 
     report: Report
-    export: str
-    folder: str
+    folders: dict[str, str]
     fixed: list[str]
     names: dict[OpenKey, str]
+    exports_of: dict[OpenKey, set[str]]
 
-    @property
-    def attributes(self) -> list[str]:
-        return [name for key, name in self.names.items() if key.dictionary == ATTRIBUTES]
+    def create_table(self, changes: Transaction) -> None:
+        create_report_table(changes, self.report.table, self.fixed)
+
+    def append(self, changes: Transaction, export: str) -> None:
+        """Add one export's rows, and only those columns that its records call for."""
+        names = {key: name for key, name in self.names.items() if export in self.exports_of[key]}
+        attributes = [name for key, name in names.items() if key.dictionary == ATTRIBUTES]
+        self.create_table(changes)
+        evolve_schema(changes, self.report.table, [*self.fixed, *names.values()], attributes)
+        changes.attach(self.report.table, [self.folders[export]])
 
 
-def create_report_table(changes: Transaction, table: str) -> None:
-    """Create a report table if it is absent. ``evolve_schema`` gives it its columns."""
-    changes.create_table(table, T.StructType())
+def create_report_table(changes: Transaction, table: str, columns: Sequence[str]) -> None:
+    """Create a table with every column as text, unless it exists."""
+    changes.create_table(table, table_schema(**dict.fromkeys(columns, TEXT)))
 
 
 def evolve_schema(
@@ -80,7 +88,7 @@ def evolve_schema(
     changes.add_columns(
         table,
         [
-            T.StructField(name, T.StringType(), metadata={"attribute": name in attributes})
+            T.StructField(name, TEXT, metadata={"attribute": name in attributes})
             for name in columns
             if name.lower() not in present
         ],
@@ -89,7 +97,7 @@ def evolve_schema(
 
 def append_report(changes: Transaction, table: str, rows: DataFrame) -> None:
     """Append any frame to a report table by column name, as text, widening the table first."""
-    create_report_table(changes, table)
+    create_report_table(changes, table, rows.columns)
     evolve_schema(changes, table, rows.columns)
     changes.append(table, truncate_strings(stringify(rows)))
 
@@ -106,15 +114,15 @@ def export_reports(warehouse: Warehouse, dataset_pages: DataFrame, check_pages:
     """
     sources = [(DATASETS_REPORT, dataset_pages), (CHECKS_REPORT, check_pages)]
     backlogs = concurrently(warehouse.spark, lambda it: _write_backlog(warehouse, *it), sources)
-    written = [part for backlog in backlogs for part in backlog]
-    for export in sorted({part.export for part in written}):
-        parts = [part for part in written if part.export == export]
-        with warehouse.transaction(*[f"{part.report.job}/{export}" for part in parts]) as changes:
-            for part in parts:
-                table = part.report.table
-                create_report_table(changes, table)
-                evolve_schema(changes, table, [*part.fixed, *part.names.values()], part.attributes)
-                changes.attach(table, [part.folder])
+    for export in sorted({export for backlog in backlogs for export in backlog.folders}):
+        due = [backlog for backlog in backlogs if export in backlog.folders]
+        with warehouse.transaction(*[f"{it.report.job}/{export}" for it in due]) as changes:
+            for backlog in due:
+                backlog.append(changes, export)
+    for backlog in backlogs:
+        if not warehouse.exists(backlog.report.table):
+            with warehouse.transaction() as changes:
+                backlog.create_table(changes)
 
 
 def store_dataset_records(dataset_pages: DataFrame, warehouse: Warehouse, table: str) -> int:
@@ -137,7 +145,7 @@ def _export_label() -> Column:
     return F.translate(F.col("exported_at").cast("string"), " :", "T-")
 
 
-def _write_backlog(warehouse: Warehouse, report: Report, pages: DataFrame) -> list[_WrittenExport]:
+def _write_backlog(warehouse: Warehouse, report: Report, pages: DataFrame) -> _Backlog:
     pending = pages.where(~_export_label().isin(warehouse.done_under(report.job)))
     flat = cut_lineage(report.flatten(pending))
     exports_of = discover_keys(flat, per=_export_label())
@@ -149,13 +157,4 @@ def _write_backlog(warehouse: Warehouse, report: Report, pages: DataFrame) -> li
     folders = warehouse.write_parts(report.table, rows, _export_label())
 
     fixed = [name for name in fixed_columns(flat) if name != "exported_at"]
-    return [
-        _WrittenExport(
-            report,
-            export,
-            folder,
-            fixed,
-            {key: name for key, name in names.items() if export in exports_of[key]},
-        )
-        for export, folder in folders.items()
-    ]
+    return _Backlog(report, folders, fixed, names, exports_of)

@@ -22,9 +22,8 @@ from tallyhouse.plans.reporting import (
     store_dataset_records,
 )
 from tallyhouse.queries.support import sales_of, scratch_warehouse, warehouse_over
-from tallyhouse.session import concurrently, literal_frame
+from tallyhouse.session import concurrently
 from tallyhouse.sources.tables import scan_tables, table_scan
-from tallyhouse.sources.warehouse import Warehouse
 
 DATASET_FIELDS = "id name label qualifiedname cloudurl lastupdated tags retentiondays".split()
 CHECK_ATTRIBUTES = ["stage", "data_quality_dimension", "data_domain", "weight"]
@@ -50,7 +49,7 @@ def report_history_export(spark: SparkSession, folder: str) -> DataFrame:
     export_reports(warehouse, *_pages(spark, folder))
 
     def filled_columns(report: Report) -> DataFrame:
-        stored = _read_report(warehouse, report)
+        stored = warehouse.read(report.table)
         filled = F.array(*[named(name).isNotNull() for name in stored.columns])
         # Few rows differ in which columns they fill, so they are counted per such pattern first.
         patterns = stored.groupBy(filled.alias("filled"), "record_created").count()
@@ -71,22 +70,25 @@ def report_history_export(spark: SparkSession, folder: str) -> DataFrame:
 def production_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run production after a passed staging run, and describe the four tables that it wrote."""
     warehouse = warehouse_over(spark, folder, "store_orders", "order_items", "products")
-    run_production(warehouse, *_pages(spark, folder), staging_passed=True)
+    export = run_production(warehouse, *_pages(spark, folder), staging_passed=True)
+    # An export may hold no record for one of the reports, which then has no row to show its stamp.
+    stamp = export and export.isoformat(sep=" ", timespec="seconds")
 
     def describe(name: str, table: DataFrame, key: str) -> DataFrame:
+        unstamped = F.lit(stamp if "record_created" in table.columns else None)
         return _columns_or_null(table, [key, "total_sales", "record_created"]).agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
             F.count_distinct(key).alias("distinct_keys"),
             sales_of(table),
-            F.max("record_created").alias("record_created"),
+            F.coalesce(F.max("record_created"), unstamped).alias("record_created"),
         )
 
     tables = [
         (it.name_in(PRODUCTION), warehouse.read(it.table(PRODUCTION)), it.key) for it in MARTS
     ]
     for report, key in ((DATASETS_REPORT, "id"), (CHECKS_REPORT, "check_id")):
-        tables.append((report.name, _read_report(warehouse, report), key))
+        tables.append((report.name, warehouse.read(report.table), key))
     return union_all(describe(*table) for table in tables)
 
 
@@ -126,13 +128,6 @@ def _stored_report(report: Report, pages: DataFrame) -> DataFrame:
     return warehouse.read(report.table)
 
 
-def _read_report(warehouse: Warehouse, report: Report) -> DataFrame:
-    """A report's rows. It has no table until some export has a record."""
-    if warehouse.exists(report.table):
-        return warehouse.read(report.table)
-    return literal_frame(warehouse.spark, [], "record_created string")
-
-
 def _columns_or_null(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     absent = {name: F.lit(None).cast("string") for name in columns if name not in table.columns}
     return table.withColumns(absent).select(*columns)

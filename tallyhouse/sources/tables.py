@@ -31,12 +31,13 @@ def table_scan(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Share out a scan that has fewer splits than there are cores; leave a larger one alone.
+    """Share out a scan that would leave most cores idle; leave a larger one alone.
 
     Raw text compresses so well that a few splits can hide much parsing work.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, F.expr(key)) if scan.rdd.getNumPartitions() < cores else scan
+    narrow = 2 * scan.rdd.getNumPartitions() < cores
+    return scan.repartition(cores, F.expr(key)) if narrow else scan
 
 
 def scan_tables(

@@ -59,7 +59,7 @@ class Snapshot:
             return literal_frame(self.spark, [], schema)
         if self._table(name)["format"] == "csv":
             return read_csv(self.spark, paths, schema)
-        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _table(self, name: str) -> dict:
         if name not in self.tables:

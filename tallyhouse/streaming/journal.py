@@ -16,13 +16,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.session import default_setting
+from tallyhouse.session import default_settings
 from tallyhouse.sources.files import data_files
 from tallyhouse.sources.warehouse import Transaction, Warehouse
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-# State that never expires has to live on disk and not on the heap.
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STREAM_SETTINGS = {
+    # State that never expires has to live on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Counting the state's rows costs a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # With a writer per route, a batch isn't sorted on its way to the journal.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
+}
 _OPENED = "opened"
 _JOURNAL_FILE = re.compile(r".*/batch=(?P<batch>\d+)/route=(?P<route>\w+)/[^/]+")
 
@@ -38,8 +45,7 @@ class Arrivals:
     def rows(self) -> DataFrame:
         """All new rows."""
         files = [path for paths in self.routes.values() for path in paths]
-        reader = self.changes.spark.read.schema(self.schema)
-        return reader.parquet(*files, recursiveFileLookup=True)
+        return self.changes.spark.read.schema(self.schema).parquet(*files)
 
     def append(self, route: str, table: str, schema: T.StructType) -> None:
         """Add a route's new rows to a table, created if absent, without copying them."""
@@ -83,7 +89,7 @@ def _fill_journal(stream: DataFrame, folder: str, route: Column | None) -> list[
             "route": F.lit("all") if route is None else route,
         }
     )
-    with default_setting(spark, _STATE_STORE, _ROCKSDB):
+    with default_settings(spark, _STREAM_SETTINGS):
         query = (
             labelled.writeStream.partitionBy("batch", "route")
             .option("checkpointLocation", f"{folder}/progress")

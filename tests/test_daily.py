@@ -11,9 +11,11 @@ from tallyhouse.checks.suites import raw_check
 from tallyhouse.plans import publishing
 from tallyhouse.plans.daily import run_production, run_staging
 from tallyhouse.plans.ingestion import CHECK_RESULTS, LoadError
-from tallyhouse.schemas import RETAIL_SCHEMAS
+from tallyhouse.queries.reports import production_run
+from tallyhouse.queries.reports_sql import PRODUCTION_RUN
+from tallyhouse.schemas import RETAIL_SCHEMAS, SOURCE_SCHEMAS
 from tallyhouse.sources.tables import scan_tables
-from tests.comparison import bag
+from tests.comparison import assert_matches_sql, bag
 from tests.odd_tables import write_table
 
 MONDAY, TUESDAY = datetime(2025, 1, 6, 9), datetime(2025, 1, 7, 9)
@@ -128,6 +130,14 @@ def test_production_replaces_marts_and_appends_each_export_once(
         assert bag(stamps) == bag([(str(MONDAY),), (str(TUESDAY),)])
 
 
+def test_an_export_without_checks_still_gives_both_reports(spark, tmp_path):
+    for name in SOURCE_SCHEMAS:
+        write_table(tmp_path, name, [])
+    write_table(tmp_path, "dataset_pages", [(1, 1, TUESDAY, 0, 200, '{"content":[{"id":1}]}')])
+    write_table(tmp_path, "check_pages", [(1, 1, MONDAY, 0, 200, '{"content":[{"id":1}]}')])
+    assert_matches_sql(production_run(spark, str(tmp_path)), tmp_path, PRODUCTION_RUN)
+
+
 def test_command_line(spark, inbox, pages_folder, warehouse, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     place = ["--warehouse", warehouse.root]

@@ -44,11 +44,8 @@ def as_if_large(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    with session.default_settings(spark, settings):
+        yield
 
 
 @pytest.mark.parametrize(
@@ -101,13 +98,13 @@ def test_text_is_parsed_once_and_in_the_jvm(spark, folders, plan_of):
     records = plan_of(good_records(lines, "store_orders").where("order_id > 0"))
     links = plan_of(dataset_urls(pages, ["landing"], ["stores"]))
     assert records.count("split(") == 1 and "EqualTo(dataset,store_orders)" in records
-    assert links.count("totalPages") == 1
+    assert links.count('{"_end":0}') == 1
     assert "Python" not in records + links
 
 
 def test_the_line_parser_stays_small_enough_to_be_compiled(spark, folders, plan_of):
     lines = table_scan(spark, folders["small"], "landing_lines")
-    with session.default_setting(spark, "spark.sql.adaptive.enabled", "false"):
+    with session.default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         code = plan_of(parse_lines(lines), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < LARGEST_COMPILED_METHOD
 

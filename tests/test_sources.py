@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.listings import field
-from tallyhouse.session import default_setting
+from tallyhouse.session import default_settings
 from tallyhouse.sources import csv_files
 from tallyhouse.sources.landing import STRICT, parse_lines
 from tallyhouse.sources.pages import FETCH_ORDER, page_files, read_pages
@@ -56,7 +56,7 @@ def test_strict_csv_has_no_padding_and_no_null_token(spark, tmp_path):
 def test_a_large_file_without_text_is_split_across_tasks(spark, tmp_path):
     records = [f"{number},1" for number in range(3_000)]
     (tmp_path / "in.csv").write_text("\n".join(["a,b", *records, "1", "1,2,"]))
-    with default_setting(spark, "spark.sql.files.maxPartitionBytes", "8k"):
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
         schema = StructType.fromDDL("a int, b int")
         rows = csv_files.read_typed_csv(spark, str(tmp_path / "in.csv"), schema)
         assert rows.rdd.getNumPartitions() > 1
