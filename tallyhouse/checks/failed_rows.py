@@ -13,6 +13,7 @@ from tallyhouse.checks.metrics import Datasets
 from tallyhouse.functions.columns import instant
 from tallyhouse.operators.rows import sample_failed_rows
 from tallyhouse.session import concurrently
+from tallyhouse.sources.csv_files import fit_for_csv
 from tallyhouse.sources.warehouse import Transaction
 
 Sink = Callable[[Check, DataFrame], None]
@@ -58,5 +59,6 @@ def failed_rows_table(check: Check) -> str:
 
 def write_failed_rows(changes: Transaction, check: Check, rows: DataFrame) -> None:
     """Replace a check's saved rows with headed CSV: a sample for a metric, all for a query."""
-    kept = sample_failed_rows(rows, SAMPLE_SIZE) if check.metric.sampled else rows
+    flat = fit_for_csv(rows)
+    kept = sample_failed_rows(flat, SAMPLE_SIZE) if check.metric.sampled else flat
     changes.replace(failed_rows_table(check), kept, file_format="csv")

@@ -7,6 +7,7 @@ files. One without text columns, or whose dialect rules line breaks out, is spli
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,21 @@ _FORMAT = {
 _READING = {**_FORMAT, "multiLine": True, "nullValue": uuid.uuid4().hex}
 
 
+def fit_for_csv(frame: DataFrame) -> DataFrame:
+    """Make any query's rows storable: number repeated column names, turn nested values to JSON."""
+    uses, names = Counter(), []
+    for name in frame.columns:
+        uses[name.lower()] += 1
+        names.append(name if uses[name.lower()] == 1 else f"{name}#{uses[name.lower()]}")
+    texts = {}
+    for name, column in zip(names, frame.schema):
+        if isinstance(column.dataType, (T.StructType, T.ArrayType, T.MapType)):
+            texts[name] = F.to_json(named(name))
+        elif isinstance(column.dataType, T.NullType):
+            texts[name] = named(name).cast("string")
+    return frame.toDF(*names).withColumns(texts)
+
+
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write headed UTF-8 CSV from which ``read_csv`` recovers every value exactly."""
     frame.write.options(**_FORMAT).csv(path)

@@ -23,7 +23,8 @@ class Stopped(Exception):
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        # As on a cluster, a failed task gets another attempt.
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

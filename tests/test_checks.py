@@ -108,6 +108,15 @@ def test_the_sink_gets_only_failed_checks_and_can_be_switched_off(spark, dataset
     assert calls == [(failing, [(7, 101, -1, "negative", NOON)])]
 
 
+def test_the_rows_of_any_query_can_be_saved(frame, warehouse):
+    sql = "SELECT a.n, b.n, array(a.n) AS list, NULL AS nothing FROM t a JOIN t b ON a.n = b.n"
+    check = Check("t", M.FailedRowsQuery(sql), name="pairs")
+    with warehouse.transaction() as changes:
+        scan_raw_datasets(changes, {"t": frame("n int", [(1,)])}, NOON, [check])
+    saved = warehouse.read(failed_rows_table(check))
+    assert saved.collect() == [(1, 1, "[1]", None, "pairs", NOON)]
+
+
 def test_saved_rows_are_capped_for_metrics_only_and_replaced_by_a_rerun(frame, warehouse):
     checks = [
         Check("t", M.MissingCount("gap")),
