@@ -18,7 +18,7 @@ from tallyhouse.plans.publishing import (
     MartCheckError,
     judge_marts,
     materialize,
-    staging_verdict,
+    recorded_verdict,
 )
 from tallyhouse.plans.reporting import export_reports
 from tallyhouse.sources.warehouse import Warehouse
@@ -50,7 +50,7 @@ def run_staging(
         with warehouse.transaction(build) as changes:
             materialize(changes, STAGING)
     if warehouse.done(judge):
-        return staging_verdict(warehouse, at)
+        return recorded_verdict(warehouse, at)
     with warehouse.transaction(judge) as changes:
         return judge_marts(changes, at)
 

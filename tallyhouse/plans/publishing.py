@@ -16,7 +16,7 @@ from tallyhouse.operators.marts import product_popularity, sales_summary
 from tallyhouse.plans.ingestion import store_results
 from tallyhouse.plans.loading import RAW
 from tallyhouse.session import concurrently, cut_lineage_observing, together
-from tallyhouse.sources.warehouse import Transaction, Warehouse
+from tallyhouse.sources.warehouse import Snapshot, Transaction, Warehouse
 
 STAGING, PRODUCTION = "staging", "production"
 MART_VERDICTS = "quality.mart_verdicts"
@@ -37,6 +37,10 @@ class Mart:
     query: Callable[..., DataFrame]
     sources: tuple[str, ...]
 
+    @property
+    def source_tables(self) -> list[str]:
+        return [f"{RAW}.{name}" for name in self.sources]
+
     def name_in(self, area: str) -> str:
         return _PREFIXES[area] + self.name
 
@@ -55,8 +59,8 @@ def materialize(changes: Transaction, area: str, marts: Sequence[Mart] = MARTS)
     """Rebuild the marts from the raw tables, replacing their tables in ``area``."""
 
     def build(mart: Mart) -> None:
-        sources = [changes.read(f"{RAW}.{name}") for name in mart.sources]
-        changes.replace(mart.table(area), mart.query(*sources))
+        changes.replace(mart.table(area), mart.query(*map(changes.read, mart.source_tables)))
+        changes.steps.add(_built(changes, mart, area))
 
     concurrently(changes.spark, build, marts)
 
@@ -77,6 +81,8 @@ def judge_marts(changes: Transaction, at: datetime, marts: Sequence[Mart] = MART
         lambda: store_results(changes, results, at),
         lambda: changes.append(MART_VERDICTS, verdicts),
     )
+    if seen["passed"]:
+        changes.steps.update(_passed(changes, mart) for mart in marts)
     return seen["passed"]
 
 
@@ -91,15 +97,23 @@ def check_marts(
     return passed
 
 
-def staging_verdict(warehouse: Warehouse, at: datetime | None = None) -> bool:
-    """Whether all marts passed the check at ``at``, by default the latest; false without one."""
-    if not warehouse.exists(MART_VERDICTS):
-        return False
-    verdicts = warehouse.read(MART_VERDICTS)
-    if at is not None:
-        verdicts = verdicts.where(F.col("checked_at") == instant(at))
-    newest = verdicts.orderBy(F.desc("checked_at"), "run_passed").first()
-    return bool(newest and newest.run_passed)
+def recorded_verdict(warehouse: Warehouse, at: datetime) -> bool:
+    """Whether all marts passed the check at ``at``."""
+    verdicts = warehouse.read(MART_VERDICTS).where(F.col("checked_at") == instant(at))
+    return bool(verdicts.agg(F.bool_and("run_passed")).first()[0])
+
+
+def staging_verdict(warehouse: Warehouse, marts: Sequence[Mart] = MARTS) -> bool:
+    """Whether the staged marts have passed, and were built from the raw tables as they are now.
+
+    A production run rebuilds from the raw tables, so a pass says nothing once more was loaded.
+    """
+    now = warehouse.snapshot()
+    return all(
+        mart.table(STAGING) in now.tables
+        and now.steps >= {_built(now, mart, STAGING), _passed(now, mart)}
+        for mart in marts
+    )
 
 
 def promote(warehouse: Warehouse, at: datetime, marts: Sequence[Mart] = MARTS) -> bool:
@@ -114,3 +128,11 @@ def promote(warehouse: Warehouse, at: datetime, marts: Sequence[Mart] = MARTS) -
             for mart in marts:
                 changes.copy_table(mart.table(STAGING), mart.table(PRODUCTION))
     return passed
+
+
+def _built(state: Snapshot, mart: Mart, area: str) -> str:
+    return f"built/{state.fingerprint(mart.table(area), *mart.source_tables)}"
+
+
+def _passed(state: Snapshot, mart: Mart) -> str:
+    return f"passed/{state.fingerprint(mart.table(STAGING))}"

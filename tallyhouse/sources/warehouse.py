@@ -9,6 +9,7 @@ and one that stops after it finds its step done. Nothing is ever deleted.
 from __future__ import annotations
 
 import copy
+import hashlib
 import json
 import re
 import uuid
@@ -51,6 +52,10 @@ class Snapshot:
         """The files and folders that hold the table's rows."""
         return list(self._table(name)["paths"])
 
+    def fingerprint(self, *names: str) -> str:
+        """A text that changes whenever any of the tables does."""
+        return hashlib.sha256(json.dumps([self.paths(it) for it in names]).encode()).hexdigest()
+
     def read(self, name: str, paths: list[str] | None = None) -> DataFrame:
         """The table's rows, or those in some of its files. Columns a file lacks are null."""
         schema = self.schema(name)

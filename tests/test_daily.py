@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -105,7 +106,7 @@ def test_only_passing_marts_are_promoted(inbox, warehouse, stop_at_commit):
     assert warehouse.read(STAGED).count() == 2
     assert warehouse.read(LIVE).collect() == [(1, 21, 21, 1, 1)]
     assert warehouse.read("production.prod_product_popularity").first().total_sales == 21
-    assert publishing.staging_verdict(warehouse, MONDAY)
+    assert publishing.recorded_verdict(warehouse, MONDAY)
     assert not publishing.staging_verdict(warehouse)
     with pytest.raises(publishing.MartCheckError):
         publishing.check_marts(warehouse, TUESDAY, strict=True)
@@ -145,6 +146,11 @@ def test_command_line(spark, inbox, pages_folder, warehouse, monkeypatch, capsys
     assert cli.main(production) == 1
     assert cli.main(["staging", "--input", inbox(), "--at", MONDAY.isoformat(), *place]) == 0
     assert cli.main(production) == 0
+
+    write_table(Path(pages_folder), "landing_lines", [(1, 2, "store_orders", MONDAY.date(), "2")])
+    assert cli.main(["load", "--sources", pages_folder, *place]) == 0
+    assert cli.main(production) == 1, "rows were loaded that staging hasn't checked"
+
     assert cli.main(["sql", "SELECT total_sales FROM production_prod_sales_summary", *place]) == 0
     assert "21.00" in capsys.readouterr().out
     assert cli.main(["query", "dataset_links", "--sources", pages_folder]) == 0
