@@ -69,6 +69,6 @@ def run_production(
 
     clocks = dataset_pages.select("exported_at").union(check_pages.select("exported_at"))
     newest = clocks.agg(F.max("exported_at")).first()[0]
-    is_latest = F.col("exported_at") == (newest and instant(newest))
+    is_latest = F.lit(False) if newest is None else F.col("exported_at") == instant(newest)
     export_reports(warehouse, dataset_pages.where(is_latest), check_pages.where(is_latest))
     return newest
