@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,16 +37,33 @@ class Files:
             stream.close()
 
     def publish_text(self, path: str, text: str) -> None:
+        """``publish`` a text in UTF-8."""
+        self.publish(path, text.encode())
+
+    def publish(self, path: str, content: bytes) -> None:
         """Make a new file appear whole or not at all. Raises if it already exists."""
-        target = self._path(path)
-        draft = self._path(target.getParent(), f".{uuid.uuid4().hex}.draft")
+        draft = self._path(self._path(path).getParent(), f".{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
-            raise FileExistsError(path)
+        self.rename(draft.toString(), path)
+
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file another name. Raises rather than replace a file of that name."""
+        if self.exists(new_path) or not self._system.rename(self._path(path), self._path(new_path)):
+            raise FileExistsError(new_path)
+
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a folder of a new, random name in ``parent``, and remove it after the block."""
+        folder = self._path(f"{parent}/tallyhouse-{uuid.uuid4().hex}")
+        self._system.mkdirs(folder)
+        try:
+            yield folder.toString()
+        finally:
+            self._system.delete(folder, True)
 
 
 def data_files(frame: DataFrame) -> list[str]:
