@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -34,13 +35,20 @@ class Check:
 
     def __post_init__(self) -> None:
         if not self.name:
-            rule = f"{self.metric.kind}({self.metric.column_name or ''}) {self.threshold}"
-            object.__setattr__(self, "name", rule)
+            object.__setattr__(self, "name", self.rule)
+
+    @property
+    def rule(self) -> str:
+        return f"{self.metric} {self.threshold}"
 
     @property
     def id(self) -> str:
         """An identifier that is safe as a table or folder name. Names alone repeat."""
-        return re.sub(r"\W+", "_", SLUG_TEMPLATE % (self.job, self.name, self.dataset))
+        label = self.name
+        if label == self.rule:
+            # Rules can be long, and can differ only in signs, which an identifier leaves out.
+            label = f"{self.metric.kind} {zlib.crc32(label.encode()):08x}"
+        return re.sub(r"\W+", "_", SLUG_TEMPLATE % (self.job, label, self.dataset))
 
     @property
     def needs(self) -> tuple[str, ...]:

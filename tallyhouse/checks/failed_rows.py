@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.checks.check import Check
 from tallyhouse.checks.metrics import Datasets
+from tallyhouse.checks.scan import surviving_data_errors
 from tallyhouse.functions.columns import instant
 from tallyhouse.operators.rows import sample_failed_rows
 from tallyhouse.session import concurrently
@@ -58,7 +59,18 @@ def failed_rows_table(check: Check) -> str:
 
 
 def write_failed_rows(changes: Transaction, check: Check, rows: DataFrame) -> None:
-    """Replace a check's saved rows with headed CSV: a sample for a metric, all for a query."""
+    """Replace a check's saved rows with headed CSV: a sample for a metric, all for a query.
+
+    If a column that the check selects raises on some row, no rows are saved.
+    """
     flat = fit_for_csv(rows)
     kept = sample_failed_rows(flat, SAMPLE_SIZE) if check.metric.sampled else flat
-    changes.replace(failed_rows_table(check), kept, file_format="csv")
+    with surviving_data_errors(f"saving the rows of check {check.id}"):
+        changes.replace(failed_rows_table(check), kept, file_format="csv")
+
+
+def failed_rows_paths(changes: Transaction, checks: Sequence[Check]) -> dict[str, str]:
+    """By check id, the folder of the CSV files that now hold a check's saved rows."""
+    tables = {check.id: failed_rows_table(check) for check in checks}
+    saved = {key: changes.paths(table) for key, table in tables.items() if table in changes.tables}
+    return {key: paths[0] for key, paths in saved.items() if paths}

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import operator
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from typing import ClassVar
+from typing import ClassVar, Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import age_in_seconds
 from tallyhouse.functions.text import is_invalid
 from tallyhouse.operators import rows as row_sets
+from tallyhouse.operators.keyed import lookup
 from tallyhouse.sources.tables import query_datasets
 
 Datasets = Mapping[str, DataFrame]
@@ -53,16 +55,34 @@ class Metric(ABC):
     value_without_rows: ClassVar[float | None] = 0.0
     # Whether a sample of the failed rows is saved, rather than all of them.
     sampled: ClassVar[bool] = True
+    # How it takes the columns of a file that has no schema.
+    reads: ClassVar[Literal["text", "numbers", "inferred types"]] = "text"
+
+    def __str__(self) -> str:
+        return f"{self.kind}({', '.join(map(str, vars(self).values()))})"
 
     @property
     def column_name(self) -> str | None:
         return getattr(self, "column", None)
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """Names among which are all the columns that it reads."""
+        return (self.column_name,) if self.column_name else ()
+
     @property
     def other_datasets(self) -> tuple[str, ...]:
         """The further datasets without which the metric has no value."""
         return ()
 
+    def within(self, by: Sequence[str]) -> Metric:
+        """The metric whose ``failed_rows`` are those of each group of rows by itself."""
+        return self
+
+    def offends(self, threshold: Threshold) -> Column | None:
+        """Whether a row is one of the ``failed_rows``, if the row alone can tell."""
+        return None
+
     @abstractmethod
     def failed_rows(
         self, rows: DataFrame, datasets: Datasets, threshold: Threshold
@@ -77,7 +97,8 @@ class AggregateMetric(Metric):
     def aggregate(self) -> Column: ...
 
     def failed_rows(self, rows, datasets, threshold):
-        return None
+        offends = self.offends(threshold)
+        return None if offends is None else rows.where(offends)
 
 
 class PredicateMetric(AggregateMetric):
@@ -89,8 +110,8 @@ class PredicateMetric(AggregateMetric):
     def aggregate(self):
         return F.count_if(self.fails())
 
-    def failed_rows(self, rows, datasets, threshold):
-        return rows.where(self.fails())
+    def offends(self, threshold):
+        return self.fails()
 
 
 class QueryMetric(Metric):
@@ -141,6 +162,11 @@ class FailedRows(PredicateMetric):
     condition: str
     kind = "failed_rows"
     sampled = False
+    reads = "inferred types"
+
+    @property
+    def columns(self):
+        return _identifiers(self.condition)
 
     def fails(self):
         return F.expr(self.condition)
@@ -153,12 +179,13 @@ class MinValue(AggregateMetric):
     column: str
     kind = "min"
     value_without_rows = None
+    reads = "numbers"
 
     def aggregate(self):
         return F.min(self.column)
 
-    def failed_rows(self, rows, datasets, threshold):
-        return rows.where(~threshold.holds(F.col(self.column)))
+    def offends(self, threshold):
+        return ~threshold.holds(F.col(self.column))
 
 
 @dataclass(frozen=True)
@@ -176,17 +203,31 @@ class Freshness(AggregateMetric):
 
 @dataclass(frozen=True)
 class DuplicateCount(QueryMetric):
-    """The number of non-null values that repeat: A, A, A counts as one."""
+    """The number of non-null values, or combinations, that repeat: A, A, A counts as one."""
 
-    column: str
+    column: str | tuple[str, ...]
     kind = "duplicate_count"
 
+    @property
+    def columns(self):
+        return (self.column,) if isinstance(self.column, str) else self.column
+
+    @property
+    def column_name(self):
+        return ", ".join(self.columns)
+
+    def within(self, by):
+        return DuplicateCount((*by, *self.columns))
+
     def measure(self, rows, datasets, by):
-        counts = row_sets.present_rows(rows, self.column).groupBy(*by, self.column).count()
-        return counts.groupBy(*by).agg(F.count_if(F.col("count") > 1).alias("value"))
+        return self._repeated(rows, by).groupBy(*by).agg(F.count("*").alias("value"))
 
     def failed_rows(self, rows, datasets, threshold):
-        return row_sets.duplicate_rows(rows, self.column).drop("occurrences")
+        return lookup(rows, self._repeated(rows, ()), self.columns, "left_semi")
+
+    def _repeated(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        values = rows.dropna(subset=list(self.columns)).groupBy(*by, *self.columns)
+        return values.agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1).drop("_rows")
 
 
 @dataclass(frozen=True)
@@ -219,9 +260,56 @@ class FailedRowsQuery(QueryMetric):
     sql: str
     kind = "failed_rows"
     sampled = False
+    reads = "inferred types"
+
+    @property
+    def columns(self):
+        return _identifiers(self.sql)
 
     def measure(self, rows, datasets, by):
         return query_datasets(self.sql, datasets).groupBy(*by).agg(F.count("*").alias("value"))
 
     def failed_rows(self, rows, datasets, threshold):
         return query_datasets(self.sql, datasets)
+
+
+def share_of(count: AggregateMetric | QueryMetric) -> Metric:
+    """A count divided by the dataset's rows, so that a threshold holds as the dataset grows."""
+    return _AggregateShare(count) if isinstance(count, AggregateMetric) else _QueryShare(count)
+
+
+@dataclass(frozen=True)
+class _Share(Metric):
+    count: AggregateMetric | QueryMetric
+
+    kind = property(lambda self: f"{self.count.kind.removesuffix('_count')}_share")
+    sampled = property(lambda self: self.count.sampled)
+    reads = property(lambda self: self.count.reads)
+    columns = property(lambda self: self.count.columns)
+    column_name = property(lambda self: self.count.column_name)
+    other_datasets = property(lambda self: self.count.other_datasets)
+
+    def within(self, by):
+        return self.count.within(by)
+
+    def offends(self, threshold):
+        return self.count.offends(threshold)
+
+    def failed_rows(self, rows, datasets, threshold):
+        return self.count.failed_rows(rows, datasets, threshold)
+
+
+class _AggregateShare(_Share, AggregateMetric):
+    def aggregate(self):
+        return F.try_divide(self.count.aggregate(), F.count("*"))
+
+
+class _QueryShare(_Share, QueryMetric):
+    def measure(self, rows, datasets, by):
+        sizes = rows.groupBy(*by).agg(F.count("*").alias("rows"))
+        both = sizes.unionByName(self.count.measure(rows, datasets, by), allowMissingColumns=True)
+        return both.groupBy(*by).agg(F.try_divide(F.sum("value"), F.sum("rows")).alias("value"))
+
+
+def _identifiers(sql: str) -> tuple[str, ...]:
+    return tuple(quoted or plain for quoted, plain in re.findall(r"`([^`]+)`|(\w+)", sql))

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +19,7 @@ from tallyhouse.checks.metrics import COMPARISONS, AggregateMetric, Datasets
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.text import null_if_missing
 from tallyhouse.operators.keyed import lookup, union_all
+from tallyhouse.session import concurrently, cut_lineage, literal_frame
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +27,22 @@ RESULT_COLUMNS = [
     *("check_id", "dataset", "check_name", "metric", "column_name", "value", "outcome"),
     *("stage", "dimensions", "domain", "weight"),
 ]
+# The SQLSTATE classes that blame an expression and its data, as opposed to the cluster.
+_DATA_ERROR = re.compile(r"SQLSTATE: (21|22|P0)")
+
+Evaluate = Callable[[DataFrame], DataFrame]
+
+
+@contextmanager
+def surviving_data_errors(what: str) -> Iterator[None]:
+    """Log and swallow what an expression raises on some row, such as a division by zero."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        found = _DATA_ERROR.search(message := str(error))
+        if not found:
+            raise
+        log.warning("%s raised: %s", what, message[: found.start()].rpartition("\n")[2])
 
 
 def normalise_missing(frame: DataFrame) -> DataFrame:
@@ -47,12 +67,17 @@ def apply_thresholds(measured: DataFrame) -> DataFrame:
 
 
 def run_checks(spark: SparkSession, datasets: Datasets, checks: Sequence[Check]) -> DataFrame:
-    """One row of ``RESULT_COLUMNS`` per check.
+    """Evaluate the checks now, and return one row of ``RESULT_COLUMNS`` for each.
 
-    A check whose dataset, parent or column is absent gets the outcome ``error`` and doesn't
-    disturb the others.
+    A check whose dataset, parent or column is absent, or that raises on some row, gets the outcome
+    ``error`` and doesn't disturb the others.
     """
-    return _judge(check_catalog(spark, checks), F.lit(True), datasets, checks, [])
+
+    def evaluate(one_row_per_check: DataFrame) -> DataFrame:
+        return literal_frame(spark, one_row_per_check.collect(), one_row_per_check.schema)
+
+    catalog = check_catalog(spark, checks)
+    return _judge(catalog, F.lit(True), _values(datasets, checks, [], evaluate), [])
 
 
 def run_checks_per_group(
@@ -68,7 +93,8 @@ def run_checks_per_group(
     # The catalogue has one row per declared check.
     catalog = F.broadcast(check_catalog(groups.sparkSession, checks))
     readable = F.size(F.array_except("needs", "readable")) == 0
-    return _judge(groups.select("*", ids).join(catalog, "check_id"), readable, datasets, checks, by)
+    expected = groups.select("*", ids).join(catalog, "check_id")
+    return _judge(expected, readable, _values(datasets, checks, by, cut_lineage), by)
 
 
 def dataset_metrics(rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:
@@ -95,31 +121,43 @@ def scan_summary(results: DataFrame, by: Sequence[str] = (), status: str = "outc
 
 
 def _judge(
-    expected: DataFrame,
-    readable: Column,
-    datasets: Datasets,
-    checks: Sequence[Check],
-    by: list[str],
+    expected: DataFrame, readable: Column, values: list[tuple[DataFrame, list[str]]], by: list[str]
 ) -> DataFrame:
-    plans, measured_ids = _measure(datasets, checks, by)
-    if plans:
-        found = lookup(expected, union_all(plans), [*by, "check_id"], null_safe=True)
+    if values:
+        measured = union_all(frame for frame, _ in values)
+        found = lookup(expected, measured, [*by, "check_id"], null_safe=True)
     else:
         found = expected.withColumn("value", F.lit(None).cast("double"))
-    has_value = readable & F.col("check_id").isin(measured_ids)
+    has_value = readable & F.col("check_id").isin([it for _, ids in values for it in ids])
     valued = found.withColumn("value", F.when(has_value, F.coalesce("value", "value_without_rows")))
     return apply_thresholds(valued).select(*by, *RESULT_COLUMNS)
 
 
-def _measure(
-    datasets: Datasets, checks: Sequence[Check], by: list[str]
+def _values(
+    datasets: Datasets, checks: Sequence[Check], by: list[str], evaluate: Evaluate
+) -> list[tuple[DataFrame, list[str]]]:
+    """Computed values with the ids they cover. If a suite raises, each check is tried alone."""
+    plans, measured_ids = plan_checks(datasets, checks, by)
+    if not plans:
+        return []
+    with surviving_data_errors(f"check {' or '.join(measured_ids)}"):
+        return [(evaluate(union_all(plans)), measured_ids)]
+    suspects = [[check] for check in checks if check.id in measured_ids and len(measured_ids) > 1]
+    alone = concurrently(
+        plans[0].sparkSession, lambda it: _values(datasets, it, by, evaluate), suspects
+    )
+    return [value for values in alone for value in values]
+
+
+def plan_checks(
+    datasets: Datasets, checks: Sequence[Check], by: Sequence[str] = ()
 ) -> tuple[list[DataFrame], list[str]]:
-    """The plans that yield values, and the ids of the checks that they cover."""
+    """The lazy plans that yield values, and the ids of the checks that they cover."""
     plans, measured_ids = [], []
     fused = defaultdict(list)
     for check in checks:
         if not all(name in datasets for name in check.needs):
-            log.warning("check %s lacks one of its datasets %s", check.id, check.needs)
+            log.info("check %s lacks one of its datasets %s", check.id, check.needs)
             continue
         rows = datasets[check.dataset]
         try:

@@ -83,14 +83,12 @@ DELIVERY_CHECKS = tuple(
     for check in RAW_CHECKS
 )
 
-# Per dataset, the failure that a single record shows by itself, for checking streams.
-RECORD_RULES = {
-    "brands": "brand_id IS NULL",
-    "stores": "store_id IS NULL",
-    "stocks": "quantity < 0",
-    "customers": "phone IS NULL",
-    "store_orders": SHIPMENT_RULE,
-}
+# Per dataset, the main failure that a single record shows by itself, for checking streams.
+RECORD_CHECKS = tuple(
+    check for check in DELIVERY_CHECKS if isinstance(
+        check.metric, (MissingCount, MinValue, FailedRows)
+    )
+)
 
 CHECKED_DATASETS = tuple(dict.fromkeys(check.dataset for check in RAW_CHECKS))
 

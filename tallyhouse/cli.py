@@ -6,15 +6,20 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tallyhouse.plans import daily, loading, publishing, reporting
+from tallyhouse.plans import daily, integrity, loading, publishing, reporting
 from tallyhouse.plans.ingestion import CHECK_RESULTS, LoadError
 from tallyhouse.queries import all_queries
+from tallyhouse.schemas import FOREIGN_KEYS, PRIMARY_KEYS
 from tallyhouse.session import build_session
-from tallyhouse.sources.tables import query_datasets, table_scan, table_stream
+from tallyhouse.sources.csv_lines import CsvDataset
+from tallyhouse.sources.landing import CsvDialect
+from tallyhouse.sources.tables import table_scan, table_stream
 from tallyhouse.sources.warehouse import NoSuchTable, Warehouse
 from tallyhouse.streaming.loads import incremental_load
 
@@ -28,15 +33,43 @@ _OPTIONS = {
     "--sources": dict(required=True, help="folder of <table>.parquet source tables"),
     "--links": dict(help="folder with dataset_pages.parquet, to link results to their datasets"),
     "--at": dict(type=datetime.fromisoformat, help="clock that names the run; default: now in UTC"),
+    "--dataset": dict(
+        nargs=3,
+        action="append",
+        default=[],
+        metavar=("NAME", "PATH", "COLUMNS"),
+        help="a further dataset, such as: returns returns.csv 'order_id bigint, reason string'",
+    ),
+    "--single-line": dict(
+        nargs="+", default=[], metavar="NAME", help="datasets without line breaks in values"
+    ),
+    "--ignore-headers": dict(action="store_true", help="load by position whatever the headers say"),
+    "--pages": dict(
+        required=True, help="folder with dataset_pages/ and check_pages/ of JSON files"
+    ),
     "--output": dict(help="write the rows to this new Parquet folder instead of showing the first"),
 }
 
 
 def staging(spark: SparkSession, options: Options) -> bool:
     """Check and load the CSV datasets, then build and check the staging marts."""
-    pages = table_scan(spark, options.links, "dataset_pages") if options.links else None
+    links = table_scan(spark, options.links, "dataset_pages") if options.links else None
     warehouse = Warehouse(spark, options.warehouse)
-    return daily.run_staging(options.input, warehouse, _clock(options), pages)
+    datasets = [
+        replace(it, dialect=CsvDialect(line_breaks_in_text=it.name not in options.single_line))
+        for it in loading.RETAIL_DATASETS
+    ]
+    datasets += [
+        CsvDataset(name, StructType.fromDDL(ddl), path) for name, path, ddl in options.dataset
+    ]
+    return daily.run_staging(
+        options.input,
+        warehouse,
+        _clock(options),
+        links,
+        datasets=list({it.name: it for it in datasets}.values()),
+        validate_headers=not options.ignore_headers,
+    )
 
 
 def production(spark: SparkSession, options: Options) -> None:
@@ -51,7 +84,7 @@ def promote(spark: SparkSession, options: Options) -> bool:
 
 
 def load(spark: SparkSession, options: Options) -> None:
-    """Load each new delivery of landing_lines, wholly or not at all."""
+    """Load the new files of each delivery of landing_lines, wholly or not at all."""
     lines = table_scan(spark, options.sources, "landing_lines")
     loading.load_deliveries(lines, Warehouse(spark, options.warehouse))
 
@@ -63,10 +96,22 @@ def stream(spark: SparkSession, options: Options) -> None:
 
 
 def reports(spark: SparkSession, options: Options) -> None:
-    """Append every export that the two reports lack."""
+    """Append every page that the two reports lack."""
     reporting.export_reports(Warehouse(spark, options.warehouse), *_pages(spark, options))
 
 
+def pages(spark: SparkSession, options: Options) -> None:
+    """Append the new ones of some saved JSON page files to the two reports."""
+    reporting.import_page_files(options.pages, Warehouse(spark, options.warehouse))
+
+
+def enforce(spark: SparkSession, options: Options) -> None:
+    """Copy the raw tables to the area clean, quarantining rows that break a key or reference."""
+    warehouse = Warehouse(spark, options.warehouse)
+    tables = {name: warehouse.read(f"{loading.RAW}.{name}") for name in PRIMARY_KEYS}
+    integrity.enforce_keys_and_references(tables, PRIMARY_KEYS, FOREIGN_KEYS, warehouse)
+
+
 def compact(spark: SparkSession, options: Options) -> None:
     """Rewrite the raw tables without exact repeats."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -76,9 +121,8 @@ def compact(spark: SparkSession, options: Options) -> None:
 
 def sql(spark: SparkSession, options: Options) -> None:
     """Query the warehouse; the table area.name goes by area_name."""
-    snapshot = Warehouse(spark, options.warehouse).snapshot()
-    tables = {name.replace(".", "_"): snapshot.read(name) for name in snapshot.tables}
-    _deliver(query_datasets(options.text, tables) if tables else spark.sql(options.text), options)
+    Warehouse(spark, options.warehouse).snapshot().register_views()
+    _deliver(spark.sql(options.text), options)
 
 
 def query(spark: SparkSession, options: Options) -> None:
@@ -114,12 +158,23 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(option, **_OPTIONS[option])
         return subparser
 
-    add(staging, "--input", "--warehouse", "--links", "--at")
+    add(
+        staging,
+        "--input",
+        "--warehouse",
+        "--links",
+        "--at",
+        "--dataset",
+        "--single-line",
+        "--ignore-headers",
+    )
     add(production, "--sources", "--warehouse")
     add(promote, "--warehouse", "--at")
     add(load, "--sources", "--warehouse")
     add(stream, "--sources", "--warehouse")
     add(reports, "--sources", "--warehouse")
+    add(pages, "--pages", "--warehouse")
+    add(enforce, "--warehouse")
     add(compact, "--warehouse")
     add(sql, "--warehouse", "--output").add_argument("text", help="a SELECT statement")
     names = sorted(all_queries())

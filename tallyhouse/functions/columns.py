@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +21,11 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by OR; false if there are none."""
+    return reduce(or_, conditions, F.lit(False))
+
+
 def instant(at: datetime) -> Column:
     """A clock reading as a zone-less timestamp, whatever the session's time zone."""
     return F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")

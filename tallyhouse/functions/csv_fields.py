@@ -21,7 +21,8 @@ DATE_FORMATS = (ISO_DATE, "yyyyMMdd", "M/d/yyyy")
 INTEGER = r"-?[0-9]+"
 DECIMAL = r"-?[0-9]+(?:\.[0-9]+)?"
 
-_FIELD = r'"(?:[^"]+|"")*+"|[^",]*+'
+_QUOTED_TEXT = r'(?:[^"]+|"")*+'
+_FIELD = rf'"{_QUOTED_TEXT}"|[^",]*+'
 # One bit for each type that a value can rule out, narrowest first.
 _RULED_OUT = {"bigint": 1, "double": 2, "boolean": 4}
 _DATE_PARTS = {
@@ -42,6 +43,16 @@ def split_fields(line: Column) -> Column:
     )
 
 
+def opens_value(line: Column) -> Column:
+    """Whether a line that starts outside quotes ends in a quoted value that began a field."""
+    return matches(line, rf'(?:[^"]*+"{_QUOTED_TEXT}")*+[^"]*+(?<![^,\r])"{_QUOTED_TEXT}')
+
+
+def closes_record(line: Column) -> Column:
+    """Whether a line that starts inside a quoted value closes it at the end of a field."""
+    return line.rlike(rf'\A{_QUOTED_TEXT}"(?![^,\r])')
+
+
 def unquote(field: Column) -> Column:
     """A field's text, without enclosing quotes and with doubled quotes made single."""
     inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
@@ -59,6 +70,22 @@ def header_names(line: Column) -> Column:
     return F.transform(split_fields(without_byte_order_mark(line)), unquote)
 
 
+def column_names(line: Column) -> Column:
+    """The ``header_names`` in lower case and without outer spaces."""
+    return F.transform(header_names(line), lambda name: F.lower(F.trim(name)))
+
+
+def header_status(found: Column, expected: Column) -> Column:
+    """How ``column_names`` compare with a table's: ok, reordered, changed or unreadable."""
+    expected = F.transform(expected, F.lower)
+    return (
+        F.when(found.isNull(), "unreadable")
+        .when(found == expected, "ok")
+        .when(F.sort_array(found) == F.sort_array(expected), "reordered")
+        .otherwise("changed")
+    )
+
+
 def without_byte_order_mark(line: Column) -> Column:
     """The line without one leading byte order mark."""
     return F.regexp_replace(line, "\\A\ufeff", "")

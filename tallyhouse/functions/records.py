@@ -39,14 +39,13 @@ def first_dataset(datasets: Column, *names: str) -> Column:
 
 def result_value(result: Column) -> Column:
     """A result's ``value`` if it has one, even a null; else its ``valueLabel``; else itself."""
-    fields = fields_of(result, "value", "valueLabel")
-    chosen = let(
-        F.json_object_keys(F.when(is_object(result), result)),
-        lambda keys: F.when(F.array_contains(keys, "value"), fields["value"])
-        .when(F.array_contains(keys, "valueLabel"), fields["valueLabel"])
-        .otherwise(result),
-    )
-    return let(chosen, as_text)
+
+    def choose(found: Column) -> Column:
+        value, label = (F.array_contains(found["key"], key) for key in ("value", "valueLabel"))
+        chosen = F.when(value, last_member(found, "value"))
+        return chosen.when(label, last_member(found, "valueLabel")).otherwise(result)
+
+    return let(let(newest_first(result), choose), as_text)
 
 
 def owner_fields(owner: Column) -> Column:
@@ -62,24 +61,48 @@ def owner_fields(owner: Column) -> Column:
     return let(texts_of(owner, "firstName", "lastName", "email"), describe)
 
 
-def dictionary(
-    value: Column, fold: Callable[[Column], Column] = F.lower, without: Sequence[str] = ()
-) -> Column:
+def newest_first(value: Column) -> Column:
+    """An object's ``members``, the last one written first."""
+    return F.reverse(members(value))
+
+
+def last_member(found: Column, key: str) -> Column:
+    """The value that ``newest_first`` members have under exactly this key."""
+    return F.get(found["value"], (F.array_position(found["key"], key) - 1).cast("int"))
+
+
+def dictionary(value: Column, fold: Callable[[Column], Column] = F.lower) -> Column:
     """An open object as a struct of case-folded ``keys`` and their ``texts``, last member first.
 
-    A map won't do, because folding can make two keys equal. Members named in ``without`` are left
-    out.
+    A map won't do, because folding can make two keys equal.
     """
-    kept = F.filter(members(value), lambda member: ~member["key"].isin(list(without)))
     return let(
-        F.reverse(kept),
-        lambda found: F.struct(
-            F.transform(found["key"], fold).alias("keys"),
-            F.transform(found["value"], as_text).alias("texts"),
-        ),
+        newest_first(value), lambda found: _keyed_texts(F.transform(found["key"], fold), found)
     )
 
 
+def other_members(found: Column, known: Sequence[str]) -> Column:
+    """A ``dictionary`` of the ``newest_first`` members that aren't exactly one of the ``known``.
+
+    Keys are lower-cased, unless the object spells one in several ways; then no value is lost.
+    """
+
+    def fold(keys: Column) -> Column:
+        def has_variant(key: Column) -> Column:
+            return F.exists(keys, lambda other: (other != key) & (F.lower(other) == F.lower(key)))
+
+        folded = F.transform(keys, F.lower)
+        apart = F.transform(keys, lambda key: F.when(has_variant(key), key).otherwise(F.lower(key)))
+        return F.when(F.size(F.array_distinct(folded)) == F.size(keys), folded).otherwise(apart)
+
+    others = F.filter(found, lambda member: ~member["key"].isin(list(known)))
+    return let(others, lambda rest: _keyed_texts(fold(rest["key"]), rest))
+
+
 def entry(entries: Column, key: str) -> Column:
     """The text that a ``dictionary`` holds under a folded key; the last one written wins."""
     return F.get(entries["texts"], (F.array_position(entries["keys"], key) - 1).cast("int"))
+
+
+def _keyed_texts(keys: Column, found: Column) -> Column:
+    return F.struct(keys.alias("keys"), F.transform(found["value"], as_text).alias("texts"))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.keyed import lookup
 from tallyhouse.session import cut_lineage, cut_lineage_observing
 
-# Lead times beyond this many days are all alike.
-LONGEST_LEAD = 30
+# Each day of lead time is a level of its own up to here; beyond, each doubling is.
+DAILY_LEADS = 32
 # A level's rate is pulled towards the overall one as if by this many ordinary orders.
 PRIOR_ORDERS = 10
 
@@ -32,7 +32,7 @@ class LateShipmentModel:
 
     A level's *effect* is how far its smoothed log-odds of lateness lie from the overall ones, and 0
     for a level never seen. There can be any number of stores, so theirs stay a DataFrame; the
-    calendar factors have about fifty levels in all.
+    calendar factors have about a hundred levels in all.
     """
 
     late_share: float
@@ -92,9 +92,11 @@ def fit_late_shipments(orders: DataFrame) -> LateShipmentModel:
 
 def _with_factors(orders: DataFrame) -> DataFrame:
     lead = F.datediff("required_date", "order_date")
-    bounded = F.when(lead < 0, -1).when(lead > LONGEST_LEAD, LONGEST_LEAD).otherwise(lead)
+    days = F.abs(lead)
+    doublings = DAILY_LEADS + F.floor(F.log2(days / DAILY_LEADS))
+    level = (F.signum(lead) * F.when(days < DAILY_LEADS, days).otherwise(doublings)).cast("int")
     return orders.withColumns(
-        {"lead_days": bounded, "weekday": F.weekday("order_date"), "month": F.month("order_date")}
+        {"lead_days": level, "weekday": F.weekday("order_date"), "month": F.month("order_date")}
     )
 
 

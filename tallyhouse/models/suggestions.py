@@ -20,6 +20,7 @@ from tallyhouse.checks.metrics import (
     OrphanCount,
     RowCount,
     Threshold,
+    share_of,
 )
 from tallyhouse.functions.columns import quoted
 from tallyhouse.functions.text import FORMATS
@@ -30,7 +31,7 @@ from tallyhouse.session import concurrently, literal_frame
 
 # A rule is proposed when at least this share of the values keep it.
 MIN_SUPPORT = 0.9
-# A count may grow by this many standard deviations before the suggested check fails.
+# The violations may grow by this many standard deviations before the suggested check fails.
 HEADROOM = 3
 
 
@@ -52,17 +53,21 @@ def suggest_checks(tables: Datasets, keys: Mapping[str, Sequence[str]]) -> list[
     """The rules that nearly all values keep, as checks that pass today and are ready to run.
 
     A rule that is never broken must stay at 0. One that is broken now and then gets a ceiling a
-    little above today's count, so that it fails when things get worse. Spark tries every rule on
-    the whole tables, and only a few figures per column come back.
+    little above today's share of the rows, so that it fails when things get worse but not when the
+    table grows. Spark tries every rule on the whole tables, and only a few figures per column come
+    back.
     """
     spark = next(iter(tables.values())).sparkSession
     trials = [
         _completeness_and_uniqueness(tables),
         _references(tables, keys),
+        *[_composite_key(name, table, keys.get(name, ())) for name, table in tables.items()],
         *[_formats_and_signs(name, table) for name, table in tables.items()],
     ]
     candidates = [it for found in concurrently(spark, list, trials) for it in found]
-    suggested = [_with_headroom(it) for it in candidates if it.support >= MIN_SUPPORT]
+    sizes = {it.check.dataset: it.values for it in candidates if it.check.metric == RowCount()}
+    supported = [it for it in candidates if it.support >= MIN_SUPPORT]
+    suggested = [_with_headroom(it, sizes[it.check.dataset]) for it in supported]
     return sorted(suggested, key=lambda it: (it.check.dataset, it.check.name))
 
 
@@ -81,7 +86,7 @@ def describe_suggestions(
             float(it.check.threshold.limit),
             it.violations,
             it.support,
-            (it.check.dataset, it.check.metric) in covered,
+            (it.check.dataset, getattr(it.check.metric, "count", it.check.metric)) in covered,
         )
         for it in suggestions
     ]
@@ -107,20 +112,50 @@ def _completeness_and_uniqueness(tables: Datasets) -> Iterator[Candidate]:
             yield Candidate(unique, column, row.duplicate_count, row.distinct_count)
 
 
+def _composite_key(dataset: str, table: DataFrame, key: Sequence[str]) -> Iterator[Candidate]:
+    if len(key) > 1:
+        metric, counts = DuplicateCount(tuple(key)), table.dropna(
+            subset=list(key)
+        ).groupBy(*key).count()
+        figures = counts.agg(F.count_if(F.col("count") > 1), F.count("*")).first()
+        unique = Check(dataset, metric, name=f"{metric.column_name} is unique")
+        yield Candidate(unique, metric.column_name, *figures)
+
+
 def _references(tables: Datasets, keys: Mapping[str, Sequence[str]]) -> Iterator[Candidate]:
-    """Try each column that is named like the single key of another table."""
+    """Try each id column against the single keys of its name or, like ``manager_id``, against all.
+
+    Small ids exist in any large table by chance, so the column's own table is preferred, and then
+    the smallest that fits.
+    """
+    parents = {name: keys[name][0] for name in tables if len(keys.get(name, ())) == 1}
     links = [
-        ForeignKey(dataset, column, parent, column)
+        ForeignKey(dataset, column.name, parent, key)
         for dataset, table in tables.items()
-        for column in table.columns
-        for parent in tables
-        if parent != dataset and list(keys.get(parent, ())) == [column]
+        for column in table.schema
+        for parent, key in parents.items()
+        if (parent, key) != (dataset, column.name)
+        and column.dataType == tables[parent].schema[key].dataType
+        and (key == column.name or _names_no_key(column.name, keys))
     ]
+    found = {}
     for row in reference_audit(tables, links).collect() if links else []:
-        column = row.column_name
-        metric = OrphanCount(column, row.parent, column)
-        known = Check(row.dataset, metric, name=f"{column} exists in {row.parent}")
-        yield Candidate(known, column, row.orphan_rows, row.orphan_rows + row.matched_rows)
+        metric = OrphanCount(row.column_name, row.parent, parents[row.parent])
+        known = Check(row.dataset, metric, name=f"{row.column_name} exists in {row.parent}")
+        candidate = Candidate(
+            known, row.column_name, row.orphan_rows, row.orphan_rows + row.matched_rows
+        )
+        if candidate.support >= MIN_SUPPORT:
+            found.setdefault((row.dataset, row.column_name), {})[row.parent] = candidate
+    for (dataset, _), fitting in found.items():
+        if dataset in fitting or len(fitting) == 1:
+            yield fitting.get(dataset) or next(iter(fitting.values()))
+        else:
+            yield fitting[min(fitting, key=lambda parent: (tables[parent].count(), parent))]
+
+
+def _names_no_key(column: str, keys: Mapping[str, Sequence[str]]) -> bool:
+    return column.endswith("_id") and not any(column in key for key in keys.values())
 
 
 def _formats_and_signs(dataset: str, table: DataFrame) -> Iterator[Candidate]:
@@ -138,8 +173,11 @@ def _formats_and_signs(dataset: str, table: DataFrame) -> Iterator[Candidate]:
         yield Candidate(Check(dataset, metric, name=f"{name} {claim}"), name, *counts)
 
 
-def _with_headroom(candidate: Candidate) -> Candidate:
+def _with_headroom(candidate: Candidate, rows: int) -> Candidate:
     if not candidate.violations:
         return candidate
-    ceiling = math.ceil(candidate.violations + HEADROOM * math.sqrt(candidate.violations))
-    return replace(candidate, check=replace(candidate.check, threshold=Threshold("<=", ceiling)))
+    ceiling = (candidate.violations + HEADROOM * math.sqrt(candidate.violations)) / rows
+    share = replace(
+        candidate.check, metric=share_of(candidate.check.metric), threshold=Threshold("<=", ceiling)
+    )
+    return replace(candidate, check=share)

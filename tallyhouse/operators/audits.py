@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import age_in_seconds
+from tallyhouse.functions.columns import age_in_seconds, any_of
 from tallyhouse.functions.text import is_email, is_phone
 from tallyhouse.operators.keyed import lookup, union_all
 from tallyhouse.operators.rows import flag_orphans, missing_rows
@@ -27,15 +27,17 @@ def primary_key_audit(
         _total(F.when(is_null, rows)).alias("null_key_rows"),
         F.count_if(repeated).alias("duplicate_keys"),
         _total(F.when(repeated, rows)).alias("duplicate_rows"),
-        F.count_if(~is_null & (F.col("versions") > 1)).alias("conflicting_keys"),
+        F.count_if(~is_null & F.col("conflicting")).alias("conflicting_keys"),
     ]
 
     def audit(name: str, table: DataFrame) -> DataFrame:
-        versions = table.groupBy(*table.columns).agg(F.count("*").alias("_copies"))
-        per_key = versions.groupBy(*keys[name]).agg(
-            F.sum("_copies").alias("rows"),
-            F.count("*").alias("versions"),
-            F.array_contains(F.array(*map(F.isnull, keys[name])), True).alias("is_null"),
+        # Rows are compared by a 64-bit hash, so that only keys are shuffled. The hash skips nulls,
+        # so their places go in too.
+        version = F.xxhash64(*table.columns, *map(F.isnull, table.columns))
+        per_key = table.groupBy(*keys[name]).agg(
+            F.count("*").alias("rows"),
+            (F.min(version) != F.max(version)).alias("conflicting"),
+            any_of(map(F.isnull, keys[name])).alias("is_null"),
         )
         return per_key.agg(F.lit(name).alias("dataset"), *findings)
 

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.keyed import lookup
-from tallyhouse.session import cut_lineage, observing, write_out
+from tallyhouse.session import observing
+from tallyhouse.sources.workspace import Workspace, keep, workspace
 
 ASCII_WHITE_SPACE = " \t\n\v\f\r"
 MIN_PHONE_DIGITS = 7
@@ -61,6 +62,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     renamed to the neighbour, or itself, with the least hash. That shrinks any graph by a constant
     factor on average, so passes are logarithmic in number and finished components cost no more.
     """
+    with workspace(edges.sparkSession) as work:
+        return keep(_contract(work, edges))
+
+
+def _contract(work: Workspace, edges: DataFrame) -> DataFrame:
     renamings = []
     for seed in itertools.count():
         distinct = (
@@ -69,10 +75,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .distinct()
         )
         counted, seen = observing(distinct, edges=F.count("*"))
-        edges = write_out(counted)
+        edges = work.store(counted)
         if not seen.get["edges"]:
             break
-        renaming = cut_lineage(_least_neighbours(edges, seed))
+        renaming = work.store(_least_neighbours(edges, seed))
         renamings.append(renaming)
         for end in ("a", "b"):
             renamed = lookup(edges, renaming.withColumnRenamed("node", end), end)
@@ -84,7 +90,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for renaming in reversed(renamings):
         followed = lookup(renaming, labels.toDF("component", "final"), "component")
         labels = followed.select("node", F.coalesce("final", "component").alias("component"))
-    return cut_lineage(labels)
+    return labels
 
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyhouse.functions.columns import any_of
 from tallyhouse.functions.csv_fields import (
+    column_names,
     header_names,
+    header_status,
     narrowest_type,
     split_fields,
     type_evidence,
@@ -19,6 +22,7 @@ from tallyhouse.functions.csv_fields import (
 from tallyhouse.functions.text import null_if_missing
 from tallyhouse.operators.keyed import lookup, union_all
 from tallyhouse.sources.landing import (
+    ARRIVAL_ORDER,
     FILE,
     good_records,
     is_good,
@@ -32,20 +36,14 @@ def header_drift(lines: DataFrame, schemas: Mapping[str, T.StructType]) -> DataF
     """Compare each file's header with its table's columns, which a load by position ignores."""
     headers = lines.where((F.col("line_no") == 1) & F.col("dataset").isin(list(schemas))).select(
         *FILE,
-        F.transform(header_names(F.col("line")), lambda name: F.lower(F.trim(name))).alias("found"),
+        column_names(F.col("line")).alias("found"),
         per_dataset({name: schema.names for name, schema in schemas.items()}).alias("expected"),
     )
     found, expected = F.col("found"), F.col("expected")
-    status = (
-        F.when(found.isNull(), "unreadable")
-        .when(found == expected, "ok")
-        .when(F.sort_array(found) == F.sort_array(expected), "reordered")
-        .otherwise("changed")
-    )
     extra = F.filter(found, lambda name: ~F.array_contains(expected, name))
     return headers.select(
         *FILE,
-        status.alias("status"),
+        header_status(found, expected).alias("status"),
         F.array_join(F.array_except(expected, found), ",").alias("missing_columns"),
         F.array_join(extra, ",").alias("extra_columns"),
     )
@@ -210,3 +208,73 @@ def items_awaiting_orders(lines: DataFrame, known_orders: DataFrame) -> DataFram
             F.max(F.when(wait > 0, wait)).alias("longest_wait_days"),
         )
     )
+
+
+def resent_record_rates(
+    lines: DataFrame, tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """Per delivery and dataset, how many keys are new, changed or merely resent.
+
+    A key counts by its last record of the delivery. That is compared with its last record of
+    earlier deliveries or, without one, with its rows in ``tables``. ``repeated_records`` equal any
+    row or any earlier record. Keys and rows are compared by digest, so all datasets share the same
+    shuffles.
+    """
+
+    def digests(rows: DataFrame, name: str, *others: str) -> DataFrame:
+        key, row = (
+            F.unhex(F.md5(F.to_json(F.struct(*columns)))) for columns in (
+                keys[name], tables[name].columns
+            )
+        )
+        key = F.when(~any_of(map(F.isnull, keys[name])), key)
+        return rows.select(
+            F.lit(name).alias("dataset"), key.alias("key"), row.alias("row"), *others
+        )
+
+    day = F.col("delivered_on")
+    stored = [digests(table, name) for name, table in tables.items()]
+    delivered = [digests(good_records(lines, name), name, *ARRIVAL_ORDER) for name in tables]
+    # From here on a row has one entry per delivery at most, and one without a date if it is stored.
+    same_row = Window.partitionBy("dataset", "row")
+    versions = (
+        union_all([*stored, *delivered])
+        .groupBy("dataset", "key", "row", day)
+        .agg(F.count("*").alias("records"), F.max(F.struct("file_id", "line_no")).alias("place"))
+        .withColumns(
+            {
+                "is_stored": F.bool_or(day.isNull()).over(same_row),
+                "first": F.min(day).over(same_row),
+            }
+        )
+    )
+    per_key = versions.groupBy("dataset", "key", day).agg(
+        F.sum("records").alias("records"),
+        F.count_if(~F.col("is_stored") & (day == F.col("first"))).alias("unseen"),
+        F.max_by(F.struct("row", "is_stored"), "place").alias("last"),
+    )
+    before = F.lag(F.struct(day, "last.row")).over(
+        Window.partitionBy("dataset", "key").orderBy(day)
+    )
+    same = F.when(before["delivered_on"].isNull(), F.col("last.is_stored"))
+    fate = (
+        F.when(F.isnull("key"), "keyless")
+        .when(before.isNull(), "new")
+        .when(same.otherwise(before["row"] == F.col("last.row")), "resent")
+        .otherwise("changed")
+    )
+    present = lines.where(F.col("dataset").isin(list(tables))).select(day, "dataset").distinct()
+    new, changed, resent = (F.count_if(F.col("fate") == it) for it in ("new", "changed", "resent"))
+    return (
+        union_all([per_key.withColumn("fate", fate).where(day.isNotNull()), present])
+        .groupBy(day, "dataset")
+        .agg(
+            F.zeroifnull(F.sum("records")).alias("good_records"),
+            F.zeroifnull(F.sum(F.when(F.isnull("key"), F.col("records")))).alias("keyless_records"),
+            new.alias("new_keys"),
+            changed.alias("changed_keys"),
+            resent.alias("resent_keys"),
+            F.try_divide(resent, new + changed + resent).alias("resent_share"),
+            F.zeroifnull(F.sum(F.col("records") - F.col("unseen"))).alias("repeated_records"),
+        )
+    )

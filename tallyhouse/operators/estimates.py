@@ -18,8 +18,6 @@ SKETCH_BITS = 14
 # The rank of an estimated quantile is off by at most 1 / QUANTILE_ACCURACY of the rows.
 QUANTILE_ACCURACY = 1000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# Below this, an amount in cents survives a trip through a double.
-EXACT_IN_DOUBLE = 10**13
 TRACKED_KEYS = 10_000
 
 
@@ -41,22 +39,14 @@ def approx_store_customers(orders: DataFrame) -> DataFrame:
 
 def approx_order_value_quantiles(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Each store's number of priced orders, and order totals that lie at the ``QUANTILES``."""
-    totals = (
-        orders.select("order_id", "store_id")
-        .distinct()
-        .join(order_revenue(items).dropna(), "order_id")
-    )
+    placed = orders.select("order_id", "store_id").distinct()
+    totals = cut_lineage(placed.join(order_revenue(items).dropna(), "order_id").drop("order_id"))
     found = F.percentile_approx("revenue", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    estimates = cut_lineage(
-        totals.groupBy("store_id").agg(
-            F.count("*").alias("order_count"),
-            *[found[index].alias(name) for index, name in enumerate(QUANTILES)],
-        )
+    estimates = totals.groupBy("store_id").agg(
+        F.count("*").alias("order_count"),
+        *[found[index].alias(name) for index, name in enumerate(QUANTILES)],
     )
-    if estimates.where(F.greatest(*map(F.abs, QUANTILES)) >= EXACT_IN_DOUBLE).isEmpty():
-        return estimates
-
-    # The sketch holds doubles, which blur the cents of such amounts: find the true totals again.
+    # The sketch holds doubles, which blur the cents of huge amounts: find the true totals again.
     blurred = F.col("revenue").cast("double")
     restored = [
         F.min_by("revenue", F.struct(F.abs(blurred - F.col(name)), "revenue")).alias(name)

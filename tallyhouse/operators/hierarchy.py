@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.keyed import key_counts, lookup
-from tallyhouse.session import cut_lineage, observing, write_out
+from tallyhouse.session import observing
+from tallyhouse.sources.workspace import keep, workspace
 
 _TEAM = ["team_size", "team_order_rows"]
 
@@ -18,21 +19,21 @@ def staff_reporting_chains(staffs: DataFrame, orders: DataFrame) -> DataFrame:
     unknown manager, and ``cyclic`` if never. Each pass doubles how far everyone has looked up their
     chain, so the number of passes is the logarithm of the longest one.
     """
-    people = _start(staffs, orders)
-    previous = None
-    while True:
-        doubled, seen = observing(
-            _double_reach(people),
-            reached=F.count_if("reached"),
-            relabelled=F.count_if(F.col("relabelled") & F.col("ahead").isNotNull()),
-        )
-        people = write_out(doubled)
-        progress = seen.get
-        # Only people on loops are reached from ever further below, so the count settles on them.
-        settled = progress["reached"] == previous and not progress["relabelled"]
-        if settled or not progress["reached"]:
-            return _describe(people)
-        previous = progress["reached"]
+    with workspace(staffs.sparkSession) as work:
+        people, previous = work.store(_start(staffs, orders)), None
+        while True:
+            doubled, seen = observing(
+                _double_reach(people),
+                reached=F.count_if("reached"),
+                relabelled=F.count_if(F.col("relabelled") & F.col("ahead").isNotNull()),
+            )
+            people = work.store(doubled)
+            progress = seen.get
+            # Only people on loops are reached from ever further below, so the count settles.
+            settled = progress["reached"] == previous and not progress["relabelled"]
+            if settled or not progress["reached"]:
+                return keep(_describe(people))
+            previous = progress["reached"]
 
 
 def _start(staffs: DataFrame, orders: DataFrame) -> DataFrame:
@@ -46,18 +47,16 @@ def _start(staffs: DataFrame, orders: DataFrame) -> DataFrame:
     known = people.select(F.col("staff_id").alias("boss"), F.col("staff_id").alias("ahead"))
     loaded = people.join(key_counts(orders, "staff_id", "orders"), "staff_id", "left")
     own_orders = F.coalesce("orders", F.lit(0))
-    return cut_lineage(
-        lookup(loaded, known, "boss").select(
-            "staff_id",
-            "ahead",
-            F.col("staff_id").alias("top"),
-            F.col("boss").isNull().alias("rooted"),
-            F.lit(0).cast("bigint").alias("depth"),
-            F.col("staff_id").alias("least"),
-            own_orders.alias("own_orders"),
-            F.lit(1).cast("bigint").alias("team_size"),
-            own_orders.alias("team_order_rows"),
-        )
+    return lookup(loaded, known, "boss").select(
+        "staff_id",
+        "ahead",
+        F.col("staff_id").alias("top"),
+        F.col("boss").isNull().alias("rooted"),
+        F.lit(0).cast("bigint").alias("depth"),
+        F.col("staff_id").alias("least"),
+        own_orders.alias("own_orders"),
+        F.lit(1).cast("bigint").alias("team_size"),
+        own_orders.alias("team_order_rows"),
     )
 
 

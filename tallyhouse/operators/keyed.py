@@ -8,6 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import any_of
+
+_KEY_RANGES = 64
+
 
 def lookup(
     rows: DataFrame,
@@ -32,6 +36,24 @@ def lookup(
     return rows.join(rekeyed.drop(*keys), condition, how).drop(*keys.values())
 
 
+def rows_with_keys(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose integer ``key``, or null, is in ``wanted``.
+
+    The wanted keys are covered by a few tight ranges, which reach the scan. Of Parquet files that
+    are sorted by the key, it then reads only the pages in those ranges.
+    """
+    value = F.col(key)
+    least, greatest = wanted.agg(F.zeroifnull(F.min(key)), F.zeroifnull(F.max(key))).first()
+    cell = F.shiftright(value, ((greatest - least) // _KEY_RANGES).bit_length())
+    ranges = wanted.groupBy(cell).agg(F.min(key), F.max(key)).collect()
+    near = any_of(
+        value.isNull() if low is None else value.between(low, high) for _, low, high in ranges
+    )
+    return lookup(
+        stored.where(near), wanted.select(key).distinct(), key, "left_semi", null_safe=True
+    )
+
+
 def key_counts(frame: DataFrame, column: str, name: str = "occurrences") -> DataFrame:
     """How many rows hold each non-null value of ``column``."""
     return frame.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias(name))

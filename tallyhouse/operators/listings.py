@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import unpack_once
-from tallyhouse.functions.json_values import as_text, is_object
+from tallyhouse.functions.columns import let, unpack_once
+from tallyhouse.functions.json_values import as_text, fields_of, is_object
 from tallyhouse.functions.records import text_of
 from tallyhouse.operators.keyed import latest, lookup
 from tallyhouse.session import cut_lineage
 from tallyhouse.sources.pages import FETCH_ORDER, LISTING, RECORD_PLACE, parse_pages, read_pages
 
+_PAGES_PER_BLOCK = 256
+
 
 def field(name: str) -> Column:
     """A top-level field that ``read_pages`` was asked for, as text."""
@@ -33,25 +35,84 @@ def final_records(records: DataFrame, key: str) -> DataFrame:
 
 def page_completeness(pages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per listing, whether every page that the service announced arrived in usable form."""
+    return _completeness(
+        parse_pages(pages).withColumn("content", F.filter("content", is_object)), by
+    )
+
+
+def dataset_listing_changes(dataset_pages: DataFrame) -> DataFrame:
+    """The datasets that appeared or vanished between an account's consecutive complete listings.
+
+    Incomplete listings are passed over, so a lost page makes no dataset vanish. Datasets go by id,
+    and are described by their last record in the listing that has them.
+    """
+
+    def described(found: Column) -> Column:
+        return F.struct(
+            as_text(found["id"]).alias("dataset_id"),
+            as_text(found["name"]).alias("dataset_name"),
+            text_of(found["datasource"], "name").alias("datasource_name"),
+        )
+
+    datasets = F.transform(
+        F.filter("content", is_object),
+        lambda record: let(fields_of(record, "id", "name", "datasource"), described),
+    )
+    pages = cut_lineage(parse_pages(dataset_pages).withColumn("content", datasets).drop("body"))
+    exports = Window.partitionBy("account_id").orderBy("exported_at")
+
+    def side(later: Column, earlier: Column, change: str) -> Column:
+        return F.struct(
+            later.alias("later"), earlier.alias("previous_at"), F.lit(change).alias("change")
+        )
+
+    # A listing takes part in two comparisons: as the later one and as the earlier one.
+    this = F.col("exported_at")
+    sides = F.array(
+        side(this, F.lag(this).over(exports), "appeared"),
+        side(F.lead(this).over(exports), this, "vanished"),
+    )
+    complete = _completeness(pages, ()).where("complete").select(*LISTING, sides.alias("sides"))
+    records = pages.select(*LISTING, "page_id", F.posexplode("content").alias("position", "record"))
+    compared = (
+        lookup(records, complete, LISTING, "inner")
+        .select("account_id", "page_id", "position", "record.*", F.inline("sides"))
+        .dropna(subset=["dataset_id", "later", "previous_at"])
+    )
+    last = F.max_by(
+        F.struct("change", "dataset_name", "datasource_name"), F.struct("page_id", "position")
+    )
+    pair = ["account_id", "exported_at", "previous_at", "dataset_id"]
+    return (
+        compared.withColumnRenamed("later", "exported_at")
+        .groupBy(*pair)
+        .agg(last.alias("last"), (F.min("change") == F.max("change")).alias("one_sided"))
+        .where("one_sided")
+        .select(*pair, "last.*")
+    )
+
+
+def _completeness(parsed_pages: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``page_completeness`` of parsed pages whose ``content`` lists only their records."""
     listing = [*by, *LISTING]
-    records = F.coalesce(F.array_size(F.filter("content", is_object)), F.lit(0))
     numbers = cut_lineage(
-        parse_pages(pages)
-        .groupBy(*listing, "page_no")
-        .agg(
+        parsed_pages.groupBy(*listing, "page_no").agg(
             F.count("*").alias("responses"),
             F.count("content").alias("usable"),
             F.max("total_pages").alias("announced"),
-            F.sum(records).alias("records"),
+            F.zeroifnull(F.sum(F.array_size("content"))).alias("records"),
+            F.floor(F.col("page_no") / _PAGES_PER_BLOCK).alias("block"),
         )
     )
-    totals = numbers.groupBy(*listing).agg(F.max("announced").alias("expected"))
+    # A listing's total is handed to each block of its page numbers, so no join key is hot.
+    blocks = numbers.groupBy(*listing, "block").agg(F.max("announced").alias("expected"))
+    totals = blocks.withColumn("expected", F.max("expected").over(Window.partitionBy(*listing)))
     in_range = (F.col("page_no") >= 0) & (F.col("page_no") < F.col("expected"))
     arrived = (F.col("usable") > 0) & in_range
     expected = F.max("expected")
     missing = F.when(expected < 0, 0).otherwise(expected - F.count_if(arrived))
     return (
-        lookup(numbers, totals, listing)
+        lookup(numbers, totals, [*listing, "block"])
         .groupBy(*listing)
         .agg(
             F.sum("responses").alias("responses"),

@@ -6,7 +6,6 @@ and to dictionaries of open keys; then the keys are discovered, and the dictiona
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping
 from typing import NamedTuple
 
@@ -14,23 +13,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.functions.columns import named, to_the_second, unpack_once
+from tallyhouse.functions.columns import let, named, to_the_second, unpack_once
+from tallyhouse.functions.json_values import as_text, elements
 from tallyhouse.functions.records import (
     datasource_type,
     dictionary,
     entry,
     first_dataset,
+    last_member,
+    newest_first,
+    other_members,
     owner_fields,
     result_value,
+    text_of,
 )
-from tallyhouse.operators.listings import field
 from tallyhouse.session import cut_lineage
-from tallyhouse.sources.pages import read_pages
+from tallyhouse.sources.pages import PAGE, RECORD_PLACE, parse_pages, read_pages
 
 MAX_TEXT_LENGTH = 500
-# More distinct keys than this is a fault in the input, such as ids used as keys.
-MAX_OPEN_KEYS = 2_000
 
+# A struct of the ``PAGE`` columns, ``usable`` and ``is_record``.
+ORIGIN = "_origin"
 FIELDS, ATTRIBUTES = "_fields", "_attributes"
 # What goes before the name of an open key whose own name is taken.
 _CLASH_PREFIXES = {FIELDS: "field_", ATTRIBUTES: "attr_"}
@@ -46,6 +49,8 @@ CHECK_COLUMNS = {
     "group": "check_group",
 }
 DATASET_COLUMNS = {"id": "dataset_id", "name": "dataset_name", "cloudUrl": "dataset_url"}
+# The usual fields of a dataset record, which the report names in lower case.
+DATASET_FIELDS = "id name label qualifiedName cloudUrl lastUpdated tags retentionDays".split()
 
 
 class OpenKey(NamedTuple):
@@ -56,32 +61,51 @@ class OpenKey(NamedTuple):
 
 
 def flatten_datasets(dataset_pages: DataFrame) -> DataFrame:
-    """Per dataset record: ``exported_at``, the fixed report columns and the open ``FIELDS``."""
-    return read_pages(dataset_pages, "datasource").select(
-        "exported_at",
+    """Per dataset record: its ``ORIGIN``, the fixed report columns and the open ``FIELDS``.
+
+    Every page has a row, even if it is no record.
+    """
+    return _members(parse_pages(dataset_pages)).select(
+        _origin(),
         stamp_snapshot(),
-        datasource_type(F.col("datasource")).alias("datasource_type"),
-        dictionary(F.col("record"), without=["owners", "datasource"]).alias(FIELDS),
+        *[_text(name).alias(name.lower()) for name in DATASET_FIELDS],
+        datasource_type(_member("datasource")).alias("datasource_type"),
+        other_members(F.col("members"), [*DATASET_FIELDS, "owners", "datasource"]).alias(FIELDS),
     )
 
 
 def flatten_checks(check_pages: DataFrame) -> DataFrame:
-    """Per check record: ``exported_at``, the fixed columns, ``FIELDS`` and ``ATTRIBUTES``."""
+    """Like ``flatten_datasets`` for check records, which also have open ``ATTRIBUTES``."""
     known = [*CHECK_COLUMNS, "datasets", "lastCheckResultValue", "owner", "attributes"]
     nested = F.struct(
-        first_dataset(F.col("datasets"), *DATASET_COLUMNS).alias("_dataset"),
-        owner_fields(F.col("owner")).alias("_owner"),
+        first_dataset(_member("datasets"), *DATASET_COLUMNS).alias("_dataset"),
+        owner_fields(_member("owner")).alias("_owner"),
     )
-    records = read_pages(check_pages, *known).select("*", unpack_once(nested))
+    records = _members(parse_pages(check_pages)).select("*", unpack_once(nested))
     return records.select(
-        "exported_at",
+        _origin(),
         stamp_snapshot(),
-        *[field(source).alias(name) for source, name in CHECK_COLUMNS.items()],
+        *[_text(source).alias(name) for source, name in CHECK_COLUMNS.items()],
         *[F.col("_dataset")[source].alias(name) for source, name in DATASET_COLUMNS.items()],
-        result_value(F.col("lastCheckResultValue")).alias("lastcheckresultvalue"),
+        result_value(_member("lastCheckResultValue")).alias("lastcheckresultvalue"),
         "_owner.*",
-        dictionary(F.col("record"), without=known).alias(FIELDS),
-        dictionary(F.col("attributes")).alias(ATTRIBUTES),
+        other_members(F.col("members"), known).alias(FIELDS),
+        dictionary(_member("attributes")).alias(ATTRIBUTES),
+    )
+
+
+def dataset_records(parsed_pages: DataFrame) -> DataFrame:
+    """Per dataset record: its place, usual fields and two summaries, and all other ``FIELDS``."""
+    return (
+        _members(parsed_pages)
+        .dropna(subset="members")
+        .select(
+            *RECORD_PLACE,
+            *[_text(name).alias(name.lower()) for name in DATASET_FIELDS],
+            text_of(_member("datasource"), "name").alias("datasource_name"),
+            F.array_size(elements(_member("owners"))).alias("owner_count"),
+            other_members(F.col("members"), DATASET_FIELDS).alias(FIELDS),
+        )
     )
 
 
@@ -90,8 +114,8 @@ def stamp_snapshot() -> Column:
     return to_the_second(F.col("exported_at")).alias("record_created")
 
 
-def discover_keys(flat: DataFrame, per: Column | None = None) -> dict[OpenKey, set]:
-    """Every open key that some row has, with the values of ``per`` among those rows."""
+def discover_keys(flat: DataFrame, order: Column | None = None) -> dict[OpenKey, object]:
+    """Every open key that some row has, with the least value of ``order`` among those rows."""
     keys = [
         F.transform(
             F.coalesce(f"{name}.keys", F.array()),
@@ -100,39 +124,26 @@ def discover_keys(flat: DataFrame, per: Column | None = None) -> dict[OpenKey, s
         for name in _CLASH_PREFIXES
         if name in flat.columns
     ]
-    found = (
-        flat.select((F.lit(0) if per is None else per).alias("per"), F.inline(F.concat(*keys)))
-        .distinct()
-        .groupBy("dictionary", "key")
-        .agg(F.collect_set("per").alias("per"))
-        .take(MAX_OPEN_KEYS + 1)
-    )
-    if len(found) > MAX_OPEN_KEYS:
-        raise ValueError(f"the records have more than {MAX_OPEN_KEYS} distinct keys")
-    return {OpenKey(row.dictionary, row.key): set(row.per) for row in found}
+    rank = (F.lit(0) if order is None else order).alias("rank")
+    found = flat.select(rank, F.inline(F.concat(*keys))).groupBy("dictionary", "key")
+    return {OpenKey(kind, key): first for kind, key, first in found.agg(F.min("rank")).collect()}
 
 
-def name_columns(
-    keys: Iterable[OpenKey], fixed: Collection[str], fields: Collection[str] = ()
-) -> dict[OpenKey, str]:
-    """A column name for each key: the key itself, prefixed if a column of higher rank has it.
+def name_columns(keys: Iterable[OpenKey], columns: Collection[str]) -> dict[OpenKey, str]:
+    """A new column's name for each key: the key itself, prefixed as long as that is taken.
 
-    ``fixed`` columns rank first, then open fields (with the earlier ``fields``), then attributes.
+    The existing ``columns`` keep their names. Then fields choose, in lower case, then attributes.
     """
-    taken = {name.lower() for name in fixed}
-    by_dictionary = defaultdict(list)
-    for key in keys:
-        by_dictionary[key.dictionary].append(key)
-
-    names = {}
+    taken, names = {"", *(name.lower() for name in columns)}, {}
+    keys = list(keys)
     for kind, prefix in _CLASH_PREFIXES.items():
-        for key in sorted(by_dictionary[kind], key=lambda it: (it.key.lower() in taken, it.key)):
-            name = key.key
+        of_kind = [key for key in keys if key.dictionary == kind]
+        for key in sorted(of_kind, key=lambda it: (it.key.lower() in taken, it.key.swapcase())):
+            name = key.key.lower() if kind == FIELDS else key.key
             while name.lower() in taken:
                 name = prefix + name
             names[key] = name
             taken.add(name.lower())
-        taken.update(name.lower() for name in fields)
     return names
 
 
@@ -176,3 +187,26 @@ def truncate_strings(frame: DataFrame, length: int = MAX_TEXT_LENGTH) -> DataFra
     """Cut every text to the ``length`` that a report cell may have."""
     texts = [column.name for column in frame.schema if isinstance(column.dataType, T.StringType)]
     return frame.withColumns({name: F.substring(named(name), 1, length) for name in texts})
+
+
+def _members(parsed_pages: DataFrame) -> DataFrame:
+    """The one parse of each record's top level; ``members`` is null where there is no record."""
+    slots = parsed_pages.select(
+        *PAGE, F.isnotnull("content").alias("usable"), F.posexplode_outer("content").alias(
+            "position", "record"
+        )
+    )
+    members = F.struct(newest_first(F.col("record")).alias("members"))
+    return slots.select(*PAGE, "usable", "position", unpack_once(members))
+
+
+def _origin() -> Column:
+    return F.struct(*PAGE, "usable", F.isnotnull("members").alias("is_record")).alias(ORIGIN)
+
+
+def _member(name: str) -> Column:
+    return last_member(F.col("members"), name)
+
+
+def _text(name: str) -> Column:
+    return let(_member(name), as_text)

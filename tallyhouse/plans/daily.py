@@ -12,6 +12,7 @@ from tallyhouse.checks.check import Check
 from tallyhouse.checks.suites import RAW_CHECKS
 from tallyhouse.functions.columns import instant
 from tallyhouse.plans.ingestion import load_all, parse_datasets, scan_raw_datasets
+from tallyhouse.plans.loading import RETAIL_DATASETS
 from tallyhouse.plans.publishing import (
     PRODUCTION,
     STAGING,
@@ -21,6 +22,7 @@ from tallyhouse.plans.publishing import (
     recorded_verdict,
 )
 from tallyhouse.plans.reporting import export_reports
+from tallyhouse.sources.csv_lines import CsvDataset
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -30,8 +32,12 @@ def run_staging(
     at: datetime,
     dataset_pages: DataFrame | None = None,
     checks: Sequence[Check] = RAW_CHECKS,
+    datasets: Sequence[CsvDataset] = RETAIL_DATASETS,
+    validate_headers: bool = True,
 ) -> bool:
-    """Check and load the nine CSV datasets, rebuild the staging marts and say if they passed.
+    """Check and load the CSV datasets, rebuild the staging marts and say if they passed.
+
+    ``datasets`` may give the nine retail ones other paths or dialects, and add further ones.
 
     ``at`` names the run: calling again with the same value does only the steps still missing. Raw
     checks are advisory, whereas a dataset that can't be loaded raises ``LoadError`` after the scan.
@@ -40,7 +46,7 @@ def run_staging(
         f"staging/{at.isoformat()}/{step}" for step in ("scan", "load", "build", "judge")
     )
     if not warehouse.done(load):
-        parsed = parse_datasets(input_folder, warehouse)
+        parsed = parse_datasets(input_folder, warehouse, datasets, validate_headers)
         if not warehouse.done(scan):
             with warehouse.transaction(scan) as changes:
                 scan_raw_datasets(changes, parsed.frames, at, checks, dataset_pages)
@@ -58,7 +64,7 @@ def run_staging(
 def run_production(
     warehouse: Warehouse, dataset_pages: DataFrame, check_pages: DataFrame, staging_passed: bool
 ) -> datetime | None:
-    """Rebuild both production marts, then append the latest export to both reports, once.
+    """Rebuild both production marts, then append the latest export's new pages to the reports.
 
     Returns that export's clock. Raises ``MartCheckError``, writing nothing, unless staging passed.
     """

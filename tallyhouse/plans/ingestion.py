@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import partial
 
@@ -14,19 +15,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.checks.check import Check
-from tallyhouse.checks.failed_rows import failed_rows_table, route_failed_rows, write_failed_rows
+from tallyhouse.checks.check import Check, check_catalog
+from tallyhouse.checks.failed_rows import (
+    failed_rows_paths,
+    failed_rows_table,
+    route_failed_rows,
+    tag_failed_rows,
+    write_failed_rows,
+)
 from tallyhouse.checks.metrics import Datasets
-from tallyhouse.checks.scan import normalise_missing, run_checks, run_checks_per_group
+from tallyhouse.checks.scan import (
+    RESULT_COLUMNS,
+    apply_thresholds,
+    normalise_missing,
+    run_checks,
+    run_checks_per_group,
+)
 from tallyhouse.checks.suites import DELIVERY_CHECKS, RAW_CHECKS
 from tallyhouse.functions.columns import instant
+from tallyhouse.functions.csv_fields import column_names, header_status
 from tallyhouse.operators.listings import attach_urls, dataset_urls
-from tallyhouse.plans.loading import RAW
+from tallyhouse.plans.loading import RAW, RETAIL_DATASETS
 from tallyhouse.schemas import RETAIL_SCHEMAS
-from tallyhouse.session import concurrently, cut_lineage, observing, scratch_folder, together
-from tallyhouse.sources.csv_files import PROBLEM, read_typed_csv
-from tallyhouse.sources.landing import is_good, parse_lines
+from tallyhouse.session import concurrently, literal_frame, observing, scratch_folder
+from tallyhouse.sources.csv_lines import CsvDataset, read_lines
+from tallyhouse.sources.csv_scan import scan_lines
+from tallyhouse.sources.landing import is_good, is_record, parse_lines, parse_records
 from tallyhouse.sources.warehouse import Transaction, Warehouse
+from tallyhouse.sources.workspace import Workspace, keep, workspace
 
 log = logging.getLogger(__name__)
 
@@ -39,14 +55,14 @@ _INPUT_ERRORS = ("PATH_NOT_FOUND", "FAILED_READ_FILE")
 
 
 class LoadError(ValueError):
-    """Some dataset is unreadable or has a bad record, so none was loaded."""
+    """Some dataset is unreadable or has a wrong header or a bad record, so none was loaded."""
 
 
 @dataclass
 class ParsedDatasets:
     """Datasets parsed from CSV into Parquet ``folders`` that belong to no table yet.
 
-    An unreadable dataset has no frame. It, and any with a bad record, has an entry in ``problems``.
+    An unreadable dataset has no frame. Each that can't be loaded has an entry in ``problems``.
     """
 
     schemas: Mapping[str, T.StructType]
@@ -56,37 +72,71 @@ class ParsedDatasets:
 
 
 def parse_datasets(
-    input_folder: str, warehouse: Warehouse, schemas: Mapping[str, T.StructType] = RETAIL_SCHEMAS
+    input_folder: str,
+    warehouse: Warehouse,
+    datasets: Sequence[CsvDataset] = RETAIL_DATASETS,
+    validate_headers: bool = True,
 ) -> ParsedDatasets:
-    """Parse each ``<name>.csv``, a file or a folder of files, exactly once.
+    """Parse each dataset exactly once, by position. Relative paths start at ``input_folder``.
 
-    The checks then read only the columns they need, and the load has nothing left to write.
+    The checks then read only the columns they need, and the load has nothing left to write. A
+    dataset with broken quoting counts as unreadable. With ``validate_headers``, one whose header
+    isn't the declared one can't be loaded, and its frame has the columns found by name.
     """
-    spark = warehouse.spark
-    parsed = ParsedDatasets(schemas)
+    parsed = ParsedDatasets({it.name: it.schema for it in datasets})
 
-    def parse(name: str) -> None:
-        folder = warehouse.new_folder(f"{RAW}.{name}")
+    def parse(dataset: CsvDataset) -> None:
+        if not re.match(r"/|[\w+.-]+:/", dataset.path):
+            dataset = replace(dataset, path=f"{input_folder}/{dataset.path}")
+        folder = warehouse.new_folder(f"{RAW}.{dataset.name}")
         try:
-            typed = read_typed_csv(spark, f"{input_folder}/{name}.csv", schemas[name])
-            rows, seen = observing(typed, bad=F.count(PROBLEM), example=F.min(PROBLEM))
-            rows.drop(PROBLEM).write.parquet(folder)
+            with workspace(warehouse.spark) as work:
+                _parse_dataset(work, dataset, folder, validate_headers, parsed)
         except (PySparkException, Py4JJavaError) as error:
             condition = next((it for it in _INPUT_ERRORS if it in str(error)), None)
             if condition is None:
                 raise
-            log.warning("dataset %s is unreadable: %s", name, condition)
-            parsed.problems[name] = f"unreadable ({condition})"
-            return
-        parsed.folders[name] = folder
-        parsed.frames[name] = spark.read.schema(schemas[name]).parquet(folder)
-        if seen.get.get("bad"):
-            parsed.problems[name] = "{bad} bad records, such as {example}".format(**seen.get)
-
-    concurrently(spark, parse, schemas)
+            parsed.problems[dataset.name] = f"unreadable ({condition})"
+
+    concurrently(warehouse.spark, parse, datasets)
+    for name, problem in parsed.problems.items():
+        log.warning("dataset %s can't be loaded: %s", name, problem)
     return parsed
 
 
+def _parse_dataset(
+    work: Workspace, dataset: CsvDataset, folder: str, validate_headers: bool, into: ParsedDatasets
+) -> None:
+    name, schema = dataset.name, dataset.schema
+    lines = read_lines(work, dataset)
+    status = header_status(column_names(F.col("line")), F.lit(schema.names))
+    header = F.when(F.col("line_no") == 1, F.when(status != "ok", F.struct(status, "line")))
+    fault = F.concat_ws(" in ", "reason", "column_name")
+    rows, seen = observing(
+        parse_records(lines, name, schema, dataset.dialect),
+        header=F.min(header),
+        broken=F.min(F.when(F.col("reason") == "broken_quoting", F.col("line_no"))),
+        bad=F.count("reason"),
+        example=F.min(F.when(F.isnotnull("reason"), F.struct("line_no", fault))),
+    )
+    rows.where(is_record()).select("record.*").write.parquet(folder)
+    found = seen.get
+    if found.get("broken"):
+        into.problems[name] = f"unreadable (broken quoting in line {found['broken']})"
+    elif found.get("header") and validate_headers:
+        into.problems[name] = "{} header {!r}".format(*found["header"])
+        scan = scan_lines(work, lines)
+        present = scan.column_types()
+        types = {it.name: it.dataType for it in schema if it.name.lower() in present}
+        into.frames |= {name: keep(scan.table(types))} if types else {}
+    else:
+        into.folders[name] = folder
+        into.frames[name] = work.spark.read.schema(schema).parquet(folder)
+        if found.get("bad"):
+            line_no, fault = found["example"]
+            into.problems[name] = f"{found['bad']} bad records, such as {fault} in line {line_no}"
+
+
 def load_all(changes: Transaction, parsed: ParsedDatasets) -> None:
     """Create the raw tables that are absent and append every dataset, or raise ``LoadError``."""
     if parsed.problems:
@@ -109,30 +159,55 @@ def scan_raw_datasets(
     Each result links to its dataset's last entry in ``dataset_pages``. Failures stop nothing.
     """
     cleaned = {name: normalise_missing(frame) for name, frame in datasets.items()}
-    results = run_checks(changes.spark, cleaned, checks)
-    if dataset_pages is not None:
-        names = sorted({check.dataset for check in checks})
-        results = attach_urls(results, dataset_urls(dataset_pages, [LANDING_SOURCE], names))
-    results = cut_lineage(results)
-
     for table in map(failed_rows_table, checks):
         if table in changes.tables:
             changes.keep_only(table, [])
-    sink = partial(write_failed_rows, changes)
-    together(
-        changes.spark,
-        lambda: store_results(changes, results, at),
-        lambda: route_failed_rows(cleaned, checks, results, at, sink, enabled=save_failed_rows),
+
+    def evaluate() -> DataFrame:
+        results = run_checks(changes.spark, cleaned, checks)
+        sink = partial(write_failed_rows, changes)
+        route_failed_rows(cleaned, checks, results, at, sink, enabled=save_failed_rows)
+        return results
+
+    def links() -> DataFrame | None:
+        if dataset_pages is None:
+            return None
+        names = sorted({check.dataset for check in checks})
+        checked = literal_frame(changes.spark, zip(names), "dataset string")
+        linked = attach_urls(checked, dataset_urls(dataset_pages, [LANDING_SOURCE], names))
+        return literal_frame(changes.spark, linked.collect(), linked.schema)
+
+    results, linked = concurrently(changes.spark, lambda step: step(), [evaluate, links])
+    results = results if linked is None else results.join(linked, "dataset").select(
+        *RESULT_COLUMNS, "dataset_link"
     )
+    store_results(changes, results, at, failed_rows_paths(changes, checks))
+
 
+def record_failures(changes: Transaction, check: Check, datasets: Datasets, at: datetime) -> None:
+    """Save the rows that fail a check and store their number as its value, in a single pass."""
+    rows, seen = observing(check.failed_rows(datasets), value=F.count("*"))
+    write_failed_rows(changes, check, tag_failed_rows(rows, check, at))
+    saved = failed_rows_paths(changes, [check])
+    value = F.lit(seen.get.get("value", 0) if saved else None).cast("double")
+    result = apply_thresholds(check_catalog(changes.spark, [check]).withColumn("value", value))
+    store_results(changes, result.select(*RESULT_COLUMNS), at, saved)
 
-def store_results(changes: Transaction, results: DataFrame, at: datetime) -> None:
-    """Append check results, with or without a ``dataset_link``, to their history."""
-    stamped = results.withColumn("checked_at", instant(at))
+
+def store_results(
+    changes: Transaction, results: DataFrame, at: datetime, saved: Mapping[str, str] | None = None
+) -> None:
+    """Append check results, with or without a ``dataset_link``, to their history.
+
+    ``saved`` gives, by check id, the ``failed_rows_path`` of those that have saved rows.
+    """
+    nothing = F.lit(None).cast("string")
+    paths = [F.when(F.col("check_id") == key, path) for key, path in (saved or {}).items()]
+    added = {"checked_at": instant(at), "failed_rows_path": F.coalesce(*paths, nothing)}
     if "dataset_link" not in results.columns:
-        stamped = stamped.withColumn("dataset_link", F.lit(None).cast("string"))
+        added["dataset_link"] = nothing
     # There is one row per declared check, so one file will do.
-    changes.append(CHECK_RESULTS, stamped.coalesce(1))
+    changes.append(CHECK_RESULTS, results.withColumns(added).coalesce(1))
 
 
 def scan_deliveries(lines: DataFrame, checks: Sequence[Check] = DELIVERY_CHECKS) -> DataFrame:

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter
-from collections.abc import Iterable, Mapping
-from itertools import groupby
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.operators.keyed import lookup
+from tallyhouse.functions.columns import unpack_once
+from tallyhouse.operators.keyed import lookup, union_all
+from tallyhouse.plans.backlog import Backlog
 from tallyhouse.schemas import RETAIL_SCHEMAS
 from tallyhouse.session import concurrently, cut_lineage, literal_frame, observing
+from tallyhouse.sources.csv_lines import CsvDataset
+from tallyhouse.sources.files import path_of
 from tallyhouse.sources.landing import (
     ARRIVAL_ORDER,
     FILE,
@@ -26,59 +29,91 @@ from tallyhouse.sources.landing import (
     is_record,
     parse_dataset,
     parse_lines,
+    parse_records,
 )
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
 
 RAW = "raw"
 QUARANTINE = "quarantine.records"
+LOADED_FILES, REJECTED_FILES = "ledgers.loaded_files", "ledgers.rejected_files"
 LOAD_LOG = "quality.load_log"
 LOAD_LOG_COLUMNS = (
     "delivered_on date, dataset string, files bigint, records bigint, bad_records bigint, "
-    "committed boolean, table_rows bigint, cause string"
+    "committed boolean, table_rows bigint, cause string, folder string"
 )
-
-
-def new_deliveries(lines: DataFrame, warehouse: Warehouse, job: str) -> DataFrame:
-    """The lines of the deliveries that ``job`` hasn't recorded as the step ``job/<date>``."""
-    return lines.where(~F.col("delivered_on").cast("string").isin(warehouse.done_under(job)))
+RETAIL_DATASETS = tuple(CsvDataset(name, it, f"{name}.csv") for name, it in RETAIL_SCHEMAS.items())
 
 
 def load_deliveries(
-    lines: DataFrame, warehouse: Warehouse, schemas: Mapping[str, T.StructType] = RETAIL_SCHEMAS
+    lines: DataFrame, warehouse: Warehouse, datasets: Sequence[CsvDataset] = RETAIL_DATASETS
 ) -> None:
-    """Append each new delivery to the raw tables, oldest first, wholly or not at all.
+    """Append the new files of each delivery to the raw tables, oldest first, all or none.
 
     One bad record rejects its delivery: it goes to ``QUARANTINE``, and ``LOAD_LOG`` names it as the
-    cause. The whole backlog is parsed and written once, without a shuffle, into a folder per
-    delivery and table; committing a delivery only makes its folders visible.
+    cause. Files that come late share the fate of a rejected delivery. Those of a loaded one are
+    judged together by the same rule, and get further rows in the log.
     """
-    parsed = parse_lines(new_deliveries(lines, warehouse, "load"), schemas)
-    target = F.when(is_good(), F.col("dataset")).when(is_record(), "_bad").otherwise("_other")
-    routed = parsed.withColumns({"_target": target, "line": F.when(~is_good(), F.col("line"))})
-    label = F.concat_ws(".", "delivered_on", "_target")
-    parts = warehouse.write_parts(f"{RAW}.deliveries", routed, label)
+    files = lines.where(F.col("dataset").isin([it.name for it in datasets])).select(*FILE)
+    backlog = Backlog(warehouse, [LOADED_FILES, REJECTED_FILES], files, "delivered_on")
+    load_backlog(
+        backlog, backlog.rows_of(lines), warehouse, datasets, rejected_deliveries(warehouse)
+    )
 
-    written = warehouse.spark.read.schema(routed.schema).parquet(*parts.values())
-    entries = _log_entries(written, _row_counts(warehouse, schemas))
-    logged = literal_frame(warehouse.spark, entries, LOAD_LOG_COLUMNS)
-    log_parts = warehouse.write_parts(LOAD_LOG, logged, F.col("delivered_on"))
 
-    with warehouse.transaction() as changes:
-        changes.create_tables(schemas, RAW)
-        changes.create_table(QUARANTINE, REJECTED_RECORDS)
-        changes.create_table(LOAD_LOG, LOAD_LOG_COLUMNS)
-    for day, delivery in groupby(entries, lambda entry: str(entry.delivered_on)):
-        with warehouse.transaction(f"load/{day}") as changes:
+def rejected_deliveries(warehouse: Warehouse) -> dict[str, str]:
+    """The cause, by date, of each delivery that was tried and of which nothing is loaded."""
+    if not warehouse.exists(LOAD_LOG):
+        return {}
+    days = warehouse.read(LOAD_LOG).groupBy(F.col("delivered_on").cast("string"))
+    causes = days.agg(F.when(~F.bool_or("committed"), F.min("cause")))
+    return dict(causes.dropna().collect())
+
+
+def load_backlog(
+    backlog: Backlog,
+    lines: DataFrame,
+    warehouse: Warehouse,
+    datasets: Sequence[CsvDataset],
+    refusals: Mapping[str, str],
+) -> None:
+    """Load a backlog's ``lines``, but no delivery for whose date ``refusals`` gives a cause.
+
+    Each dataset is parsed and written once, without a shuffle, into a folder per delivery;
+    committing a delivery only makes its folders visible.
+    """
+    spark, before = warehouse.spark, warehouse.snapshot()
+    if not before.tables.keys() >= {LOAD_LOG, *(f"{RAW}.{it.name}" for it in datasets)}:
+        with warehouse.transaction() as changes:
+            changes.create_tables({it.name: it.schema for it in datasets}, RAW)
+            changes.create_table(QUARANTINE, REJECTED_RECORDS)
+            changes.create_table(LOAD_LOG, LOAD_LOG_COLUMNS)
+    if not backlog.periods:
+        return
+
+    written = concurrently(
+        spark, lambda it: _write_dataset(backlog, lines, warehouse, it), datasets
+    )
+    good = {dataset.name: folders for dataset, (folders, _) in zip(datasets, written)}
+    bad = [folders for _, folders in written]
+    deliveries = _log_entries(
+        _summaries(backlog, good, bad), good, _row_counts(before, good), refusals
+    )
+    entries = literal_frame(
+        spark, [it for day in deliveries.values() for it in day], LOAD_LOG_COLUMNS
+    )
+    log_parts = warehouse.write_parts(LOAD_LOG, entries.coalesce(1), backlog.label)
+
+    for day in backlog.periods:
+        cause = deliveries[day][0].cause
+        with backlog.taking([day], REJECTED_FILES if cause else LOADED_FILES) as changes:
             changes.attach(LOAD_LOG, [log_parts[day]])
-            if f"{day}._bad" in parts:
-                log.warning("delivery %s is rejected: %s", day, next(delivery).cause)
-                changes.attach(QUARANTINE, [parts[f"{day}._bad"]])
-                continue
-            for entry in delivery:
-                if entry.records:
-                    changes.attach(f"{RAW}.{entry.dataset}", [parts[f"{day}.{entry.dataset}"]])
+            changes.attach(QUARANTINE, [folders[day] for folders in bad if day in folders])
+            for entry in deliveries[day]:
+                changes.attach(f"{RAW}.{entry.dataset}", [entry.folder] if entry.folder else [])
+        if cause:
+            log.warning("delivery %s is rejected: %s", day, cause)
 
 
 def csv_load(
@@ -152,31 +187,96 @@ def compact_repeated_rows(warehouse: Warehouse, tables: Iterable[str]) -> DataFr
     return literal_frame(warehouse.spark, figures, columns)
 
 
-def _row_counts(warehouse: Warehouse, datasets: Iterable[str]) -> Counter:
-    stored = [name for name in datasets if warehouse.exists(f"{RAW}.{name}")]
-    counts = concurrently(warehouse.spark, lambda it: warehouse.read(f"{RAW}.{it}").count(), stored)
-    return Counter(dict(zip(stored, counts)))
+def _write_dataset(
+    backlog: Backlog, lines: DataFrame, warehouse: Warehouse, dataset: CsvDataset
+) -> tuple[dict[str, str], dict[str, str]]:
+    """The folders, by date, of a dataset's good records and of its bad ones."""
+    parsed = parse_records(lines, dataset.name, dataset.schema, dataset.dialect)
+    bad_day = F.when(F.isnotnull("reason"), F.col("delivered_on"))
+    watched, seen = observing(parsed, bad_days=F.collect_set(bad_day))
+    records = watched.where(is_good()).select(
+        backlog.label.alias("_day"), unpack_once(F.col("record"))
+    )
+    good = warehouse.write_parts(f"{RAW}.{dataset.name}", records, "_day")
+    if not seen.get.get("bad_days"):
+        return good, {}
+    bad = bad_records(parsed.where(F.col("delivered_on").isin(seen.get["bad_days"])))
+    numbered = bad.withColumn("line_no", F.col("line_no").try_cast("int"))
+    return good, warehouse.write_parts(QUARANTINE, numbered, backlog.label)
 
 
-def _log_entries(written: DataFrame, table_rows: Counter) -> list[Row]:
-    """The ``LOAD_LOG`` rows of a backlog, one per day and dataset, in order."""
-    place = F.struct("dataset", "file_id", "line_no", "reason", "column_name")
-    summaries = written.groupBy("delivered_on", "dataset").agg(
-        F.count_distinct("file_id").alias("files"),
-        F.count_if(F.col("_target") != "_other").alias("records"),
+def _summaries(
+    backlog: Backlog, good: Mapping[str, Mapping[str, str]], bad: Iterable[Mapping[str, str]]
+) -> list[Row]:
+    """Per date and dataset, in order: its files, records and bad records, and the first bad."""
+    units = backlog.units()
+    spark = units.sparkSession
+    folders = {folder: (day, name) for name in good for day, folder in good[name].items()}
+    stored = spark.read.schema(T.StructType()).parquet(*folders)
+    stored = stored.select("_metadata.file_path").groupBy("file_path").count()
+    rejected = spark.read.schema(REJECTED_RECORDS).parquet(
+        *(it for by_day in bad for it in by_day.values())
+    )
+    place = F.struct("dataset", "file_id", "line_no", "reason")
+    judged = union_all([units, rejected]).groupBy("delivered_on", "dataset").agg(
+        F.count_if(F.isnull("reason")).alias("files"),
         F.count("reason").alias("bad_records"),
         F.min(F.when(F.isnotnull("reason"), place)).alias("first_bad"),
     )
-    entries = []
-    ordered = sorted(summaries.collect(), key=lambda it: (it.delivered_on, it.dataset))
-    for _, group in groupby(ordered, lambda it: it.delivered_on):
-        delivery = list(group)
-        bad = next((it.first_bad for it in delivery if it.first_bad), None)
-        cause = bad and f"{bad.reason} in {bad.dataset}, file {bad.file_id}, line {bad.line_no}"
-        for summary in delivery:
-            table_rows[summary.dataset] += 0 if bad else summary.records
-            figures = summary.asDict()
-            del figures["first_bad"]
-            total = table_rows[summary.dataset]
-            entries.append(Row(**figures, committed=not bad, table_rows=total, cause=cause))
-    return entries
+    summaries, sizes = concurrently(spark, lambda it: it.collect(), [judged, stored])
+    loadable = Counter()
+    for path, rows in sizes:
+        loadable[folders[path_of(path).rpartition("/")[0]]] += rows
+    return [
+        Row(**it.asDict(), records=it.bad_records + loadable[str(it.delivered_on), it.dataset])
+        for it in sorted(summaries, key=lambda it: (it.delivered_on, it.dataset))
+    ]
+
+
+def _row_counts(state: Snapshot, datasets: Iterable[str]) -> Counter:
+    """The rows of the raw tables. Only what other jobs have put there needs counting."""
+    logged = {}
+    if LOAD_LOG in state.tables:
+        logged = dict(state.read(LOAD_LOG).select("folder", "records").dropna().collect())
+
+    def count(dataset: str) -> tuple[str, int]:
+        paths = state.paths(f"{RAW}.{dataset}")
+        others = [path for path in paths if path not in logged]
+        counted = state.read(f"{RAW}.{dataset}", others).count() if others else 0
+        return dataset, counted + sum(logged.get(path, 0) for path in paths)
+
+    stored = [name for name in datasets if f"{RAW}.{name}" in state.tables]
+    return Counter(dict(concurrently(state.spark, count, stored)))
+
+
+def _log_entries(
+    summaries: Sequence[Row],
+    good: Mapping[str, Mapping[str, str]],
+    table_rows: Counter,
+    refusals: Mapping[str, str],
+) -> dict[str, list[Row]]:
+    """The ``LOAD_LOG`` rows of a backlog, by date."""
+    causes = dict(refusals)
+    for summary in summaries:
+        if bad := summary.first_bad:
+            cause = f"{bad.reason} in {bad.dataset}, file {bad.file_id}, line {bad.line_no}"
+            causes.setdefault(str(summary.delivered_on), cause)
+    deliveries = defaultdict(list)
+    for summary in summaries:
+        day, dataset = str(summary.delivered_on), summary.dataset
+        committed = day not in causes
+        table_rows[dataset] += summary.records if committed else 0
+        deliveries[day].append(
+            Row(
+                delivered_on=summary.delivered_on,
+                dataset=dataset,
+                files=summary.files,
+                records=summary.records,
+                bad_records=summary.bad_records,
+                committed=committed,
+                table_rows=table_rows[dataset],
+                cause=causes.get(day),
+                folder=good[dataset].get(day) if committed else None,
+            )
+        )
+    return deliveries

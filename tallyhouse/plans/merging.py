@@ -1,6 +1,7 @@
 """Merging deliveries into stored tables by key.
 
-Each job remembers the deliveries it has applied, so a delivery must be complete when it is seen.
+Each job remembers the files that it has applied, and each row the record that it came from. So the
+tables come out the same in whatever order, and over however many runs, the files arrive.
 """
 
 from __future__ import annotations
@@ -10,14 +11,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import any_of
 from tallyhouse.operators.keyed import latest, lookup, union_all
 from tallyhouse.operators.marts import add_product_sales, items_with_products, product_sales
-from tallyhouse.plans.loading import new_deliveries
-from tallyhouse.schemas import PRIMARY_KEYS, RETAIL_SCHEMAS
-from tallyhouse.session import cut_lineage_observing, together, write_out
+from tallyhouse.plans.backlog import Backlog
+from tallyhouse.schemas import LANDING_LINES, PRIMARY_KEYS, RETAIL_SCHEMAS
+from tallyhouse.session import observing, together
 from tallyhouse.sources.files import data_files, path_of
-from tallyhouse.sources.landing import ARRIVAL_ORDER, bad_records, is_good, parse_dataset
+from tallyhouse.sources.landing import ARRIVAL_ORDER, FILE, bad_records, is_good, parse_dataset
 from tallyhouse.sources.warehouse import Transaction, Warehouse
+from tallyhouse.sources.workspace import workspace
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -33,22 +36,21 @@ def merge(
     Of the other files only the key columns are read, so the cost follows the size of the change.
     """
     stored = changes.read(table)
-    files = set(data_files(stored))
-    touched = set()
-    if files:
-        updates = write_out(updates)
+    if not changes.paths(table):
+        changes.append(table, combine(stored, updates))
+        return
+    with workspace(changes.spark) as work:
+        updates = work.store(updates)
         located = stored.select(*keys, "_metadata.file_path")
         hits = lookup(located, updates.select(*keys).distinct(), keys, "left_semi", null_safe=True)
         touched = {path_of(row.file_path) for row in hits.select("file_path").distinct().collect()}
-    if not touched <= files:
-        raise RuntimeError(f"{table} has rows in files that it doesn't list: {touched - files}")
-    changes.keep_only(table, sorted(files - touched))
-    changes.append(table, combine(changes.read(table, sorted(touched)), updates))
+        changes.keep_only(table, _paths_without(changes, table, touched))
+        changes.append(table, combine(changes.read(table, sorted(touched)), updates))
 
 
 def last_records(records: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The record that arrived last for each key, with its ``delivered_on``."""
-    return latest(records.dropna(subset=list(keys)), keys, ARRIVAL_ORDER).drop("file_id", "line_no")
+    """The record that arrived last for each key, with its ``ARRIVAL_ORDER``."""
+    return latest(records.dropna(subset=list(keys)), keys, ARRIVAL_ORDER)
 
 
 def replace_by_key(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -57,11 +59,17 @@ def replace_by_key(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -
     return kept.unionByName(updates.select(*stored.columns))
 
 
-def open_table(warehouse: Warehouse, table: str, rows: DataFrame) -> None:
-    """Store the starting rows of a table that deliveries will update, unless it exists."""
+def open_table(
+    warehouse: Warehouse, table: str, rows: DataFrame, origin: Sequence[str] = ARRIVAL_ORDER
+) -> None:
+    """Store the starting rows of a table that deliveries will update, unless it exists.
+
+    It gains the ``origin`` columns of the delivered lines, which are null in these rows.
+    """
     if not warehouse.exists(table):
+        nulls = {name: F.lit(None).cast(LANDING_LINES[name].dataType) for name in origin}
         with warehouse.transaction() as changes:
-            changes.replace(table, rows.withColumn("delivered_on", F.lit(None).cast("date")))
+            changes.replace(table, rows.withColumns(nulls))
 
 
 def upsert_records(lines: DataFrame, dataset: str, warehouse: Warehouse, table: str) -> None:
@@ -69,11 +77,11 @@ def upsert_records(lines: DataFrame, dataset: str, warehouse: Warehouse, table:
     keys = PRIMARY_KEYS[dataset]
 
     def combine(stored: DataFrame, updates: DataFrame) -> DataFrame:
-        # A delivery that comes late must not undo a newer one.
+        # A file that comes late must not undo a newer one.
         delivered = stored.where(F.isnotnull("delivered_on")).unionByName(updates)
         original = stored.where(F.isnull("delivered_on"))
         kept = lookup(original, updates.select(*keys), keys, "left_anti")
-        return kept.unionByName(latest(delivered, keys, ["delivered_on"]))
+        return kept.unionByName(latest(delivered, keys, ARRIVAL_ORDER))
 
     def apply(changes: Transaction, records: DataFrame) -> None:
         merge(changes, table, last_records(records, keys), keys, combine)
@@ -99,7 +107,7 @@ def upsert_stocks(lines: DataFrame, warehouse: Warehouse, table: str) -> None:
 
     def combine(stored: DataFrame, updates: DataFrame) -> DataFrame:
         # In a struct the null date of an opening row sorts first, where alone it would be skipped.
-        quantity = F.max_by("quantity", F.struct("delivered_on"))
+        quantity = F.max_by("quantity", F.struct(*ARRIVAL_ORDER))
         opening = F.max("opening_quantity")
         change = (
             F.when(F.count_if(F.col("change") != "inserted") == 0, "inserted")
@@ -113,7 +121,7 @@ def upsert_stocks(lines: DataFrame, warehouse: Warehouse, table: str) -> None:
                 quantity.alias("quantity"),
                 opening.alias("opening_quantity"),
                 change.alias("change"),
-                F.max("delivered_on").alias("delivered_on"),
+                *[F.max(F.struct(*ARRIVAL_ORDER))[name].alias(name) for name in ARRIVAL_ORDER],
             )
         )
 
@@ -126,39 +134,53 @@ def upsert_stocks(lines: DataFrame, warehouse: Warehouse, table: str) -> None:
 def extend_customer_history(lines: DataFrame, warehouse: Warehouse, table: str) -> None:
     """Open a version whenever a delivery changes a customer, and close the one before it.
 
-    Unchanged records leave no trace, so deliveries must come in order; an older one raises.
+    An unchanged record leaves no version, yet a late file can make it a change. So each day's last
+    records are kept in ``<table>_records``, and the versions are worked out again from the oldest
+    new delivery on. When deliveries come in order, those are just the new records.
     """
-    key = ["customer_id"]
-
-    def combine(stored: DataFrame, updates: DataFrame) -> DataFrame:
-        # A customer has at most one row per delivery here.
-        timeline = Window.partitionBy(*key).orderBy("valid_from")
-        details = F.struct(*CUSTOMER_DETAILS)
-        return (
-            union_all([stored, updates])
-            .withColumn("_same", details.eqNullSafe(F.lag(details).over(timeline)))
-            .where(~F.col("_same"))
-            .withColumn("valid_to", F.lead("valid_from").over(timeline))
-            .drop("_same")
-        )
+    key, ledger = ["customer_id"], f"{table}_records"
+    daily = [*key, "delivered_on"]
 
     def apply(changes: Transaction, records: DataFrame) -> None:
-        daily = last_records(records, [*key, "delivered_on"]).select(
+        new, seen = observing(last_records(records, daily), since=F.min("delivered_on"))
+        changes.append(ledger, new)
+        since = F.lit(seen.get.get("since")).cast("date")
+        updates = last_records(
+            changes.read(ledger).where(F.col("delivered_on") >= since), daily
+        ).select(
             *key,
             *CUSTOMER_DETAILS,
             F.col("delivered_on").alias("valid_from"),
             F.lit(None).cast("date").alias("valid_to"),
         )
-        changes.create_table(table, daily.schema)
-        merge(changes, table, daily, key, combine)
 
-    _apply_deliveries(lines, "customers", key, warehouse, table, apply, in_order=True)
+        def combine(stored: DataFrame, updates: DataFrame) -> DataFrame:
+            # A customer has at most one row per delivery here.
+            timeline = Window.partitionBy(*key).orderBy("valid_from")
+            details = F.struct(*CUSTOMER_DETAILS)
+            return (
+                union_all([stored.where(F.col("valid_from") < since), updates])
+                .withColumn("_same", details.eqNullSafe(F.lag(details).over(timeline)))
+                .where(~F.col("_same"))
+                .withColumn("valid_to", F.lead("valid_from").over(timeline))
+                .drop("_same")
+            )
+
+        changes.create_table(table, updates.schema)
+        merge(changes, table, updates, key, combine)
+
+    _apply_deliveries(lines, "customers", key, warehouse, table, apply)
+
+
+def open_product_mart(warehouse: Warehouse, table: str, mart: DataFrame) -> None:
+    """``open_table`` for a mart, whose rows sum many records and keep only the latest date."""
+    open_table(warehouse, table, mart, ["delivered_on"])
 
 
 def refresh_product_popularity(
     lines: DataFrame, products: DataFrame, warehouse: Warehouse, table: str
 ) -> None:
-    """Add the items of new deliveries to a product mart from ``open_table``, without a rebuild."""
+    """Add the items of new files to a mart from ``open_product_mart``, without a rebuild."""
     newest = F.max("delivered_on").alias("delivered_on")
 
     def apply(changes: Transaction, items: DataFrame) -> None:
@@ -180,27 +202,32 @@ def _apply_deliveries(
     warehouse: Warehouse,
     table: str,
     apply: Callable[[Transaction, DataFrame], None],
-    in_order: bool = False,
 ) -> None:
-    """In one commit, apply the new deliveries' usable records and set the rest aside."""
-    job = f"merge/{table}"
-    keyless = is_good() & F.array_contains(F.array(F.lit(False), *map(F.isnull, keys)), True)
-    parsed, seen = cut_lineage_observing(
-        parse_dataset(new_deliveries(lines, warehouse, job), dataset).withColumn(
-            "reason", F.when(keyless, "missing_key").otherwise(F.col("reason"))
-        ),
-        days=F.collect_set(F.col("delivered_on").cast("string")),
-    )
-    days, applied = seen.get("days", []), warehouse.done_under(job)
-    if in_order and days and applied and min(days) < applied[-1]:
-        raise ValueError(f"delivery {min(days)} is older than {applied[-1]}, which {table} has")
-    if not days and warehouse.exists(table):
+    """In one commit, apply the new files' usable records and set the rest aside."""
+    files = lines.where(F.col("dataset") == dataset).select(*FILE)
+    backlog = Backlog(warehouse, [f"ledgers.{table}"], files, "delivered_on")
+    if not backlog.periods and warehouse.exists(table):
         return
 
-    records = parsed.where(is_good()).select(*ARRIVAL_ORDER, *RETAIL_SCHEMAS[dataset].names)
-    with warehouse.transaction(*[f"{job}/{day}" for day in days]) as changes:
+    keyless = is_good() & any_of(map(F.isnull, keys))
+    reason = F.when(keyless, "missing_key").otherwise(F.col("reason"))
+    with workspace(warehouse.spark) as work, backlog.taking(backlog.periods) as changes:
+        parsed = work.store(
+            parse_dataset(backlog.rows_of(lines), dataset).withColumn("reason", reason)
+        )
+        records = parsed.where(is_good()).select(*ARRIVAL_ORDER, *RETAIL_SCHEMAS[dataset].names)
         together(
             warehouse.spark,
             lambda: apply(changes, records),
             lambda: changes.append(set_aside_table(table), bad_records(parsed)),
         )
+
+
+def _paths_without(changes: Transaction, table: str, files: set[str]) -> list[str]:
+    """The table's paths less some files. Only a folder that loses one is listed file by file."""
+    above = {file[:end] for file in files for end, mark in enumerate(f"{file}/") if mark == "/"}
+    paths = changes.paths(table)
+    inside = set(data_files(changes.read(table, [path for path in paths if path in above])))
+    if not files <= inside:
+        raise RuntimeError(f"{table} has rows in files that it doesn't list: {files - inside}")
+    return [path for path in paths if path not in above] + sorted(inside - files)

@@ -1,21 +1,27 @@
-"""Append-only, all-text report tables whose columns grow with the data."""
+"""Append-only, all-text report tables whose columns grow with the data.
+
+Each column beyond the fixed ones belongs to one field or attribute, which the table's schema
+records. A key that comes later and wants the same name gets a prefix, so no column mixes two.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.functions.json_values import elements
-from tallyhouse.functions.records import dictionary, text_of
+from tallyhouse.functions.columns import any_of, named
+from tallyhouse.functions.records import entry
+from tallyhouse.operators.keyed import union_all
 from tallyhouse.operators.reports import (
     ATTRIBUTES,
-    FIELDS,
+    ORIGIN,
     OpenKey,
+    dataset_records,
     discover_keys,
     fixed_columns,
     flatten_checks,
@@ -25,54 +31,78 @@ from tallyhouse.operators.reports import (
     truncate_strings,
     widen,
 )
+from tallyhouse.plans.backlog import Backlog, period_label
 from tallyhouse.schemas import TEXT, table_schema
-from tallyhouse.session import concurrently, cut_lineage, observing
-from tallyhouse.sources.pages import RECORD_PLACE, parse_pages, records_of
-from tallyhouse.sources.warehouse import Transaction, Warehouse
+from tallyhouse.session import concurrently, observing
+from tallyhouse.sources.pages import PAGE, page_files, parse_pages
+from tallyhouse.sources.warehouse import Snapshot, Transaction, Warehouse
+from tallyhouse.sources.workspace import workspace
 
 log = logging.getLogger(__name__)
 
+TAKEN_PAGES, PAGE_LOG = "ledgers.pages", "quality.page_log"
+PAGE_LOG_COLUMNS = (
+    "report string, page_id bigint, account_id bigint, exported_at timestamp_ntz, page_no int, "
+    "usable boolean, report_rows bigint, filled_cells bigint"
+)
+
+Owners = Mapping[OpenKey, str]
+
 
 @dataclass(frozen=True)
 class Report:
-    """A report table, and how saved pages become its rows."""
+    """A report table, how saved pages become its rows, and the attributes that it usually has."""
 
     name: str
     flatten: Callable[[DataFrame], DataFrame]
+    attributes: tuple[str, ...] = ()
 
     @property
     def table(self) -> str:
         return f"production.{self.name}"
 
-    @property
-    def job(self) -> str:
-        return f"export/{self.table}"
+    def owners(self, state: Snapshot) -> dict[OpenKey, str]:
+        """The column of each open key in the stored table."""
+        stored = state.schema(self.table) if self.table in state.tables else []
+        return {OpenKey(**column.metadata): column.name for column in stored if column.metadata}
+
+    def usual_columns(self, state: Snapshot) -> DataFrame:
+        """The stored fixed columns, and the usual ``attributes`` from the columns they own."""
+        stored, owners = state.read(self.table), self.owners(state)
+        places = {name: owners.get(OpenKey(ATTRIBUTES, name)) for name in self.attributes}
+        return stored.select(
+            *[column.name for column in stored.schema if not column.metadata],
+            *[
+                (named(it) if it else F.lit(None)).cast(TEXT).alias(name)
+                for name, it in places.items()
+            ],
+        )
 
 
 DATASETS_REPORT = Report("datasets_report", flatten_datasets)
-CHECKS_REPORT = Report("checks_report", flatten_checks)
+CHECKS_REPORT = Report(
+    "checks_report", flatten_checks, ("stage", "data_quality_dimension", "data_domain", "weight")
+)
 
 
 @dataclass(frozen=True)
-class _Backlog:
-    """A report's new exports, each written to a folder that isn't part of the table yet."""
+class _Written:
+    """A report's new pages, in a folder per export that isn't part of any table yet."""
 
     report: Report
-    folders: dict[str, str]
     fixed: list[str]
-    names: dict[OpenKey, str]
-    exports_of: dict[OpenKey, set[str]]
-
-    def create_table(self, changes: Transaction) -> None:
-        create_report_table(changes, self.report.table, self.fixed)
+    added: dict[str, Owners]
+    rows: dict[str, str]
+    pages: dict[str, str]
 
-    def append(self, changes: Transaction, export: str) -> None:
+    def append(self, changes: Transaction, export: str | None) -> None:
         """Add one export's rows, and only those columns that its records call for."""
-        names = {key: name for key, name in self.names.items() if export in self.exports_of[key]}
-        attributes = [name for key, name in names.items() if key.dictionary == ATTRIBUTES]
-        self.create_table(changes)
-        evolve_schema(changes, self.report.table, [*self.fixed, *names.values()], attributes)
-        changes.attach(self.report.table, [self.folders[export]])
+        owners = self.added.get(export, {})
+        create_report_table(changes, self.report.table, self.fixed)
+        evolve_schema(changes, self.report.table, [*self.fixed, *owners.values()], owners)
+        changes.create_table(PAGE_LOG, PAGE_LOG_COLUMNS)
+        for table, folders in ((self.report.table, self.rows), (PAGE_LOG, self.pages)):
+            changes.attach(table, [folders[export]] if export in folders else [])
 
 
 def create_report_table(changes: Transaction, table: str, columns: Sequence[str]) -> None:
@@ -81,80 +111,114 @@ def create_report_table(changes: Transaction, table: str, columns: Sequence[str]
 
 
 def evolve_schema(
-    changes: Transaction, table: str, columns: Sequence[str], attributes: Collection[str] = ()
+    changes: Transaction, table: str, columns: Sequence[str], owners: Owners | None = None
 ) -> None:
     """Add, as text, the ``columns`` that the table lacks in any case. None is ever dropped."""
     present = {name.lower() for name in changes.schema(table).names}
-    changes.add_columns(
-        table,
-        [
-            T.StructField(name, TEXT, metadata={"attribute": name in attributes})
-            for name in columns
-            if name.lower() not in present
-        ],
-    )
+    keys = {name: key._asdict() for key, name in (owners or {}).items()}
+    new = [name for name in columns if name.lower() not in present]
+    changes.add_columns(table, [T.StructField(name, TEXT, metadata=keys.get(name)) for name in new])
 
 
-def append_report(changes: Transaction, table: str, rows: DataFrame) -> None:
+def append_report(
+    changes: Transaction, table: str, rows: DataFrame, owners: Owners | None = None
+) -> None:
     """Append any frame to a report table by column name, as text, widening the table first."""
-    create_report_table(changes, table, rows.columns)
-    evolve_schema(changes, table, rows.columns)
+    create_report_table(changes, table, [])
+    evolve_schema(changes, table, rows.columns, owners)
     changes.append(table, truncate_strings(stringify(rows)))
 
 
-def report_rows(report: Report, pages: DataFrame) -> DataFrame:
-    """One flat, stamped row per record of the pages, with a column for every key found."""
-    return widen(cut_lineage(report.flatten(pages))).drop("exported_at")
+def append_pages(changes: Transaction, report: Report, pages: DataFrame) -> None:
+    """Append one flat, stamped row per record of the pages, with a column for every key found."""
+    with workspace(changes.spark) as work:
+        flat = work.store(report.flatten(pages).where(f"{ORIGIN}.is_record").drop(ORIGIN))
+        owners = report.owners(changes)
+        new = discover_keys(flat).keys() - owners.keys()
+        owners |= name_columns(new, [*fixed_columns(flat), *owners.values()])
+        append_report(changes, report.table, widen(flat, owners), owners)
 
 
 def export_reports(warehouse: Warehouse, dataset_pages: DataFrame, check_pages: DataFrame) -> None:
-    """Append each export that the reports lack, oldest first, to both in one commit.
+    """Append the pages that the reports lack, export by export and to both in one commit.
+
+    A page counts once, whenever it comes, and ``PAGE_LOG`` says what each gave. A backlog is parsed
+    and written in one go, so catching up costs no pass per export and gives the same tables.
+    """
+    sources = {DATASETS_REPORT: dataset_pages, CHECKS_REPORT: check_pages}
+    sources = {
+        report: it.withColumn("report", F.lit(report.name)) for report, it in sources.items()
+    }
+    units = union_all(pages.select(*PAGE, "report") for pages in sources.values())
+    backlog = Backlog(warehouse, [TAKEN_PAGES], units, "exported_at")
+    if not backlog.periods and warehouse.exists(PAGE_LOG):
+        return
+
+    written = concurrently(
+        warehouse.spark, lambda it: _write(warehouse, backlog, *it), sources.items()
+    )
+    for export in backlog.periods or [None]:
+        with backlog.taking([export] if export else []) as changes:
+            for report in written:
+                report.append(changes, export)
+
+
+def import_page_files(folder: str, warehouse: Warehouse) -> None:
+    """``export_reports`` from the ``page_files`` in ``dataset_pages`` and ``check_pages`` of a
+    folder.
 
-    A backlog is parsed and written in one go, so catching up costs no pass per export.
+    Only new files are opened. Those whose path doesn't name a page are reported and left alone.
     """
-    sources = [(DATASETS_REPORT, dataset_pages), (CHECKS_REPORT, check_pages)]
-    backlogs = concurrently(warehouse.spark, lambda it: _write_backlog(warehouse, *it), sources)
-    for export in sorted({export for backlog in backlogs for export in backlog.folders}):
-        due = [backlog for backlog in backlogs if export in backlog.folders]
-        with warehouse.transaction(*[f"{it.report.job}/{export}" for it in due]) as changes:
-            for backlog in due:
-                backlog.append(changes, export)
-    for backlog in backlogs:
-        if not warehouse.exists(backlog.report.table):
-            with warehouse.transaction() as changes:
-                backlog.create_table(changes)
+    saved = [
+        page_files(warehouse.spark, f"{folder}/{it}") for it in ("dataset_pages", "check_pages")
+    ]
+    unplaced = union_all(saved).where(any_of(map(F.isnull, PAGE)))
+    strays, example = unplaced.agg(F.count("*"), F.min("path")).first()
+    if strays:
+        log.warning("%d files aren't named like pages, such as %s", strays, example)
+    export_reports(warehouse, *[pages.dropna(subset=PAGE) for pages in saved])
 
 
 def store_dataset_records(dataset_pages: DataFrame, warehouse: Warehouse, table: str) -> int:
     """Store every record uncut, with its place and all fields found; return the unusable pages."""
     pages, seen = observing(parse_pages(dataset_pages), unusable=F.count_if(F.isnull("content")))
-    flat = records_of(pages, "datasource", "owners").select(
-        *RECORD_PLACE,
-        text_of(F.col("datasource"), "name").alias("datasource_name"),
-        F.array_size(elements(F.col("owners"))).alias("owner_count"),
-        dictionary(F.col("record")).alias(FIELDS),
-    )
-    with warehouse.transaction() as changes:
-        changes.replace(table, widen(cut_lineage(flat)))
+    with workspace(warehouse.spark) as work, warehouse.transaction() as changes:
+        changes.replace(table, widen(work.store(dataset_records(pages))))
     unusable = seen.get.get("unusable", 0)
     log.info("stored %s, skipping %d unusable pages", table, unusable)
     return unusable
 
 
-def _export_label() -> Column:
-    return F.translate(F.col("exported_at").cast("string"), " :", "T-")
-
-
-def _write_backlog(warehouse: Warehouse, report: Report, pages: DataFrame) -> _Backlog:
-    pending = pages.where(~_export_label().isin(warehouse.done_under(report.job)))
-    flat = cut_lineage(report.flatten(pending))
-    exports_of = discover_keys(flat, per=_export_label())
-
-    stored = warehouse.snapshot().schema(report.table) if warehouse.exists(report.table) else []
-    earlier_fields = [column.name for column in stored if not column.metadata.get("attribute")]
-    names = name_columns(exports_of, fixed_columns(flat), earlier_fields)
-    rows = truncate_strings(widen(flat, names))
-    folders = warehouse.write_parts(report.table, rows, _export_label())
-
-    fixed = [name for name in fixed_columns(flat) if name != "exported_at"]
-    return _Backlog(report, folders, fixed, names, exports_of)
+def _write(warehouse: Warehouse, backlog: Backlog, report: Report, pages: DataFrame) -> _Written:
+    export, is_record = period_label(F.col(f"{ORIGIN}.exported_at")), F.col(f"{ORIGIN}.is_record")
+    owners, added = report.owners(warehouse.snapshot()), {}
+    with workspace(warehouse.spark) as work:
+        flat = work.store(report.flatten(backlog.rows_of(pages)))
+        fixed = fixed_columns(flat.drop(ORIGIN))
+
+        def write_rows() -> dict[str, str]:
+            first_export = discover_keys(flat, export)
+            for label in backlog.periods:
+                new = [key for key, it in first_export.items() if it == label and key not in owners]
+                added[label] = name_columns(new, [ORIGIN, *fixed, *owners.values()])
+                owners.update(added[label])
+            rows = widen(flat.where(is_record), {key: owners[key] for key in first_export})
+            return warehouse.write_parts(report.table, truncate_strings(rows), export)
+
+        def write_log() -> dict[str, str]:
+            cells = [
+                *map(F.col, fixed), *(entry(F.col(ATTRIBUTES), it) for it in report.attributes)
+            ]
+            filled = F.when(is_record, F.size(F.array_compact(F.array(*cells)))).otherwise(0)
+            figures = flat.groupBy(*[f"{ORIGIN}.{name}" for name in (*PAGE, "usable")]).agg(
+                F.lit(report.name).alias("report"),
+                F.count_if(is_record).alias("report_rows"),
+                F.sum(filled).alias("filled_cells"),
+            )
+            figures, seen = observing(figures, unusable=F.count_if(~F.col("usable")))
+            folders = warehouse.write_parts(PAGE_LOG, figures, backlog.label)
+            log.info("%s skips %d unusable pages", report.name, seen.get.get("unusable", 0))
+            return folders
+
+        folders = concurrently(warehouse.spark, lambda write: write(), [write_rows, write_log])
+    return _Written(report, fixed, added, *folders)

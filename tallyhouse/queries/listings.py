@@ -23,6 +23,11 @@ def page_completeness(spark: SparkSession, folder: str) -> DataFrame:
     return listings.page_completeness(pages, by=["source"])
 
 
+def dataset_listing_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The datasets that appear in or vanish from an account's listing between complete exports."""
+    return listings.dataset_listing_changes(table_scan(spark, folder, "dataset_pages"))
+
+
 def dataset_links(spark: SparkSession, folder: str) -> DataFrame:
     """The links of the checked datasets within the landing data source."""
     urls = listings.dataset_urls(_datasets(spark, folder), [LANDING_SOURCE], CHECKED_DATASETS)

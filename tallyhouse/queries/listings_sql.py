@@ -154,3 +154,25 @@ SELECT account_id, exported_at, id AS dataset_id, r ->> 'name' AS dataset_name,
     CASE WHEN r IS NULL THEN 'unlisted' WHEN n IS NULL THEN 'unchecked' ELSE 'checked' END
         AS coverage
 FROM final_datasets FULL JOIN covered USING (account_id, exported_at, id)"""
+
+_ONE_SIDED = union(
+    f"""
+SELECT pairs.*, id AS dataset_id, '{change}' AS change, r ->> 'name' AS dataset_name,
+    r ->> '$.datasource.name' AS datasource_name
+FROM pairs JOIN final_datasets d ON d.account_id = pairs.account_id AND d.exported_at = pairs.{has}
+WHERE previous_at IS NOT NULL AND NOT EXISTS (FROM final_datasets o
+    WHERE o.account_id = d.account_id AND o.exported_at = pairs.{lacks} AND o.id = d.id)"""
+    for change, has, lacks in (
+        ("appeared", "exported_at", "previous_at"),
+        ("vanished", "previous_at", "exported_at"),
+    )
+)
+
+DATASET_LISTING_CHANGES = f"""
+WITH {DATASET_RECORDS}, {CHECK_RECORDS},
+pairs AS (
+    SELECT account_id, exported_at,
+        lag(exported_at) OVER (PARTITION BY account_id ORDER BY exported_at) AS previous_at
+    FROM ({_LISTINGS}) WHERE source = 'dataset_pages' AND complete
+)
+SELECT * FROM ({_ONE_SIDED})"""

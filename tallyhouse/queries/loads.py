@@ -10,15 +10,16 @@ from tallyhouse.operators.keyed import union_all
 from tallyhouse.plans import loading, merging
 from tallyhouse.plans.loading import LOAD_LOG, QUARANTINE, RAW
 from tallyhouse.queries.support import scratch_warehouse, warehouse_over
-from tallyhouse.schemas import COUNTRY_CODES, RETAIL_SCHEMAS
-from tallyhouse.sources.tables import table_scan
+from tallyhouse.schemas import COUNTRY_CODES, PRIMARY_KEYS, RETAIL_SCHEMAS
+from tallyhouse.sources.landing import ARRIVAL_ORDER
+from tallyhouse.sources.tables import scan_tables, table_scan
 
 
 def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load every delivery into the nine tables, wholly or not at all, and read the load's log."""
     warehouse = scratch_warehouse(spark)
     loading.load_deliveries(_lines(spark, folder), warehouse)
-    return warehouse.read(LOAD_LOG).drop("cause")
+    return warehouse.read(LOAD_LOG).drop("cause", "folder")
 
 
 def load_orders_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,6 +92,12 @@ def items_awaiting_orders(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.items_awaiting_orders(_lines(spark, folder), orders)
 
 
+def resent_record_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Count each delivery's new, changed and merely resent keys."""
+    tables = scan_tables(spark, folder)
+    return deliveries.resent_record_rates(_lines(spark, folder), tables, PRIMARY_KEYS)
+
+
 def compact_repeated_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the nine tables without exact repeats, and count their rows before and after."""
     warehouse = warehouse_over(spark, folder, *RETAIL_SCHEMAS)
@@ -111,7 +118,7 @@ def upsert_orders(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, table = scratch_warehouse(spark), "current.store_orders"
     merging.open_table(warehouse, table, table_scan(spark, folder, "store_orders"))
     merging.upsert_records(_lines(spark, folder), "store_orders", warehouse, table)
-    return warehouse.read(table)
+    return warehouse.read(table).drop("file_id", "line_no")
 
 
 def upsert_stocks(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +127,7 @@ def upsert_stocks(spark: SparkSession, folder: str) -> DataFrame:
     opening = merging.opening_stocks(table_scan(spark, folder, "stocks"))
     merging.open_table(warehouse, table, opening)
     merging.upsert_stocks(_lines(spark, folder), warehouse, table)
-    return warehouse.read(table).drop("delivered_on")
+    return warehouse.read(table).drop(*ARRIVAL_ORDER)
 
 
 def customer_change_history(spark: SparkSession, folder: str) -> DataFrame:

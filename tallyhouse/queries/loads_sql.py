@@ -1,7 +1,7 @@
 """What the queries in ``loads`` return, in DuckDB SQL."""
 
 from tallyhouse.queries.support_sql import JUDGED_LINES, LAST_ARRIVED, SPLIT_LINES, parsed, union
-from tallyhouse.schemas import COUNTRY_CODES, RETAIL_SCHEMAS
+from tallyhouse.schemas import COUNTRY_CODES, PRIMARY_KEYS, RETAIL_SCHEMAS
 
 _EXPECTED_COLUMNS = union(
     f"SELECT '{name}' AS dataset, {schema.names} AS expected"
@@ -192,3 +192,39 @@ versions AS (
 SELECT customer_id, {_DETAILS}, delivered_on AS valid_from,
     lead(delivered_on) OVER (PARTITION BY customer_id ORDER BY delivered_on) AS valid_to
 FROM versions"""
+
+
+def _resent(name: str) -> str:
+    key, columns = PRIMARY_KEYS[name], ", ".join(RETAIL_SCHEMAS[name].names)
+    keyed = " AND ".join(f"{column} IS NOT NULL" for column in key)
+    texts = f"""CASE WHEN {keyed} THEN json_array({", ".join(key)})::VARCHAR END AS k,
+        json_array({columns})::VARCHAR AS cells"""
+    return f"""
+WITH stored AS (SELECT {texts} FROM {name}),
+sent AS (
+    SELECT delivered_on, {texts},
+        row_number() OVER (PARTITION BY cells ORDER BY delivered_on, file_id, line_no) AS copy,
+        k IS NOT NULL
+            AND row_number() OVER (PARTITION BY k, delivered_on {LAST_ARRIVED}) = 1 AS counts,
+        cells IN (SELECT cells FROM stored) AS is_stored
+    FROM good_{name}
+),
+fates AS (
+    SELECT *, lag(cells) OVER (PARTITION BY k, counts ORDER BY delivered_on) AS earlier,
+        CASE WHEN NOT counts THEN NULL
+            WHEN coalesce(earlier = cells, is_stored) THEN 'resent'
+            WHEN earlier IS NOT NULL OR k IN (SELECT k FROM stored) THEN 'changed'
+            ELSE 'new' END AS fate
+    FROM sent
+)
+SELECT delivered_on, dataset, count(cells) AS good_records,
+    count(cells) - count(k) AS keyless_records,
+    count(*) FILTER (fate = 'new') AS new_keys, count(*) FILTER (fate = 'changed') AS changed_keys,
+    count(*) FILTER (fate = 'resent') AS resent_keys,
+    resent_keys / nullif(count(fate), 0) AS resent_share,
+    count(*) FILTER (is_stored OR copy > 1) AS repeated_records
+FROM (SELECT DISTINCT delivered_on, dataset FROM landing_lines WHERE dataset = '{name}')
+LEFT JOIN fates USING (delivered_on) GROUP BY delivered_on, dataset"""
+
+
+RESENT_RECORD_RATES = f"WITH {JUDGED_LINES} SELECT * FROM ({union(map(_resent, RETAIL_SCHEMAS))})"

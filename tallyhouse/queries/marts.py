@@ -19,11 +19,21 @@ from tallyhouse.plans.publishing import (
     materialize,
 )
 from tallyhouse.queries.support import CLOCK, scratch_warehouse, warehouse_over
+from tallyhouse.session import concurrently
 from tallyhouse.sources.landing import good_records
 from tallyhouse.sources.tables import register_datasets, scan_tables, table_scan
+from tallyhouse.sources.workspace import keep
 
 STOCK_DAY = date(2024, 12, 31)
 
+# A store that is listed several times counts once, under its least state.
+SALES_PER_STATE = """
+SELECT state, count(*) AS store_count, sum(total_orders) AS total_orders,
+    sum(total_sales) AS total_sales
+FROM staging_t_sales_summary
+LEFT JOIN (SELECT store_id, min(state) AS state FROM raw_stores GROUP BY store_id) USING (store_id)
+GROUP BY state"""
+
 
 def sales_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the store mart: revenue, average order value, orders and customers."""
@@ -54,6 +64,15 @@ def order_totals_view(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table("order_totals")
 
 
+def query_warehouse_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the store mart, name all tables in the session, and ask for sales per state."""
+    warehouse = warehouse_over(spark, folder, "stores", "store_orders", "order_items")
+    with warehouse.transaction() as changes:
+        materialize(changes, STAGING, [SALES_SUMMARY])
+    warehouse.snapshot().register_views()
+    return spark.sql(SALES_PER_STATE)
+
+
 def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Explain why the marts' totals differ from each other and from the items'."""
     tables = _tables(spark, folder, "order_items", "store_orders", "products")
@@ -64,8 +83,8 @@ def staging_production_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Show how the delivered items and products would change the product mart."""
     items, products, lines = _tables(spark, folder, "order_items", "products", "landing_lines")
     changed = merging.last_records(good_records(lines, "products"), ["product_id"])
+    changed, sold = concurrently(spark, keep, [changed, marts.product_sales(items)])
     catalogue = merging.replace_by_key(products, changed, ["product_id"])
-    sold = marts.product_sales(items)
     newly_sold = marts.product_sales(good_records(lines, "order_items"))
     all_sold = marts.add_product_sales(sold, newly_sold)
     return sales.product_mart_diff(
@@ -77,7 +96,7 @@ def refresh_product_popularity(spark: SparkSession, folder: str) -> DataFrame:
     """Store the product mart, then merge the delivered items into it."""
     items, products, lines = _tables(spark, folder, "order_items", "products", "landing_lines")
     warehouse, table = scratch_warehouse(spark), "current.product_popularity"
-    merging.open_table(warehouse, table, marts.product_popularity(items, products))
+    merging.open_product_mart(warehouse, table, marts.product_popularity(items, products))
     merging.refresh_product_popularity(lines, products, warehouse, table)
     return warehouse.read(table).withColumnRenamed("delivered_on", "last_delivered_on")
 

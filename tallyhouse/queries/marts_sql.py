@@ -169,3 +169,10 @@ SELECT store_id, count(*) FILTER (shipped_date < required_date) AS early,
     median((shipped_date - required_date)::DOUBLE) FILTER (shipped_date > required_date)
         AS median_days_late
 FROM store_orders GROUP BY store_id"""
+
+QUERY_WAREHOUSE_BY_NAME = f"""
+WITH {MARTS}
+SELECT (SELECT min(state) FROM stores WHERE stores.store_id = sales_summary.store_id) AS state,
+    count(*) AS store_count, sum(total_orders)::BIGINT AS total_orders,
+    sum(total_sales) AS total_sales
+FROM sales_summary GROUP BY 1"""

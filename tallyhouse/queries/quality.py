@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.checks import failed_rows
 from tallyhouse.checks.check import Check
-from tallyhouse.checks.failed_rows import failed_rows_table, tag_failed_rows, write_failed_rows
+from tallyhouse.checks.failed_rows import failed_rows_table
 from tallyhouse.checks.scan import run_checks
 from tallyhouse.checks.suites import ITEM_RULES, SHIPMENT_RULE, loaded_table_checks, raw_check
 from tallyhouse.operators import audits, clusters, hierarchy, profiling, rows
 from tallyhouse.operators.keyed import union_all
-from tallyhouse.plans.ingestion import scan_deliveries, store_results
+from tallyhouse.plans import integrity
+from tallyhouse.plans.ingestion import record_failures, scan_deliveries
 from tallyhouse.queries.support import CLOCK, scratch_warehouse
 from tallyhouse.schemas import FOREIGN_KEYS, PRIMARY_KEYS
-from tallyhouse.session import literal_frame, together
+from tallyhouse.session import literal_frame
 from tallyhouse.sources.tables import scan_tables, table_scan
 
 FRESHNESS_CLOCK = datetime(2024, 12, 31, 9)
@@ -58,10 +59,12 @@ def invalid_contact_rows(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_stock_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The stock rows of an unknown store or product, once for each."""
     tables = scan_tables(spark, folder, ["stocks", "stores", "products"])
-    checks = [raw_check("stocks", f"Cross check {parent} ID") for parent in ("Store", "Product")]
-    return union_all(
-        check.failed_rows(tables).withColumn("failed_check", F.lit(check.name)) for check in checks
-    )
+    flagged = tables["stocks"]
+    names = [f"Cross check {parent} ID" for parent in ("Store", "Product")]
+    for name in names:
+        link = raw_check("stocks", name).metric
+        flagged = rows.flag_orphans(flagged, link.column, tables[link.parent], link.key, name)
+    return rows.failed_rows_condition(flagged, {name: F.col(name) for name in names}).drop(*names)
 
 
 def matched_item_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,6 +129,22 @@ def reference_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.reference_audit(scan_tables(spark, folder), FOREIGN_KEYS)
 
 
+def enforce_keys_and_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a consistent copy of the nine tables, and count the rows kept and quarantined."""
+    tables, warehouse = scan_tables(spark, folder), scratch_warehouse(spark)
+    integrity.enforce_keys_and_references(tables, PRIMARY_KEYS, FOREIGN_KEYS, warehouse, "clean")
+    fate = F.coalesce(integrity.REASON, F.lit("kept"))
+    counts = [F.count_if(fate == it).alias(f"{it}_rows") for it in (*integrity.REASONS, "kept")]
+
+    def counted(name: str) -> DataFrame:
+        stored = union_all(
+            warehouse.read(f"{area}.{name}") for area in ("clean", "quarantine.clean")
+        )
+        return stored.agg(F.lit(name).alias("table_name"), *counts)
+
+    return union_all(map(counted, tables))
+
+
 def order_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the newest order, overall and per store, is under a day old."""
     return audits.order_freshness(table_scan(spark, folder, "store_orders"), FRESHNESS_CLOCK)
@@ -161,13 +180,7 @@ def duplicate_customer_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _saved_failures(spark: SparkSession, folder: str, check: Check) -> DataFrame:
-    tables = scan_tables(spark, folder, check.needs)
-    tagged = tag_failed_rows(check.failed_rows(tables), check, CLOCK)
     warehouse = scratch_warehouse(spark)
     with warehouse.transaction() as changes:
-        together(
-            spark,
-            lambda: store_results(changes, run_checks(spark, tables, [check]), CLOCK),
-            lambda: write_failed_rows(changes, check, tagged),
-        )
+        record_failures(changes, check, scan_tables(spark, folder, check.needs), CLOCK)
     return warehouse.read(failed_rows_table(check))

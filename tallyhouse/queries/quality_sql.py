@@ -228,3 +228,43 @@ reaches(customer_id, other) AS (
     UNION SELECT customer_id, b FROM reaches JOIN links ON a = other
 )
 SELECT customer_id, min(other) AS cluster_id, count(*) AS cluster_size FROM reaches GROUP BY ALL"""
+
+_FIRST_ROWS = ",".join(
+    f"""
+first_{name} AS (
+    SELECT *, concat_ws('/', '{name}', {", ".join(key)}) AS node FROM {name}
+    WHERE {" AND ".join(f"{column} IS NOT NULL" for column in key)}
+    QUALIFY row_number() OVER (
+        PARTITION BY node
+        ORDER BY {", ".join(f"{it} NULLS LAST" for it in RETAIL_SCHEMAS[name].names)}) = 1
+)"""
+    for name, key in PRIMARY_KEYS.items()
+)
+_REFERENCES = union(
+    f"""SELECT node, '{link.parent}/' || {link.column} AS target,
+        target NOT IN (SELECT node FROM first_{link.parent}) AS is_orphan
+    FROM first_{link.dataset} WHERE {link.column} IS NOT NULL"""
+    for link in FOREIGN_KEYS
+)
+_FATES = union(
+    f"""
+SELECT '{name}' AS table_name,
+    (SELECT count(*) FROM {name} WHERE {" OR ".join(f"{it} IS NULL" for it in key)})
+        AS null_key_rows,
+    (SELECT count(*) FROM {name} WHERE {" AND ".join(f"{it} IS NOT NULL" for it in key)}) - count(*)
+        AS duplicate_rows,
+    count(*) FILTER (is_orphan) AS orphan_rows, count(*) FILTER (NOT is_orphan) AS dependent_rows,
+    count(*) FILTER (is_orphan IS NULL) AS kept_rows
+FROM first_{name}
+LEFT JOIN (SELECT node, bool_or(is_orphan) AS is_orphan FROM rejected GROUP BY node) USING (node)"""
+    for name, key in PRIMARY_KEYS.items()
+)
+
+ENFORCE_KEYS_AND_REFERENCES = f"""
+WITH RECURSIVE {_FIRST_ROWS},
+links AS ({_REFERENCES}),
+rejected AS (
+    SELECT node, is_orphan FROM links WHERE is_orphan
+    UNION SELECT links.node, false FROM links JOIN rejected ON target = rejected.node
+)
+SELECT * FROM ({_FATES})"""

@@ -9,38 +9,30 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
 from tallyhouse.operators.keyed import union_all
-from tallyhouse.operators.reports import CHECK_COLUMNS, DATASET_COLUMNS, widen_attributes
+from tallyhouse.operators.reports import widen_attributes
 from tallyhouse.plans.daily import run_production
 from tallyhouse.plans.publishing import MARTS, PRODUCTION
 from tallyhouse.plans.reporting import (
     CHECKS_REPORT,
     DATASETS_REPORT,
     Report,
-    append_report,
+    append_pages,
     export_reports,
-    report_rows,
     store_dataset_records,
 )
 from tallyhouse.queries.support import sales_of, scratch_warehouse, warehouse_over
 from tallyhouse.session import concurrently
 from tallyhouse.sources.tables import scan_tables, table_scan
 
-DATASET_FIELDS = "id name label qualifiedname cloudurl lastupdated tags retentiondays".split()
-CHECK_ATTRIBUTES = ["stage", "data_quality_dimension", "data_domain", "weight"]
-
 
 def datasets_report(spark: SparkSession, folder: str) -> DataFrame:
     """Store all dataset records as a flat report, and read its usual columns."""
-    stored = _stored_report(DATASETS_REPORT, table_scan(spark, folder, "dataset_pages"))
-    return _columns_or_null(stored, ["record_created", *DATASET_FIELDS, "datasource_type"])
+    return _stored_report(DATASETS_REPORT, table_scan(spark, folder, "dataset_pages"))
 
 
 def checks_report(spark: SparkSession, folder: str) -> DataFrame:
     """Store all check records as a flat report, and read its usual columns."""
-    stored = _stored_report(CHECKS_REPORT, table_scan(spark, folder, "check_pages"))
-    columns = ["record_created", *CHECK_COLUMNS.values(), *DATASET_COLUMNS.values()]
-    columns += ["lastcheckresultvalue", "check_owner", "owner_email", *CHECK_ATTRIBUTES]
-    return _columns_or_null(stored, columns)
+    return _stored_report(CHECKS_REPORT, table_scan(spark, folder, "check_pages"))
 
 
 def report_history_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +90,7 @@ def dataset_page_records(spark: SparkSession, folder: str) -> DataFrame:
     store_dataset_records(table_scan(spark, folder, "dataset_pages"), warehouse, table)
     place = ["page_id", "position", "account_id", "exported_at"]
     fields = ["id", "name", "datasource_name", "owner_count", "retentiondays"]
-    records = _columns_or_null(warehouse.read(table), place + fields)
+    records = warehouse.read(table).select(*place, *fields)
     return records.withColumnRenamed("retentiondays", "retention_days")
 
 
@@ -124,8 +116,8 @@ def _pages(spark: SparkSession, folder: str) -> list[DataFrame]:
 def _stored_report(report: Report, pages: DataFrame) -> DataFrame:
     warehouse = scratch_warehouse(pages.sparkSession)
     with warehouse.transaction() as changes:
-        append_report(changes, report.table, report_rows(report, pages))
-    return warehouse.read(report.table)
+        append_pages(changes, report, pages)
+    return report.usual_columns(warehouse.snapshot())
 
 
 def _columns_or_null(table: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -12,11 +12,11 @@ from tallyhouse.streaming import checks, loads, marts
 
 
 def incremental_check_and_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Check and load the delivered lines as a stream; total the stored results of its batches."""
+    """Check and load the delivered lines as a stream; total the stored counts of its batches."""
     warehouse = scratch_warehouse(spark)
     loads.incremental_load(table_stream(spark, folder, "landing_lines"), warehouse)
     totals = [F.sum(name).alias(name) for name in ("loaded_rows", "rejected_rows", "flagged_rows")]
-    return warehouse.read(loads.BATCH_RESULTS).groupBy("delivered_on", "dataset").agg(*totals)
+    return warehouse.read(loads.BATCH_LOG).groupBy("delivered_on", "dataset").agg(*totals)
 
 
 def stream_failed_items(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A task that writes to a few folders then needn't sort its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "12",
+    # Raw text compresses so well that a small file can hide much parsing, so it is split too.
+    "spark.sql.files.openCostInBytes": "256k",
     # One daily run generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Capturing a Python call site for every Column makes wide plans slow to build.
@@ -81,17 +83,6 @@ def cut_lineage_observing(frame: DataFrame, **aggregates: Column) -> tuple[DataF
     return cut_lineage(observed), observation.get
 
 
-def write_out(frame: DataFrame) -> DataFrame:
-    """Like ``cut_lineage``, but through a written table, so that Spark knows its true size.
-
-    A checkpoint keeps the size estimate of its plan. That can hide a chance to broadcast, and in a
-    loop every join multiplies the estimates until Spark spends minutes on the arithmetic alone.
-    """
-    folder = scratch_folder(frame.sparkSession)
-    frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
-
-
 def literal_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

@@ -1,8 +1,4 @@
-"""Reading and writing headed CSV files.
-
-A file whose values may hold line breaks can't be split, so such a dataset should come as many
-files. One without text columns, or whose dialect rules line breaks out, is split at any size.
-"""
+"""Saving rows as headed CSV, and reading them back without loss."""
 
 from __future__ import annotations
 
@@ -15,12 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.functions.columns import named
-from tallyhouse.functions.csv_fields import narrowest_type, parse_value, split_fields, type_evidence
-from tallyhouse.functions.text import null_if_missing
-from tallyhouse.schemas import TEXT, table_schema
-from tallyhouse.sources.landing import LENIENT, CsvDialect
-
-PROBLEM = "_problem"
 
 _FORMAT = {
     "header": True,
@@ -56,55 +46,3 @@ def write_csv(frame: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType) -> DataFrame:
     """Read what ``write_csv`` wrote."""
     return spark.read.schema(schema).options(**_READING, mode="FAILFAST").csv(paths)
-
-
-def csv_scan(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read files without a declared schema, giving each column the narrowest type that fits.
-
-    Missing-value tokens become null first, so that one ``N/A`` doesn't turn numbers into text.
-    """
-    raw = spark.read.options(**_READING).csv(paths)
-    texts = {name: null_if_missing(named(name)) for name in raw.columns}
-    kinds = raw.agg(*[narrowest_type(F.bit_or(type_evidence(it))) for it in texts.values()]).first()
-    return raw.select(
-        *[
-            text.cast("string" if kind == "empty" else kind).alias(name)
-            for (name, text), kind in zip(texts.items(), kinds)
-        ]
-    )
-
-
-def read_typed_csv(
-    spark: SparkSession,
-    paths: str | Sequence[str],
-    schema: T.StructType,
-    dialect: CsvDialect = LENIENT,
-) -> DataFrame:
-    """Read delivered files by position under the load's typing rules.
-
-    A value that doesn't fit its column becomes null. The extra column ``PROBLEM`` says what is
-    wrong with a record that must not be loaded, and is null for the rest.
-    """
-    raw = F.col("_raw")
-    has_text = any(isinstance(column.dataType, T.StringType) for column in schema)
-    as_text = table_schema(**dict.fromkeys(schema.names, TEXT), _raw=TEXT)
-    rows = (
-        spark.read.schema(as_text)
-        .options(**_READING, columnNameOfCorruptRecord="_raw", unescapedQuoteHandling="RAISE_ERROR")
-        .option("nullValue", dialect.null_token or _READING["nullValue"])
-        .option("multiLine", dialect.line_breaks_in_text and has_text)
-        .csv(paths)
-    )
-    # The reader hands over a record's raw text only when it has too few or too many fields.
-    fields = split_fields(F.regexp_replace(raw, r"\A[\r\n]+|[\r\n]+\z", ""))
-    problem = F.when(raw.isNotNull() & fields.isNull(), "broken quoting")
-    problem = problem.when(F.array_size(fields) > len(schema), "extra fields")
-    if not dialect.fill_short_rows:
-        problem = problem.when(raw.isNotNull(), "missing fields")
-
-    values = {}
-    for place, column in enumerate(schema):
-        text, value = named(column.name), f"_value_{place}"
-        values[value] = parse_value(text, column.dataType, dialect.date_formats)
-        problem = problem.when(F.isnull(value) & text.isNotNull(), f"bad value in {column.name}")
-    return rows.withColumns(values).select(*values, problem).toDF(*schema.names, PROBLEM)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.functions.columns import let, quoted, unpack_once
+from tallyhouse.functions.columns import let, named, quoted, unpack_once
 from tallyhouse.functions.csv_fields import (
     DATE_FORMATS,
     NULL_TOKEN,
@@ -106,6 +106,20 @@ def parse_lines(
     return typed.select(*LANDING_LINES.names, *map(quoted, values), unpack_once(verdict))
 
 
+def parse_records(
+    lines: DataFrame, dataset: str, schema: T.StructType, dialect: CsvDialect = LENIENT
+) -> DataFrame:
+    """``parse_lines`` for one dataset with any column names: they are in the struct ``record``."""
+    prefix = "record_"
+    inner = T.StructType([T.StructField(prefix + it.name, it.dataType) for it in schema])
+    record = F.struct(*[named(prefix + name).alias(name) for name in schema.names])
+    return (
+        parse_lines(lines, {dataset: inner}, dialect)
+        .withColumn("column_name", F.substr("column_name", F.lit(len(prefix) + 1)))
+        .select(*REJECTED_RECORDS.names, record.alias("record"))
+    )
+
+
 def parse_dataset(lines: DataFrame, dataset: str, dialect: CsvDialect = LENIENT) -> DataFrame:
     """``parse_lines`` for one of the retail datasets."""
     return parse_lines(lines, {dataset: RETAIL_SCHEMAS[dataset]}, dialect)

@@ -6,32 +6,46 @@ the whole body is such an object. A *listing* is one account's pages in one expo
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import instant, unpack_once
+from tallyhouse.functions.columns import unpack_once
 from tallyhouse.functions.json_values import as_number, fields_of, is_object, parse_document
+from tallyhouse.schemas import SAVED_PAGES
+from tallyhouse.session import literal_frame
+from tallyhouse.sources.files import Files
 
 HTTP_OK = 200
 LISTING = ["account_id", "exported_at"]
 FETCH_ORDER = ["exported_at", "page_id", "position"]
 RECORD_PLACE = ["account_id", *FETCH_ORDER]
+PAGE = ["page_id", *LISTING, "page_no"]
+
+_PAGE_FILE = r".*/([0-9-]+)T([0-9]+)-([0-9]+)-([0-9.]+)/(-?[0-9]+)/(-?[0-9]+)_(-?[0-9]+)\.json\z"
 
 
-def page_files(
-    spark: SparkSession, path: str, exported_at: datetime, account_id: int = 0
-) -> DataFrame:
-    """One listing that was saved as a JSON file per page, numbered in its name, as saved pages."""
-    number = F.regexp_extract("_metadata.file_name", r"([0-9]+)[^0-9]*\z", 1).cast("int")
-    return spark.read.text(path, wholetext=True).select(
-        number.cast("bigint").alias("page_id"),
-        F.lit(account_id).cast("bigint").alias("account_id"),
-        instant(exported_at).alias("exported_at"),
-        number.alias("page_no"),
+def page_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages of any number of listings that were saved as JSON files, each with its ``path``.
+
+    A page lies at ``<exported_at>/<account_id>/<page_no>_<page_id>.json``, with the clock written
+    like ``2025-01-31T09-00-00``. Any other ``.json`` file has nulls for those four. A file is
+    opened only if its ``body`` is used, and an absent folder has no pages.
+    """
+    if not Files(spark, folder).exists(folder):
+        return literal_frame(spark, [], SAVED_PAGES).withColumn("path", F.lit(""))
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json")
+    path = F.col("_metadata.file_path")
+    parts = dict(zip(PAGE, ("$7", "$5", "$1 $2:$3:$4", "$6")))
+    return files.select(
+        *[
+            F.regexp_replace(path, _PAGE_FILE, part).try_cast(
+                SAVED_PAGES[name].dataType
+            ).alias(name)
+            for name, part in parts.items()
+        ],
         F.lit(HTTP_OK).alias("http_status"),
-        F.col("value").alias("body"),
+        F.col("content").cast("string").alias("body"),
+        path.alias("path"),
     )
 
 

@@ -5,18 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.schemas import RETAIL_SCHEMAS, SOURCE_SCHEMAS
 
 # A backlog is taken in batches of at most this size, so that a restart repeats little.
 MAX_BATCH_BYTES = 2**40
-# Tables whose rows are costly to parse, with a key that spreads them evenly.
-_SPREAD_KEYS = {
-    "dataset_pages": "page_id",
-    "check_pages": "page_id",
-    "landing_lines": "struct(file_id, line_no DIV 4096)",
-}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -26,18 +19,7 @@ def table_path(folder: str, name: str) -> str:
 
 def table_scan(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a declared source table."""
-    frame = spark.read.schema(SOURCE_SCHEMAS[name]).parquet(table_path(folder, name))
-    return spread(frame, _SPREAD_KEYS[name]) if name in _SPREAD_KEYS else frame
-
-
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Share out a scan that would leave most cores idle; leave a larger one alone.
-
-    Raw text compresses so well that a few splits can hide much parsing work.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    narrow = 2 * scan.rdd.getNumPartitions() < cores
-    return scan.repartition(cores, F.expr(key)) if narrow else scan
+    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 def scan_tables(

@@ -13,6 +13,7 @@ import hashlib
 import json
 import re
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from urllib.parse import unquote
@@ -20,6 +21,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tallyhouse.functions.columns import quoted
 from tallyhouse.session import literal_frame
 from tallyhouse.sources.csv_files import read_csv, write_csv
 from tallyhouse.sources.files import Files
@@ -66,6 +68,19 @@ class Snapshot:
             return read_csv(self.spark, paths, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def register_views(self) -> None:
+        """Name every table in the session, replacing earlier views. No data is copied.
+
+        The table ``raw.stores`` goes by that name in backticks, and by ``raw_stores`` unless
+        another table would too. The views show this snapshot, whatever is committed later.
+        """
+        short = Counter(name.replace(".", "_").lower() for name in self.tables)
+        for name in self.tables:
+            rows, alias = self.read(name), name.replace(".", "_")
+            rows.createOrReplaceTempView(quoted(name))
+            if short[alias.lower()] == 1:
+                rows.createOrReplaceTempView(quoted(alias))
+
     def _table(self, name: str) -> dict:
         if name not in self.tables:
             raise NoSuchTable(f"the warehouse has no table {name}")
@@ -150,11 +165,19 @@ class Warehouse:
         """An unused path under ``folder(name)``, named after the next commit."""
         return f"{self.folder(name)}/{self._latest.version + 1:08d}-{uuid.uuid4().hex[:12]}"
 
-    def write_parts(self, name: str, rows: DataFrame, label: Column) -> dict[str, str]:
-        """Write one new folder per ``label`` in a single pass, for transactions to ``attach``."""
+    def write_parts(self, name: str, rows: DataFrame, label: Column | str) -> dict[str, str]:
+        """Write one new folder per ``label`` in a single pass, for transactions to ``attach``.
+
+        A label given as a column's name is left out of the files.
+        """
         folder = self.new_folder(name)
-        rows.withColumn(_PART, label).write.partitionBy(_PART).parquet(folder)
-        parts = self.files.matching(f"{folder}/{_PART}=*")
+        part = _PART
+        while part in map(str.lower, rows.columns):
+            part += "_"
+        by_name = isinstance(label, str)
+        labelled = rows.withColumnRenamed(label, part) if by_name else rows.withColumn(part, label)
+        labelled.write.partitionBy(part).parquet(folder)
+        parts = self.files.matching(f"{folder}/{part}=*")
         return {unquote(path.rpartition("=")[2]): path for path in parts}
 
     def snapshot(self) -> Snapshot:

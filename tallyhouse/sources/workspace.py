@@ -18,14 +18,20 @@ _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 class Workspace:
     """A job's own part of the shared folder."""
 
-    def __init__(self, folder: str):
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
         self._folder = folder
 
     def new_path(self) -> str:
         return f"{self._folder}/{uuid.uuid4().hex}"
 
     def store(self, frame: DataFrame) -> DataFrame:
-        """Compute ``frame`` once. The result has no lineage, and Spark knows its true size."""
+        """Compute ``frame`` once. The result has no lineage, and Spark knows its true size.
+
+        A checkpoint keeps the size estimate of its plan. That can hide a chance to broadcast, and
+        in a loop every join multiplies the estimates until Spark spends minutes on the arithmetic
+        alone.
+        """
         return write_table(frame, self.new_path())
 
 
@@ -34,7 +40,7 @@ def workspace(spark: SparkSession) -> Iterator[Workspace]:
     """A workspace that is removed after the block. Pass the job's result to ``keep`` before."""
     shared = shared_folder(spark)
     with Files(spark, shared).temporary_folder(shared) as folder:
-        yield Workspace(folder)
+        yield Workspace(spark, folder)
 
 
 def keep(frame: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ stop at any point is mended by running again.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -16,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.session import default_settings
+from tallyhouse.schemas import ID, TEXT, table_schema
+from tallyhouse.session import default_settings, literal_frame
 from tallyhouse.sources.files import data_files
 from tallyhouse.sources.warehouse import Transaction, Warehouse
 
@@ -40,12 +42,29 @@ class Arrivals:
 
     changes: Transaction
     schema: T.StructType
+    journal: str
     routes: dict[str, list[str]]
 
     def rows(self) -> DataFrame:
         """All new rows."""
+        return self.labelled_rows().drop("batch", "route")
+
+    def labelled_rows(self) -> DataFrame:
+        """All new rows with their ``route`` and ``batch``, the time of their micro-batch in ms."""
         files = [path for paths in self.routes.values() for path in paths]
-        return self.changes.spark.read.schema(self.schema).parquet(*files)
+        schema = T.StructType([*self.schema, *table_schema(batch=ID, route=TEXT)])
+        return self.changes.spark.read.schema(schema).option(
+            "basePath", self.journal
+        ).parquet(*files)
+
+    def batches(self) -> DataFrame:
+        """Each new ``batch`` with the ``routes`` that it has rows for."""
+        found = defaultdict(set)
+        for route, paths in self.routes.items():
+            for path in paths:
+                found[int(_JOURNAL_FILE.fullmatch(path)["batch"])].add(route)
+        rows = [(batch, sorted(routes)) for batch, routes in found.items()]
+        return literal_frame(self.changes.spark, rows, "batch bigint, routes array<string>")
 
     def append(self, route: str, table: str, schema: T.StructType) -> None:
         """Add a route's new rows to a table, created if absent, without copying them."""
@@ -66,17 +85,17 @@ def consume(
     ``Arrivals.append`` can send it to its own table. Without new rows nothing is committed, except
     on the first call, which lets ``apply`` create its tables.
     """
-    job = f"stream/{name}"
+    job, folder = f"stream/{name}", warehouse.folder(f"streams.{name}")
     applied = set(warehouse.done_under(job))
     batches, routes = {_OPENED} - applied, {}
-    for path in _fill_journal(stream, warehouse.folder(f"streams.{name}"), route):
+    for path in _fill_journal(stream, folder, route):
         place = _JOURNAL_FILE.fullmatch(path)
         if place["batch"] not in applied:
             batches.add(place["batch"])
             routes.setdefault(place["route"], []).append(path)
     if batches:
         with warehouse.transaction(*[f"{job}/{batch}" for batch in batches]) as changes:
-            apply(Arrivals(changes, stream.schema, routes))
+            apply(Arrivals(changes, stream.schema, f"{folder}/journal", routes))
 
 
 def _fill_journal(stream: DataFrame, folder: str, route: Column | None) -> list[str]:

@@ -2,33 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.checks.suites import RECORD_RULES
+from tallyhouse.checks.check import Check
+from tallyhouse.checks.scan import run_checks_per_group
+from tallyhouse.checks.suites import RECORD_CHECKS
+from tallyhouse.functions.columns import any_of
 from tallyhouse.operators.rows import flag_orphans
 from tallyhouse.plans.loading import QUARANTINE, RAW
 from tallyhouse.schemas import RETAIL_SCHEMAS
+from tallyhouse.session import observing
 from tallyhouse.sources.landing import REJECTED_RECORDS, is_record, parse_lines
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.journal import Arrivals, consume
 
-BATCH_RESULTS = "quality.batch_results"
+BATCH_LOG, BATCH_RESULTS = "quality.batch_log", "quality.batch_results"
 
 
-def incremental_load(lines: DataFrame, warehouse: Warehouse) -> None:
+def incremental_load(
+    lines: DataFrame, warehouse: Warehouse, checks: Sequence[Check] = RECORD_CHECKS
+) -> None:
     """Append each good record to its raw table and each bad one to the quarantine.
 
-    A record that breaks its dataset's rule in ``RECORD_RULES`` is counted as flagged and still
-    loaded. The counts of each call go to ``BATCH_RESULTS``.
+    The checks see the good records of each micro-batch by themselves and stop nothing.
+    ``BATCH_RESULTS`` gets a row per batch and check of a dataset in it. ``BATCH_LOG`` counts each
+    batch's loaded and rejected records, and as flagged those that offend a check on their own.
     """
     loadable = F.col("reason").isNull()
-    rules = [F.when(F.col("dataset") == name, F.expr(rule)) for name, rule in RECORD_RULES.items()]
-    checked = parse_lines(lines.where(is_record())).withColumns(
-        {"flagged": loadable & F.coalesce(*rules), "line": F.when(~loadable, F.col("line"))}
+    parsed = parse_lines(lines.where(is_record())).withColumn(
+        "line", F.when(~loadable, F.col("line"))
     )
     route = F.when(loadable, F.col("dataset")).otherwise("rejected")
 
@@ -36,19 +42,36 @@ def incremental_load(lines: DataFrame, warehouse: Warehouse) -> None:
         for name, schema in RETAIL_SCHEMAS.items():
             arrivals.append(name, f"{RAW}.{name}", schema)
         arrivals.append("rejected", QUARANTINE, REJECTED_RECORDS)
-        results = (
-            arrivals.rows()
-            .groupBy("delivered_on", "dataset")
-            .agg(
-                F.count_if(loadable).alias("loaded_rows"),
-                F.count_if(~loadable).alias("rejected_rows"),
-                F.count_if("flagged").alias("flagged_rows"),
-                F.lit(arrivals.changes.version).alias("commit"),
-            )
+        flagged = any_of(
+            F.when(F.col("route") == check.dataset, offends)
+            for check in _check_batches(arrivals, checks)
+            if (offends := check.metric.offends(check.threshold)) is not None
         )
-        arrivals.changes.append(BATCH_RESULTS, results)
-
-    consume(checked, warehouse, "load", apply, route)
+        counts = arrivals.labelled_rows().groupBy("batch", "delivered_on", "dataset").agg(
+            F.count_if(loadable).alias("loaded_rows"),
+            F.count_if(~loadable).alias("rejected_rows"),
+            F.count_if(flagged).alias("flagged_rows"),
+        )
+        arrivals.changes.append(BATCH_LOG, counts)
+
+    consume(parsed, warehouse, "load", apply, route)
+
+
+def _check_batches(arrivals: Arrivals, checks: Sequence[Check]) -> list[Check]:
+    """Store the checks' results on each new batch, and return those that could be evaluated."""
+    rows = arrivals.labelled_rows()
+    datasets = {
+        name: rows.where(F.col("route") == name).select("batch", *schema.names)
+        for name, schema in RETAIL_SCHEMAS.items()
+    }
+    batches = arrivals.batches().withColumnRenamed("routes", "readable")
+    present = batches.select("batch", F.explode("readable").alias("dataset"))
+    results, seen = observing(
+        run_checks_per_group(batches, datasets, checks).join(present, ["batch", "dataset"]),
+        evaluated=F.collect_set(F.when(F.col("outcome") != "error", F.col("check_id"))),
+    )
+    arrivals.changes.append(BATCH_RESULTS, results)
+    return [check for check in checks if check.id in seen.get.get("evaluated", ())]
 
 
 def screen_items(

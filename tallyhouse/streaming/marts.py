@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import marts
-from tallyhouse.operators.keyed import lookup, union_all
+from tallyhouse.operators.keyed import rows_with_keys, union_all
 from tallyhouse.plans.merging import merge
-from tallyhouse.session import cut_lineage, together
+from tallyhouse.session import cut_lineage
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.journal import Arrivals, consume
 
@@ -62,7 +62,8 @@ def update_sales_summary(
 
     A ledger keeps each order's reduced rows and revenue, which is where early items wait. Only the
     orders that new rows touch are worked out again: each store's totals lose what those orders
-    gave before and gain what they give now.
+    gave before and gain what they give now. The ledger's files are sorted by order id, so that only
+    the parts around those orders are read.
     """
     ledger, totals = f"{table}_ledger", f"{table}_totals"
     placed = orders.select(*marts.ORDER, F.lit(1).alias("copies"))
@@ -70,12 +71,13 @@ def update_sales_summary(
 
     def apply(arrivals: Arrivals) -> None:
         changes = arrivals.changes
-        new = cut_lineage(_reduce_events(arrivals.rows()))
-        changes.create_table(ledger, new.schema)
-        touched = new.select("order_id").distinct()
-        earlier = lookup(changes.read(ledger), touched, "order_id", "left_semi", null_safe=True)
-        if changes.paths(ledger):
-            earlier = cut_lineage(earlier)
+        reduced = _reduce_events(arrivals.rows()).sortWithinPartitions("order_id")
+        changes.create_table(ledger, reduced.schema)
+        earlier, was_empty = changes.read(ledger), not changes.paths(ledger)
+        changes.append(ledger, reduced)
+        new = changes.read(ledger, changes.paths(ledger)[-1:])
+        if not was_empty:
+            earlier = cut_lineage(rows_with_keys(earlier, new, "order_id"))
 
         gained = _store_totals(earlier.unionByName(new))
         lost = _store_totals(earlier).withColumns({it: -F.col(it) for it in marts.STORE_TOTALS})
@@ -85,11 +87,7 @@ def update_sales_summary(
             .groupBy("store_id")
             .agg(*[F.sum(name).alias(name) for name in marts.STORE_TOTALS])
         )
-        together(
-            warehouse.spark,
-            lambda: changes.append(ledger, new),
-            lambda: changes.replace(totals, updated),
-        )
+        changes.replace(totals, updated)
         changes.replace(table, marts.summarise_stores(changes.read(totals)))
 
     consume(union_all([placed, sold]), warehouse, table, apply)

@@ -45,17 +45,24 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
 def folders(data_root, tmp_path_factory) -> dict[str, str]:
-    """Folders of source tables: ``small`` and ``medium`` ones, ``odd`` rows, and ``empty``."""
+    """Folders of source tables: ``small``, ``medium`` and ``dirty`` samples, ``odd`` rows,
+    ``empty``.
+
+    The dirty sample, with nulls and repeats, is optional; without it the small one stands in.
+    """
     odd, empty = tmp_path_factory.mktemp("odd"), tmp_path_factory.mktemp("empty")
     for name, rows in odd_tables(seed=1).items():
         write_table(odd, name, rows)
         write_table(empty, name, [])
     given = {"small": data_root / "sf0.001", "medium": data_root / "sf0.01"}
+    given["dirty"] = data_root / "odd" if (data_root / "odd").is_dir() else given["small"]
     return {kind: str(path) for kind, path in {**given, "odd": odd, "empty": empty}.items()}
 
 

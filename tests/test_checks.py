@@ -10,7 +10,7 @@ from tallyhouse.checks.failed_rows import failed_rows_table, route_failed_rows
 from tallyhouse.checks.scan import normalise_missing, run_checks, scan_summary
 from tallyhouse.checks.suites import NOT_NEGATIVE, POSITIVE, RAW_CHECKS
 from tallyhouse.operators import rows
-from tallyhouse.plans.ingestion import CHECK_RESULTS, scan_raw_datasets
+from tallyhouse.plans.ingestion import CHECK_RESULTS, record_failures, scan_raw_datasets
 from tallyhouse.sources.tables import scan_tables
 from tests.comparison import bag
 
@@ -66,6 +66,40 @@ def test_what_cannot_be_evaluated_disturbs_nothing_else(spark, datasets):
     assert scan_summary(run_checks(spark, {}, RAW_CHECKS)).collect() == [(14, 0, 0, 0, 14, False)]
 
 
+def test_a_check_that_raises_on_a_row_is_an_error_alone(spark, datasets):
+    expected = {
+        Check("stocks", M.FailedRows("10 / quantity > 1")): (None, "error"),
+        Check(
+            "stores", M.FailedRowsQuery("SELECT * FROM stores WHERE int(email) > 0")
+        ): (None, "error"),
+        Check("stocks", M.FailedRows("quantity > 0")): (2, "fail"),
+        Check("stocks", M.FailedRows("quantity < 0")): (1, "fail"),
+    }
+    assert outcomes(spark, datasets, list(expected)) == expected
+
+
+def test_counts_can_be_shares_and_keys_composite(spark, datasets):
+    expected = {
+        Check("brands", M.share_of(M.MissingCount("brand_name"))): (2 / 6, "fail"),
+        Check("stocks", M.share_of(M.OrphanCount("store_id", "stores", "id"))): (2 / 4, "fail"),
+        Check("nothing", M.share_of(M.DuplicateCount("n"))): (0, "pass"),
+        Check("stocks", M.DuplicateCount(("store_id", "product_id"))): (0, "pass"),
+    }
+    assert outcomes(spark, datasets, list(expected)) == expected
+    assert [check.failed_rows(datasets).count() for check in expected] == [2, 2, 0, 0]
+
+
+def test_a_query_check_runs_once_and_its_result_says_where_the_rows_are(spark, datasets, warehouse):
+    calls = spark.sparkContext.accumulator(0)
+    spark.udf.register("counted", lambda value: calls.add(1) or value, "int")
+    check = Check("stocks", M.FailedRowsQuery("SELECT counted(quantity) FROM stocks"), name="all")
+    with warehouse.transaction() as changes:
+        record_failures(changes, check, datasets, NOON)
+    (result,) = warehouse.read(CHECK_RESULTS).collect()
+    assert (result.value, result.outcome, calls.value) == (4, "fail", 4)
+    assert spark.read.csv(result.failed_rows_path, header=True).count() == 4
+
+
 def test_equal_names_are_told_apart_by_dataset_only(spark):
     assert check_catalog(spark, RAW_CHECKS).select("check_id").distinct().count() == 14
     with pytest.raises(ValueError, match="distinct names"):

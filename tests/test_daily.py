@@ -12,9 +12,11 @@ from tallyhouse.checks.suites import raw_check
 from tallyhouse.plans import publishing
 from tallyhouse.plans.daily import run_production, run_staging
 from tallyhouse.plans.ingestion import CHECK_RESULTS, LoadError
+from tallyhouse.plans.loading import RETAIL_DATASETS
 from tallyhouse.queries.reports import production_run
 from tallyhouse.queries.reports_sql import PRODUCTION_RUN
-from tallyhouse.schemas import RETAIL_SCHEMAS, SOURCE_SCHEMAS
+from tallyhouse.schemas import ID, RETAIL_SCHEMAS, SOURCE_SCHEMAS, TEXT, table_schema
+from tallyhouse.sources.csv_lines import CsvDataset
 from tallyhouse.sources.tables import scan_tables
 from tests.comparison import assert_matches_sql, bag
 from tests.odd_tables import write_table
@@ -93,6 +95,27 @@ def test_bad_input_is_still_checked_but_loads_nothing(inbox, warehouse):
     assert bag(errors) == bag([("brands", 3), ("products", 1), ("stocks", 1)])
 
 
+def test_an_unclosed_quote_loads_nothing(inbox, warehouse):
+    with pytest.raises(LoadError, match="brands: unreadable .broken quoting in line 2"):
+        run_staging(inbox(brands='1,"Acme\n2,B\n3,C'), warehouse, MONDAY)
+    assert not warehouse.exists("raw.brands")
+
+
+def test_a_reordered_file_is_checked_by_name_and_stops_the_load(inbox, warehouse, tmp_path):
+    folder = inbox()
+    Path(folder, "stocks.csv").write_text("quantity,store_id,product_id\n-4,1,1\n")
+    (tmp_path / "sent back.csv").write_text("order_id,reason\n1,too big\n")
+    returns = CsvDataset("returns", table_schema(order_id=ID, reason=TEXT), f"{tmp_path}/sent*.csv")
+    datasets = [*RETAIL_DATASETS, returns]
+    with pytest.raises(LoadError, match="stocks: reordered header"):
+        run_staging(folder, warehouse, MONDAY, datasets=datasets)
+    least = warehouse.read(CHECK_RESULTS).where("check_name = 'No negative quantities'")
+    assert least.first().value == -4 and not warehouse.exists("raw.returns")
+
+    assert run_staging(folder, warehouse, MONDAY, datasets=datasets, validate_headers=False)
+    assert warehouse.read("raw.returns").collect() == [(1, "too big")]
+
+
 def test_only_passing_marts_are_promoted(inbox, warehouse, stop_at_commit):
     assert run_staging(inbox(), warehouse, MONDAY)
     with stop_at_commit(1):

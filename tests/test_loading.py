@@ -5,13 +5,16 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.deliveries import missing_value_drift
+from tallyhouse.operators.deliveries import missing_value_drift, resent_record_rates
 from tallyhouse.operators.marts import product_popularity
 from tallyhouse.plans import loading, merging
+from tallyhouse.plans.backlog import Backlog
 from tallyhouse.queries import loads_sql, marts_sql
 from tallyhouse.schemas import RETAIL_SCHEMAS
 from tallyhouse.sources.files import data_files
+from tallyhouse.sources.landing import ARRIVAL_ORDER, FILE
 from tallyhouse.sources.tables import scan_tables, table_scan
+from tallyhouse.sources.warehouse import ConcurrentChange
 from tests.comparison import assert_matches_sql, bag
 from tests.odd_tables import DAYS
 
@@ -109,10 +112,10 @@ def test_a_stopped_merge_leaves_the_table_and_sets_nothing_aside(
     merging.open_table(warehouse, "t", frame("brands", [(1, "Old")]))
     with stop_at_commit(1):
         merging.upsert_records(lines, "brands", warehouse, "t")
-    assert warehouse.read("t").collect() == [(1, "Old", None)]
+    assert warehouse.read("t").collect() == [(1, "Old", None, None, None)]
     for _ in range(2):
         merging.upsert_records(lines, "brands", warehouse, "t")
-    assert warehouse.read("t").collect() == [(1, "New", date(2025, 1, 1))]
+    assert warehouse.read("t").collect() == [(1, "New", date(2025, 1, 1), 0, 2)]
     set_aside = warehouse.read(merging.set_aside_table("t")).select("line", "reason")
     assert bag(set_aside) == bag([(",Keyless", "missing_key"), ("x,Bad", "bad_value")])
 
@@ -123,7 +126,9 @@ def test_merges_do_not_depend_on_the_order_of_deliveries(spark, folders, odd_lin
     products = tables["products"]
     merging.open_table(warehouse, "orders", tables["store_orders"])
     merging.open_table(warehouse, "stocks", merging.opening_stocks(tables["stocks"]))
-    merging.open_table(warehouse, "mart", product_popularity(tables["order_items"], products))
+    merging.open_product_mart(
+        warehouse, "mart", product_popularity(tables["order_items"], products)
+    )
     for days in (DAYS[1:3], DAYS[:2], DAYS):
         merging.upsert_records(odd_lines(days), "store_orders", warehouse, "orders")
         merging.upsert_stocks(odd_lines(days), warehouse, "stocks")
@@ -131,8 +136,10 @@ def test_merges_do_not_depend_on_the_order_of_deliveries(spark, folders, odd_lin
 
     mart = warehouse.read("mart").withColumnRenamed("delivered_on", "last_delivered_on")
     assert_matches_sql(mart, odd, marts_sql.REFRESH_PRODUCT_POPULARITY)
-    assert_matches_sql(warehouse.read("orders"), odd, loads_sql.UPSERT_ORDERS)
-    assert_matches_sql(warehouse.read("stocks").drop("delivered_on"), odd, loads_sql.UPSERT_STOCKS)
+    assert_matches_sql(
+        warehouse.read("orders").drop("file_id", "line_no"), odd, loads_sql.UPSERT_ORDERS
+    )
+    assert_matches_sql(warehouse.read("stocks").drop(*ARRIVAL_ORDER), odd, loads_sql.UPSERT_STOCKS)
 
 
 def test_further_deliveries_close_and_add_customer_versions(deliver, warehouse):
@@ -140,5 +147,78 @@ def test_further_deliveries_close_and_add_customer_versions(deliver, warehouse):
         merging.extend_customer_history(deliver((day, "customers", records)), warehouse, "t")
     versions = warehouse.read("t").select("first_name", F.day("valid_from"), F.day("valid_to"))
     assert bag(versions) == bag([("Al", 2, None), ("Bo", 2, 3), ("Cy", 3, 4), ("Bo", 4, None)])
-    with pytest.raises(ValueError, match="older"):
-        merging.extend_customer_history(deliver((1, "customers", ["1,Di"])), warehouse, "t")
+
+
+def test_late_files_rewrite_a_customers_history(deliver, warehouse):
+    files = [(1, ["1,Al"]), (2, ["1,Cy"]), (2, ["1,Bo"]), (3, ["1,Al"]), (3, ["2,Di"])]
+    lines = deliver(*[(day, "customers", records) for day, records in files])
+    for arrived in ([0, 3], [2, 4], [1], [0, 1, 2, 3, 4]):
+        merging.extend_customer_history(lines.where(F.col("file_id").isin(arrived)), warehouse, "t")
+    versions = warehouse.read("t").select("first_name", F.day("valid_from"), F.day("valid_to"))
+    assert bag(versions) == bag([("Al", 1, 2), ("Bo", 2, 3), ("Al", 3, None), ("Di", 3, None)])
+
+
+def test_a_late_file_of_a_merged_delivery_wins_only_if_it_is_the_last(frame, deliver, warehouse):
+    lines = deliver(
+        *[(1, "brands", records) for records in (["1,First", "2,Only"], ["1,Second"], ["3,Third"])],
+        *[(1, "stocks", records) for records in (["1,1,5", "2,2,6"], ["1,1,7"], ["3,3,8"])],
+    )
+    merging.open_table(warehouse, "brands", frame("brands", []))
+    merging.open_table(warehouse, "stocks", merging.opening_stocks(frame("stocks", [])))
+    for arrived in (lines.where("file_id % 3 = 1"), lines, lines):
+        version = warehouse.snapshot().version
+        merging.upsert_records(arrived, "brands", warehouse, "brands")
+        merging.upsert_stocks(arrived, warehouse, "stocks")
+    assert warehouse.snapshot().version == version
+    assert bag(warehouse.read("brands").select("brand_name")) == bag(
+        zip(["Second", "Only", "Third"])
+    )
+    assert bag(warehouse.read("stocks").select("quantity")) == bag(zip([7, 6, 8]))
+
+
+def test_a_late_file_is_loaded_once_or_rejected_with_a_cause(
+    spark, deliver, warehouse, monkeypatch
+):
+    files = [(1, "1,A"), (2, "x,B"), (1, "3,C"), (2, "4,D"), (1, "y,E"), (1, "6,F")]
+    lines = deliver(*[(day, "brands", [record]) for day, record in files])
+    monkeypatch.setattr(type(lines), "count", lambda _: pytest.fail("a table was counted again"))
+    for arrived in (2, 4, 5, 6, 6):
+        loading.load_deliveries(lines.where(F.col("file_id") < arrived), warehouse)
+    assert bag(warehouse.read("raw.brands")) == bag([(1, "A"), (3, "C"), (6, "F")])
+    second, late = (f"bad_value in brands, file {file_id}, line 2" for file_id in (1, 4))
+    log = warehouse.read(loading.LOAD_LOG).select(F.day("delivered_on"), "table_rows", "cause")
+    assert bag(log) == bag(
+        [(1, 1, None), (2, 1, second), (1, 2, None), (2, 2, second), (1, 2, late), (1, 3, None)]
+    )
+    stored = spark.read.parquet(*data_files(warehouse.read("raw.brands")))
+    assert stored.columns == RETAIL_SCHEMAS["brands"].names
+
+
+def test_a_backlog_scans_only_its_own_dates_and_is_taken_once(spark, folders, warehouse, capsys):
+    lines = table_scan(spark, folders["odd"], "landing_lines")
+    first, rival = (
+        Backlog(warehouse, ["ledger"], lines.select(*FILE), "delivered_on") for _ in "ab"
+    )
+    with first.taking(first.periods[:-1]):
+        pass
+    with pytest.raises(ConcurrentChange), rival.taking(rival.periods):
+        pass
+    rest = Backlog(warehouse, ["ledger"], lines.select(*FILE), "delivered_on").rows_of(lines)
+    rest.explain("formatted")
+    assert f"EqualTo(delivered_on,{first.periods[-1]})" in capsys.readouterr().out
+    assert bag(rest) == bag(lines.where(F.col("delivered_on") == first.periods[-1]))
+
+
+def test_keys_are_new_changed_or_resent(frame, deliver):
+    stored = {"brands": frame("brands", [(1, "A"), (1, "B"), (2, "C"), (None, "N")])}
+    lines = deliver(
+        (1, "brands", ["1,B", "2,C", "2,X", "3,D", "3,D", ",N", "bad,Z"]),
+        (2, "brands", ["1,A", "2,X", "3,E"]),
+        (3, "brands", []),
+    )
+    rates = resent_record_rates(lines, stored, {"brands": ["brand_id"]})
+    assert [row[2:] for row in rates.orderBy("delivered_on").collect()] == [
+        (6, 1, 1, 1, 1, 1 / 3, 4),
+        (3, 0, 0, 2, 1, 1 / 3, 2),
+        (0, 0, 0, 0, 0, None, 0),
+    ]

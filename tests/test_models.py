@@ -129,6 +129,22 @@ def test_suggested_checks_pass_today_and_catch_damage(spark, folders):
     assert bag(failed) == bag([("quantity is not negative",), ("product_id exists in products",)])
 
 
+def test_suggestions_hold_on_twice_the_rows_and_include_harder_keys(spark, folders):
+    tables = scan_tables(spark, folders["small"], ["customers", "staffs", "stocks"])
+    checks = [it.check for it in suggest_checks(tables, PRIMARY_KEYS)]
+    assert {
+        "manager_id exists in staffs", "store_id, product_id is unique"
+    } <= {it.name for it in checks}
+
+    def with_twin(table):
+        return table.union(
+            table.withColumns({it: F.col(it) + 10**15 for it in table.columns if "_id" in it})
+        )
+
+    grown = {name: with_twin(table) for name, table in tables.items()}
+    assert run_checks(spark, grown, checks).where("outcome <> 'pass'").collect() == []
+
+
 def test_suggestions_cover_all_datasets_and_need_evidence(spark, folders):
     rows = estimates.suggest_checks(spark, folders["small"]).collect()
     assert len({row.dataset for row in rows}) == 9

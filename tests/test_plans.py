@@ -7,12 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import session
-from tallyhouse.checks.scan import run_checks
+from tallyhouse.checks.scan import plan_checks
 from tallyhouse.checks.suites import RAW_CHECKS
-from tallyhouse.operators import audits, marts, rows, sales
+from tallyhouse.operators import audits, listings, marts, rows, sales
+from tallyhouse.operators.keyed import lookup, rows_with_keys
 from tallyhouse.operators.listings import dataset_urls
 from tallyhouse.operators.ranking import with_running_total
-from tallyhouse.schemas import FOREIGN_KEYS
+from tallyhouse.operators.reports import flatten_checks
+from tallyhouse.queries import quality
+from tallyhouse.schemas import FOREIGN_KEYS, PRIMARY_KEYS
 from tallyhouse.sources.landing import good_records, parse_lines
 from tallyhouse.sources.tables import scan_tables, table_scan
 
@@ -67,6 +70,48 @@ def test_a_key_with_a_third_of_the_rows_is_split_across_tasks(
     assert "skew=true" in plan_of(result)
 
 
+def test_a_listing_with_half_the_pages_is_joined_by_many_tasks(spark, as_if_large, monkeypatch):
+    pages = spark.range(40_000).selectExpr(
+        "id AS page_id",
+        "if(id % 2 = 0, 0, id) AS account_id",
+        "timestamp_ntz'2025-01-01' AS exported_at",
+        "int(if(id % 2 = 0, id / 2, 0)) AS page_no",
+        "200 AS http_status",
+        """format_string('{"totalPages":%d,"content":[]}', if(id % 2 = 0, 20001, 1)) AS body""",
+    )
+    tasks = []
+
+    def watched_lookup(*arguments):
+        tasks.append(lookup(*arguments).groupBy(F.spark_partition_id()).count().collect())
+        return lookup(*arguments)
+
+    monkeypatch.setattr(listings, "lookup", watched_lookup)
+    incomplete = listings.page_completeness(pages).where("NOT complete")
+    assert incomplete.select("account_id", "missing_pages").collect() == [(0, 1)]
+    assert max(task["count"] for task in tasks[0]) < 40_000 / 4
+
+
+def test_audits_scan_and_shuffle_each_table_once(spark, folders, tables, plan_of):
+    assert plan_of(quality.orphan_stock_rows(spark, folders["small"])).count("FileScan") == 3
+    keys = plan_of(audits.primary_key_audit(tables, PRIMARY_KEYS))
+    assert keys.count("Exchange hashpartitioning") == len(tables)
+
+
+def test_the_top_level_of_a_record_is_parsed_once(spark, folders, plan_of):
+    plan = plan_of(flatten_checks(table_scan(spark, folders["small"], "check_pages")), "formatted")
+    assert len(re.findall(r"from_json\([^#]*StartsWith\(record#", plan)) == 1
+
+
+def test_few_keys_read_a_small_part_of_a_sorted_ledger(spark, frame, tmp_path):
+    spark.range(400_000, numPartitions=2).write.parquet(str(tmp_path / "ledger"))
+    wanted = frame("id bigint", [(5,), (399_999,), (None,), (10**6,)])
+    found = rows_with_keys(spark.read.parquet(str(tmp_path / "ledger")), wanted, "id")
+    with session.default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert sorted(found.collect()) == [(5,), (399_999,)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 400_000 / 5
+
+
 def test_running_totals_carry_across_ranges_and_ties(spark, as_if_large):
     amounts = spark.range(900).selectExpr("id", "if(id % 3 = 0, 0, id % 17 - 5) amount")
     ranked = with_running_total(amounts, [F.desc("amount"), F.asc("id")], "amount").collect()
@@ -87,9 +132,10 @@ def test_the_store_mart_reads_few_columns_and_never_multiplies_rows(tables, plan
     assert "discount" not in plan and "order_status" not in plan
 
 
-def test_metrics_of_a_table_share_one_scan(spark, tables, plan_of):
+def test_metrics_of_a_table_share_one_scan(tables, plan_of):
     checks = [check for check in RAW_CHECKS if check.dataset == "stores"]
-    assert plan_of(run_checks(spark, tables, checks)).count("FileScan") == 1
+    (fused,), _ = plan_checks(tables, checks)
+    assert plan_of(fused).count("FileScan") == 1
     assert plan_of(audits.reference_audit(tables, FOREIGN_KEYS)).count("FileScan") == len(tables)
 
 

@@ -14,7 +14,8 @@ EXACT = {name: it for name, it in all_queries().items() if it.__module__ != esti
 def test_query_equals_its_sql(spark, folders, name):
     query = EXACT[name]
     sql = getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper())
-    assert_query_matches_sql(spark, query, sql, [folders[it] for it in ("small", "odd", "empty")])
+    tables = [folders[kind] for kind in ("small", "dirty", "odd", "empty")]
+    assert_query_matches_sql(spark, query, sql, tables)
 
 
 @pytest.mark.parametrize("sql", ["SELECT 2 AS a", "SELECT 1 AS b", "SELECT unnest([1, 1]) AS a"])

@@ -5,9 +5,11 @@ from datetime import datetime
 
 import pytest
 
-from tallyhouse.operators.reports import MAX_OPEN_KEYS
+from tallyhouse.operators.listings import dataset_listing_changes
+from tallyhouse.operators.reports import widen_attributes
 from tallyhouse.plans import reporting
-from tallyhouse.plans.reporting import CHECKS_REPORT
+from tallyhouse.plans.reporting import CHECKS_REPORT, DATASETS_REPORT
+from tallyhouse.sources.warehouse import Warehouse
 from tests.comparison import bag
 
 
@@ -42,17 +44,103 @@ def test_columns_arrive_with_their_export_and_earlier_rows_stay(pages, warehouse
     assert {name: new[name] for name in expected} == expected
 
 
-def test_no_value_is_lost_to_a_name_clash(pages):
-    record = {"id": "a", "check_id": "b", "attributes": {"check_id": "c", "attr_check_id": "d"}}
-    (row,) = reporting.report_rows(CHECKS_REPORT, pages(record)).collect()
-    names = ["check_id", "field_check_id", "attr_attr_check_id", "attr_check_id"]
-    assert [row[name] for name in names] == ["a", "b", "c", "d"]
+@pytest.fixture
+def stored(warehouse):
+    """The table of a report after some pages were appended to it."""
+
+    def append(report, saved):
+        with warehouse.transaction() as changes:
+            reporting.append_pages(changes, report, saved)
+        return warehouse.read(report.table)
+
+    return append
 
 
-def test_endless_keys_are_refused_and_not_dropped(pages):
-    record = {"attributes": {f"key{number}": 1 for number in range(MAX_OPEN_KEYS + 1)}}
-    with pytest.raises(ValueError, match="distinct keys"):
-        reporting.report_rows(CHECKS_REPORT, pages(record))
+def test_no_value_is_lost_to_a_name_clash(pages, stored):
+    attributes = {"check_id": "c", "attr_check_id": "d", "": "e"}
+    (row,) = stored(
+        CHECKS_REPORT, pages({"id": "a", "check_id": "b", "attributes": attributes})
+    ).collect()
+    names = ["check_id", "field_check_id", "attr_attr_check_id", "attr_check_id", "attr_"]
+    assert [row[name] for name in names] == ["a", "b", "c", "d", "e"]
+
+
+def test_usual_attributes_are_not_taken_from_fields_of_their_name(pages, stored, warehouse):
+    stored(
+        CHECKS_REPORT,
+        pages({"attributes": {"stage": "Pre"}}, {"stage": "TOP", "attributes": {"Stage": "Post"}}),
+    )
+    usual = CHECKS_REPORT.usual_columns(warehouse.snapshot())
+    assert bag(usual.select("stage", "weight")) == bag([("Pre", None), ("Post", None)])
+
+
+def test_other_spellings_overwrite_no_field(pages, stored, warehouse):
+    saved = pages(
+        {"id": "a", "name": "real", "ID": "other", "Name": "shadow", "x": 1, "X": 2},
+        {"Y": 3},
+        {"y": 4},
+    )
+    reporting.store_dataset_records(saved, warehouse, "records")
+    for table in (stored(DATASETS_REPORT, saved), warehouse.read("records")):
+        first = table.where("id = 'a'").select("name", "field_id", "field_name", "x", "field_x")
+        assert first.collect() == [("real", "other", "shadow", "1", "2")]
+        assert bag(table.select("y")) == bag(zip([None, "3", "4"]))
+
+
+def test_any_number_of_keys_is_stored(pages, warehouse):
+    cells = {f"key{number}": str(number) for number in range(2_500)}
+    reporting.export_reports(warehouse, pages(), pages({"attributes": cells}))
+    assert warehouse.read(CHECKS_REPORT.table).first().asDict().items() >= cells.items()
+    assert len(widen_attributes(pages({"attributes": cells}))[1]) == len(cells)
+
+
+def test_daily_runs_give_the_tables_of_one_backlog_run(spark, pages, warehouse, tmp_path):
+    checks = pages({"attributes": {"muted": "a1"}}, {"muted": "f2", "attributes": {"muted": "a2"}})
+    daily = Warehouse(spark, str(tmp_path / "daily"))
+    for day in (1, 2):
+        reporting.export_reports(daily, pages(), checks.where(f"page_id = {day}"))
+    reporting.export_reports(warehouse, pages(), checks)
+    tables = [it.read(CHECKS_REPORT.table) for it in (daily, warehouse)]
+    assert tables[0].schema == tables[1].schema and bag(tables[0]) == bag(tables[1])
+    assert bag(tables[0].select("muted", "field_muted")) == bag([("a1", None), ("a2", "f2")])
+
+
+def test_a_late_page_file_is_appended_once(warehouse, tmp_path):
+    files = {"1/0_1": '{"content":\n[{"id":"a"}]}', "2/0_2": '{"content":[{"id":"b"},{}]}'}
+    files |= {"2/1_3": '{"content":[{"id":"cut"}', "notes": "{}"}
+    for name, body in files.items():
+        path = tmp_path / "saved" / "check_pages" / "2025-01-01T09-00-00" / f"{name}.json"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(body)
+        reporting.import_page_files(str(tmp_path / "saved"), warehouse)
+    assert warehouse.snapshot().version == 3
+    assert bag(warehouse.read(CHECKS_REPORT.table).select("check_id")) == bag(zip(["a", "b", None]))
+    taken = warehouse.read(reporting.PAGE_LOG).select(
+        "page_id", "usable", "report_rows", "filled_cells"
+    )
+    assert bag(taken) == bag([(1, True, 1, 4), (2, True, 2, 7), (3, False, 0, 0)])
+
+
+def test_only_complete_listings_make_datasets_appear_and_vanish(frame):
+    listings = [
+        (1, {"a": "A", "b": "B"}),
+        (2, {"c": "lost page"}),
+        (1, {"a": "renamed"}),
+        (1, {}),
+        (1, {"b": "back"}),
+    ]
+    rows = []
+    for day, (total, names) in enumerate(listings, 1):
+        body = {
+            "totalPages": total, "content": [{"id": key, "name": it} for key, it in names.items()]
+        }
+        rows.append((day, 1, datetime(2025, 1, day), 0, 200, json.dumps(body)))
+    changes = dataset_listing_changes(frame("dataset_pages", rows))
+    assert bag(
+        changes.selectExpr("day(previous_at)", "day(exported_at)", "change", "dataset_name")
+    ) == bag(
+        [(1, 3, "vanished", "B"), (3, 4, "vanished", "renamed"), (4, 5, "appeared", "back")]
+    )
 
 
 def test_any_frame_can_be_appended_as_text(frame, warehouse):

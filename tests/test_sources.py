@@ -1,5 +1,7 @@
 """CSV files, saved pages and the warehouse. The broken files are made up for the tests."""
 
+import csv
+import io
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -10,10 +12,13 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators.listings import field
 from tallyhouse.session import default_settings
 from tallyhouse.sources import csv_files
-from tallyhouse.sources.landing import STRICT, parse_lines
+from tallyhouse.sources.csv_lines import CsvDataset, read_lines
+from tallyhouse.sources.csv_scan import csv_scan
+from tallyhouse.sources.landing import LENIENT, STRICT, is_record, parse_lines, parse_records
 from tallyhouse.sources.pages import FETCH_ORDER, page_files, read_pages
 from tallyhouse.sources.tables import query_datasets
 from tallyhouse.sources.warehouse import ConcurrentChange, NoSuchTable, Warehouse
+from tallyhouse.sources.workspace import workspace
 from tests.comparison import bag
 from tests.odd_tables import TEXTS
 
@@ -29,46 +34,92 @@ def test_csv_files_lose_nothing(spark, frame, tmp_path):
     assert bag(csv_files.read_csv(spark, str(tmp_path / "out"), written.schema)) == bag(rows)
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_typed_csv_is_lenient_on_length_and_strict_on_type(spark, tmp_path, line_end):
-    (tmp_path / "in.csv").write_text(DIRTY_CSV, newline=line_end)
-    schema = StructType.fromDDL("a int, b string, c int")
-    assert csv_files.read_typed_csv(spark, str(tmp_path / "in.csv"), schema).collect() == [
+@pytest.fixture
+def typed_rows(spark, tmp_path):
+    """The records of a file in order, each with the reason against it, and the tasks that read it.
+    """
+
+    def read(content, columns="a int, b string, c int", dialect=LENIENT):
+        (tmp_path / "in.csv").write_bytes(content.encode())
+        dataset = CsvDataset("t", StructType.fromDDL(columns), str(tmp_path / "in.csv"), dialect)
+        with workspace(spark) as work:
+            lines = read_lines(work, dataset)
+            records = parse_records(lines, "t", dataset.schema, dialect).where(is_record())
+            read.tasks = len({name.split("/")[-1][:10] for name in lines.inputFiles()})
+            return [
+                (*it.record, it.reason) for it in records.orderBy("line_no", "record").collect()
+            ]
+
+    return read
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\r"])
+def test_typed_csv_is_lenient_on_length_and_strict_on_type(typed_rows, end):
+    assert typed_rows(DIRTY_CSV.replace("\n", end)) == [
         (1, None, 2, None),
         (2, None, 3, None),
         (3, "", 4, None),
         (4, "x", None, None),
-        (5, "y", None, "bad value in c"),
-        (6, "NA", 1, "extra fields"),
-        (7, "a\nb", 1, "extra fields"),
-        (8, "c\nd", None, None),
+        (5, "y", None, "bad_value"),
+        (6, "NA", 1, "extra_fields"),
+        (7, f"a{end}b", 1, "extra_fields"),
+        (8, f"c{end}d", None, None),
     ]
 
 
-def test_strict_csv_has_no_padding_and_no_null_token(spark, tmp_path):
-    (tmp_path / "in.csv").write_text(DIRTY_CSV)
-    schema = StructType.fromDDL("a int, b string, c int")
-    rows = csv_files.read_typed_csv(spark, str(tmp_path / "in.csv"), schema, STRICT).collect()
+def test_strict_csv_has_no_padding_and_no_null_token(typed_rows):
+    rows = typed_rows(DIRTY_CSV, dialect=STRICT)
     assert rows[0] == (1, "NULL", 2, None)
-    assert rows[3] == (4, "x", None, "missing fields")
-
-
-def test_a_large_file_without_text_is_split_across_tasks(spark, tmp_path):
-    records = [f"{number},1" for number in range(3_000)]
-    (tmp_path / "in.csv").write_text("\n".join(["a,b", *records, "1", "1,2,"]))
+    assert rows[3] == (4, "x", None, "missing_fields")
+
+
+def test_mixed_line_ends_alter_no_value(typed_rows):
+    rows = typed_rows('a,b\r\n1,x\n2,y\r\n3,z\r4,"\r\n\n\r"\r\n5,end', "line int, reason string")
+    assert rows == [(n, text, None) for n, text in enumerate(["x", "y", "z", "\r\n\n\r", "end"], 1)]
+
+
+@pytest.mark.parametrize(
+    ("records", "broken"),
+    [
+        (['1,"Acme', "2,B", "3,C"], [True, False, False]),
+        (['1,Ac"me', "2,B", '3,C"'], [True, False, True]),
+        (['1,"Acme', "2,B", '3,"C'], [True, False, True]),
+        (["1,A", '2,"B"x', '3,"C""'], [False, True, True]),
+    ],
+)
+def test_a_stray_quote_swallows_no_other_record(typed_rows, records, broken):
+    rows = typed_rows("\n".join(["a,b", *records]), "a int, b string")
+    assert [row[-1] == "broken_quoting" for row in rows] == broken
+
+
+def test_one_file_with_line_breaks_in_values_is_split_across_tasks(spark, typed_rows):
+    # Values that look like records, and one that is longer than several splits.
+    texts = [*TEXTS, '\n7,"x"\n8,y\n', '"\n"', ',\n,']
+    rows = [
+        (n, texts[n % len(texts)], texts[n % 7]) for n in range(1_500)
+    ] + [(1_500, "9,z\n" * 9_000, "")]
+    content = io.StringIO()
+    csv.writer(content, quoting=csv.QUOTE_STRINGS).writerows([("a", "b", "c"), *rows])
     with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
-        schema = StructType.fromDDL("a int, b int")
-        rows = csv_files.read_typed_csv(spark, str(tmp_path / "in.csv"), schema)
-        assert rows.rdd.getNumPartitions() > 1
-        last = [(1, None, None), (1, 2, "extra fields")]
-        assert bag(rows) == bag([(number, 1, None) for number in range(3_000)] + last)
+        found = typed_rows(content.getvalue(), "a int, b string, c string", STRICT)
+    assert typed_rows.tasks > 5
+    assert found == [(*row, None) for row in rows]
 
 
 def test_csv_scan_infers_types_past_missing_values(spark, tmp_path):
     (tmp_path / "in.csv").write_text("n,x.y,ok,word,none\n007,1,true,a,NaN\nN/A,2.5,NULL,1,\n")
-    scanned = csv_files.csv_scan(spark, str(tmp_path / "in.csv"))
+    scanned = csv_scan(spark, str(tmp_path / "in.csv"))
     assert [kind for _, kind in scanned.dtypes] == ["bigint", "double", "boolean", *["string"] * 2]
-    assert scanned.collect() == [(7, 1.0, True, "a", None), (None, 2.5, None, "1", None)]
+    assert bag(scanned) == bag([(7, 1.0, True, "a", None), (None, 2.5, None, "1", None)])
+
+
+def test_csv_scan_finds_columns_by_each_files_header(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("a,b\n1,x\n")
+    (tmp_path / "2.csv").write_text('"B", a ,a\ny,2,z\n')
+    assert bag(csv_scan(spark, str(tmp_path))) == bag([(1, "x"), (2, "y")])
+    (tmp_path / "3.csv").write_text("a\n1,2\n")
+    with pytest.raises(ValueError, match="wider"):
+        csv_scan(spark, str(tmp_path))
 
 
 def test_tables_parsed_together_must_agree_on_types(frame):
@@ -77,11 +128,29 @@ def test_tables_parsed_together_must_agree_on_types(frame):
         parse_lines(frame("landing_lines", []), schemas)
 
 
-def test_page_files_are_read_in_page_order(spark, tmp_path):
-    for number, ids in ((10, '{"id":"c"}'), (9, '{"id":"a"},\n{"id":"b"}')):
-        (tmp_path / f"page-{number}.json").write_text(f'{{"content": [{ids}]}}\n')
-    records = read_pages(page_files(spark, str(tmp_path), datetime(2025, 1, 1)), "id")
-    assert records.orderBy(*FETCH_ORDER).select(field("id")).collect() == [("a",), ("b",), ("c",)]
+def test_page_files_of_several_listings_stay_apart(spark, tmp_path):
+    files = {"7/0_10": '{"id":"c"}', "7/1_9": '{"id":"a"},\n{"id":"b"}', "8/0_11": '{"id":"d"}'}
+    for name, ids in files.items():
+        path = tmp_path / "2025-01-01T09-00-00.5" / f"{name}.json"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(f'{{"content": [{ids}]}}\n')
+    records = read_pages(page_files(spark, str(tmp_path)), "id").orderBy(*FETCH_ORDER)
+    assert records.select("account_id", field("id")).collect() == [
+        (7, "a"), (7, "b"), (7, "c"), (8, "d")
+    ]
+    assert records.first().exported_at == datetime(2025, 1, 1, 9, 0, 0, 500_000)
+
+
+def test_views_keep_areas_apart_and_follow_the_warehouse(spark, frame, tmp_path):
+    warehouse = Warehouse(spark.newSession(), str(tmp_path))
+    for number, name in enumerate(["a.t", "b.t", "a_b.c", "a.b_c", "a.t"]):
+        with warehouse.transaction() as changes:
+            changes.append(name, frame("n int", [(number,)]))
+        warehouse.snapshot().register_views()
+    sums = "SELECT " + ", ".join(
+        f"(SELECT sum(n) FROM {it})" for it in ("a_t", "b_t", "`a_b.c`", "`a.b_c`")
+    )
+    assert warehouse.spark.sql(sums).collect() == [(4, 1, 2, 3)]
 
 
 def test_any_query_text_runs_without_touching_the_session(spark, frame):

@@ -5,6 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.checks.check import Check
+from tallyhouse.checks.metrics import FailedRows
 from tallyhouse.plans.loading import QUARANTINE
 from tallyhouse.plans.merging import set_aside_table
 from tallyhouse.queries import loads_sql, streams_sql
@@ -14,7 +16,7 @@ from tallyhouse.sources.pages import FETCH_ORDER, parse_pages
 from tallyhouse.sources.tables import table_scan, table_stream
 from tallyhouse.streaming import checks, loads, marts
 from tests.comparison import assert_matches_sql, bag
-from tests.odd_tables import odd_tables, write_table
+from tests.odd_tables import DAYS, odd_tables, write_table
 
 
 @pytest.fixture
@@ -59,10 +61,24 @@ def test_each_line_is_loaded_or_set_aside_once(spark, odd, feed, warehouse):
     rejected = warehouse.read(QUARANTINE).select(*columns)
     assert_matches_sql(rejected, odd, loads_sql.QUARANTINE_BAD_RECORDS)
     sums = [F.sum(name).alias(name) for name in ("loaded_rows", "rejected_rows", "flagged_rows")]
-    results = warehouse.read(loads.BATCH_RESULTS).groupBy("delivered_on", "dataset").agg(*sums)
+    results = warehouse.read(loads.BATCH_LOG).groupBy("delivered_on", "dataset").agg(*sums)
     assert_matches_sql(results, odd, streams_sql.INCREMENTAL_CHECK_AND_LOAD)
 
 
+def test_a_users_checks_get_a_result_for_each_batch(spark, warehouse, tmp_path):
+    for number, records in enumerate((["1,1,-1", "1,2,-2"], ["1,1,0"], ["1,3,-3", "bad"])):
+        lines = [(number, place, "stocks", DAYS[0], it) for place, it in enumerate(records, 2)]
+        write_table(tmp_path, "landing_lines", lines, f"{number}.parquet")
+    negative = Check("stocks", FailedRows("quantity < 0"), name="negative")
+    faulty = Check("stocks", FailedRows("1 / quantity > 0"), name="faulty")
+    stream = table_stream(spark, str(tmp_path), "landing_lines", max_batch_bytes=1)
+    loads.incremental_load(stream, warehouse, [negative, faulty])
+    results = warehouse.read(loads.BATCH_RESULTS).join(warehouse.read(loads.BATCH_LOG), "batch")
+    assert bag(results.select("check_name", "value", "flagged_rows")) == bag(
+        [*[("negative", n, n) for n in (2, 0, 1)], *[("faulty", None, n) for n in (2, 0, 1)]]
+    )
+
+
 def test_each_item_is_accepted_or_quarantined_once(spark, odd, feed, warehouse):
     products = table_scan(spark, odd, "products")
     feed(lambda items: loads.screen_items(items, products, warehouse, "good", "bad"), "order_items")
