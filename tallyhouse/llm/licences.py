@@ -9,7 +9,6 @@ from tallyhouse.functions.columns import let
 from tallyhouse.llm.licence_texts import standard_texts
 from tallyhouse.llm.tasks import doc_id, row_key, whole_text
 from tallyhouse.operators.keyed import lookup
-from tallyhouse.session import literal_frame
 
 # Spellings that mean the same in a licence, each with the one that stands for both. They match at
 # the start of a word, so that inflected forms follow.
@@ -46,21 +45,27 @@ _LIST_MARKER = rf"{_MARGIN}\(?(?:\d{{1,2}}|[a-h])[.)](?=[ \t]+\p{{L}})"
 
 
 def known_licences(spark: SparkSession, folder: str | None = None) -> DataFrame:
-    """``licence`` and ``text`` of the built-in texts, and of each file ``<licence>.txt`` in a folder."""
-    known = literal_frame(spark, standard_texts(), "licence string, text string")
+    """``licence`` and ``text`` of the built-in texts and of each ``<licence>.txt`` in a folder."""
+    rows = [
+        F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text"))
+        for name, text in standard_texts()
+    ]
+    known = spark.range(1).select(F.inline(F.array(*rows)))
     if folder is None:
         return known
     files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
-    return known.union(files.select(F.regexp_replace("_metadata.file_name", r"\.txt$", ""), "value"))
+    return known.union(
+        files.select(F.regexp_replace("_metadata.file_name", r"\.txt$", ""), "value")
+    )
 
 
 def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """Per document: ``doc_id``, the sorted ``licences`` it grants and whether it ``is_licence_text``.
+    """Per document: ``doc_id``, the sorted ``licences`` it grants, and ``is_licence_text``.
 
     The entire text is looked up among the ``known_licences``, and so is each entire paragraph and
-    line, which is where a longer document keeps its notice. Case, punctuation, spacing, list markers,
-    copyright lines and ``EQUIVALENT_SPELLINGS`` make no difference; any other word does. A null or
-    empty text grants nothing, and a text known under several licences grants them all.
+    line, which is where a longer document keeps its notice. Case, punctuation, spacing, list
+    markers, copyright lines and ``EQUIVALENT_SPELLINGS`` make no difference; any other word does. A
+    null or empty text grants nothing, and a text known under several licences grants them all.
     """
     known = known_licences(docs.sparkSession) if known is None else known
     digests = (
@@ -76,7 +81,9 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
         units.select("key", "place", F.sha2("unit", 256).alias("digest"))
         .join(digests, "digest")
         .groupBy("key")
-        .agg(F.sort_array(F.collect_set("licence")).alias("licences"), F.min("place").alias("place"))
+        .agg(
+            F.sort_array(F.collect_set("licence")).alias("licences"), F.min("place").alias("place")
+        )
     )
     return lookup(docs.select(row_key(), doc_id()), found, "key").select(
         "doc_id",
@@ -97,7 +104,8 @@ def _standard_spelling(text: Column) -> Column:
     for variant, standard in EQUIVALENT_SPELLINGS.items():
         respelled = F.regexp_replace(respelled, f"(?<![a-z]){variant}", standard)
     # One search spares most texts all those replacements.
-    return F.when(text.rlike(f"(?<![a-z])(?:{'|'.join(EQUIVALENT_SPELLINGS)})"), respelled).otherwise(text)
+    has_variant = text.rlike(f"(?<![a-z])(?:{'|'.join(EQUIVALENT_SPELLINGS)})")
+    return F.when(has_variant, respelled).otherwise(text)
 
 
 def _units(lines: Column) -> Column:
