@@ -16,11 +16,13 @@ _CONTAINERS = frozenset("article center div form html main section td".split())
 _FRAME_TAGS = frozenset("aside button dialog fieldset footer form header menu nav select".split())
 _FRAME_WORDS = frozenset(
     "ad ads adsense advert advertisement advertising alert banner breadcrumb breadcrumbs comment"
-    " comments complementary consent contentinfo cookie cookies copyright discussion foot footer gdpr"
-    " header hidden login masthead menu modal nav navbar navigation newsletter notice pager"
+    " comments complementary consent contentinfo cookie cookies copyright discussion foot footer"
+    " gdpr header hidden login masthead menu modal nav navbar navigation newsletter notice pager"
     " pagination popup promo recommended related replies reply respond search share sharing side"
     " sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Those of the frame that rightly hold a headline.
+_HEADERS = frozenset("banner header masthead topbar".split())
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 # A name that starts like this tells a state or a topic, as "has-sidebar" and "tag-cookies" do.
 _QUALIFIER = re.compile(r"(has|with|no|tag|category)[-_]")
@@ -60,7 +62,7 @@ class ArticleReader:
         # If the headline or nearly all text never differs, the pages are copies of one article.
         headlines = [role for role in _roles(self._root) if role.tag == "h1" and role.chars]
         same_headline = headlines and not any(role.varying for role in headlines)
-        if self._root.varying < (0.5 if same_headline else 0.1) * plain.varying:
+        if self._root.varying < (0.5 if same_headline else 0.1) * (plain.chars - plain.link_chars):
             self._root = plain
         _score(self._root, 1.0)
 
@@ -80,10 +82,10 @@ class ArticleReader:
         region = _widened(body)
         texts = list(_texts(*region[-1]))
         if not region[-1][1].has_headline:
-            headlines = [path for path in paths[: paths.index(region)] if path[-1][1].tag == "h1"]
+            headlines = [path for path in paths[: paths.index(body)] if path[-1][1].tag == "h1"]
             if headlines and not any(role.is_frame for _, role in headlines[-1]):
-                node, role = headlines[-1][-1]
-                texts[:0] = _texts(node, role) if role.varying else []
+                (_, box), (node, role) = headlines[-1][-2:]
+                texts[:0] = _texts(node, role) if role.varying and not _is_links(box) else []
         return texts
 
 
@@ -92,41 +94,61 @@ _Path = tuple[tuple[Node, _Role], ...]
 
 def _assess(term: Term, trust_literals: bool) -> _Role:
     children = [_assess(child, trust_literals) for child in term.children]
-    tag, *names = term.label.split(".")
-    words = {word for name in names if not _QUALIFIER.match(name) for word in re.split(r"[\d_-]", name)}
-    is_literal = trust_literals and term.literal is not None and term.pages >= _MIN_PAGES_FOR_LITERAL
-    own = 0 if is_literal else term.chars - term.link_chars
+    tag, *names = term.label.partition(":")[0].split(".")
+    telling = [name for name in names if not _QUALIFIER.match(name)]
+    words = {word for name in telling for word in re.split(r"[\d_-]", name)}
+    is_literal = term.literal is not None and term.pages >= _MIN_PAGES_FOR_LITERAL
+    own = 0 if trust_literals and is_literal else term.chars
     content = [child for child in children if not child.is_frame]
+    running_text = filter(_is_running_text, content)
+    # Some sites wrap a whole page in a form, or in a box named after all that it holds.
+    wraps_page = (tag == "form" or tag not in _FRAME_TAGS) and not words & _HEADERS
+    wraps_page &= any(child.has_headline and child.tag != "h1" for child in content)
     return _Role(
         term,
         tag,
         {child.term.label: child for child in children},
-        is_frame=tag in _FRAME_TAGS or bool(words & _FRAME_WORDS),
+        is_frame=(tag in _FRAME_TAGS or bool(words & _FRAME_WORDS)) and not wraps_page,
         is_marked_article=tag in ("article", "main") or bool(words & _ARTICLE_WORDS),
-        has_headline=tag == "h1" or any(child.has_headline for child in children),
+        has_headline=any(it.has_headline or tag == "h1" and it.varying for it in children),
         chars=term.chars + sum(child.chars for child in content),
         link_chars=term.link_chars + sum(child.link_chars for child in content),
         varying=own + sum(child.varying for child in content),
-        prose=own + sum(child.prose for child in content if _is_running_text(child)),
+        prose=max(own - term.link_chars, 0) + sum(it.prose for it in running_text),
     )
 
 
 def _is_running_text(role: _Role) -> bool:
     """Whether an element is a paragraph or the like of its parent, rather than a box of its own."""
     if role.tag not in _CONTAINERS:
-        return True
+        return not _lists_records(role)
     return _repeats(role) and (role.tag == "section" or set(role.children) == {TEXT})
 
 
 def _repeats(role: _Role) -> bool:
-    return role.term.repeated or bool(role.term.group)
+    return role.term.seen > role.term.pages
+
+
+def _is_headed(role: _Role) -> bool:
+    return any(child.tag == "h1" and child.varying for child in role.children.values())
+
+
+def _is_links(role: _Role) -> bool:
+    return 2 * role.link_chars > role.chars
 
 
 def _is_record(role: _Role) -> bool:
-    """Whether an element is one of a list of boxes with several fields, as a comment is."""
+    """Whether an element is one of a list of boxes with the same few fields, as a comment is."""
+    fields = [child for child in role.children.values() if child.tag not in ("ol", "ul")]
     is_box = role.tag in ("article", "div", "li") and not role.has_headline
-    named_fields = any("." in label or label in _CONTAINERS for label in role.children)
-    return is_box and role.term.repeated and len(role.children) > 1 and (named_fields or role.tag != "li")
+    is_chapter = role.tag == "div" and any(child.tag == "h2" for child in fields)
+    has_fixed_field = any(child.term.seen == role.term.seen for child in fields)
+    return is_box and role.term.repeated and len(fields) > 1 and has_fixed_field and not is_chapter
+
+
+def _lists_records(role: _Role) -> bool:
+    inner = [it for it in role.children.values() if 2 * it.chars > role.chars]
+    return _is_record(role) or any(map(_lists_records, inner))
 
 
 def _roles(role: _Role) -> Iterator[_Role]:
@@ -137,10 +159,12 @@ def _roles(role: _Role) -> Iterator[_Role]:
 
 
 def _score(role: _Role, trust: float) -> None:
-    # A frame is only discounted, since some sites wrap a whole page in a form.
+    # A frame is only discounted, since a name can mislead.
     trust *= (0.001 if role.is_frame else 1) * (0.1 if _is_record(role) else 1)
     if role.tag in _CONTAINERS and role.term.pages:
-        favour = (1 + 2 * role.is_marked_article) * (1 + 2 * role.has_headline)
+        favour = (1 + 2 * role.is_marked_article) * (
+            1 + 2 * role.has_headline + 6 * _is_headed(role)
+        )
         role.score = trust * favour * (1 + role.prose / role.term.pages)
     for child in role.children.values():
         _score(child, trust)
@@ -164,8 +188,10 @@ def _widened(body: _Path) -> _Path:
     articles = [depth for depth, (_, role) in enumerate(body) if role.tag == "article"]
     if articles:
         return body[: articles[-1] + 1]
-    role = body[-1][1]
-    return body[:-1] if _repeats(role) and not role.has_headline else body
+    if len(body) == 1 or body[-1][1].has_headline:
+        return body
+    (_, parent), (_, role) = body[-2:]
+    return body[:-1] if _repeats(role) or len(body) > 2 and _is_headed(parent) else body
 
 
 def _texts(node: Node, role: _Role) -> Iterator[str]:
@@ -174,8 +200,9 @@ def _texts(node: Node, role: _Role) -> Iterator[str]:
         if child.label == TEXT:
             yield child.text
         elif inner.is_frame and inner.has_headline and role.tag != "html":
-            for path in _paths(((child, inner),)):
-                yield from _texts(*path[-1]) if path[-1][1].tag == "h1" and path[-1][1].varying else ()
+            for *_, (found, its_role) in _paths(((child, inner),)):
+                if its_role.tag == "h1" and its_role.varying:
+                    yield from _texts(found, its_role)
         elif not _is_aside(inner, role):
             yield from _texts(child, inner)
 
@@ -186,7 +213,10 @@ def _is_aside(role: _Role, parent: _Role) -> bool:
         return True
     if role.term.label in ("p", *HEADINGS) or role.tag in ("h1", "li", "td", "th", "tr"):
         return False
-    if not role.varying or 2 * role.link_chars > role.chars:
+    if role.has_headline:
+        return False
+    # A plain list or table that never differs is more likely that of one much-copied article.
+    is_template = not role.varying and (role.tag in _CONTAINERS or "." in role.term.label)
+    if is_template or _is_links(role):
         return True
-    lists_records = _is_record(role) or any(map(_is_record, role.children.values()))
-    return lists_records and not role.has_headline and parent.score > max(it.score for it in _roles(role))
+    return _lists_records(role) and parent.score > max(it.score for it in _roles(role))

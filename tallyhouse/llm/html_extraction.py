@@ -24,14 +24,16 @@ _MERGES_PER_HOST = 256
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """Per ``host``: its ``n_pages``, its ``wrapper``, and that as a readable ``expression``.
 
-    Each task generalises over the pages that it reads, and the partial wrappers of a host are merged
-    in two levels. No page is shuffled, and a huge host is spread over all tasks. Pages whose URL is
-    null or has no host are left out.
+    Each task generalises over the pages that it reads, and the partial wrappers of a host are
+    merged in two levels. No page is shuffled, and a huge host is spread over all tasks. Pages whose
+    URL is null or has no host are left out.
     """
     hosted = pages.select(_host(), _html()).where(F.col("host") != "")
     wrappers = map_batches(hosted, _generalise, _WRAPPERS, column="html")
     for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(_MERGES_PER_HOST))], ["host"]):
-        ordered = wrappers.select("host", "wrapper").repartition(*keys).sortWithinPartitions("host", "wrapper")
+        ordered = wrappers.select("host", "wrapper").repartition(*keys).sortWithinPartitions(
+            "host", "wrapper"
+        )
         wrappers = map_batches(ordered, _generalise, _WRAPPERS, column="wrapper")
     return wrappers
 
@@ -39,12 +41,14 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """Per page: ``page_id``, ``url`` and the article's ``text``, a line for each block.
 
-    ``wrappers`` are by default inferred from these same pages. A page without a wrapper, or one that
-    its host's wrapper doesn't describe, is read by a wrapper of its own. The text is empty if the
-    page has no article, as with null or empty ``html``. A ``<br>`` ends a block.
+    ``wrappers`` are by default inferred from these same pages. A page without a wrapper, or one
+    that its host's wrapper doesn't describe, is read by a wrapper of its own. The text is empty if
+    the page has no article, as with null or empty ``html``. A ``<br>`` ends a block.
     """
     wrappers = keep(infer_wrappers(pages)) if wrappers is None else wrappers
-    named = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), _host(), _html())
+    named = pages.select(
+        F.col("page_id").cast("long"), F.col("url").cast("string"), _host(), _html()
+    )
     wrapped = named.join(wrappers.select("host", "wrapper"), "host", "left").drop("host")
     return map_batches(wrapped, _extract, "page_id long, url string, text string")
 

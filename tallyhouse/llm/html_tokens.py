@@ -23,6 +23,8 @@ _IMPLIED_ENDS = {
     "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"},
     "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"},
 }
+# Elements that sites use for any purpose, so that only their content tells which.
+_BOXES = frozenset("center div ol section table td tr ul".split())
 # Deeper elements still separate blocks, but become siblings.
 _MAX_DEPTH = 100
 
@@ -36,7 +38,11 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 
 @dataclass(slots=True, eq=False)
 class Node:
-    """A block element, labelled ``tag.name.name`` by its id, role and classes; or a ``TEXT``."""
+    """A block element, labelled ``tag.name.name`` by its id, role and classes; or a ``TEXT``.
+
+    A box that holds a headline has ``:headline`` added. One without a name has ``:links``,
+    ``:boxes`` or ``:blocks`` added, so that a bare menu and a bare article are different tokens.
+    """
 
     label: str
     children: list[Node] = field(default_factory=list)
@@ -94,9 +100,30 @@ def parse_page(page: str) -> Node:
             nodes.append(node)
             open_counts[tag] += 1
     end_text()
+    _label_boxes(root)
     return root
 
 
+def _label_boxes(node: Node) -> tuple[int, int, bool]:
+    """Returns a node's characters, those in links, and whether it holds a headline."""
+    if node.label == TEXT:
+        return len(node.text), node.link_chars, False
+    tag, _, names = node.label.partition(".")
+    only_boxes = all(child.label.partition(".")[0] in ("div", "section") for child in node.children)
+    chars, link_chars, has_headline = 0, 0, tag == "h1"
+    for more, linked, headline in map(_label_boxes, node.children):
+        chars += more
+        link_chars += linked
+        has_headline |= headline
+    if tag in _BOXES and has_headline:
+        node.label += ":headline"
+    elif tag in _BOXES and not names and 2 * link_chars > chars:
+        node.label += ":links"
+    elif node.label in ("div", "td") and any(child.label != TEXT for child in node.children):
+        node.label += ":boxes" if only_boxes else ":blocks"
+    return chars, link_chars, has_headline
+
+
 def _unescaped(text: str) -> str:
     try:
         return html.unescape(text)
@@ -112,10 +139,11 @@ def _end_tag(tag: str) -> re.Pattern:
 
 @functools.lru_cache(maxsize=4096)
 def _label(tag: str, attributes: str) -> str:
-    """The tag and its names. A trailing number, as in ``post-17``, differs by page and is left out."""
-    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
-    names = " ".join(values.get(key, "") for key in ("id", "role", "class")).split()
+    """The tag and its names, without trailing numbers as in ``post-17``, which differ by page."""
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    given = " ".join(values.get(key, "") for key in ("id", "role", "class"))
+    names = re.sub(r"(?<=[a-z])(?=[A-Z][a-z])", "-", given).lower().split()
     names = [re.sub(r"[-_]\d+$|\d{3,}$|[^\w-]", "", name) for name in names]
-    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
+    if "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", ""):
         names.append("hidden")
     return ".".join([tag, *sorted(set(names) - {""})])

@@ -1,9 +1,9 @@
 """Wrappers: union-free regular expressions that describe the pages of a host.
 
-As in Crescenzi, Mecca and Merialdo, "Towards Automatic Data Extraction from Large Web Sites" (2001),
-a wrapper starts as one page and is generalised by aligning it with each further one. Texts that
-differ become slots. A tag that the wrapper expects later, or not at all, makes something optional;
-one that it has already passed makes the stretch since then a repeated group.
+As in Crescenzi, Mecca and Merialdo, "Towards Automatic Data Extraction from Large Web Sites"
+(2001), a wrapper starts as one page and is generalised by aligning it with each further one. Texts
+that differ become slots. A tag that the wrapper expects later, or not at all, makes something
+optional; one that it has already passed makes the stretch since then a repeated group.
 
 A label occurs once among its siblings, so aligning needs no backtracking, and two wrappers align
 just as a wrapper and a page do. That lets parts of a host be learned apart and merged.
@@ -92,8 +92,10 @@ class Wrapper:
         term.pages += other.pages
         _observe(term, other.seen, other.chars, other.link_chars, other.literal)
 
-    def _align[Token: (Node, Term)](self, parent: Term, tokens: list[Token]) -> list[tuple[Term, Token]]:
-        """Pair each token with a child of ``parent``, generalising the children at each mismatch."""
+    def _align[Token: (Node, Term)](self, parent: Term, tokens: list[Token]) -> list[
+        tuple[Term, Token]
+    ]:
+        """Pair each token with a child of ``parent``, generalising those at each mismatch."""
         terms, pairs, cursor = parent.children, [], 0
         labels = [term.label for term in terms]
         known = set(labels)
@@ -150,7 +152,7 @@ def _observe(term: Term, seen: int, chars: int, link_chars: int, literal: int |
 
 
 def expression(term: Term) -> str:
-    """A wrapper as a regular expression over tags, ``#text`` for a slot and ``#same`` for a literal."""
+    """A wrapper as a regular expression over tags: ``#text`` is a slot, ``#same`` a literal."""
     if term.label == TEXT:
         return TEXT if term.literal is None else "#same"
     parts, group = [f"<{term.label}>"], 0

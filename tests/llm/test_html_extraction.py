@@ -16,7 +16,7 @@ from tallyhouse.llm.wrappers import MAX_TERMS, Term, Wrapper, expression
 from tests.comparison import bag
 from tests.llm.corpus import PAGES, with_clashing_columns, words
 
-# One site with semantic tags, one with telling class names, and three whose names say nothing.
+# Sites with semantic tags, with telling or misleading names, and with names that say nothing.
 SITES = {
     "semantic": """<header><h1>The Site</h1>{menu}</header><main><article><header><h1>{title}</h1>
         </header>{body}<aside>{other}</aside><footer>{other}</footer></article>
@@ -31,6 +31,14 @@ SITES = {
         <div class="z">{comments}</div></div><div class="w">All ours since 1999</div>""",
     "table": """<form><table><tr><td class="a">{menu}<td class="b"><h1>{title}</h1>{body}
         <td class="c">{other}</table></form>""",
+    "bare": """<div>{menu}</div><div>{other}</div><div><h1>{title}</h1>{body}</div>
+        <div>{comments}</div><div>All ours since 1999</div>""",
+    "baretable": """<table><tr><td colspan=3>The Site<tr><td>{menu}<td><h1>{title}</h1>{body}
+        <td><p>{other}</p><tr><td>{other}</table>""",
+    "masthead": """<div class="a"><h1>The Site</h1>{menu}</div><div class="b"><h2>{title}</h2>{body}
+        </div><div class="c">{comments}</div>""",
+    "wrapped": """<div class="content-sidebar-wrap"><div class="storyBody"><h1>{title}</h1>
+        <div class="adSlot">{other}</div>{body}</div><div class="sideBar"><p>{other}</div></div>""",
 }
 
 
@@ -42,7 +50,10 @@ def site_page(site, page_id):
         return " ".join(words(source, source.randint(5, most)))
 
     title = sentence(8)
-    blocks = [(source.choice(["p"] * 5 + ["h2", "blockquote"]), sentence()) for _ in range(page_id % 7 + 1)]
+    blocks = [
+        (source.choice(["p"] * 5 + ["h2", "blockquote"]), sentence())
+        for _ in range(page_id % 7 + 1)
+    ]
     content = SITES[site].format(
         id=page_id,
         title=title,
@@ -112,9 +123,11 @@ def test_a_merged_wrapper_matches_every_page_of_its_parts(some, others):
         ("<nav>no</nav><div class=ad>no</div><article></article>", []),
         ("<div class=ad>no</div>", []),
         ("just text", ["just text"]),
+        ("<table><tr><td><p>one<p>two<td><p>three</table>", ["one", "two", "three"]),
+        ("<div><h1>a</h1><div id=x><p>b</div><aside>no</aside><div id=y>c</div>", ["a", "b", "c"]),
         ("<div>" * 5000 + "deep", ["deep"]),
     ],
-    ids=range(8),
+    ids=range(10),
 )
 def test_broken_and_tricky_markup(page, blocks):
     assert article_of(page) == blocks
@@ -122,8 +135,8 @@ def test_broken_and_tricky_markup(page, blocks):
 
 def test_articles_of_differently_built_sites(frame):
     rows, expected = [], {}
-    for page_id in range(100):
-        site = list(SITES)[page_id % len(SITES)]
+    for page_id in range(20 * len(SITES)):
+        site = list(SITES)[page_id // 20]
         content, expected[page_id] = site_page(site, page_id)
         rows.append((page_id, f"https://{site}.example/{page_id}", content))
     pages = frame(PAGES, rows).repartition(4)
