@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.queries import Query
-from tallyhouse.schemas import SOURCE_SCHEMAS
 from tallyhouse.session import concurrently
 
 
@@ -23,11 +22,9 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
 
 def run_sql(folder: str | Path, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SOURCE_SCHEMAS:
-            path = Path(folder, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 
