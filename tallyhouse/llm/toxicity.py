@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import sized_batches
 from tallyhouse.llm.tasks import Batches, doc_id, map_batches, row_key, ship_library, whole_text
-from tallyhouse.operators.keyed import lookup
 from tallyhouse.sources.workspace import Workspace, workspace
 
 THRESHOLD = 0.7
@@ -68,10 +67,11 @@ class Lexicon:
 ENGLISH_INSULTS = Lexicon(
     {
         "asshole*": 1.5, "bastard*": 1.0, "bitch*": 1.5, "clown": 0.5, "cretin*": 1.0,
-        "disgusting": 0.6, "dumb": 0.6, "dumbass": 1.5, "fool": 0.5, "fuck*": 1.5, "go to hell": 1.5,
-        "hate you": 1.0, "idiot*": 1.0, "imbecile*": 1.0, "jerk": 0.6, "kill yourself": 3.0,
-        "loser*": 0.8, "moron*": 1.0, "pathetic": 0.7, "scum": 1.0, "scumbag*": 1.5, "shit*": 1.0,
-        "shut up": 0.7, "stupid": 0.8, "trash": 0.5, "ugly": 0.4, "worthless": 0.7,
+        "disgusting": 0.6, "dumb": 0.6, "dumbass": 1.5, "fool": 0.5, "fuck*": 1.5,
+        "go to hell": 1.5, "hate you": 1.0, "idiot*": 1.0, "imbecile*": 1.0, "jerk": 0.6,
+        "kill yourself": 3.0, "loser*": 0.8, "moron*": 1.0, "pathetic": 0.7, "scum": 1.0,
+        "scumbag*": 1.5, "shit*": 1.0, "shut up": 0.7, "stupid": 0.8, "trash": 0.5, "ugly": 0.4,
+        "worthless": 0.7,
     },
     (
         "bastard file", "circus clown", "class clown", "clown fish", "dumb luck", "dumb waiter",
@@ -105,24 +105,22 @@ def learn_lexicon(
     max_terms: int = 20_000,
     min_lift: float = 5.0,
     min_surprise: float = 12.0,
+    max_labels: int = 500_000,
 ) -> Lexicon:
-    """Extend and reweigh ``seed`` from all documents that ``labels`` marks ``toxic`` 0 or 1.
+    """Extend and reweigh ``seed`` from the documents that ``labels`` marks ``toxic`` 0 or 1.
 
     A word or stem becomes a term if it is at least ``min_lift`` times as frequent in toxic text as
     in clean, and chance would do that with probability below ``exp(-min_surprise)``. A term's uses
     count once per document and once per pair of neighbouring words, so that copies of one toxic
     text don't make all its rare words toxic. The lexicon holds the ``max_terms`` surest at most.
     Null and contradictory labels are ignored; without any label the result is ``seed``.
+
+    Of more than ``max_labels`` labels, a random sample of that size is learned from. It is sent to
+    the tasks that read the corpus, so no text is shuffled to meet its label.
     """
-    verdicts = (
-        labels.where(F.col("toxic").cast("int").isin(0, 1))
-        .groupBy(doc_id())
-        .agg(F.avg(F.col("toxic").cast("int")).alias("share"))
-        .where(F.col("share").isin(0, 1))
-        .select("doc_id", (F.col("share") == 1).alias("toxic"))
-    )
     with workspace(docs.sparkSession) as work:
-        labelled = lookup(docs.select(doc_id(), whole_text()), verdicts, "doc_id", "inner")
+        verdicts = F.broadcast(_verdicts(labels, max_labels))
+        labelled = docs.select(doc_id(), whole_text()).join(verdicts, "doc_id")
         examples = work.store(labelled.select(row_key(), "toxic", "text"))
         counts = map_batches(examples, _count_terms, "term string, toxic long, clean long")
         counts = work.store(_per_term(counts))
@@ -131,7 +129,9 @@ def learn_lexicon(
             return seed
         prior = totals.toxic / (totals.toxic + totals.clean)
         convincing = (_log_lift(prior) >= math.log(min_lift)) & (_surprise(prior) >= min_surprise)
-        shortlist = counts.where(convincing).orderBy(_surprise(prior).desc(), "term").limit(max_terms)
+        shortlist = counts.where(convincing).orderBy(
+            _surprise(prior).desc(), "term"
+        ).limit(max_terms)
         weights = {_folded_term(term): weight for term, weight in seed.weights.items()}
         trial = replace(seed, weights={row.term: 1.0 for row in shortlist.collect()} | weights)
         hits = _store_hits(work, examples, trial)
@@ -153,6 +153,15 @@ def learn_lexicon(
         return _calibrated(learned, _store_hits(work, examples, learned))
 
 
+def _verdicts(labels: DataFrame, max_labels: int) -> DataFrame:
+    """Whether each of at most ``max_labels`` unanimously labelled documents is ``toxic``."""
+    usable = labels.select(doc_id(), F.col("toxic").cast("int")).where("toxic IN (0, 1)")
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(usable.count(), 1)))
+    shares = usable.where(draw < max_labels).groupBy("doc_id").agg(F.avg("toxic").alias("share"))
+    chosen = shares.where("share IN (0, 1)").orderBy(draw, "doc_id").limit(max_labels)
+    return chosen.select("doc_id", (F.col("share") == 1).alias("toxic"))
+
+
 def fold(text: str) -> str:
     """The words of a text in plain lower-case letters, with one space around each.
 
@@ -243,7 +252,11 @@ def _assessment(spark: SparkSession, lexicon: Lexicon) -> Column:
                 evidence[row], n_hits[row] = sum(weights), len(weights)
                 n_words[row] = folded.count(" ") - 1
             yield pa.StructArray.from_arrays(
-                [lexicon.score(evidence, n_words), n_hits.astype(np.int64), n_words.astype(np.int64)],
+                [
+                    lexicon.score(evidence, n_words),
+                    n_hits.astype(np.int64),
+                    n_words.astype(np.int64),
+                ],
                 ["score", "n_hits", "n_words"],
             )
 
@@ -263,11 +276,15 @@ def _count_terms(batches: Batches) -> Batches:
             words = fold(_decoded(text)).split()
             distinct = set(words)
             counts[toxic].update(distinct)
-            counts[toxic].update({f"{it[:_STEM_LETTERS]}*" for it in distinct if it[_STEM_LETTERS:]})
+            counts[toxic].update(
+                {f"{it[:_STEM_LETTERS]}*" for it in distinct if it[_STEM_LETTERS:]}
+            )
             counts[toxic][None] += len(words)
         terms = list(counts[True].keys() | counts[False].keys())
         toxic, clean = ([counts[label].get(term, 0) for term in terms] for label in (True, False))
-        yield pa.record_batch({"term": pa.array(terms, pa.string()), "toxic": toxic, "clean": clean})
+        yield pa.record_batch(
+            {"term": pa.array(terms, pa.string()), "toxic": toxic, "clean": clean}
+        )
 
 
 def _per_term(counts: DataFrame) -> DataFrame:
@@ -307,7 +324,9 @@ def _list_hits(batches: Batches, lexicon: Lexicon) -> Batches:
         if hits:
             rows, *columns = map(pa.array, zip(*hits))
             names = ["key", "toxic", "n_words", "term", "weight", "context"]
-            yield pa.record_batch([batch["key"].take(rows), batch["toxic"].take(rows), *columns], names)
+            yield pa.record_batch(
+                [batch["key"].take(rows), batch["toxic"].take(rows), *columns], names
+            )
 
 
 def _calibrated(lexicon: Lexicon, hits: DataFrame) -> Lexicon:

@@ -74,6 +74,15 @@ def test_learning_finds_new_terms_but_not_the_words_of_a_copied_text(frame):
     assert terms_in("trash gr0bn1k bystander idiot", lexicon) == ["grobnik", "idiot*"]
 
 
+def test_a_bounded_sample_of_many_labels_is_learned_from(frame):
+    source = random.Random(2)
+    texts = [" ".join([*words(source, 30), *["grobnik"] * (doc % 10 == 0)]) for doc in range(1_000)]
+    docs = frame(DOCS, list(enumerate(texts)))
+    labels = frame(LABELS, [(doc, int(doc % 10 == 0)) for doc in range(1_000)])
+    assert terms_in("grobnik", toxicity.learn_lexicon(docs, labels, max_labels=400))
+    assert not terms_in("grobnik", toxicity.learn_lexicon(docs, labels, max_labels=1))
+
+
 def test_without_labels_the_seed_stays(frame):
     docs = frame(DOCS, [(1, "idiot")])
     assert toxicity.learn_lexicon(docs, frame(LABELS, [])) == ENGLISH_INSULTS
