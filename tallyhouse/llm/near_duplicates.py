@@ -1,26 +1,32 @@
 """Near-duplicate classes: banded weighted sketches propose pairs, exact similarity links them.
 
-A class is a connected component of those links. The pairs of a bucket are never listed. Instead a
-few *pivots* are compared with the bucket's members outside their own class and then leave it, until
-those who remain are of one class. A pair is skipped only if its texts are connected already or
-their weights prove them too far apart, so the classes are those that all pairs would give.
+A class is a connected component of those links. The pairs of a bucket are never listed:
+
+1. Each member is compared with the bucket's most typical text, which settles most buckets.
+2. A bucket that still holds several classes is a crowd of texts that are all alike, but not alike
+   enough. It is divided anew by how its members differ from the centre of its largest class.
+3. In those parts, a few *pivots* are compared with the members outside their own class and then
+   leave, until those who remain are of one class.
+
+A pair is skipped only if its texts are connected already or their weights prove them too far apart,
+so no link is lost that all pairs of the bucket would give.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import least_connected
-from tallyhouse.llm.tasks import Batches, digest, doc_id, map_batches, whole_text
+from tallyhouse.llm.shingle_vectors import differences_from_centres, similar_pairs
+from tallyhouse.llm.tasks import digest, doc_id, map_batches, whole_text
 from tallyhouse.llm.weighted_minhash import Similarity, sketch_texts
 from tallyhouse.operators.keyed import lookup
 from tallyhouse.sources.workspace import Workspace, keep, workspace
 
 # Each pass takes this many times more pivots from a bucket than the pass before.
 _PIVOT_GROWTH = 32
+_PART_MEMBER = ["bucket", "node", "need", "reach"]
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -68,12 +74,14 @@ def _class_members(work: Workspace, docs: DataFrame, similarity: Similarity) ->
     texts = docs.select(whole_text()).distinct()
     valid = F.make_valid_utf8("text").alias("text")
     sketches = sketch_texts(work, texts.select(_text_digest(), valid), similarity)
-    # Nodes sort by their share of private weight, so the least of a bucket is its likeliest centre.
-    share = (F.col("private") / (F.col("shared") + F.col("private")) * 0xFFFF).cast("int")
-    node = F.concat(F.unhex(F.lpad(F.hex(share), 4, "0")), F.col("digest"))
+    # Nodes sort by the rarity of their shingles, so the least of a bucket or class is its centre.
+    rank = (F.sqrt("rarity") * 0xFFFF).cast("int")
+    node = F.concat(F.unhex(F.lpad(F.hex(rank), 4, "0")), F.col("digest"))
     roots = _connect(work, sketches.withColumn("node", node), similarity.threshold)
     digests = roots.select(*(F.substring(end, 3, 16) for end in ("node", "root")))
-    members = docs.select(doc_id(), _text_digest()).join(digests.toDF("digest", "class"), "digest", "left")
+    members = docs.select(doc_id(), _text_digest()).join(
+        digests.toDF("digest", "class"), "digest", "left"
+    )
     return work.store(members.withColumn("class", F.coalesce("class", "digest")))
 
 
@@ -82,7 +90,11 @@ def _connect(work: Workspace, sketches: DataFrame, threshold: float) -> DataFram
     members = sketches.select("node", "shared", "private", F.explode("buckets").alias("bucket"))
     buckets = (
         members.groupBy("bucket")
-        .agg(F.min("node").alias("pivot"), F.min("private").alias("least"), F.count("*").alias("size"))
+        .agg(
+            F.min("node").alias("pivot"),
+            F.min("private").alias("least"),
+            F.count("*").alias("size"),
+        )
         .where(F.col("size") > 1)
     )
     # Even at best, a partner has all of a member's shared weight and the least private weight.
@@ -90,19 +102,26 @@ def _connect(work: Workspace, sketches: DataFrame, threshold: float) -> DataFram
     members = work.store(
         lookup(members, buckets, "bucket", "inner")
         .where((F.col("node") != F.col("pivot")) & (at_best >= threshold))
-        .select("bucket", "node", "shared", "private", "pivot")
+        .select("bucket", "node", "pivot")
     )
-    links = _verified(work, members.select("node", "pivot"), sketches, threshold)
-    roots = least_connected(work, links)
-
-    members, quota = members.drop("pivot"), 1
-    while not (members := _undecided(work, members, roots)).isEmpty():
+    roots = least_connected(work, _verified(work, members, sketches, threshold))
+    if (crowds := _undecided(work, members.drop("pivot"), roots)).isEmpty():
+        return roots
+
+    def with_links(links: DataFrame) -> DataFrame:
+        return roots if links.isEmpty() else least_connected(work, roots.unionByName(links))
+
+    parts = _divided(work, crowds, sketches, threshold)
+    ends = [F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")]
+    roots = with_links(parts.where(F.isnull("bucket")).select(*ends))
+    least = parts.groupBy("bucket").agg(F.min("need").alias("least"))
+    members = lookup(parts, least, "bucket", "inner").where("reach >= need + least")
+    quota = 1
+    while not (members := _undecided(work, members.select(*_PART_MEMBER), roots)).isEmpty():
         quota *= _PIVOT_GROWTH
         drawn = F.pmod(F.xxhash64("node", F.lit(quota)), F.col("outsiders")) < quota
         is_pivot = (F.col("root") != F.col("largest")) & drawn
-        links = _verified(work, _pivot_pairs(members, is_pivot, threshold), sketches, threshold)
-        if not links.isEmpty():
-            roots = least_connected(work, roots.unionByName(links))
+        roots = with_links(_verified(work, _pivot_pairs(members, is_pivot), sketches, threshold))
         members = members.where(~is_pivot & (F.col("outsiders") > quota))
     return roots
 
@@ -115,8 +134,7 @@ def _undecided(work: Workspace, members: DataFrame, roots: DataFrame) -> DataFra
     """
     if members.isEmpty():
         return members
-    members = members.select("bucket", "node", "shared", "private").join(roots, "node", "left")
-    members = members.withColumn("root", F.coalesce("root", "node"))
+    members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = (
         members.groupBy("bucket", "root")
         .count()
@@ -130,44 +148,45 @@ def _undecided(work: Workspace, members: DataFrame, roots: DataFrame) -> DataFra
     return work.store(lookup(members, mixed, "bucket", "inner"))
 
 
-def _pivot_pairs(members: DataFrame, is_pivot: Column, threshold: float) -> DataFrame:
+def _divided(
+    work: Workspace, crowds: DataFrame, sketches: DataFrame, threshold: float
+) -> DataFrame:
+    """The ``differences_from_centres`` of undecided members. Buckets of one centre share them."""
+    is_outsider = (F.col("root") != F.col("largest")).alias("is_outsider")
+    pairs = crowds.select("node", F.col("largest").alias("root"), is_outsider).distinct()
+    schema = "node binary, root binary, bucket long, need double, reach long"
+    compared = _with_vectors(pairs, sketches, "holders")
+    return work.store(map_batches(compared, differences_from_centres, schema, threshold=threshold))
+
+
+def _pivot_pairs(members: DataFrame, is_pivot: Column) -> DataFrame:
     """Each pivot with the members of its bucket that could join their classes."""
     pivots = members.where(is_pivot).select(
-        "bucket", F.struct("node", "root", "shared", "private").alias("other")
-    )
-    at_best = F.least("shared", "other.shared") / (
-        F.greatest("shared", "other.shared") + F.col("private") + F.col("other.private")
+        "bucket", F.struct("node", "root", "need", "reach").alias("other")
     )
     return (
         members.join(pivots, "bucket")
-        .where((F.col("root") != F.col("other.root")) & (at_best >= threshold))
+        .where("root != other.root AND least(reach, other.reach) >= need + other.need")
         .select("node", F.col("other.node").alias("pivot"))
     )
 
 
-def _verified(work: Workspace, pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
+def _verified(
+    work: Workspace, pairs: DataFrame, sketches: DataFrame, threshold: float
+) -> DataFrame:
     """As links ``(node, root)``, the pairs whose exact weighted Jaccard similarity suffices."""
-    links = pairs.select(
-        F.greatest("node", "pivot").alias("node"), F.least("node", "pivot").alias("root")
-    ).distinct()
-    total = (F.col("shared") + F.col("private")).alias("total")
-    vectors = sketches.select("node", F.struct("shingles", "weights", total))
-    for end in ("root", "node"):
-        links = links.join(vectors.toDF(end, f"{end}_vector"), end)
-    return work.store(map_batches(links, _verify, "node binary, root binary", threshold=threshold))
-
-
-def _verify(batches: Batches, threshold: float) -> Batches:
-    for batch in batches:
-        pairs = zip(batch["node_vector"], batch["root_vector"])
-        similar = [_weighted_jaccard(*pair) >= threshold for pair in pairs]
-        yield batch.select(["node", "root"]).filter(pa.array(similar, pa.bool_()))
+    ordered = pairs.select(
+        F.greatest("node", "pivot"), F.least("node", "pivot")
+    ).toDF("node", "root")
+    compared = _with_vectors(ordered.distinct(), sketches)
+    return work.store(
+        map_batches(compared, similar_pairs, "node binary, root binary", threshold=threshold)
+    )
 
 
-def _weighted_jaccard(left: pa.StructScalar, right: pa.StructScalar) -> float:
-    """The sum of the lesser weights over the sum of the greater ones."""
-    ours, theirs = (np.frombuffer(it["shingles"].as_buffer(), np.uint64) for it in (left, right))
-    mine, yours = (np.frombuffer(it["weights"].as_buffer(), np.int64) for it in (left, right))
-    places = np.searchsorted(theirs, ours).clip(max=len(theirs) - 1)
-    overlap = int(np.minimum(mine, yours[places])[ours == theirs[places]].sum())
-    return overlap / (left["total"].as_py() + right["total"].as_py() - overlap)
+def _with_vectors(pairs: DataFrame, sketches: DataFrame, *more: str) -> DataFrame:
+    total = (F.col("shared") + F.col("private")).alias("total")
+    vectors = sketches.select("node", F.struct("shingles", "weights", total, *more))
+    for end in ("root", "node"):
+        pairs = pairs.join(vectors.toDF(end, f"{end}_vector"), end)
+    return pairs

@@ -18,6 +18,7 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.arrays import (
     byte_strings,
@@ -45,6 +46,8 @@ _SKETCH = pa.schema(
         "private": pa.int64(),
         "shingles": pa.binary(),
         "weights": pa.binary(),
+        "holders": pa.binary(),
+        "rarity": pa.float64(),
         "buckets": pa.list_(pa.int64()),
     }
 )
@@ -84,7 +87,8 @@ def sketch_texts(work: Workspace, texts: DataFrame, similarity: Similarity) -> D
 
     A shingle that no other text holds is *private*. It can only lower a similarity, so a text whose
     ``shared`` weight is too small against its ``private`` weight is certain to have no partner. The
-    others get their shared ``shingles``, those shingles' ``weights``, and one of ``buckets`` a band.
+    others get their shared ``shingles`` with those shingles' ``weights`` and numbers of
+    ``holders``, their ``rarity`` (the mean of 1 / holders), and one of ``buckets`` a band.
 
     Holders are counted for every shingle. Texts are stored in blocks; each block sends its distinct
     shingles to the tasks that own their hash ranges, and hears back about the shared ones.
@@ -108,12 +112,8 @@ def sketch_texts(work: Workspace, texts: DataFrame, similarity: Similarity) -> D
     def sketch_block(block: pa.Table, replies: pa.Table) -> pa.Table:
         return _sketch_block(block, replies, similarity, n_texts)
 
-    schema = (
-        "digest binary, shared long, private long, shingles binary, weights binary,"
-        " buckets array<long>"
-    )
     by_block = blocks.groupBy("block").cogroup(shared.groupBy("block"))
-    return work.store(by_block.applyInArrow(sketch_block, schema))
+    return work.store(by_block.applyInArrow(sketch_block, from_arrow_schema(_SKETCH)))
 
 
 def shingle_counts(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -218,8 +218,12 @@ def _find_shared(tallies: pa.Table) -> pa.Table:
     return pa.table(replies).filter(np.diff(offsets) > 0)
 
 
-def _sketch_block(block: pa.Table, replies: pa.Table, similarity: Similarity, n_texts: int) -> pa.Table:
-    hashes, counts, offsets = shingle_counts(block["text"].combine_chunks(), similarity.shingle_words)
+def _sketch_block(
+    block: pa.Table, replies: pa.Table, similarity: Similarity, n_texts: int
+) -> pa.Table:
+    hashes, counts, offsets = shingle_counts(
+        block["text"].combine_chunks(), similarity.shingle_words
+    )
     known = pc.index_in(pa.array(hashes), pa.array(flatten(replies["shingles"], np.uint64)[0]))
     holders = np.append(flatten(replies["holders"], np.int64)[0], 1)
     known = known.fill_null(-1).to_numpy()
@@ -235,6 +239,8 @@ def _sketch_block(block: pa.Table, replies: pa.Table, similarity: Similarity, n_
                 "private": total[row] - shared[row],
                 "shingles": hashes[own][is_shared[own]].tobytes(),
                 "weights": weights[own][is_shared[own]].tobytes(),
+                "holders": holders[known[own]][is_shared[own]].astype(np.float32).tobytes(),
+                "rarity": np.mean(1 / holders[known[own]]),
                 "buckets": _band_buckets(hashes[own], weights[own], similarity),
             }
         )

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tallyhouse.llm import near_duplicates
 from tallyhouse.llm.components import least_connected
 from tallyhouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from tallyhouse.llm.weighted_minhash import WEIGHT_UNIT, Similarity, consistent_samples
@@ -25,7 +26,7 @@ def components(nodes, links):
     return members
 
 
-def classes_by_all_pairs(rows):
+def classes_by_all_pairs(rows, smoothing=Similarity().idf_smoothing):
     counts = {}
     for text in {text or "" for _, text in rows}:
         found = re.findall(rb"[0-9a-z\x80-\xff]+", text.lower().encode())
@@ -34,7 +35,7 @@ def classes_by_all_pairs(rows):
     holders = Counter(shingle for shingles in counts.values() for shingle in shingles)
     for shingles in counts.values():
         for shingle in shingles:
-            share = holders[shingle] / len(counts) + Similarity().idf_smoothing
+            share = holders[shingle] / len(counts) + smoothing
             shingles[shingle] *= math.ceil(math.log1p(1 / share) * WEIGHT_UNIT)
     totals = {text: weights.total() for text, weights in counts.items()}
 
@@ -86,6 +87,32 @@ def test_classes_equal_those_of_comparing_all_pairs(frame):
     assert {1, 2, 13} <= {size for *_, size in expected}
 
 
+@pytest.mark.parametrize("with_original", [True, False])
+def test_a_crowd_of_near_misses_is_settled_exactly_by_few_comparisons(
+    frame, monkeypatch, with_original
+):
+    source = random.Random(8)
+    original = words(source, 100)
+    texts = [original] * with_original
+    for _ in range(300):
+        texts.append(list(original))
+        for place in source.sample(range(100), source.randint(1, 3)):
+            texts[-1][place] = source.choice(["the", "of", f"rare{source.randrange(9999)}"])
+    rows = list(enumerate(map(" ".join, texts)))
+    compared, with_vectors = [], near_duplicates._with_vectors
+
+    def counting(pairs, *others):
+        compared.append(pairs.count())
+        return with_vectors(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "_with_vectors", counting)
+    expected = bag(classes_by_all_pairs(rows, smoothing=1))
+    assert bag(near_duplicate_classes(frame(DOCS, rows), Similarity(idf_smoothing=1))) == expected
+    sizes = [size for *_, size in expected]
+    assert sizes.count(1) > 30 and max(sizes) > 5
+    assert sum(compared) < 20 * len(rows)
+
+
 def test_one_row_of_each_class_stays(frame):
     text, other = (" ".join(words(random.Random(seed), 200)) for seed in (5, 6))
     staying = [(3, f"{text} more"), (5, other), (None, "nameless"), (1, None), (1, "same id")]
