@@ -3,7 +3,8 @@
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that holds the
 tables ``documents``, ``labels`` and ``benchmark``. All stages but the last return the columns that
 they were given. Null and empty texts are one group of duplicates, of which one row stays and is
-packed as a lone end token; other nulls and further columns pass through, and so does an empty table.
+packed as a lone end token; other nulls and further columns pass through, and so does an empty
+table.
 """
 
 from __future__ import annotations

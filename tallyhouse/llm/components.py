@@ -11,7 +11,7 @@ from tallyhouse.sources.workspace import Workspace
 
 
 def least_connected(work: Workspace, links: DataFrame) -> DataFrame:
-    """From links ``(node, root)`` with ``node > root``, one from each node to its component's least.
+    """From links ``(node, root)`` with ``node > root``, each node's to its component's least.
 
     That least node has no row. In each pass a node keeps the link to its least neighbour and
     follows it one step further, while its other links move up to those neighbours (Liu and Tarjan,

@@ -41,7 +41,7 @@ def contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0
 ) -> DataFrame:
-    """The documents in which no phrase of the benchmark occurs. The index made for it isn't kept."""
+    """The documents in which no phrase of the benchmark occurs. Their index isn't kept."""
     with workspace(docs.sparkSession) as work:
         index = PhraseIndex.build(docs, work.new_path())
         contaminated = keep(_matches(index, benchmark, window, slop).select("key").distinct())

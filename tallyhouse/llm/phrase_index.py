@@ -2,7 +2,8 @@
 
 The index is partitioned by document. A *shard* is a few megabytes of whole texts whose words are
 numbered straight through; it has a row of postings per term, and one row that lists its documents.
-So no list grows with the corpus, not even that of the commonest word, and building needs no shuffle.
+So no list grows with the corpus, not even that of the commonest word, and building needs no
+shuffle.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case.
 """
@@ -114,7 +115,9 @@ class PhraseIndex:
             offsets_of(lists.value_lengths().to_numpy()),
         )
         terms = pa.concat_arrays([pa.array([_DIRECTORY]), words.dictionary])
-        vocabulary = spark.createDataFrame(pa.table({"term": terms, "number": np.arange(len(terms))}))
+        vocabulary = spark.createDataFrame(
+            pa.table({"term": terms, "number": np.arange(len(terms))})
+        )
         return map_groups(
             self._rows.join(F.broadcast(vocabulary), "term").drop("term"),
             ["shard"],
@@ -130,7 +133,8 @@ def _stretches(queries: DataFrame, window: int) -> DataFrame:
     """The ``words`` of each query, in overlapping stretches that hold each phrase whole."""
     lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
     worded = queries.select(
-        F.col("query_id").cast("string"), F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words")
+        F.col("query_id").cast("string"),
+        F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words"),
     ).where(F.size("words") > 0)
     last = F.greatest(F.size("words") - window + 1, F.lit(1))
     first = F.explode(F.sequence(F.lit(1), last, F.lit(_PHRASES_PER_STRETCH)))
@@ -180,7 +184,8 @@ class _Postings:
 
     def first_from(self, terms: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """Each term's first position from the given one on; a huge number if there is none."""
-        return self._entries[np.searchsorted(self._entries, (terms << 32) + positions)] - (terms << 32)
+        found = np.searchsorted(self._entries, (terms << 32) + positions)
+        return self._entries[found] - (terms << 32)
 
     def last_before(self, terms: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """Each term's last position before the given one; hugely negative if there is none."""

@@ -34,9 +34,11 @@ _COUNTED_CHARACTERS = {
     "n_capitals": string.ascii_uppercase,
     "n_digits": string.digits,
 }
-_COUNTS = ["n_words", "word_chars", "n_lines", "n_dup_lines", "n_repeat_words", *_COUNTED_CHARACTERS]
+_COUNTS = [
+    "n_words", "word_chars", "n_lines", "n_dup_lines", "n_repeat_words", *_COUNTED_CHARACTERS
+]
 # A statistic is the share of a count in a total. The prior is added to the total, so that one URL
-# or one repeated line doesn't make a short text extreme; the floor is the spread that never matters.
+# or one repeated line doesn't make a short text extreme; a spread below the floor never matters.
 _SHARES = [
     # count, total, prior, floor
     ("n_symbols", "word_chars", 100, 0.03),
@@ -53,11 +55,13 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, ``lang``, ``source`` and counts, all 0 for a null or empty text.
 
     Words are separated by ASCII white space, and ``word_chars`` are their code points. Lines count
-    if they hold a word, and ``n_dup_lines`` equal an earlier one. ``n_repeat_words`` lie in a run of
-    ``REPEAT_WINDOW`` words that the text has more than once.
+    if they hold a word, and ``n_dup_lines`` equal an earlier one. ``n_repeat_words`` lie in a run
+    of ``REPEAT_WINDOW`` words that the text has more than once.
     """
     kinds = [F.col(name).cast("string") for name in ("lang", "source")]
-    schema = ", ".join(["doc_id long, lang string, source string", *(f"{it} long" for it in _COUNTS)])
+    schema = ", ".join(
+        ["doc_id long, lang string, source string", *(f"{it} long" for it in _COUNTS)]
+    )
     return map_batches(docs.select(doc_id(), *kinds, whole_text()), _count, schema)
 
 
@@ -72,7 +76,8 @@ def judge_quality(
     as far from the ``robust_estimates`` of its language and source only at ``false_alarm_rate``.
 
     A pair with fewer than ``min_rows`` such texts is judged by its whole language; if that has too
-    few as well, the distance is null and the text is kept. Null is a language or source like others.
+    few as well, the distance is null and the text is kept. Null is a language or source like
+    others.
     """
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
@@ -94,7 +99,9 @@ def judge_quality(
         distance = F.when(judged, F.sqrt(squared_distance(len(floors))))
         cutoff = chi_squared_quantile(1 - false_alarm_rate, len(floors)) ** 0.5
         kept = ~F.col("base_failed") & (F.zeroifnull("distance") <= cutoff)
-        return keep(fitted.select(*counted.columns, distance.alias("distance")).withColumn("kept", kept))
+        return keep(
+            fitted.select(*counted.columns, distance.alias("distance")).withColumn("kept", kept)
+        )
 
 
 def _point() -> Column:
@@ -118,7 +125,9 @@ def _count(batches: Batches) -> Batches:
             word_chars = len(text.translate(None, starts_no_character))
             counts[row, 1:4] = word_chars, len(lines), len(lines) - len(set(lines))
             rest = text.translate(None, uncounted)
-            counts[row, 5:] = [len(rest) - len(rest.translate(None, members)) for members in classes]
+            counts[row, 5:] = [
+                len(rest) - len(rest.translate(None, members)) for members in classes
+            ]
         counts[:, 0], counts[:, 4] = np.diff(word_offsets), _repeated_words(codes, word_offsets)
         kinds = batch.drop_columns("text")
         yield pa.record_batch([*kinds.columns, *counts.T], [*kinds.schema.names, *_COUNTS])

@@ -39,7 +39,7 @@ def learned_lexicon(docs: DataFrame, folder: str) -> toxicity.Lexicon:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's toxicity ``score``, the ``predicted`` label, and whether it was ``held_out``."""
+    """Each document's toxicity ``score``, the ``predicted`` label, and if it was ``held_out``."""
     docs = read_table(spark, folder, "documents")
     return toxicity.score_toxicity(docs, learned_lexicon(docs, folder)).select(
         "doc_id",

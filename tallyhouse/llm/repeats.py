@@ -80,7 +80,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 200, max_bucket: int = 512)
 
 
 def find_repeats(docs: DataFrame, min_bytes: int = 200, max_bucket: int = 512) -> DataFrame:
-    """Per document: ``doc_id``, ``n_bytes``, its ``repeated_spans`` and the bytes that are ``kept``."""
+    """Per document: ``doc_id``, ``n_bytes``, its ``repeated_spans`` and the ``kept`` bytes."""
     texts = docs.select(row_key(), doc_id(), whole_text())
     return texts.join(repeated_spans(docs, min_bytes, max_bucket), "key", "left").select(
         "doc_id",
@@ -96,8 +96,8 @@ def remove_repeats(
     """The documents with every occurrence of ``repeated_spans`` cut out of ``text``.
 
     A character that a span covers in part goes too, and so does a document that loses all its text.
-    ``length_column`` is set to the code points that a cut text has left. Other documents, also those
-    with a null or empty text, are returned as they are.
+    ``length_column`` is set to the code points that a cut text has left. Other documents, also
+    those with a null or empty text, are returned as they are.
     """
     marked = keyed_rows(docs).join(repeated_spans(docs, min_bytes, max_bucket), "key", "left")
     kept = _without(F.col("row.text").cast("string"), F.col("spans"), whole_characters=True)
@@ -302,7 +302,9 @@ def _merge_spans(batches: Batches) -> Batches:
         starts, ends = np.sort(rows | packed >> 32), np.sort(rows | packed & 0xFFFFFFFF)
         gaps = np.flatnonzero(starts[1:] > ends[:-1])
         starts, ends = starts[np.append(0, gaps + 1)], ends[np.append(gaps, -1)]
-        spans = pa.StructArray.from_arrays([starts & 0xFFFFFFFF, ends & 0xFFFFFFFF], ["start", "end"])
+        spans = pa.StructArray.from_arrays(
+            [starts & 0xFFFFFFFF, ends & 0xFFFFFFFF], ["start", "end"]
+        )
         lists = pa.ListArray.from_arrays(run_offsets(starts >> 32).astype(np.int32), spans)
         yield pa.record_batch({"key": batch["key"], "spans": lists})
 

@@ -101,7 +101,9 @@ def _compare(
     return data[left + decisive].astype(np.int16) - data[right + decisive]
 
 
-def _exact_extension(data: np.ndarray, left: np.ndarray, right: np.ndarray, depth: int) -> np.ndarray:
+def _exact_extension(
+    data: np.ndarray, left: np.ndarray, right: np.ndarray, depth: int
+) -> np.ndarray:
     extension = np.empty(len(left), np.int64)
     step = _COMPARED_BYTES_AT_ONCE // depth + 1
     for first in range(0, len(left), step):
@@ -112,7 +114,9 @@ def _exact_extension(data: np.ndarray, left: np.ndarray, right: np.ndarray, dept
     return extension
 
 
-def _merge_sort(order: np.ndarray, firsts: np.ndarray, sizes: np.ndarray, compare: Extension) -> None:
+def _merge_sort(
+    order: np.ndarray, firsts: np.ndarray, sizes: np.ndarray, compare: Extension
+) -> None:
     """Sort many stretches of ``order`` in place, bottom up, doing all merges of a level at once."""
     width = 1
     while len(sizes):

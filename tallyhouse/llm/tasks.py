@@ -19,7 +19,9 @@ from tallyhouse.sources.files import Files
 Batches = Iterator[pa.RecordBatch]
 
 
-def map_batches(frame: DataFrame, task: Callable[..., Batches], schema: str, **options) -> DataFrame:
+def map_batches(
+    frame: DataFrame, task: Callable[..., Batches], schema: str, **options
+) -> DataFrame:
     """Apply ``task(batches, **options)`` to each partition."""
     ship_library(frame.sparkSession)
     return frame.mapInArrow(_named(lambda batches: task(batches, **options), task), schema)

@@ -64,9 +64,9 @@ def write_warc(
     """Write a record per page into ``*.warc.gz`` files in the new ``folder``; times are in UTC.
 
     The payload is ``html`` in UTF-8, and empty for null. Among equal payloads of at least
-    ``min_revisit_bytes``, each row with the largest ``page_id`` is a response and the others revisit
-    it; a null id is the smallest. A null URL is written as ``about:blank``, and white space and
-    control characters in a URL are percent-encoded.
+    ``min_revisit_bytes``, each row with the largest ``page_id`` is a response and the others
+    revisit it; a null id is the smallest. A null URL is written as ``about:blank``, and white space
+    and control characters in a URL are percent-encoded.
     """
     spark = pages.sparkSession
     payloads = pages.select(
@@ -101,8 +101,8 @@ def read_warc(spark: SparkSession, path: str, with_payload: bool = True) -> Data
 
     A record has its file's ``path`` and its ``offset`` there, ``record_type``, ``record_id``,
     ``refers_to``, ``url``, all ``headers`` by lower-case name, and the ``payload`` without the HTTP
-    header. ``payload_bytes`` and the hexadecimal ``payload_digest`` describe the full payload, for a
-    revisit as its headers state them.
+    header. ``payload_bytes`` and the hexadecimal ``payload_digest`` describe the full payload, for
+    a revisit as its headers state them.
 
     The gzip checksum, the length and the block and payload digests of each record are verified. A
     damaged or cut-off record has only its place and an ``error``, and reading goes on at the next.
@@ -112,7 +112,9 @@ def read_warc(spark: SparkSession, path: str, with_payload: bool = True) -> Data
     chunks = files.withColumn("start", F.explode(starts)).select(
         "path", F.substring("content", F.col("start") + 1, _CHUNK_BYTES).alias("chunk")
     )
-    return map_batches(chunks, _read_files, from_arrow_schema(_RECORD).toDDL(), with_payload=with_payload)
+    return map_batches(
+        chunks, _read_files, from_arrow_schema(_RECORD).toDDL(), with_payload=with_payload
+    )
 
 
 def _compress(batches: Batches, captured_at: datetime, level: int) -> Batches:
@@ -236,7 +238,8 @@ def parse_record(content: bytes | None) -> dict:
     stated = headers.get("warc-payload-digest")
     if headers.get("warc-type") == "revisit":
         size = re.fullmatch(r"[0-9]{1,18}", http.get("content-length", ""))
-        payload, size, digest = None, size and int(size[0]), stated and _parsed_digest(stated)[1].hex()
+        payload, size = None, size and int(size[0])
+        digest = stated and _parsed_digest(stated)[1].hex()
     else:
         size, digest = len(payload), _verified_digest(payload, stated, "payload")
     return {

@@ -12,7 +12,9 @@ WORDING = dict(reversed(list(standard_texts())))
 
 
 def scanned(docs, known=None):
-    return [(doc, tuple(found), whole) for doc, found, whole in scan_licences(docs, known).collect()]
+    return [
+        (doc, tuple(found), whole) for doc, found, whole in scan_licences(docs, known).collect()
+    ]
 
 
 def test_every_known_text_is_recognised_as_its_own_licence_only(frame):
@@ -33,7 +35,11 @@ def test_only_the_wording_matters(frame):
         (mit.replace("free of charge", "for a fee"), (), False),
         (mit + "Except on Sundays.", (), False),
         (f"Intro.\n{WORDING['MPL-2.0']}\nmore", ("MPL-2.0",), False),
-        ("x\nLICENCED UNDER CC-BY-NC 4.0\ny\nReleased under the MIT License.", ("CC-BY-NC-4.0", "MIT"), False),
+        (
+            "x\nLICENCED UNDER CC-BY-NC 4.0\ny\nReleased under the MIT License.",
+            ("CC-BY-NC-4.0", "MIT"),
+            False,
+        ),
         ("Not released under the MIT License.", (), False),
     ]
     docs = frame(DOCS, [(number, case[0]) for number, case in enumerate(cases)])

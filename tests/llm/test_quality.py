@@ -69,8 +69,13 @@ def test_a_text_is_judged_among_its_own_language_and_source(frame):
     source = random.Random(1)
     rows = [(n, prose(source, 200), "xx", "web") for n in range(150)]
     rows += [(n, prose(source, 200).upper(), "xx", "telegrams") for n in range(150, 185)]
-    rows += [(-1, prose(source, 200).upper(), "xx", "web"), (-2, prose(source, 200), "xx", "telegrams")]
-    rows += [(-3, prose(source, 200).replace(" ", " | "), "xx", None), (185, prose(source, 99), "xx", None)]
+    rows += [
+        (-1, prose(source, 200).upper(), "xx", "web"), (-2, prose(source, 200), "xx", "telegrams")
+    ]
+    rows += [
+        (-3, prose(source, 200).replace(" ", " | "), "xx", None),
+        (185, prose(source, 99), "xx", None),
+    ]
     rejected = judge_quality(frame(LABELLED_DOCS, rows)).where("NOT kept")
     assert {row.doc_id for row in rejected.collect()} == {-1, -2, -3}
 

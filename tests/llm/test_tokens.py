@@ -84,7 +84,9 @@ def test_every_token_is_packed_once_without_gaps(frame, tokenizer, ids_of):
     pieces, expected, sequences = packed.collect(), [], defaultdict(list)
     for doc, text in rows:
         ids = np.array([*ids_of(text), 0], "<u4")
-        expected += [(doc, at, len(ids), ids[at : at + 64].tobytes()) for at in range(0, len(ids), 64)]
+        expected += [
+            (doc, at, len(ids), ids[at : at + 64].tobytes()) for at in range(0, len(ids), 64)
+        ]
     assert bag((it.doc_id, it.start, it.doc_tokens, it.token_ids) for it in pieces) == bag(expected)
     for piece in sorted(pieces, key=lambda it: it.offset):
         sequences[piece.sequence_id].append(piece)
@@ -112,7 +114,9 @@ def test_sample_documents_need_little_padding(spark, folders):
 def test_totals_after_changes_equal_a_recount(frame, warehouse, tokenizer, ids_of):
     kinds = [("en", "web"), (None, "web"), ("de", None)]
     staying = [(*row, *kinds[n % 3]) for n, row in enumerate(odd_documents())]
-    leaving, old, new = [(1, "gone", "fr", "x")], [(2, "old", "en", "web")], [(2, "new text", "en", "y")]
+    leaving, old, new = [(1, "gone", "fr", "x")], [(2, "old", "en", "web")], [
+        (2, "new text", "en", "y")
+    ]
 
     def counts(rows):
         return count_tokens(with_clashing_columns(frame(LABELLED_DOCS, rows)), tokenizer)
@@ -125,9 +129,13 @@ def test_totals_after_changes_equal_a_recount(frame, warehouse, tokenizer, ids_o
     assert not TokenRollup(warehouse).commit("b", deletes(counts(leaving)))
     expected = defaultdict(lambda: np.zeros(3, int))
     for _, text, lang, source in staying + new:
-        expected[source, lang, tokenizer.version] += [1, len(ids_of(text)), len((text or "").encode())]
+        expected[source, lang, tokenizer.version] += [
+            1, len(ids_of(text)), len((text or "").encode())
+        ]
     assert bag(rollup.totals()) == bag((*group, *sums) for group, sums in expected.items())
-    assert bag(rollup.deltas().where("source = 'x'").select("batch_id", "n_docs")) == bag([("a", 1), ("b", -1)])
+    assert bag(
+        rollup.deltas().where("source = 'x'").select("batch_id", "n_docs")
+    ) == bag([("a", 1), ("b", -1)])
 
 
 def test_a_stopped_or_impossible_batch_changes_nothing(frame, warehouse, stop_at_commit):

@@ -31,7 +31,9 @@ def test_pages_survive_a_round_trip_through_plain_gzip_files(spark, frame, tmp_p
         (3, "http://a.example/long", "long " * 3_500_000),
     ]
     folder = tmp_path / "crawl"
-    write_warc(with_clashing_columns(frame(PAGES, rows)).coalesce(1), str(folder), AT, records_per_file=3)
+    write_warc(
+        with_clashing_columns(frame(PAGES, rows)).coalesce(1), str(folder), AT, records_per_file=3
+    )
     records = read_warc(spark, str(folder)).collect()
     urls = ["http://a.example/ü", "http://a.example/a%20b%0D%0AX:%20y", "about:blank", rows[3][1]]
     expected = {url: (row[2] or "").encode() for url, row in zip(urls, rows)}
@@ -48,9 +50,13 @@ def test_equal_large_payloads_revisit_the_largest_page(spark, frame, tmp_path):
     cases = [
         (1, large, "revisit", 7), (7, large, "response", None), (7, large, "response", None),
         (None, large, "revisit", 7), (2, small, "response", None), (3, small, "response", None),
-        (None, other, "response", None), (None, other, "response", None), (4, None, "response", None),
+        (None, other, "response", None), (None, other, "response", None), (
+            4, None, "response", None
+        ),
     ]
-    frame(PAGES, [(page, "u", html) for page, html, *_ in cases]).write.parquet(f"{tmp_path}/pages.parquet")
+    frame(
+        PAGES, [(page, "u", html) for page, html, *_ in cases]
+    ).write.parquet(f"{tmp_path}/pages.parquet")
     payloads = [(html or "").encode() for _, html, *_ in cases]
     assert bag(queries.archived_pages(spark, str(tmp_path))) == bag(
         (page, len(payload), hashlib.sha1(payload).hexdigest(), *rest)
@@ -65,7 +71,9 @@ def test_no_pages_give_no_records(spark, frame, tmp_path):
 
 @pytest.mark.parametrize("chunk_size", [1, 7, 10_000])
 def test_reading_goes_on_after_a_damaged_member(chunk_size):
-    first, second, third = (gzip.compress(text * 50, mtime=0) for text in (b"one", b"two", b"three"))
+    first, second, third = (
+        gzip.compress(text * 50, mtime=0) for text in (b"one", b"two", b"three")
+    )
     stream = first + second[:-6] + b"\xff" + second[-5:] + third + first[:-3]
     chunks = [stream[start : start + chunk_size] for start in range(0, len(stream), chunk_size)]
     assert list(gzip_members(chunks)) == [
