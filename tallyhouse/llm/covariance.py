@@ -118,7 +118,8 @@ def _starts(points: DataFrame, floors: Sequence[float], min_rows: int) -> DataFr
 
     # The quartiles of a normal distribution lie 1.349 standard deviations apart.
     both = F.array(
-        start(0, "q{0}[1]", "pow((q{0}[2] - q{0}[0]) / 1.349, 2)"), start(1, "mean{0}", "variance{0}")
+        start(0, "q{0}[1]", "pow((q{0}[2] - q{0}[0]) / 1.349, 2)"),
+        start(1, "mean{0}", "variance{0}"),
     )
     return summaries.where(F.col("n_rows") >= min_rows).select("group", F.inline(both))
 
@@ -131,9 +132,12 @@ def _moments_by_distance(points: DataFrame, estimates: DataFrame, size: int) ->
         *(f"sum(point[{i}])" for i in range(size)),
         *(f"sum(point[{i}] * point[{j}])" for i, j in pairs),
     ]
+    # Grouping by the join key itself would tie each group to one task. By this equal value, Spark
+    # may split a large group in the join, and each task sums its own points before the shuffle.
+    group = F.greatest("group", "group").alias("group")
     return (
         points.join(estimates, "group")
-        .groupBy("group", "start", "log_determinant", distance_bin)
+        .groupBy(group, "start", "log_determinant", distance_bin)
         .agg(F.expr(f"array({', '.join(sums)})").alias("moments"))
     )
 
