@@ -26,10 +26,12 @@ def check_each_file(scan: CsvScan, check: Check) -> tuple[DataFrame, DataFrame |
     metric, by = check.metric, "_file_id"
     names = sorted({name.lower() for name in metric.columns})
     kinds = F.array(*[_type_for(metric, name) for name in names]).cast("array<string>")
+    # The names in an expression are only candidates; those of any other metric are all needed.
+    usable = F.forall(kinds, F.isnotnull) | F.lit(metric.reads == "inferred types")
     files = scan.files.where(F.col("dataset") == check.dataset).select(
-        F.col("file_id").alias(by), F.when(
-            F.col("well_formed"), F.to_json(kinds)
-        ).alias("layout"), kinds
+        F.col("file_id").alias(by),
+        F.when(F.col("well_formed") & usable, F.to_json(kinds)).alias("layout"),
+        kinds.alias("kinds"),
     )
     records = scan.records.where(F.col("dataset") == check.dataset)
     origin = [F.col(column).alias(name) for name, column in _ORIGIN.items()]
@@ -50,9 +52,8 @@ def check_each_file(scan: CsvScan, check: Check) -> tuple[DataFrame, DataFrame |
             if rows is not None:
                 rows = rows.join(failed, by, "left_semi")
                 offenders.append(rows.select(*[named(it).cast("string") for it in rows.columns]))
-    return union_all(results).withColumnRenamed(
-        by, "file_id"
-    ), union_all(offenders) if offenders else None
+    per_file = union_all(results).withColumnRenamed(by, "file_id")
+    return per_file, union_all(offenders) if offenders else None
 
 
 def _type_for(metric: Metric, name: str) -> Column:

@@ -114,9 +114,8 @@ def _completeness_and_uniqueness(tables: Datasets) -> Iterator[Candidate]:
 
 def _composite_key(dataset: str, table: DataFrame, key: Sequence[str]) -> Iterator[Candidate]:
     if len(key) > 1:
-        metric, counts = DuplicateCount(tuple(key)), table.dropna(
-            subset=list(key)
-        ).groupBy(*key).count()
+        metric = DuplicateCount(tuple(key))
+        counts = table.dropna(subset=list(key)).groupBy(*key).count()
         figures = counts.agg(F.count_if(F.col("count") > 1), F.count("*")).first()
         unique = Check(dataset, metric, name=f"{metric.column_name} is unique")
         yield Candidate(unique, metric.column_name, *figures)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import logging
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -16,7 +18,6 @@ from tallyhouse.plans.backlog import Backlog
 from tallyhouse.schemas import RETAIL_SCHEMAS
 from tallyhouse.session import concurrently, cut_lineage, literal_frame, observing
 from tallyhouse.sources.csv_lines import CsvDataset
-from tallyhouse.sources.files import path_of
 from tallyhouse.sources.landing import (
     ARRIVAL_ORDER,
     FILE,
@@ -92,17 +93,12 @@ def load_backlog(
     if not backlog.periods:
         return
 
-    written = concurrently(
-        spark, lambda it: _write_dataset(backlog, lines, warehouse, it), datasets
-    )
+    written = concurrently(spark, partial(_write_dataset, backlog, lines, warehouse), datasets)
     good = {dataset.name: folders for dataset, (folders, _) in zip(datasets, written)}
     bad = [folders for _, folders in written]
-    deliveries = _log_entries(
-        _summaries(backlog, good, bad), good, _row_counts(before, good), refusals
-    )
-    entries = literal_frame(
-        spark, [it for day in deliveries.values() for it in day], LOAD_LOG_COLUMNS
-    )
+    summaries = _summaries(backlog, good, bad)
+    deliveries = _log_entries(summaries, good, _row_counts(before, good), refusals)
+    entries = literal_frame(spark, chain(*deliveries.values()), LOAD_LOG_COLUMNS)
     log_parts = warehouse.write_parts(LOAD_LOG, entries.coalesce(1), backlog.label)
 
     for day in backlog.periods:
@@ -210,27 +206,25 @@ def _summaries(
 ) -> list[Row]:
     """Per date and dataset, in order: its files, records and bad records, and the first bad."""
     units = backlog.units()
-    spark = units.sparkSession
-    folders = {folder: (day, name) for name in good for day, folder in good[name].items()}
-    stored = spark.read.schema(T.StructType()).parquet(*folders)
-    stored = stored.select("_metadata.file_path").groupBy("file_path").count()
-    rejected = spark.read.schema(REJECTED_RECORDS).parquet(
-        *(it for by_day in bad for it in by_day.values())
-    )
+    read = units.sparkSession.read
+
+    def sizes(dataset: str) -> DataFrame:
+        files = read.schema(T.StructType()).parquet(*good[dataset].values())
+        day = F.regexp_extract("file_path", r"=([^=/]+)/[^/]+\z", 1).cast("date")
+        counted = files.select("_metadata.file_path").groupBy("file_path").count()
+        return counted.select(day.alias("delivered_on"), F.lit(dataset).alias("dataset"), "count")
+
+    bad_folders = [folder for by_day in bad for folder in by_day.values()]
+    rejected = read.schema(REJECTED_RECORDS).parquet(*bad_folders)
     place = F.struct("dataset", "file_id", "line_no", "reason")
-    judged = union_all([units, rejected]).groupBy("delivered_on", "dataset").agg(
-        F.count_if(F.isnull("reason")).alias("files"),
+    groups = union_all([units, rejected, *map(sizes, good)]).groupBy("delivered_on", "dataset")
+    summaries = groups.agg(
+        F.count_if(F.isnull("reason") & F.isnull("count")).alias("files"),
+        (F.zeroifnull(F.sum("count")) + F.count("reason")).alias("records"),
         F.count("reason").alias("bad_records"),
         F.min(F.when(F.isnotnull("reason"), place)).alias("first_bad"),
     )
-    summaries, sizes = concurrently(spark, lambda it: it.collect(), [judged, stored])
-    loadable = Counter()
-    for path, rows in sizes:
-        loadable[folders[path_of(path).rpartition("/")[0]]] += rows
-    return [
-        Row(**it.asDict(), records=it.bad_records + loadable[str(it.delivered_on), it.dataset])
-        for it in sorted(summaries, key=lambda it: (it.delivered_on, it.dataset))
-    ]
+    return sorted(summaries.collect(), key=lambda it: (it.delivered_on, it.dataset))
 
 
 def _row_counts(state: Snapshot, datasets: Iterable[str]) -> Counter:

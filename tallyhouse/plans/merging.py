@@ -145,9 +145,8 @@ def extend_customer_history(lines: DataFrame, warehouse: Warehouse, table: str)
         new, seen = observing(last_records(records, daily), since=F.min("delivered_on"))
         changes.append(ledger, new)
         since = F.lit(seen.get.get("since")).cast("date")
-        updates = last_records(
-            changes.read(ledger).where(F.col("delivered_on") >= since), daily
-        ).select(
+        recent = changes.read(ledger).where(F.col("delivered_on") >= since)
+        updates = last_records(recent, daily).select(
             *key,
             *CUSTOMER_DETAILS,
             F.col("delivered_on").alias("valid_from"),

@@ -35,14 +35,9 @@ def page_files(spark: SparkSession, folder: str) -> DataFrame:
         return literal_frame(spark, [], SAVED_PAGES).withColumn("path", F.lit(""))
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json")
     path = F.col("_metadata.file_path")
-    parts = dict(zip(PAGE, ("$7", "$5", "$1 $2:$3:$4", "$6")))
+    parts = [F.regexp_replace(path, _PAGE_FILE, it) for it in ("$7", "$5", "$1 $2:$3:$4", "$6")]
     return files.select(
-        *[
-            F.regexp_replace(path, _PAGE_FILE, part).try_cast(
-                SAVED_PAGES[name].dataType
-            ).alias(name)
-            for name, part in parts.items()
-        ],
+        *[it.try_cast(SAVED_PAGES[name].dataType).alias(name) for name, it in zip(PAGE, parts)],
         F.lit(HTTP_OK).alias("http_status"),
         F.col("content").cast("string").alias("body"),
         path.alias("path"),

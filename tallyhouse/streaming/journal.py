@@ -53,9 +53,7 @@ class Arrivals:
         """All new rows with their ``route`` and ``batch``, the time of their micro-batch in ms."""
         files = [path for paths in self.routes.values() for path in paths]
         schema = T.StructType([*self.schema, *table_schema(batch=ID, route=TEXT)])
-        return self.changes.spark.read.schema(schema).option(
-            "basePath", self.journal
-        ).parquet(*files)
+        return self.changes.spark.read.load(files, "parquet", schema, basePath=self.journal)
 
     def batches(self) -> DataFrame:
         """Each new ``batch`` with the ``routes`` that it has rows for."""

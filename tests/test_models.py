@@ -1,6 +1,8 @@
 """The learned models: accuracy on held-out rows, no peeking at answers, and degenerate input."""
 
+import codecs
 import math
+import string
 from bisect import bisect_left, bisect_right
 from datetime import date
 from statistics import mean
@@ -137,9 +139,13 @@ def test_suggestions_hold_on_twice_the_rows_and_include_harder_keys(spark, folde
     } <= {it.name for it in checks}
 
     def with_twin(table):
-        return table.union(
-            table.withColumns({it: F.col(it) + 10**15 for it in table.columns if "_id" in it})
-        )
+        """Further rows of the same quality: other ids, and other texts of the same shape."""
+        letters = string.ascii_letters + string.digits
+        others = codecs.encode(string.ascii_letters, "rot13") + string.digits[::-1]
+        ids = {name: F.col(name) + 10**15 for name in table.columns if name.endswith("_id")}
+        texts = [name for name, kind in table.dtypes if kind == "string"]
+        twin = table.withColumns(ids | {name: F.translate(name, letters, others) for name in texts})
+        return table.union(twin)
 
     grown = {name: with_twin(table) for name, table in tables.items()}
     assert run_checks(spark, grown, checks).where("outcome <> 'pass'").collect() == []
