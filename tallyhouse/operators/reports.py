@@ -65,7 +65,7 @@ def flatten_datasets(dataset_pages: DataFrame) -> DataFrame:
 
     Every page has a row, even if it is no record.
     """
-    return _members(parse_pages(dataset_pages)).select(
+    return _members(parse_pages(_dealt(dataset_pages))).select(
         _origin(),
         stamp_snapshot(),
         *[_text(name).alias(name.lower()) for name in DATASET_FIELDS],
@@ -81,7 +81,7 @@ def flatten_checks(check_pages: DataFrame) -> DataFrame:
         first_dataset(_member("datasets"), *DATASET_COLUMNS).alias("_dataset"),
         owner_fields(_member("owner")).alias("_owner"),
     )
-    records = _members(parse_pages(check_pages)).select("*", unpack_once(nested))
+    records = _members(parse_pages(_dealt(check_pages))).select("*", unpack_once(nested))
     return records.select(
         _origin(),
         stamp_snapshot(),
@@ -189,6 +189,16 @@ def truncate_strings(frame: DataFrame, length: int = MAX_TEXT_LENGTH) -> DataFra
     return frame.withColumns({name: F.substring(named(name), 1, length) for name in texts})
 
 
+def _dealt(pages: DataFrame) -> DataFrame:
+    """Even out the tasks. JSON compresses so well that a split's size says little about its work.
+
+    Moving a page costs far less than flattening it. The count is given so that adaptive execution,
+    which also goes by compressed size, doesn't merge the tasks again.
+    """
+    tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pages.repartition(tasks, "page_id")
+
+
 def _members(parsed_pages: DataFrame) -> DataFrame:
     """The one parse of each record's top level; ``members`` is null where there is no record."""
     slots = parsed_pages.select(
