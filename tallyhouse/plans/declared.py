@@ -62,7 +62,8 @@ def run_datasets(
         read = concurrently(
             spark, lambda it: read_lines(work, it, unloaded.in_reach, today), arrived
         )
-        lines = unloaded.rows_of(union_all([nothing.drop("path"), *read]))
+        # Every check and load reads the records again, so they are put together only once.
+        lines = work.store(unloaded.rows_of(union_all([nothing.drop("path"), *read])))
         scan = scan_lines(work, lines)
         expected = per_dataset({it.name: it.schema.names for it in datasets})
         status = header_status(F.col("names"), expected).alias("header_status")
@@ -73,7 +74,8 @@ def run_datasets(
                 changes.append(
                     FILE_LOG, unchecked.rows_of(files).withColumn("checked_at", instant(at))
                 )
-                _check(changes, CsvScan(unchecked.rows_of(scan.files), scan.records), checks, at)
+                new = CsvScan(work.store(unchecked.rows_of(scan.files)), scan.records)
+                _check(changes, new, checks, at)
 
         refusals = {} if retry_rejected else rejected_deliveries(warehouse)
         if validate_headers:
