@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Set
 from dataclasses import dataclass
 
-from tallyhouse.llm.html_tokens import HEADINGS, TEXT, Node
-from tallyhouse.llm.wrappers import Term, Wrapper
+from tallyhouse.llm.html_tokens import HEADINGS, TEXT, Node, parse_page, split_label
+from tallyhouse.llm.wrappers import Term, Wrapper, grafted
 
 # Elements that lay a page out, as opposed to those that an article is written in.
 _CONTAINERS = frozenset("article center div form html main section td".split())
@@ -57,6 +56,7 @@ class ArticleReader:
     """
 
     def __init__(self, wrapper: Term):
+        self.names = {name for term in wrapper.walk() for name in split_label(term.label)[1]}
         self._root = _assess(wrapper, trust_literals=True)
         plain = _assess(wrapper, trust_literals=False)
         # If the headline or nearly all text never differs, the pages are copies of one article.
@@ -68,16 +68,17 @@ class ArticleReader:
 
     @classmethod
     def of_single_page(cls, page: Node) -> ArticleReader:
-        wrapper = Wrapper(max_terms=math.inf)
-        wrapper.add_page(page)
-        return cls(wrapper.root)
+        return cls(_own_wrapper(page))
 
     def blocks(self, page: Node) -> list[str]:
-        """The texts of the page's article in order. A page that doesn't fit is its own wrapper."""
+        """The texts of the page's article in order.
+
+        A subtree that the wrapper lacks is judged by this page alone, and the rest by the wrapper.
+        """
         try:
             paths = list(_paths(((page, self._root),)))
         except KeyError:
-            return self.of_single_page(page).blocks(page)
+            return ArticleReader(grafted(self._root.term, _own_wrapper(page))).blocks(page)
         body = max(paths, key=lambda path: path[-1][1].score)
         region = _widened(body)
         texts = list(_texts(*region[-1]))
@@ -92,11 +93,40 @@ class ArticleReader:
 _Path = tuple[tuple[Node, _Role], ...]
 
 
+def parse_with_names(page: str, shared: Set[str]) -> Node:
+    """Parse a page without the names that aren't ``shared``, so that it aligns with other pages.
+
+    Words that tell what an element is for stay, as ``ad`` does of ``ad-3fa9``. The own name of a
+    heading is usually made of its text, so the words in it tell nothing.
+    """
+
+    def relabel(label: str) -> str:
+        tag, names = split_label(label)
+        own = {name for name in names if name not in shared}
+        if not own:
+            return label
+        words = own if tag in HEADINGS else _words(own)
+        telling = words & _FRAME_WORDS | words & _ARTICLE_WORDS
+        return ".".join([tag, *sorted(set(names) - own | telling)])
+
+    return parse_page(page, relabel)
+
+
+def _own_wrapper(page: Node) -> Term:
+    wrapper = Wrapper()
+    wrapper.add_page(page)
+    return wrapper.root
+
+
+def _words(names: Iterable[str]) -> set[str]:
+    telling = [name for name in names if not _QUALIFIER.match(name)]
+    return {word for name in telling for word in re.split(r"[\d_-]", name)}
+
+
 def _assess(term: Term, trust_literals: bool) -> _Role:
     children = [_assess(child, trust_literals) for child in term.children]
-    tag, *names = term.label.partition(":")[0].split(".")
-    telling = [name for name in names if not _QUALIFIER.match(name)]
-    words = {word for name in telling for word in re.split(r"[\d_-]", name)}
+    tag, names = split_label(term.label)
+    words = _words(names)
     is_literal = term.literal is not None and term.pages >= _MIN_PAGES_FOR_LITERAL
     own = 0 if trust_literals and is_literal else term.chars
     content = [child for child in children if not child.is_frame]

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import sized_batches
-from tallyhouse.llm.articles import ArticleReader
-from tallyhouse.llm.html_tokens import parse_page
+from tallyhouse.llm.articles import ArticleReader, parse_with_names
+from tallyhouse.llm.html_tokens import page_names, parse_page
 from tallyhouse.llm.tasks import Batches, map_batches, whole_text
 from tallyhouse.llm.wrappers import Term, Wrapper, expression
 from tallyhouse.sources.workspace import keep
@@ -24,12 +24,14 @@ _MERGES_PER_HOST = 256
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """Per ``host``: its ``n_pages``, its ``wrapper``, and that as a readable ``expression``.
 
-    Each task generalises over the pages that it reads, and the partial wrappers of a host are
-    merged in two levels. No page is shuffled, and a huge host is spread over all tasks. Pages whose
-    URL is null or has no host are left out.
+    Ids and classes that only one page of a host has are folded into the bare tag, so that a wrapper
+    grows with the host's templates rather than with its pages. Each task generalises over the pages
+    that it reads, and the partial wrappers of a host are merged in two levels, so a huge host is
+    spread over many tasks. Pages whose URL is null or has no host are left out.
     """
     hosted = pages.select(_host(), _html()).where(F.col("host") != "")
-    wrappers = map_batches(hosted, _generalise, _WRAPPERS, column="html")
+    named = hosted.join(keep(_shared_names(hosted)), "host", "left")
+    wrappers = map_batches(named, _generalise, _WRAPPERS, column="html")
     for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(_MERGES_PER_HOST))], ["host"]):
         ordered = wrappers.select("host", "wrapper").repartition(*keys).sortWithinPartitions(
             "host", "wrapper"
@@ -41,9 +43,9 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """Per page: ``page_id``, ``url`` and the article's ``text``, a line for each block.
 
-    ``wrappers`` are by default inferred from these same pages. A page without a wrapper, or one
-    that its host's wrapper doesn't describe, is read by a wrapper of its own. The text is empty if
-    the page has no article, as with null or empty ``html``. A ``<br>`` ends a block.
+    ``wrappers`` are by default inferred from these same pages. A page without a wrapper is judged
+    by itself, and so is any part of a page that its host's wrapper doesn't describe. The text is
+    empty if the page has no article, as with null or empty ``html``. A ``<br>`` ends a block.
     """
     wrappers = keep(infer_wrappers(pages)) if wrappers is None else wrappers
     named = pages.select(
@@ -62,22 +64,48 @@ def _html() -> Column:
     return F.make_valid_utf8(whole_text("html")).alias("html")
 
 
+def _shared_names(hosted: DataFrame) -> DataFrame:
+    """Per ``host`` with different pages, the ``names`` on more than one. Copies count as one."""
+    pages = hosted.withColumn("page", F.xxhash64("html"))
+    return (
+        map_batches(pages, _list_names, "host string, page long, names array<string>")
+        .select("host", "page", F.explode("names").alias("name"))
+        .groupBy("host", "name")
+        .agg((F.min("page") != F.max("page")).alias("is_shared"))
+        .where("is_shared")
+        .groupBy("host")
+        .agg(F.array_join(F.collect_list("name"), " ").alias("names"))
+    )
+
+
+def _list_names(batches: Batches) -> Batches:
+    for batch in sized_batches(batches, "html", 1 << 20):
+        # Every page has the empty name, so that a host is listed even if it shares no other.
+        names = [["", *page_names(html)] for html in batch["html"].to_pylist()]
+        lists = pa.array(names, pa.list_(pa.string()))
+        yield batch.select(["host", "page"]).append_column("names", lists)
+
+
 def _generalise(batches: Batches, column: str) -> Batches:
-    """Align each host's pages, or its partial wrappers. Those in a row go into the same wrapper."""
+    """Align each host's pages, or its partial wrappers, of which those in a row become one."""
     wrappers: dict[str, Wrapper] = {}
     terms, previous = 0, None
+    set_of = functools.lru_cache(maxsize=256)(lambda names: frozenset(names.split()))
     for batch in sized_batches(batches, column, 1 << 20):
-        for host, content in zip(batch["host"].to_pylist(), batch[column].to_pylist()):
-            if terms > _TERMS_PER_TASK and host != previous:
+        for row, host in enumerate(batch["host"].to_pylist()):
+            content = batch[column][row].as_py()
+            if terms > _TERMS_PER_TASK and (column == "html" or host != previous):
                 yield _described(wrappers)
                 wrappers, terms = {}, 0
             terms += host not in wrappers
             wrapper, previous = wrappers.setdefault(host, Wrapper()), host
             terms -= wrapper.size
-            if column == "html":
+            if column == "wrapper":
+                wrapper.add_wrapper(Term.from_bytes(content))
+            elif (names := batch["names"][row].as_py()) is None:
                 wrapper.add_page(parse_page(content))
             else:
-                wrapper.add_wrapper(Term.from_bytes(content))
+                wrapper.add_page(parse_with_names(content, set_of(names)))
             terms += wrapper.size
     if wrappers:
         yield _described(wrappers)
@@ -100,7 +128,11 @@ def _extract(batches: Batches) -> Batches:
     for batch in sized_batches(batches, "html", 1 << 20):
         texts = []
         for html, wrapper in zip(batch["html"].to_pylist(), batch["wrapper"].to_pylist()):
-            page = parse_page(html)
-            reader = reader_of(wrapper) if wrapper else ArticleReader.of_single_page(page)
+            if wrapper:
+                reader = reader_of(wrapper)
+                page = parse_with_names(html, reader.names)
+            else:
+                page = parse_page(html)
+                reader = ArticleReader.of_single_page(page)
             texts.append("\n".join(reader.blocks(page)))
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import html
 import re
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 TEXT = "#text"
@@ -50,8 +51,11 @@ class Node:
     link_chars: int = 0
 
 
-def parse_page(page: str) -> Node:
-    """The blocks of a page. Texts have their references decoded and their white space collapsed."""
+def parse_page(page: str, relabel: Callable[[str], str] = str) -> Node:
+    """The blocks of a page. Texts have their references decoded and their white space collapsed.
+
+    ``relabel`` may change each ``tag.name.name``, before boxes are told apart by their content.
+    """
     root = Node("html")
     tags, nodes, open_counts = ["html"], [root], dict.fromkeys(_BLOCKS, 0)
     pieces, link_chars, in_link, position = [], 0, False, 0
@@ -94,7 +98,7 @@ def parse_page(page: str) -> Node:
                 continue
             while tags[-1] == "p" or tags[-1] in HEADINGS or tags[-1] in _IMPLIED_ENDS.get(tag, ()):
                 close()
-            node = Node(_label(tag, attributes) if attributes else tag)
+            node = Node(relabel(_label(tag, attributes)) if attributes else tag)
             nodes[min(len(nodes), _MAX_DEPTH) - 1].children.append(node)
             tags.append(tag)
             nodes.append(node)
@@ -104,6 +108,29 @@ def parse_page(page: str) -> Node:
     return root
 
 
+def page_names(page: str) -> set[str]:
+    """The names in the labels that ``parse_page`` gives, found without reading any text."""
+    labels, position = set(), 0
+    while markup := _MARKUP.search(page, position):
+        position = markup.end()
+        closing, tag, attributes = markup.groups("")
+        if closing:
+            continue
+        tag = tag.lower()
+        if tag in _UNSHOWN and not attributes.endswith("/"):
+            end = _end_tag(tag).search(page, position)
+            position = end.start() if end else len(page)
+        elif attributes and tag in _BLOCKS:
+            labels.add(_label(tag, attributes))
+    return {name for label in labels for name in split_label(label)[1]}
+
+
+def split_label(label: str) -> tuple[str, list[str]]:
+    """A label's tag and its names."""
+    tag, *names = label.partition(":")[0].split(".")
+    return tag, names
+
+
 def _label_boxes(node: Node) -> tuple[int, int, bool]:
     """Returns a node's characters, those in links, and whether it holds a headline."""
     if node.label == TEXT:

@@ -14,13 +14,10 @@ from __future__ import annotations
 import json
 import zlib
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from tallyhouse.llm.html_tokens import TEXT, Node
 
-# Beyond this, a host's pages share no template, and its wrapper stops taking in new elements.
-MAX_TERMS = 4096
-
 
 @dataclass(slots=True, eq=False)
 class Term:
@@ -58,10 +55,9 @@ class Term:
 class Wrapper:
     """A wrapper in the making."""
 
-    def __init__(self, max_terms: float = MAX_TERMS):
+    def __init__(self):
         self.root = Term("html")
         self.size = 0
-        self._max_terms = max_terms
 
     def add_page(self, page: Node) -> None:
         present: set[Term] = set()
@@ -108,14 +104,12 @@ class Wrapper:
                     skipped.optional = True
                 if place < cursor:
                     _repeat(terms, place, cursor - 1)
-            elif self.size < self._max_terms:
+            else:
                 place = cursor
                 terms.insert(place, _inserted(terms, place, token.label, parent.seen > 0))
                 labels.insert(place, token.label)
                 known.add(token.label)
                 self.size += 1
-            else:
-                continue
             pairs.append((terms[place], token))
             cursor = place + 1
         for missing in terms[cursor:]:
@@ -151,6 +145,15 @@ def _observe(term: Term, seen: int, chars: int, link_chars: int, literal: int |
     term.link_chars += link_chars
 
 
+def grafted(known: Term, other: Term) -> Term:
+    """A copy of ``known`` with the subtrees of ``other`` that it lacks. Its own counts stay."""
+    children = {child.label: child for child in known.children}
+    for child in other.children:
+        own = children.get(child.label)
+        children[child.label] = grafted(own, child) if own else child
+    return replace(known, children=list(children.values()))
+
+
 def expression(term: Term) -> str:
     """A wrapper as a regular expression over tags: ``#text`` is a slot, ``#same`` a literal."""
     if term.label == TEXT:

@@ -12,7 +12,7 @@ from tallyhouse.llm import queries
 from tallyhouse.llm.articles import ArticleReader
 from tallyhouse.llm.html_extraction import extract_articles, infer_wrappers
 from tallyhouse.llm.html_tokens import TEXT, parse_page
-from tallyhouse.llm.wrappers import MAX_TERMS, Term, Wrapper, expression
+from tallyhouse.llm.wrappers import Term, Wrapper, expression
 from tests.comparison import bag
 from tests.llm.corpus import PAGES, with_clashing_columns, words
 
@@ -145,9 +145,51 @@ def test_articles_of_differently_built_sites(frame):
     assert bag(hosts) == bag((f"{site}.example", 20) for site in SITES)
 
 
+def host_pages(frame, contents):
+    rows = [(number, f"https://a.example/{number}", page) for number, page in enumerate(contents)]
+    return frame(PAGES, rows).repartition(3)
+
+
+def texts_of(articles):
+    return [row.text for row in sorted(articles.collect())]
+
+
+@pytest.mark.parametrize("n_pages", [20, 4200])
+def test_ids_of_single_pages_change_neither_the_texts_nor_the_wrapper(frame, n_pages):
+    plain, articles = zip(*(site_page("opaque", number) for number in range(n_pages)))
+    contents = [
+        re.sub('<(h1|h2|div class="k3")', rf'<\1 id="s{number}x"', page)
+        for number, page in enumerate(plain)
+    ]
+    pages = host_pages(frame, contents + contents[:5])
+    assert texts_of(extract_articles(pages)) == [*articles, *articles[:5]]
+    wrapper = Term.from_bytes(infer_wrappers(pages).first().wrapper)
+    assert len(list(wrapper.walk())) == len(list(wrapper_of(*plain).walk()))
+
+
+def test_an_id_of_a_single_page_marks_an_advert_but_not_a_heading(frame):
+    page = "<article><h2 id=share-{0}x>Shares {0}</h2><div id=ad-{0}x>Buy {0}</div><p>Up by {0}"
+    pages = host_pages(frame, map(page.format, range(5)))
+    assert texts_of(extract_articles(pages)) == [f"Shares {n}\nUp by {n}" for n in range(5)]
+
+
+def test_a_template_of_thousands_of_elements_is_learned_whole(frame):
+    menu = "".join(f"<li class='m{number}x'><a>{number}</a>" for number in range(4200))
+    contents, articles = zip(*(site_page("opaque", number) for number in range(12)))
+    pages = host_pages(frame, [f"<nav>{menu}</nav>{page}" for page in contents])
+    assert texts_of(extract_articles(pages)) == list(articles)
+
+
+def test_an_unknown_subtree_leaves_the_rest_of_a_page_to_the_wrapper(frame):
+    wrappers = infer_wrappers(host_pages(frame, [site_page("opaque", n)[0] for n in range(20)]))
+    page, article = site_page("opaque", 20)
+    page = page.replace('<div class="k4">', '<pre>new</pre><aside>no</aside><div class="k4">')
+    assert texts_of(extract_articles(host_pages(frame, [page]), wrappers)) == [f"{article}\nnew"]
+
+
 def test_odd_pages(frame):
     copied, article = site_page("named", 3)
-    lines = [f"line {number}" for number in range(MAX_TERMS + 9)]
+    lines = [f"line {number}" for number in range(4096 + 9)]
     unruly = "".join(f"<p class='c{number}x'>{line}" for number, line in enumerate(lines))
     cases = [
         (1, "http://a.example", None, ""),
