@@ -102,7 +102,6 @@ def learn_lexicon(
     docs: DataFrame,
     labels: DataFrame,
     seed: Lexicon = ENGLISH_INSULTS,
-    max_terms: int = 20_000,
     min_lift: float = 5.0,
     min_surprise: float = 12.0,
     max_labels: int = 500_000,
@@ -112,7 +111,7 @@ def learn_lexicon(
     A word or stem becomes a term if it is at least ``min_lift`` times as frequent in toxic text as
     in clean, and chance would do that with probability below ``exp(-min_surprise)``. A term's uses
     count once per document and once per pair of neighbouring words, so that copies of one toxic
-    text don't make all its rare words toxic. The lexicon holds the ``max_terms`` surest at most.
+    text don't make all its rare words toxic. Every term that still convinces is kept.
     Null and contradictory labels are ignored; without any label the result is ``seed``.
 
     Of more than ``max_labels`` labels, a random sample of that size is learned from. It is sent to
@@ -129,9 +128,8 @@ def learn_lexicon(
             return seed
         prior = totals.toxic / (totals.toxic + totals.clean)
         convincing = (_log_lift(prior) >= math.log(min_lift)) & (_surprise(prior) >= min_surprise)
-        shortlist = counts.where(convincing).orderBy(
-            _surprise(prior).desc(), "term"
-        ).limit(max_terms)
+        candidates = work.store(counts.where(convincing))
+        shortlist = _best_case(candidates, examples).where(convincing)
         weights = {_folded_term(term): weight for term, weight in seed.weights.items()}
         trial = replace(seed, weights={row.term: 1.0 for row in shortlist.collect()} | weights)
         hits = _store_hits(work, examples, trial)
@@ -291,6 +289,34 @@ def _per_term(counts: DataFrame) -> DataFrame:
     return counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
+def _best_case(candidates: DataFrame, examples: DataFrame) -> DataFrame:
+    """The most toxic and fewest clean uses that each candidate can have once copies are discounted.
+
+    A term that doesn't convince even by these counts can't be learned, and needn't be collected.
+    """
+    uses = map_batches(examples.where("toxic"), _list_contexts, "word string, context long")
+    stem = F.concat(F.left("word", F.lit(_STEM_LETTERS)), F.lit("*"))
+    return (
+        uses.select(F.explode(F.array("word", stem)).alias("term"), "context")
+        .join(candidates, "term")
+        .groupBy("term")
+        .agg(F.least(F.max("toxic"), F.count_distinct("context")).alias("toxic"))
+        .withColumn("clean", F.lit(0))
+    )
+
+
+def _list_contexts(batches: Batches) -> Batches:
+    """Each word, with a checksum of it and its two neighbours."""
+    for batch in sized_batches(batches, "text", 1 << 20):
+        uses = set()
+        for text in batch["text"]:
+            words = ["", *fold(_decoded(text)).split(), ""]
+            uses.update(zip(words, words[1:], words[2:]))
+        if uses:
+            contexts = [zlib.crc32(" ".join(use).encode()) for use in uses]
+            yield pa.record_batch({"word": [word for _, word, _ in uses], "context": contexts})
+
+
 def _log_lift(prior: float) -> Column:
     return F.log((F.col("toxic") + prior) / (F.col("clean") + 1 - prior) * (1 - prior) / prior)
 

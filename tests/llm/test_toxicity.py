@@ -1,5 +1,6 @@
 """Toxicity: folding, matching, length normalisation and learning. All insults are made up here."""
 
+import itertools
 import random
 
 import pytest
@@ -74,6 +75,17 @@ def test_learning_finds_new_terms_but_not_the_words_of_a_copied_text(frame):
     assert terms_in("trash gr0bn1k bystander idiot", lexicon) == ["grobnik", "idiot*"]
 
 
+def test_the_many_rare_words_of_a_copied_text_push_no_term_out(frame):
+    source = random.Random(3)
+    copied = " ".join(map("".join, itertools.product("cdfhjqwxyzgm", repeat=4)))
+    insults = [" ".join([*words(source, 5), "grobnik", *words(source, 5)]) for _ in range(20)]
+    toxic = [copied] * 25 + insults
+    texts = toxic + ["so be it " * 20_000] * 20
+    labels = frame(LABELS, [(doc, int(doc < len(toxic))) for doc in range(len(texts))])
+    lexicon = toxicity.learn_lexicon(frame(DOCS, list(enumerate(texts))), labels)
+    assert terms_in(f"grobnik {copied}", lexicon) == ["grobnik"]
+
+
 def test_a_bounded_sample_of_many_labels_is_learned_from(frame):
     source = random.Random(2)
     texts = [" ".join([*words(source, 30), *["grobnik"] * (doc % 10 == 0)]) for doc in range(1_000)]
