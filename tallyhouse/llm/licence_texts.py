@@ -1,9 +1,10 @@
-"""The public wording of short licences and of standard licence notices, by SPDX identifier."""
+"""The public wording of licences and of standard licence notices, by SPDX identifier."""
 
 from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
+from importlib import resources
 
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -96,6 +97,7 @@ _COMMONS_TERMS = {
     "BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"
 }
 _COMMONS_LICENCES = ["BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"]
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 
 def standard_texts() -> Iterator[tuple[str, str]]:
@@ -121,6 +123,22 @@ def standard_texts() -> Iterator[tuple[str, str]]:
         yield licence, f"{subject} {verb} under {article} {name}."
     for licence in dict(_names()):
         yield licence, f"SPDX-License-Identifier: {licence}"
+    yield from _long_texts()
+
+
+def _long_texts() -> Iterator[tuple[str, str]]:
+    """The texts in ``licence_files``, also without their advice on applying them, as often copied.
+
+    A GNU text counts as ``-only``, since it takes a notice to grant later versions.
+    """
+    folder = resources.files("tallyhouse.llm") / "licence_files"
+    for file in sorted(folder.iterdir(), key=lambda file: file.name):
+        licence, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        yield licence, text
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        if end:
+            yield licence, terms + end
+            yield licence, terms
 
 
 def _names() -> Iterator[tuple[str, str]]:

@@ -66,6 +66,7 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     line, which is where a longer document keeps its notice. Case, punctuation, spacing, list
     markers, copyright lines and ``EQUIVALENT_SPELLINGS`` make no difference; any other word does. A
     null or empty text grants nothing, and a text known under several licences grants them all.
+    An entire licence grants only itself, not what a sample notice inside it would.
     """
     known = known_licences(docs.sparkSession) if known is None else known
     digests = (
@@ -77,13 +78,13 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     units = docs.select(row_key(), whole_text()).select(
         "key", F.posexplode(let(canonical_lines(F.col("text")), _units)).alias("place", "unit")
     )
+    entire = F.collect_set(F.when(F.col("place") == 0, F.col("licence")))
+    granted = F.when(F.min("place") == 0, entire).otherwise(F.collect_set("licence"))
     found = (
         units.select("key", "place", F.sha2("unit", 256).alias("digest"))
         .join(digests, "digest")
         .groupBy("key")
-        .agg(
-            F.sort_array(F.collect_set("licence")).alias("licences"), F.min("place").alias("place")
-        )
+        .agg(F.sort_array(granted).alias("licences"), F.min("place").alias("place"))
     )
     return lookup(docs.select(row_key(), doc_id()), found, "key").select(
         "doc_id",

@@ -2,6 +2,7 @@
 
 import re
 import textwrap
+from importlib import resources
 
 from tallyhouse.llm.licence_texts import standard_texts
 from tallyhouse.llm.licences import known_licences, scan_licences
@@ -46,6 +47,24 @@ def test_only_the_wording_matters(frame):
     assert sorted(scanned(docs)) == [(number, *case[1:]) for number, case in enumerate(cases)]
 
 
+def test_entire_long_licences_are_recognised(frame):
+    folder = resources.files("tallyhouse.llm") / "licence_files"
+    names = (
+        "Apache-2.0 MPL-2.0 GPL-2.0-only GPL-3.0-only LGPL-2.1-only LGPL-3.0-only CC0-1.0 CC-BY-3.0"
+        " CC-BY-SA-3.0 CC-BY-SA-4.0"
+    ).split()
+    texts = {name: (folder / f"{name}.txt").read_text(encoding="utf-8") for name in names}
+    apache = texts["Apache-2.0"]
+    cases = [
+        *[(text.upper().replace("\n", "\r\n"), (name,), True) for name, text in texts.items()],
+        (apache.partition("APPENDIX")[0], ("Apache-2.0",), True),
+        (apache.replace("[yyyy] [name of copyright owner]", "2031 Nobody"), ("Apache-2.0",), True),
+        (texts["LGPL-3.0-only"] + "Except on Sundays.", (), False),
+    ]
+    docs = frame(DOCS, [(number, case[0]) for number, case in enumerate(cases)])
+    assert sorted(scanned(docs)) == [(number, *case[1:]) for number, case in enumerate(cases)]
+
+
 def test_a_folder_adds_licences(spark, frame, tmp_path):
     for name in ("Own-1.0", "Own-alias", "Blank"):
         (tmp_path / f"{name}.txt").write_text("--" if name == "Blank" else "Do as you\nplease.")
