@@ -35,7 +35,7 @@ from tallyhouse.llm.arrays import (
 )
 from tallyhouse.llm.tasks import Batches, doc_id, map_batches, map_groups, row_key, whole_text
 from tallyhouse.operators.keyed import union_all
-from tallyhouse.sources.workspace import measure, write_table
+from tallyhouse.sources.workspace import Workspace, keep, measure, workspace, write_table
 
 _INDEX = (
     "shard long, term binary, postings binary,"
@@ -86,26 +86,31 @@ class PhraseIndex:
         match, the distinct ``spans`` of word positions, counted from 0 and with exclusive ends.
 
         The queries reach the shards in blocks of about ``block_bytes``, one pass over the index for
-        each, and only the postings of a block's own terms are moved.
+        each, and only the postings of a block's own terms are moved. The search runs at once: a
+        block's matches are stored and the block is released before the next one is collected.
         """
         if window < 1 or slop < 0:
             raise ValueError("a phrase needs a word, and slop can't be negative")
-        stretches = _stretches(queries, window)
         row_bytes = F.octet_length(F.concat_ws(" " * 8, "query_id", "words")).cast("long")
-        blocks = max(math.ceil(measure(stretches, F.sum(row_bytes)) / block_bytes), 1)
-        block = F.pmod(F.xxhash64("query_id", "words"), F.lit(blocks))
-        matches = union_all(
-            self._search_block(stretches.where(block == number).toArrow(), window, slop)
-            for number in range(blocks)
-        )
         spans = F.sort_array(F.array_distinct(F.flatten(F.collect_set("spans"))))
         unpacked = F.transform(
             spans,
             lambda it: F.struct(F.shiftright(it, 32).alias("start"), (it % (1 << 32)).alias("end")),
         )
-        return matches.groupBy("key", "doc_id", "query_id").agg(unpacked.alias("spans"))
-
-    def _search_block(self, stretches: pa.Table, window: int, slop: int) -> DataFrame:
+        with workspace(self._rows.sparkSession) as work:
+            stretches = work.store(_stretches(queries, window))
+            blocks = max(math.ceil(measure(stretches, F.sum(row_bytes)) / block_bytes), 1)
+            block = F.pmod(F.xxhash64("query_id", "words"), F.lit(blocks))
+            matches = union_all(
+                self._search_block(work, stretches.where(block == number).toArrow(), window, slop)
+                for number in range(blocks)
+            )
+            return keep(matches.groupBy("key", "doc_id", "query_id").agg(unpacked.alias("spans")))
+
+    def _search_block(
+        self, work: Workspace, stretches: pa.Table, window: int, slop: int
+    ) -> DataFrame:
+        """The stored matches of one block, which refer to neither its words nor its vocabulary."""
         spark = self._rows.sparkSession
         lists = stretches["words"].combine_chunks()
         words = lists.flatten().cast(pa.binary()).dictionary_encode()
@@ -118,15 +123,13 @@ class PhraseIndex:
         vocabulary = spark.createDataFrame(
             pa.table({"term": terms, "number": np.arange(len(terms))})
         )
-        return map_groups(
-            self._rows.join(F.broadcast(vocabulary), "term").drop("term"),
-            ["shard"],
-            _search_shard,
-            _MATCHES,
-            queries=spark.sparkContext.broadcast(block),
-            window=window,
-            slop=slop,
-        )
+        postings = self._rows.join(F.broadcast(vocabulary), "term").drop("term")
+        queries = spark.sparkContext.broadcast(block)
+        try:
+            options = {"queries": queries, "window": window, "slop": slop}
+            return work.store(map_groups(postings, ["shard"], _search_shard, _MATCHES, **options))
+        finally:
+            queries.destroy()
 
 
 def _stretches(queries: DataFrame, window: int) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark import SparkContext
 
 from tallyhouse.llm.decontamination import contamination, drop_contaminated
 from tallyhouse.llm.phrase_index import PhraseIndex
@@ -116,6 +117,26 @@ def test_search_in_several_blocks_finds_every_minimal_span(frame, tmp_path, slop
     assert bag(spans) == bag(expected)
 
 
+def test_each_block_of_queries_is_released_before_the_next(frame, tmp_path, monkeypatch):
+    send, sent, held = SparkContext.broadcast, [], []
+
+    def live():
+        return sum(block._jbroadcast.isValid() for block in sent)
+
+    def send_and_count(context, value):
+        sent.append(send(context, value))
+        held.append(live())
+        return sent[-1]
+
+    monkeypatch.setattr(SparkContext, "broadcast", send_and_count)
+    docs = frame(DOCS, [(n, f"phrase number {n}") for n in range(9)])
+    index = PhraseIndex.build(docs, str(tmp_path / "index"))
+    found = index.search(docs.withColumnRenamed("doc_id", "query_id"), block_bytes=120)
+    assert bag(found.select("doc_id", "query_id")) == bag((n, str(n)) for n in range(9))
+    assert held == [1, 1, 1]
+    assert live() == 0
+
+
 def test_empty_tables(frame):
     assert drop_contaminated(frame(DOCS, []), frame(ITEMS, [(1, "a")])).count() == 0
     assert drop_contaminated(frame(DOCS, [(1, "a"), (2, None)]), frame(ITEMS, [])).count() == 2
