@@ -169,14 +169,16 @@ def import_page_files(folder: str, warehouse: Warehouse) -> None:
 
     Only new files are opened. Those whose path doesn't name a page are reported and left alone.
     """
-    saved = [
-        page_files(warehouse.spark, f"{folder}/{it}") for it in ("dataset_pages", "check_pages")
-    ]
-    unplaced = union_all(saved).where(any_of(map(F.isnull, PAGE)))
-    strays, example = unplaced.agg(F.count("*"), F.min("path")).first()
-    if strays:
-        log.warning("%d files aren't named like pages, such as %s", strays, example)
-    export_reports(warehouse, *[pages.dropna(subset=PAGE) for pages in saved])
+    spark, tables = warehouse.spark, ("dataset_pages", "check_pages")
+    with workspace(spark) as work:
+        saved = concurrently(
+            spark, lambda it: page_files(spark, f"{folder}/{it}", work.store), tables
+        )
+        unplaced = union_all(saved).where(any_of(map(F.isnull, PAGE)))
+        strays, example = unplaced.agg(F.count("*"), F.min("path")).first()
+        if strays:
+            log.warning("%d files aren't named like pages, such as %s", strays, example)
+        export_reports(warehouse, *[pages.dropna(subset=PAGE) for pages in saved])
 
 
 def store_dataset_records(dataset_pages: DataFrame, warehouse: Warehouse, table: str) -> int:

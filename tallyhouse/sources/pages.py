@@ -13,7 +13,9 @@ from tallyhouse.functions.columns import unpack_once
 from tallyhouse.functions.json_values import as_number, fields_of, is_object, parse_document
 from tallyhouse.schemas import SAVED_PAGES
 from tallyhouse.session import literal_frame
+from tallyhouse.sources.file_tree import Store, read_tree
 from tallyhouse.sources.files import Files
+from tallyhouse.sources.workspace import keep
 
 HTTP_OK = 200
 LISTING = ["account_id", "exported_at"]
@@ -24,23 +26,23 @@ PAGE = ["page_id", *LISTING, "page_no"]
 _PAGE_FILE = r".*/([0-9-]+)T([0-9]+)-([0-9]+)-([0-9.]+)/(-?[0-9]+)/(-?[0-9]+)_(-?[0-9]+)\.json\z"
 
 
-def page_files(spark: SparkSession, folder: str) -> DataFrame:
+def page_files(spark: SparkSession, folder: str, store: Store = keep) -> DataFrame:
     """Pages of any number of listings that were saved as JSON files, each with its ``path``.
 
     A page lies at ``<exported_at>/<account_id>/<page_no>_<page_id>.json``, with the clock written
     like ``2025-01-31T09-00-00``. Any other ``.json`` file has nulls for those four. A file is
-    opened only if its ``body`` is used, and an absent folder has no pages.
+    opened only if its ``body`` is used, and an absent folder has no pages. The list of the files
+    is a table, which ``store`` makes.
     """
     if not Files(spark, folder).exists(folder):
         return literal_frame(spark, [], SAVED_PAGES).withColumn("path", F.lit(""))
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json")
-    path = F.col("_metadata.file_path")
+    files, path = read_tree(spark, folder, ".json", store), F.col("path")
     parts = [F.regexp_replace(path, _PAGE_FILE, it) for it in ("$7", "$5", "$1 $2:$3:$4", "$6")]
     return files.select(
         *[it.try_cast(SAVED_PAGES[name].dataType).alias(name) for name, it in zip(PAGE, parts)],
         F.lit(HTTP_OK).alias("http_status"),
         F.col("content").cast("string").alias("body"),
-        path.alias("path"),
+        path,
     )
 
 
