@@ -21,6 +21,7 @@ from tallyhouse.functions.csv_fields import (
 )
 from tallyhouse.functions.text import null_if_missing
 from tallyhouse.operators.keyed import lookup, union_all
+from tallyhouse.session import concurrently
 from tallyhouse.sources.landing import (
     ARRIVAL_ORDER,
     FILE,
@@ -30,6 +31,7 @@ from tallyhouse.sources.landing import (
     parse_lines,
     per_dataset,
 )
+from tallyhouse.sources.workspace import keep, workspace
 
 
 def header_drift(lines: DataFrame, schemas: Mapping[str, T.StructType]) -> DataFrame:
@@ -218,7 +220,7 @@ def resent_record_rates(
     A key counts by its last record of the delivery. That is compared with its last record of
     earlier deliveries or, without one, with its rows in ``tables``. ``repeated_records`` equal any
     row or any earlier record. Keys and rows are compared by digest, so all datasets share the same
-    shuffles.
+    shuffles. Stored rows whose key was never delivered can affect no count, and skip all that.
     """
 
     def digests(rows: DataFrame, name: str, *others: str) -> DataFrame:
@@ -232,14 +234,32 @@ def resent_record_rates(
             F.lit(name).alias("dataset"), key.alias("key"), row.alias("row"), *others
         )
 
+    present = lines.where(F.col("dataset").isin(list(tables))).select("delivered_on", "dataset")
+    with workspace(lines.sparkSession) as work:
+
+        def compared(name: str) -> DataFrame:
+            records = work.store(good_records(lines, name))
+            stored = _comparable_rows(tables[name], records, keys[name])
+            return union_all([digests(stored, name), digests(records, name, *ARRIVAL_ORDER)])
+
+        rows = union_all(concurrently(lines.sparkSession, compared, tables))
+        return keep(_count_fates(rows, present.distinct()))
+
+
+def _comparable_rows(table: DataFrame, records: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows that have the key of some record, and the keyless ones, which may equal one too."""
+    keyless = any_of(map(F.isnull, key))
+    delivered = lookup(table.where(~keyless), records.select(*key).distinct(), key, "left_semi")
+    return union_all([delivered, table.where(keyless)])
+
+
+def _count_fates(digests: DataFrame, present: DataFrame) -> DataFrame:
+    """``resent_record_rates`` for the ``present`` deliveries, from digests of rows and records."""
     day = F.col("delivered_on")
-    stored = [digests(table, name) for name, table in tables.items()]
-    delivered = [digests(good_records(lines, name), name, *ARRIVAL_ORDER) for name in tables]
     # From here on a row has one entry per delivery at most, and one without a date if it is stored.
     same_row = Window.partitionBy("dataset", "row")
     versions = (
-        union_all([*stored, *delivered])
-        .groupBy("dataset", "key", "row", day)
+        digests.groupBy("dataset", "key", "row", day)
         .agg(F.count("*").alias("records"), F.max(F.struct("file_id", "line_no")).alias("place"))
         .withColumns(
             {
@@ -263,7 +283,6 @@ def resent_record_rates(
         .when(same.otherwise(before["row"] == F.col("last.row")), "resent")
         .otherwise("changed")
     )
-    present = lines.where(F.col("dataset").isin(list(tables))).select(day, "dataset").distinct()
     new, changed, resent = (F.count_if(F.col("fate") == it) for it in ("new", "changed", "resent"))
     return (
         union_all([per_key.withColumn("fate", fate).where(day.isNotNull()), present])

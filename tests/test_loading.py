@@ -222,3 +222,18 @@ def test_keys_are_new_changed_or_resent(frame, deliver):
         (3, 0, 0, 2, 1, 1 / 3, 2),
         (0, 0, 0, 0, 0, None, 0),
     ]
+
+
+def test_stored_rows_of_keys_never_delivered_are_not_digested(frame, deliver, monkeypatch):
+    digest = F.md5
+
+    def guarded(text):
+        return digest(F.when(text.contains("777"), F.raise_error(text)).otherwise(text))
+
+    monkeypatch.setattr(F, "md5", guarded)
+    rows = [(1, 1, 5), (1, 1, 6), (2, 2, 7), (1, None, 8), (1, 2, 777), (2, 1, 777), (9, 9, 777)]
+    lines = deliver((1, "stocks", ["1,1,6", "2,2,0", "3,3,1", "1,,8", ",1,8"]))
+    rates = resent_record_rates(
+        lines, {"stocks": frame("stocks", rows)}, {"stocks": ["store_id", "product_id"]}
+    )
+    assert [row[2:] for row in rates.collect()] == [(5, 2, 1, 1, 1, 1 / 3, 2)]
