@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import graphlib
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import any_of, named
@@ -21,6 +22,22 @@ REASONS = ("null_key", "duplicate", "orphan", "dependent")
 _COPIES_PER_ROW = 4096
 
 
+class _Reference(NamedTuple):
+    """A referring column, and each ``target`` that it may name with whether it is ``rejected``."""
+
+    column: str
+    targets: DataFrame
+    to_own_table: bool
+
+
+class _Judged(NamedTuple):
+    """A table's rows in three parts. Each key's first row has the ``reason`` against it, if any."""
+
+    keyless: DataFrame
+    duplicates: DataFrame
+    firsts: DataFrame
+
+
 def enforce_keys_and_references(
     tables: Mapping[str, DataFrame],
     keys: Mapping[str, Sequence[str]],
@@ -50,64 +67,83 @@ def enforce_keys_and_references(
         )
     order = graphlib.TopologicalSorter({name: set(parents[name]) - {name} for name in tables})
     order.prepare()
-    judged: dict[str, DataFrame] = {}
+    judged: dict[str, _Judged] = {}
     with workspace(warehouse.spark) as work, warehouse.transaction() as changes:
 
+        def reference(link: ForeignKey) -> _Reference:
+            parent, to_own_table = tables[link.parent], link.parent == link.dataset
+            if to_own_table:
+                targets = parent.select(named(link.key), F.lit(False)).distinct()
+            else:
+                firsts = judged[link.parent].firsts
+                targets = firsts.select(_cell(parent, link.key), F.isnotnull("reason"))
+            column = _cell(tables[link.dataset], link.column)
+            return _Reference(column, targets.toDF("target", "rejected"), to_own_table)
+
         def judge(name: str) -> None:
-            own = [link for link in links if link.dataset == name]
-            judged[name] = _judge(work, tables[name], keys[name], own, judged)
+            table, references = tables[name], [reference(it) for it in links if it.dataset == name]
+            rows = table.toDF(*[_cell(table, it) for it in table.columns])
+            judged[name] = _judge(work, rows, [_cell(table, it) for it in keys[name]], references)
 
         while ready := order.get_ready():
             concurrently(warehouse.spark, judge, ready)
             order.done(*ready)
         outputs = {}
-        for name, firsts in judged.items():
-            outputs[f"{area}.{name}"] = firsts.where(F.isnull("reason")).select("row.*")
-            outputs[f"quarantine.{area}.{name}"] = _quarantined(tables[name], keys[name], firsts)
+        for name, parts in judged.items():
+            columns, kept = tables[name].columns, parts.firsts.where(F.isnull("reason"))
+            outputs[f"{area}.{name}"] = kept.drop("reason").toDF(*columns)
+            outputs[f"quarantine.{area}.{name}"] = _quarantined(parts).toDF(*columns, REASON)
         concurrently(warehouse.spark, lambda output: changes.replace(*output), outputs.items())
 
 
 def _judge(
-    work: Workspace,
-    table: DataFrame,
-    key: Sequence[str],
-    links: Sequence[ForeignKey],
-    judged: Mapping[str, DataFrame],
-) -> DataFrame:
-    """Each ``key``'s number of ``rows``, its first ``row``, and the ``reason`` against that."""
-    nulls_last = [part for name in table.columns for part in (_cell(name).isNull(), _cell(name))]
-    firsts = _keyed(table, key).groupBy("key").agg(
-        F.min_by("row", F.struct(*nulls_last)).alias("row"), F.count("*").alias("rows")
-    )
-    orphan, dependent = [], []
-    for number, link in enumerate(links):
-        rejected = f"rejected_{number}"
-        if link.parent == link.dataset:
-            parent = table.select(named(link.key), F.lit(False)).distinct()
-        else:
-            parent = judged[link.parent].select(_cell(link.key), F.isnotnull("reason"))
-        referring = firsts.withColumn("target", _cell(link.column))
-        firsts = lookup(referring, parent.toDF("target", rejected), "target")
-        orphan.append(_cell(link.column).isNotNull() & F.isnull(rejected))
-        dependent.append(F.col(rejected))
-    reason = F.when(any_of(orphan), "orphan").when(any_of(dependent), "dependent")
-    firsts = work.store(firsts.select("key", "row", "rows", reason.alias("reason")))
-    for link in links:
-        if link.parent == link.dataset:
-            firsts = _follow_chains(work, firsts, link)
-    return firsts
-
-
-def _follow_chains(work: Workspace, firsts: DataFrame, link: ForeignKey) -> DataFrame:
+    work: Workspace, rows: DataFrame, key: Sequence[str], references: Sequence[_Reference]
+) -> _Judged:
+    """Find the faults from key and reference columns alone, so that whole rows are moved once.
+
+    Only the rows of repeated keys are then put in order, and the first of each is judged by itself.
+    """
+
+    def mark(some: DataFrame) -> DataFrame:
+        return work.store(lookup(some, _faults(some, key, references), key))
+
+    keyless, orphan = any_of(map(F.isnull, key)), F.col("orphan")
+    reason = F.when(orphan, "orphan").when(~orphan, "dependent").alias("reason")
+    marked = mark(rows.where(~keyless))
+
+    repeated = marked.where("repeated").select(*rows.columns)
+    nulls_last = [part for it in rows.columns if it not in key for part in (F.isnull(it), it)]
+    least = repeated.groupBy(*key).agg(F.min(F.struct(*nulls_last)).alias("first"))
+    chosen = work.store(least.select(*key, "first.*").select(*rows.columns))
+    parts = [marked.where(F.isnull("repeated")), mark(chosen) if references else chosen]
+    firsts = union_all(parts).select(*rows.columns, reason)
+    for reference in references:
+        if reference.to_own_table:
+            firsts = _follow_chains(work, firsts, key[0], reference.column)
+    return _Judged(rows.where(keyless), _without(repeated, chosen), firsts)
+
+
+def _faults(rows: DataFrame, key: Sequence[str], references: Sequence[_Reference]) -> DataFrame:
+    """One row per key that is ``repeated`` or has a bad reference; null where either isn't so.
+
+    ``orphan`` is true if some reference has no target, and else false if a target is rejected.
+    """
+    repeats = rows.groupBy(*key).count().where(F.col("count") > 1)
+    faults = [repeats.selectExpr(*key, "true AS repeated", "boolean(NULL) AS orphan")]
+    for column, targets, _ in references:
+        referring = rows.where(F.isnotnull(column)).select(*key, F.col(column).alias("target"))
+        bad = lookup(referring, targets, "target").where(~F.col("rejected").eqNullSafe(False))
+        faults.append(bad.select(*key, F.isnull("rejected").alias("orphan")))
+    flags = [F.bool_or(name).alias(name) for name in ("repeated", "orphan")]
+    return union_all(faults).groupBy(*key).agg(*flags)
+
+
+def _follow_chains(work: Workspace, firsts: DataFrame, key: str, column: str) -> DataFrame:
     """Also reject the rows whose chain through their own table meets a rejected one.
 
     Each pass doubles how far every row has looked. If it rejects none, none lies further away.
     """
-    chains = firsts.select(
-        _cell(link.key).alias("id"),
-        _cell(link.column).alias("ahead"),
-        F.isnotnull("reason").alias("bad"),
-    )
+    chains = firsts.select(key, column, F.isnotnull("reason")).toDF("id", "ahead", "bad")
     while True:
         newly = ~F.col("bad") & F.col("bad_ahead").eqNullSafe(True)
         looked = lookup(chains, chains.toDF("ahead", "further", "bad_ahead"), "ahead")
@@ -117,42 +153,40 @@ def _follow_chains(work: Workspace, firsts: DataFrame, link: ForeignKey) -> Data
         )
         if not seen.get.get("rejected"):
             break
-    marked = firsts.withColumn("id", _cell(link.key)).join(chains.where("bad"), "id", "left")
+    marked = firsts.withColumn("id", F.col(key)).join(chains.where("bad"), "id", "left")
     reason = F.coalesce("reason", F.when(F.col("bad"), "dependent"))
-    return work.store(marked.select("key", "row", "rows", reason.alias("reason")))
+    return work.store(marked.withColumn("reason", reason).select(*firsts.columns))
 
 
-def _quarantined(table: DataFrame, key: Sequence[str], firsts: DataFrame) -> DataFrame:
-    repeated = firsts.where(F.col("rows") > 1).select("key", F.col("row").alias("first"))
+def _without(rows: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The ``rows`` less one copy of each of the ``firsts``."""
     versions = (
-        lookup(_keyed(table, key), repeated, "key", "inner")
-        .groupBy("row", F.col("row").eqNullSafe(F.col("first")).cast("int").alias("kept"))
-        .count()
-        .select("row", (F.col("count") - F.col("kept")).alias("copies"))
+        union_all([rows.withColumn("copies", F.lit(1)), firsts.withColumn("copies", F.lit(-1))])
+        .groupBy(*rows.columns)
+        .agg(F.sum("copies").alias("copies"))
+        .where(F.col("copies") > 0)
     )
     # The copies of one row are made in portions, so that any number of them spreads over tasks.
     portions = versions.withColumn(
         "made", F.explode(F.sequence(F.lit(0), "copies", F.lit(_COPIES_PER_ROW)))
     )
     portion = F.least(F.col("copies") - F.col("made"), F.lit(_COPIES_PER_ROW)).cast("int")
-    duplicate = F.explode(F.array_repeat(F.lit("duplicate"), portion))
+    copy = F.explode(F.array_repeat(F.lit(0), portion))
+    return portions.hint("rebalance").withColumn("copy", copy).select(*rows.columns)
+
+
+def _quarantined(parts: _Judged) -> DataFrame:
     return union_all(
         [
-            table.where(_is_keyless(key)).withColumn(REASON, F.lit("null_key")),
-            portions.hint("rebalance").select("row.*", duplicate.alias(REASON)),
-            firsts.where(F.isnotnull("reason")).select("row.*", F.col("reason").alias(REASON)),
+            parts.keyless.withColumn("reason", F.lit("null_key")),
+            parts.duplicates.withColumn("reason", F.lit("duplicate")),
+            parts.firsts.where(F.isnotnull("reason")),
         ]
     )
 
 
-def _keyed(table: DataFrame, key: Sequence[str]) -> DataFrame:
-    whole_key = F.struct(*map(named, key)).alias("key")
-    return table.where(~_is_keyless(key)).select(whole_key, F.struct("*").alias("row"))
-
-
-def _is_keyless(key: Sequence[str]) -> Column:
-    return any_of(named(name).isNull() for name in key)
-
-
-def _cell(name: str) -> Column:
-    return F.col("row")[name]
+def _cell(table: DataFrame, name: str) -> str:
+    """A column's working name. It goes by place, so that it clashes with no column added here."""
+    if name in table.columns:
+        return f"cell_{table.columns.index(name)}"
+    return f"cell_{[it.lower() for it in table.columns].index(name.lower())}"

@@ -1,10 +1,12 @@
 """Enforcing keys and references, on rows made up for the tests and on the samples."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.operators import audits
 from tallyhouse.plans.integrity import REASON, enforce_keys_and_references
 from tallyhouse.schemas import FOREIGN_KEYS, PRIMARY_KEYS, ForeignKey
+from tallyhouse.session import default_settings
 from tallyhouse.sources.tables import scan_tables
 from tests.comparison import bag
 
@@ -52,3 +54,46 @@ def test_tables_may_not_refer_to_each_other_in_a_circle(frame, warehouse):
         enforce_keys_and_references(
             tables, KEYS, [LINKS[1], ForeignKey("people", "boss", "tasks", "id")], warehouse
         )
+
+
+def test_a_repeated_key_is_judged_by_its_first_row_alone(frame, warehouse):
+    tasks = [(1, 1, "a"), (1, 99, "a"), (2, 0, "b"), (2, 1, "a"), (3, None, "a"), (3, 99, None)]
+    tables = {
+        "people": frame("ID int", [(1,), (1,)]),
+        "tasks": frame("id int, owner int, `cell_0.note` string", tasks),
+    }
+    enforce_keys_and_references(tables, KEYS, LINKS[1:], warehouse)
+    assert all(warehouse.read(f"clean.{name}").schema == it.schema for name, it in tables.items())
+    assert bag(warehouse.read("clean.people")) == bag([(1,)])
+    assert bag(warehouse.read("clean.tasks")) == bag([(1, 1, "a")])
+    assert bag(warehouse.read("quarantine.clean.tasks")) == bag(
+        [(2, 0, "b", "orphan"), (3, 99, None, "orphan")]
+        + [(*row, "a", "duplicate") for row in [(1, 99), (2, 1), (3, None)]]
+    )
+
+
+def test_whole_rows_are_shuffled_once_however_many_references(spark, warehouse, monkeypatch):
+    write, shuffled = DataFrameWriter.parquet, []
+
+    def shuffled_bytes(plan) -> int:
+        own = plan.metrics().apply("dataSize").value() if plan.nodeName() == "Exchange" else 0
+        below = plan.children()
+        return own + sum(shuffled_bytes(below.apply(it)) for it in range(below.size()))
+
+    def measure_and_write(writer, *arguments, **options):
+        plan = writer._df._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+        shuffled.append(shuffled_bytes(plan))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measure_and_write)
+    count, width = 500, 4_000
+    note = f"rpad(string(id), {width}, 'x') AS note"
+    tasks = spark.range(count).selectExpr("id", "id % 7 AS owner", "id % 5 AS helper", note)
+    links = [ForeignKey("tasks", column, "people", "id") for column in ("owner", "helper")]
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with default_settings(spark, settings):
+        tables = {"people": spark.range(7), "tasks": tasks}
+        enforce_keys_and_references(tables, KEYS, links, warehouse)
+    assert bag(warehouse.read("clean.tasks")) == bag(tasks)
+    assert 0 < sum(shuffled) < 1.5 * count * width
