@@ -38,7 +38,7 @@ from tallyhouse.operators.listings import attach_urls, dataset_urls
 from tallyhouse.plans.loading import RAW, RETAIL_DATASETS
 from tallyhouse.schemas import RETAIL_SCHEMAS
 from tallyhouse.session import concurrently, literal_frame, observing, scratch_folder
-from tallyhouse.sources.csv_lines import CsvDataset, read_lines
+from tallyhouse.sources.csv_lines import CsvDataset, read_lines, steady_splits
 from tallyhouse.sources.csv_scan import scan_lines
 from tallyhouse.sources.landing import is_good, is_record, parse_lines, parse_records
 from tallyhouse.sources.warehouse import Transaction, Warehouse
@@ -98,7 +98,8 @@ def parse_datasets(
                 raise
             parsed.problems[dataset.name] = f"unreadable ({condition})"
 
-    concurrently(warehouse.spark, parse, datasets)
+    with steady_splits(warehouse.spark):
+        concurrently(warehouse.spark, parse, datasets)
     for name, problem in parsed.problems.items():
         log.warning("dataset %s can't be loaded: %s", name, problem)
     return parsed
@@ -108,7 +109,7 @@ def _parse_dataset(
     work: Workspace, dataset: CsvDataset, folder: str, validate_headers: bool, into: ParsedDatasets
 ) -> None:
     name, schema = dataset.name, dataset.schema
-    lines = read_lines(work, dataset)
+    lines = read_lines(work, dataset, in_place=True)
     status = header_status(column_names(F.col("line")), F.lit(schema.names))
     header = F.when(F.col("line_no") == 1, F.when(status != "ok", F.struct(status, "line")))
     fault = F.concat_ws(" in ", "reason", "column_name")
@@ -125,7 +126,7 @@ def _parse_dataset(
         into.problems[name] = f"unreadable (broken quoting in line {found['broken']})"
     elif found.get("header") and validate_headers:
         into.problems[name] = "{} header {!r}".format(*found["header"])
-        scan = scan_lines(work, lines)
+        scan = scan_lines(work, work.store(lines))
         present = scan.column_types()
         types = {it.name: it.dataType for it in schema if it.name.lower() in present}
         into.frames |= {name: keep(scan.table(types))} if types else {}

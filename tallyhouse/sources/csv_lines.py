@@ -1,13 +1,14 @@
 """Reading CSV files of any size, with many tasks each, as numbered records.
 
 A task that starts in mid-file can't know whether it is inside a quoted value. So the physical lines
-are stored first, with their places. A line with an odd number of quotes opens or closes a value
+are given their places first. A line with an odd number of quotes opens or closes a value
 that spans lines, and counting those few lines per split pairs them up across the whole file. Only
 the lines between such a pair are shuffled, to be joined into one record.
 """
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.functions.csv_fields import closes_record, opens_value
-from tallyhouse.session import observing
+from tallyhouse.session import default_settings, observing
 from tallyhouse.sources.landing import FILE, LENIENT, CsvDialect
 from tallyhouse.sources.workspace import Workspace
 
@@ -43,8 +44,19 @@ def list_files(spark: SparkSession, dataset: CsvDataset, today: date | None = No
     return paths.select(*_file_columns(dataset, today), "path")
 
 
+def steady_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the length of the block, split files the same way even if executors come or go."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    least = spark.conf.get("spark.sql.leafNodeDefaultParallelism", cores)
+    return default_settings(spark, {"spark.sql.files.minPartitionNum": least})
+
+
 def read_lines(
-    work: Workspace, dataset: CsvDataset, only: Column | None = None, today: date | None = None
+    work: Workspace,
+    dataset: CsvDataset,
+    only: Column | None = None,
+    today: date | None = None,
+    in_place: bool = False,
 ) -> DataFrame:
     """A dataset's files in the form of landing lines: a header or a whole record in each ``line``.
 
@@ -52,6 +64,10 @@ def read_lines(
     else ``today``. ``only`` is a condition on those two; other files aren't read. Lines may end in
     any mixture of CR LF, LF and CR, and a line break between quotes is kept as written. Quotes that
     don't pair up join nothing, so their lines show as broken quoting when they are parsed.
+
+    The lines are copied into ``work``. With ``in_place`` they are only counted, and the result
+    reads the files themselves, which is cheaper if it is used once. Call and use it within one
+    ``steady_splits`` block then: a line that is no longer where it was counted raises.
     """
     text = work.spark.read.text(dataset.path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("path"),
@@ -63,23 +79,21 @@ def read_lines(
     )
     line = F.col("value")
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    placed, seen = observing(
-        text.select(
-            "path",
-            *_SPLIT,
-            F.monotonically_increasing_id().alias("place"),
-            line.alias("line"),
-            F.when(quotes % 2 == 1, opens_value(line)).alias("opens"),
-            F.when(quotes % 2 == 1, closes_record(line)).alias("closes"),
-        ),
-        unbalanced=F.count("opens"),
+    placed = text.select(
+        "path",
+        *_SPLIT,
+        F.monotonically_increasing_id().alias("place"),
+        line.alias("line"),
+        F.when(quotes % 2 == 1, opens_value(line)).alias("opens"),
+        F.when(quotes % 2 == 1, closes_record(line)).alias("closes"),
     )
-    physical = work.store(placed)
-    splits = _splits(physical).select(
-        *_file_columns(dataset, today), "split", "shift", "odd_before"
+    physical = placed if in_place else work.store(placed)
+    counted, seen = observing(_splits(physical), unbalanced=F.sum("odd"))
+    splits = counted.select(
+        *_file_columns(dataset, today), "split", "first_place", "last_place", "shift", "odd_before"
     )
-    numbered = physical.join(work.store(splits), _SPLIT).withColumns(
-        {"dataset": F.lit(dataset.name), "line_no": F.col("place") + F.col("shift")}
+    numbered = physical.join(work.store(splits), _SPLIT, "left").withColumns(
+        {"dataset": F.lit(dataset.name), "line_no": _line_number(dataset)}
     )
     lines = numbered.select(*FILE, "line_no", "line")
     if dataset.dialect.line_breaks_in_text and seen.get.get("unbalanced"):
@@ -96,18 +110,27 @@ def _file_columns(dataset: CsvDataset, today: date | None) -> list[Column]:
     ]
 
 
+def _line_number(dataset: CsvDataset) -> Column:
+    place = F.col("place")
+    counted = place.between(F.col("first_place"), F.col("last_place"))
+    moved = F.raise_error(f"the files of {dataset.name} changed or were split anew while read")
+    return F.when(counted, place + F.col("shift")).otherwise(moved)
+
+
 def _splits(physical: DataFrame) -> DataFrame:
-    """Per split, the ``shift`` from place to line number, and the unbalanced lines before it."""
+    """Per split: its places, their ``shift`` to line numbers, and odd lines in and before it."""
     sizes = physical.groupBy("path", *_SPLIT).agg(
-        F.min("place").alias("first"), F.count("*").alias("lines"), F.count("opens").alias("odd")
+        F.min("place").alias("first_place"),
+        F.max("place").alias("last_place"),
+        F.count("*").alias("lines"),
+        F.count("opens").alias("odd"),
     )
     earlier = Window.partitionBy("file_id").orderBy("split").rowsBetween(
         Window.unboundedPreceding, -1
     )
     return sizes.select(
-        "path",
-        "split",
-        (F.zeroifnull(F.sum("lines").over(earlier)) + 1 - F.col("first")).alias("shift"),
+        *("path", "split", "first_place", "last_place", "odd"),
+        (F.zeroifnull(F.sum("lines").over(earlier)) + 1 - F.col("first_place")).alias("shift"),
         F.zeroifnull(F.sum("odd").over(earlier)).alias("odd_before"),
     )
 

@@ -11,13 +11,14 @@ from tallyhouse.checks.failed_rows import failed_rows_table
 from tallyhouse.checks.suites import raw_check
 from tallyhouse.plans import publishing
 from tallyhouse.plans.daily import run_production, run_staging
-from tallyhouse.plans.ingestion import CHECK_RESULTS, LoadError
+from tallyhouse.plans.ingestion import CHECK_RESULTS, LoadError, parse_datasets
 from tallyhouse.plans.loading import RETAIL_DATASETS
 from tallyhouse.queries.reports import production_run
 from tallyhouse.queries.reports_sql import PRODUCTION_RUN
 from tallyhouse.schemas import ID, RETAIL_SCHEMAS, SOURCE_SCHEMAS, TEXT, table_schema
 from tallyhouse.sources.csv_lines import CsvDataset
 from tallyhouse.sources.tables import scan_tables
+from tallyhouse.sources.workspace import Workspace
 from tests.comparison import assert_matches_sql, bag
 from tests.odd_tables import write_table
 
@@ -87,6 +88,23 @@ def test_staging_resumes_after_a_stop_at_every_step(inbox, pages, warehouse, sto
     assert saved.select("customer_id", "created_at").collect() == [(1, MONDAY)]
 
 
+def test_files_are_parsed_without_storing_their_lines(inbox, warehouse, monkeypatch):
+    store, stored_rows = Workspace.store, []
+
+    def watched_store(work, rows):
+        stored = store(work, rows)
+        stored_rows.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(Workspace, "store", watched_store)
+    folder = inbox(brands='1,Acme\n,NULL\n\n2,""\n' * 100 + '3,"two\nlines"')
+    brands = [it for it in RETAIL_DATASETS if it.name == "brands"]
+    parsed = parse_datasets(folder, warehouse, brands)
+    expected = [(1, "Acme"), (None, None), (2, "")] * 100 + [(3, "two\nlines")]
+    assert bag(parsed.frames["brands"]) == bag(expected) and not parsed.problems
+    assert sum(stored_rows) == 1 + 2, "one split, and the two lines of one record"
+
+
 def test_bad_input_is_still_checked_but_loads_nothing(inbox, warehouse):
     with pytest.raises(LoadError, match="brands: unreadable.*products: unreadable.*staffs: 1 bad"):
         run_staging(inbox(products=None, brands='1,"a"b', staffs="one"), warehouse, MONDAY)

@@ -6,13 +6,14 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.listings import field
 from tallyhouse.session import default_settings
 from tallyhouse.sources import csv_files
-from tallyhouse.sources.csv_lines import CsvDataset, read_lines
+from tallyhouse.sources.csv_lines import CsvDataset, read_lines, steady_splits
 from tallyhouse.sources.csv_scan import csv_scan
 from tallyhouse.sources.landing import LENIENT, STRICT, is_record, parse_lines, parse_records
 from tallyhouse.sources.pages import FETCH_ORDER, page_files, read_pages
@@ -106,6 +107,41 @@ def test_one_file_with_line_breaks_in_values_is_split_across_tasks(spark, typed_
     assert found == [(*row, None) for row in rows]
 
 
+def test_lines_read_in_place_equal_the_copied_ones(spark, tmp_path):
+    files = {
+        "dirty": DIRTY_CSV * 300,
+        "long": 'x,y\r\n1,"' + "9,z\n" * 5_000 + '"\r2,b\r\n,\n,\n3,"open',
+        "header only": "x,y\n",
+        "blank": "\n\n",
+        "empty": "",
+    }
+    for name, content in files.items():
+        (tmp_path / f"{name}.csv").write_bytes(content.encode())
+    dataset = CsvDataset("t", StructType(), str(tmp_path))
+    small_splits = default_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"})
+    with workspace(spark) as work, small_splits, steady_splits(spark):
+        in_place = bag(read_lines(work, dataset, in_place=True))
+        assert in_place == bag(read_lines(work, dataset))
+    assert in_place.total() == 300 * 10 + 6 + 1 + 2
+
+
+def test_lines_read_in_place_keep_their_numbers_when_the_cluster_grows(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("".join(f"{n:0500}\n" for n in range(1, 2_001)))
+    dataset = CsvDataset("t", StructType(), str(tmp_path))
+
+    def count_on_one_core_and_read_on_three():
+        with workspace(spark) as work:
+            with default_settings(spark, {"spark.sql.leafNodeDefaultParallelism": "1"}):
+                lines = read_lines(work, dataset, in_place=True)
+            with default_settings(spark, {"spark.sql.leafNodeDefaultParallelism": "3"}):
+                return lines.where("line_no = int(line)").count()
+
+    with steady_splits(spark):
+        assert count_on_one_core_and_read_on_three() == 2_000
+    with pytest.raises(PySparkException, match="split anew"):
+        count_on_one_core_and_read_on_three()
+
+
 def test_csv_scan_infers_types_past_missing_values(spark, tmp_path):
     (tmp_path / "in.csv").write_text("n,x.y,ok,word,none\n007,1,true,a,NaN\nN/A,2.5,NULL,1,\n")
     scanned = csv_scan(spark, str(tmp_path / "in.csv"))
