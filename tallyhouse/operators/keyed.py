@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import any_of
+from tallyhouse.functions.columns import any_of, named
 
 _KEY_RANGES = 64
 
@@ -66,6 +66,16 @@ def latest(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     return last.select(*keys, "_last.*").select(*frame.columns)
 
 
+def distinct_for_join(frame: DataFrame, key: str) -> DataFrame:
+    """The distinct rows, partitioned and sorted so that a join on ``key`` needn't shuffle them.
+
+    All rows of a key go to one task, so leave those of hot keys to ``DataFrame.distinct``.
+    """
+    others = [named(column) for column in frame.columns if column != key]
+    copy = F.row_number().over(Window.partitionBy(key, *others).orderBy(key))
+    return frame.repartition(key).withColumn("_copy", copy).where("_copy = 1").drop("_copy")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name; a column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -7,7 +7,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.keyed import key_counts, lookup, union_all
+from tallyhouse.operators.estimates import hot_keys
+from tallyhouse.operators.keyed import distinct_for_join, key_counts, lookup, union_all
 from tallyhouse.operators.marts import (
     PRODUCT,
     line_revenue,
@@ -27,6 +28,9 @@ def clean_sales_summary(orders: DataFrame, items: DataFrame) -> DataFrame:
 
     An order with conflicting rows goes to its least store, then its least customer. A discount
     outside 0 to 1 is taken for a mistake and ignored.
+
+    One shuffle of the items serves both to drop their repeats and to find their stores. Orders too
+    large for one task are looked for at the call, and their items are summed by many tasks first.
     """
     preference = F.struct(F.isnull("store_id"), "store_id", F.isnull("customer_id"), "customer_id")
     kept = (
@@ -37,18 +41,28 @@ def clean_sales_summary(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
     discount = F.when(F.col("discount").between(0, 1), F.col("discount")).otherwise(0)
     net = line_revenue() * (1 - discount).cast("decimal(3,2)")
-    amounts = (
-        items.where(F.col("order_id").isNotNull())
+    identified = items.where(F.col("order_id").isNotNull())
+    is_hot = F.col("order_id").isin(hot_keys(identified, "order_id"))
+    item_amounts = distinct_for_join(identified.where(~is_hot), "order_id").select(
+        "order_id", line_revenue().alias("gross"), net.alias("net")
+    )
+    hot_order_amounts = (
+        identified.where(is_hot)
         .distinct()
         .groupBy("order_id")
         .agg(money_sum(line_revenue()).alias("gross"), F.sum(net).alias("net"))
     )
+    sales = [amounts.join(kept, "order_id") for amounts in (item_amounts, hot_order_amounts)]
+    # Beside a distinct count, the sales would be shuffled per customer rather than per store.
+    counts = kept.groupBy("store_id").agg(
+        F.count("*").alias("orders"), F.count_distinct("customer_id").alias("customers")
+    )
     stores = (
-        kept.join(amounts, "order_id", "left")
+        union_all([counts, *sales])
         .groupBy("store_id")
         .agg(
-            F.count("*").alias("total_orders"),
-            F.count_distinct("customer_id").alias("total_customers"),
+            F.zeroifnull(F.sum("orders")).alias("total_orders"),
+            F.zeroifnull(F.sum("customers")).alias("total_customers"),
             or_zero(money_sum("gross")).alias("gross_sales"),
             F.coalesce(F.sum("net"), F.lit(0)).cast("decimal(38,4)").alias("net_sales"),
         )

@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 
 from tallyhouse.operators import marts
+from tallyhouse.operators.sales import clean_sales_summary
 from tallyhouse.queries.marts import product_popularity
 from tests.comparison import bag
 
@@ -39,6 +40,22 @@ def test_repeated_orders_multiply_sales_but_not_counts(orders, items):
     assert mart.where("store_id = 1").collect() == [(1, 160, 80, 3, 3)]
 
 
+@pytest.mark.parametrize("hot_orders", [[], [1], [1, 2, 3, 9]])
+def test_the_clean_mart_is_the_same_whichever_orders_are_hot(frame, monkeypatch, hot_orders):
+    orders = frame(
+        "order_id bigint, customer_id bigint, store_id bigint",
+        [(1, 10, 1), (1, None, 1), (1, 5, None), (2, 10, 1), (3, None, None), (4, 7, 2)] * 2
+        + [(None, 8, 3)],
+    )
+    ten, half = Decimal(10), Decimal("0.5")
+    lines = [(1, 1, 100, 2, ten, half), (1, 1, 101, 2, ten, half), (1, 2, 100, 2, ten, ten)]
+    lines += [(None, 3, None, 1, ten, None), (2, 3, 100, None, ten, half)]
+    lines += [(3, 9, 100, 1, ten, half), (4, None, 100, 1, ten, half), (None,) * 6]
+    monkeypatch.setattr("tallyhouse.operators.sales.hot_keys", lambda *_: hot_orders)
+    mart = clean_sales_summary(orders, frame("order_items", lines * 2))
+    assert bag(mart) == bag([(1, 2, 1, 60, 40, 20), (None, 1, 0, 10, 10, 10), (2, 1, 1, 0, 0, 0)])
+
+
 def test_unsold_and_unknown_products_drop_out(items, products):
     mart = marts.sort_by_sales(marts.product_popularity(items, products))
     sold = mart.select("product_id", "total_quantity_sold", "total_sales").collect()

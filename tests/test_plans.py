@@ -10,7 +10,7 @@ from tallyhouse import session
 from tallyhouse.checks.scan import plan_checks
 from tallyhouse.checks.suites import RAW_CHECKS
 from tallyhouse.operators import audits, listings, marts, rows, sales
-from tallyhouse.operators.keyed import lookup, rows_with_keys
+from tallyhouse.operators.keyed import distinct_for_join, lookup, rows_with_keys
 from tallyhouse.operators.listings import dataset_urls
 from tallyhouse.operators.ranking import with_running_total
 from tallyhouse.operators.reports import flatten_checks
@@ -51,6 +51,15 @@ def as_if_large(spark):
         yield
 
 
+def items_of_orders(spark, order_id, order_item_id):
+    """30,000 items worth 1 each, whose ids are SQL expressions of the row's number ``id``."""
+    return spark.range(30_000, numPartitions=8).selectExpr(
+        f"{order_item_id} AS order_item_id",
+        f"{order_id} AS order_id",
+        *("1 AS quantity", "1.00 AS list_price", "0.10 AS discount"),
+    )
+
+
 @pytest.mark.parametrize(
     "operator",
     [
@@ -126,6 +135,33 @@ def test_top_products_are_cut_before_the_shuffle(tables, plan_of):
     assert re.search(r"WindowGroupLimit.*10, Partial", plan)
 
 
+def test_the_clean_mart_shuffles_items_once_and_amounts_only_per_store(spark, as_if_large, plan_of):
+    orders = spark.range(1_000).selectExpr("id order_id", "id % 7 store_id", "id % 90 customer_id")
+    items = items_of_orders(spark, "id % 1000", "id % 20000")
+    plan = plan_of(sales.clean_sales_summary(orders, items))
+    assert not re.search(r"Exchange hashpartitioning\([^)]*order_item_id", plan)
+    summed_by = re.findall(r"keys=\[([^]]*)\].*partial_sum", plan)
+    assert [re.sub(r"#\w+", "", keys) for keys in summed_by] == ["store_id"]
+
+
+@pytest.mark.parametrize("hot_item_id", ["id", "0"])
+def test_the_clean_mart_gives_no_task_a_whole_hot_order(
+    spark, frame, as_if_large, monkeypatch, hot_item_id
+):
+    orders = frame("order_id bigint, store_id bigint, customer_id bigint", [(0, 1, 1), (1, 2, 1)])
+    items = items_of_orders(spark, "if(id % 3 = 0, 0, id)", f"if(id % 3 = 0, {hot_item_id}, id)")
+    tasks = []
+
+    def watched_distinct(rows, key):
+        tasks.extend(rows.repartition(key).groupBy(F.spark_partition_id()).count().collect())
+        return distinct_for_join(rows, key)
+
+    monkeypatch.setattr(sales, "distinct_for_join", watched_distinct)
+    gross = sales.clean_sales_summary(orders, items).select("store_id", "gross_sales")
+    assert dict(gross.collect()) == {1: 10_000 if hot_item_id == "id" else 1, 2: 1}
+    assert max(task["count"] for task in tasks) < 30_000 / 8
+
+
 def test_the_store_mart_reads_few_columns_and_never_multiplies_rows(tables, plan_of):
     plan = plan_of(marts.sales_summary(tables["store_orders"], tables["order_items"]))
     assert "Expand" not in plan
